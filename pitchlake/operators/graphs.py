@@ -1,0 +1,106 @@
+"""Work on many separate graphs at once, most of them small and a few possibly huge."""
+
+from __future__ import annotations
+
+import itertools
+import math
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pitchlake.operators.keyed import lookup
+from pitchlake.session import shuffle_partitions
+from pitchlake.workspace import stage, stage_measured
+
+# The most edges of one graph that a task takes into memory, some tens of megabytes.
+TASK_EDGE_LIMIT = 500_000
+
+
+def solve_graphs(
+    edges: DataFrame,
+    graph: str,
+    in_task: Callable[[pd.DataFrame], pd.DataFrame],
+    distributed: Callable[[DataFrame], DataFrame],
+    schema: str,
+    limit: int = TASK_EDGE_LIMIT,
+) -> DataFrame:
+    """Apply an iterative method to every graph, choosing the means by the graph's size.
+
+    Graphs of at most ``limit`` edges are hashed into bundles of about that size, and ``in_task``
+    solves each bundle in memory, which costs one shuffle in place of one per iteration. All larger
+    graphs go to ``distributed``. Both must give ``schema`` and keep the graphs apart.
+    """
+    edges = stage(edges)
+    sizes = edges.groupBy(graph).agg(F.count("*").alias("_size"))
+    sized, counts = stage_measured(
+        lookup(edges, sizes, [graph], "inner"),
+        small=F.count_if(F.col("_size") <= limit),
+        large=F.count_if(F.col("_size") > limit),
+    )
+    bundles = max(shuffle_partitions(edges.sparkSession), math.ceil(counts["small"] / (limit + 1)))
+    solved = (
+        sized.where(F.col("_size") <= limit)
+        .withColumn("_bundle", F.pmod(F.xxhash64(graph), F.lit(bundles)))
+        .groupBy("_bundle")
+        .applyInPandas(in_task, schema)
+    )
+    if counts["large"]:
+        large = sized.where(F.col("_size") > limit).drop("_size")
+        solved = solved.unionByName(distributed(stage(large)))
+    return solved
+
+
+def connected_components(edges: DataFrame, limit: int = TASK_EDGE_LIMIT) -> DataFrame:
+    """``(node, component)`` for ``(node, neighbour)`` edges that are listed in both directions.
+
+    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into the member of
+    its neighbourhood with the least hash, which shrinks any graph by a constant factor per pass.
+    Once at most ``limit`` edges are left between the merged nodes, one task finishes them.
+    """
+    merges = []
+    for seed in itertools.count():
+        merges.append(stage(_merge_targets(edges, seed)))
+        edges, left = stage_measured(_contract(edges, merges[-1]), edges=F.count("*"))
+        if left["edges"] <= limit:
+            break
+    labels = edges.coalesce(1).mapInPandas(_label_remainder, "node bigint, component bigint")
+    for merge in reversed(merges):
+        later = labels.withColumnRenamed("node", "target")
+        labels = lookup(merge, later, ["target"]).selectExpr(
+            "node", "coalesce(component, target) AS component"
+        )
+    return labels
+
+
+def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+    candidates = edges.selectExpr("node", "explode(array(node, neighbour)) AS target")
+    return candidates.groupBy("node").agg(
+        F.min_by("target", F.xxhash64(F.lit(seed), "target")).alias("target")
+    )
+
+
+def _contract(edges: DataFrame, merges: DataFrame) -> DataFrame:
+    for _ in ("one end", "other end"):
+        edges = lookup(edges, merges, ["node"], "inner").selectExpr(
+            "neighbour AS node", "target AS neighbour"
+        )
+    return edges.where("node != neighbour").distinct()
+
+
+def _label_remainder(batches):
+    """Give each node the least id it can reach, by hooking trees and flattening them."""
+    frames = list(batches)
+    if not frames:
+        return
+    ends = pd.concat(frames)[["node", "neighbour"]].to_numpy()
+    nodes, index = np.unique(ends.ravel(), return_inverse=True)
+    one, other = index.reshape(-1, 2).T
+    parent = np.arange(len(nodes))
+    while (parent[one] != parent[other]).any():
+        np.minimum.at(parent, parent[one], parent[other])
+        while (parent != parent[parent]).any():
+            parent = parent[parent]
+    yield pd.DataFrame({"node": nodes, "component": nodes[parent]})

@@ -1,0 +1,54 @@
+"""Reading arriving files as a stream, and running a job over its batches."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from pitchlake.schemas import TABLE_SCHEMAS
+
+# A batch takes up to this much input per core, so a backlog is worked off in bounded steps.
+_BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
+
+
+def arriving(spark: SparkSession, path: str, table: str, file_format: str = "parquet") -> DataFrame:
+    """The rows of the files that are or appear at ``path``, under the table's declared schema."""
+    parent, _, name = path.rstrip("/").rpartition("/")
+    # Spark streams only from folders and patterns; as a pattern, a single file works too.
+    return spark.readStream.load(
+        f"{parent or '.'}/{{{name}}}",
+        file_format,
+        TABLE_SCHEMAS[table],
+        maxBytesPerTrigger=_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism,
+        # Spark would otherwise pass over files that are a week older than the newest one.
+        maxFileAge="36500d",
+    )
+
+
+def start(
+    rows: DataFrame, location: str, process: Callable[[DataFrame, int], None], every: str | None
+) -> StreamingQuery:
+    """Call ``process`` on each batch, going on from the checkpoint under ``location``.
+
+    With an interval such as '1 minute' the query keeps running; without, it takes what has arrived
+    and stops.
+    """
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return (
+        rows.writeStream.foreachBatch(process)
+        .option("checkpointLocation", f"{location}/checkpoint")
+        .trigger(**trigger)
+        .start()
+    )
+
+
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[DataFrame]:
+    """Keep a batch that feeds several writes; lost blocks are recomputed from its files."""
+    try:
+        yield batch.persist()
+    finally:
+        batch.unpersist()
