@@ -1,6 +1,6 @@
 """The little HTML reading that the captured pages need: select options and script literals.
 
-Patterns use possessive quantifiers throughout, so they run in linear time and constant stack on
+Repetition in the patterns is possessive, so they run without backtracking and in constant stack on
 pages of any length. Comments and script text never count as markup.
 """
 
@@ -21,7 +21,7 @@ _COMMENT = r"<!--(?:[^-]++|-(?!->))*+(?:-->)?"
 
 def _up_to(tags: str) -> str:
     """Pattern for all text before the next of the given tags, or up to the end."""
-    return rf"(?:[^<]++|<(?!(?i:{tags}){_NAME_END}))*+"
+    return rf"(?:[^<]+|<(?!(?i:{tags}){_NAME_END}))*+"
 
 
 _SCRIPT = rf"<(?i:script){_REST_OF_TAG}({_up_to('/script')})"
@@ -29,6 +29,9 @@ _SELECT = rf"<(?i:select){_REST_OF_TAG}{_up_to('/?select')}"
 _OPTION = rf"<(?i:option){_REST_OF_TAG}{_up_to('/?option|/?optgroup')}"
 _ANY_TAG = rf"</?[a-zA-Z][^\s/>]*+{_REST_OF_TAG}"
 
+# Skipping clean text in long strides is about twice as fast as trying a match at every character.
+_UP_TO_ODD_WHITE_SPACE = r"\G((?:[!-~]+| (?=[!-~])|\P{IsWhite_Space})*+)\p{IsWhite_Space}+"
+
 # The character entities that occur in option values and labels; the ampersand must come last.
 _ENTITIES = {
     "&nbsp;|&#160;|&#[xX][aA]0;": " ",
@@ -75,7 +78,7 @@ def assigned_object(html: Column, variable: str) -> Column:
 
 def collapse_white_space(text: Column) -> Column:
     """Replace every run of Unicode white space, no-break spaces included, by one space."""
-    return F.regexp_replace(text, r"\p{IsWhite_Space}++", " ")
+    return F.regexp_replace(text, _UP_TO_ODD_WHITE_SPACE, "$1 ")
 
 
 def _first_statement(code: Column) -> Column:

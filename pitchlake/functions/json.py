@@ -21,8 +21,8 @@ from pitchlake.functions.binding import let
 # The text is parsed inside this envelope; only a whole value lets the parser reach "whole".
 _OPENING, _CLOSING = '{"doc":[', '],"whole":true}'
 
-# How from_json spells a number, boolean, list or object that it was told to read as a string.
-_LOOKS_LIKE_NON_TEXT = r"^(?:[\[{]|(?:-?\d[\d.E+-]*|true|false|NaN|-?Infinity)\z|\x22)"
+# How from_json spells a number, boolean, list, object or NaN that it was told to read as a string.
+_NON_TEXT = r"^(?:[\[{]|(?:-?\d+(?:\.\d+)?(?:E[+-]?\d+)?|true|false)\z|\x22)"
 
 # The variant types that may be read as each Spark type.
 _FITTING_VARIANTS = {
@@ -33,6 +33,9 @@ _FITTING_VARIANTS = {
     "double": "BIGINT|DECIMAL|DOUBLE",
 }
 
+# JSON's types by the first letters of the variant type; all others are numbers.
+_JSON_TYPES = {"VO": "null", "BO": "boolean", "ST": "string", "AR": "array", "OB": "object"}
+
 QUOTED_STRING = r""""(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+'"""
 _UP_TO_BARE_NAN = rf"""\G((?:[^"'N]++|{QUOTED_STRING}|(?!\bNaN\b(?! ?:))N)*+)NaN"""
 
@@ -55,12 +58,8 @@ def is_json(text: Column) -> Column:
 
 def json_type(value: Column) -> Column:
     """'null', 'boolean', 'number', 'string', 'array' or 'object' for a variant."""
-    kind = F.lower(F.substring_index(F.schema_of_variant(value), "<", 1))
-    return (
-        F.when(kind == "void", "null")
-        .when(kind.isin("boolean", "string", "array", "object"), kind)
-        .otherwise("number")
-    )
+    names = F.create_map(*(F.lit(text) for pair in _JSON_TYPES.items() for text in pair))
+    return F.coalesce(names[F.left(F.schema_of_variant(value), F.lit(2))], F.lit("number"))
 
 
 def to_ascii_json(literal: Column) -> Column:
@@ -75,7 +74,7 @@ def to_ascii_json(literal: Column) -> Column:
         _reserialised(without_nan, javascript=True),
         lambda parsed: F.when(_is_whole(parsed), parsed["doc"][0]),
     )
-    runs = F.regexp_extract_all(standard, F.lit(r"\p{ASCII}++|\P{ASCII}++"), 0)
+    runs = F.regexp_extract_all(standard, F.lit(r"[\x00-\x7f]+|[^\x00-\x7f]+"), 0)
     return F.array_join(F.transform(runs, _escape_non_ascii), "")
 
 
@@ -134,7 +133,7 @@ def _doubt(value: str, data_type: T.DataType, key: str, source: str) -> str | No
                 f"""contains({source}, concat({key}, '"{colon}"', {value}, '"'))"""
                 for colon in (":", ": ")
             )
-            return f"({value} RLIKE r'{_LOOKS_LIKE_NON_TEXT}' AND NOT ({quoted}))"
+            return f"if({value} RLIKE r'{_NON_TEXT}', NOT ({quoted}), false)"
         case T.DoubleType():
             return f"isnan({value} * 0D)"
         case T.ArrayType():

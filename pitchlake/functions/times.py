@@ -42,13 +42,8 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(19, 6)")
 
 
-def epoch_millis(moment: Column) -> Column:
-    """Whole milliseconds since 1970, floored."""
-    return F.floor(seconds_between(time_literal(_EPOCH), moment) * 1000).cast("bigint")
-
-
 def from_epoch_millis(millis: Column) -> Column:
-    """The inverse of `epoch_millis`."""
+    """The time that lies that many milliseconds after the start of 1970."""
     return time_literal(_EPOCH) + F.expr("INTERVAL 1 MILLISECOND") * millis
 
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -34,6 +35,23 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def bundled_listing(spark: SparkSession) -> Iterator[None]:
+    """While a table is opened, list its folders in two tasks per core rather than one task each.
+
+    A value that the user has set stays in force.
+    """
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    if spark.conf.get(setting, None):
+        yield
+        return
+    spark.conf.set(setting, 2 * spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this application's own process."""
     master = spark.sparkContext.master

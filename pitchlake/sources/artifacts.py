@@ -22,6 +22,7 @@ from pitchlake.functions import paths
 from pitchlake.functions.times import from_epoch_millis, time_literal, utc_now
 from pitchlake.operators.keyed import latest, not_in
 from pitchlake.schemas import TABLE_SCHEMAS
+from pitchlake.session import bundled_listing
 from pitchlake.sources.tables import empty_table, read_or_empty
 from pitchlake.workspace import exists, hadoop_path
 
@@ -104,9 +105,10 @@ def read_files(spark: SparkSession, root: str) -> DataFrame:
     """
     if not exists(spark, root):
         return empty_table(spark, TABLE_SCHEMAS["stored_objects"])
-    files = spark.read.load(
-        root, "binaryFile", recursiveFileLookup=True, pathGlobFilter=paths.ARTIFACT_ENDING[1:]
-    )
+    with bundled_listing(spark):
+        files = spark.read.load(
+            root, "binaryFile", recursiveFileLookup=True, pathGlobFilter=paths.ARTIFACT_ENDING[1:]
+        )
     return files.select(
         F.substr("path", F.lit(len(_qualified(spark, root)) + 2)).alias("path"),
         from_epoch_millis(F.unix_millis("modificationTime")).alias("modified_at"),

@@ -1,2 +1,8 @@
 -- uses: sources/artifact_index
-SELECT * EXCLUDE (modified_at) FROM artifact_index WHERE size_bytes > 0
+-- A piece of a path that is no safe file name is filed under its hash.
+SELECT * EXCLUDE (modified_at) REPLACE (
+    array_to_string([if(piece IN ('', '.', '..'), '%' || sha256(piece)[:32], piece)
+                     FOR piece IN string_split(match_path, '/')], '/') AS match_path
+)
+FROM artifact_index
+WHERE size_bytes > 0

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitchlake.schemas import TABLE_SCHEMAS
-from pitchlake.session import shuffle_partitions
+from pitchlake.session import bundled_listing, shuffle_partitions
 from pitchlake.sources.artifacts import ArtifactStore
 from pitchlake.sources.tables import empty_table, read_or_empty, table_path
 from pitchlake.workspace import observe
@@ -17,6 +17,15 @@ from pitchlake.workspace import observe
 logger = logging.getLogger(__name__)
 
 MANAGED_TABLES = ("seasons", "season_matches", "monthly_matches")
+RUN_RECORDS = (
+    "run_settings",
+    "step_reports",
+    "tournament_outcomes",
+    "season_outcomes",
+    "month_outcomes",
+    "match_outcomes",
+    "scrape_runs",
+)
 
 
 class Store:
@@ -61,7 +70,8 @@ class Store:
         """Like `table`, plus every column that only some runs wrote; null where a file lacks it."""
         own = self._partitions(name)
         if not own.isEmpty():
-            found = self.spark.read.option("mergeSchema", True).parquet(self.path(name)).schema
+            with bundled_listing(self.spark):
+                found = self.spark.read.parquet(self.path(name), mergeSchema=True).schema
             extra = [field for field in found if field.name not in own.columns]
             if extra:
                 own = self._partitions(name, StructType([*own.schema, *extra]))
@@ -103,13 +113,13 @@ class Store:
             self.merged_table(name).createOrReplaceTempView(name)
             self._views.add(name)
 
-    def sql(self, text: str, **parameters: object) -> DataFrame:
+    def sql(self, text: str, /, **parameters: object) -> DataFrame:
         """Run a query or statement over the views; ``:name`` markers are bound, never spliced."""
         if not self._views:
             self.register_views()
         return self.spark.sql(text, args=parameters)
 
-    def first(self, text: str, **parameters: object) -> Row | None:
+    def first(self, text: str, /, **parameters: object) -> Row | None:
         """The first row of a query, or None if it has no rows."""
         return self.sql(text, **parameters).first()
 

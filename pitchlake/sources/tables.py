@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from pitchlake.schemas import BODY_KEY, ENTRY_KEY, TABLE_SCHEMAS
+from pitchlake.session import bundled_listing
 from pitchlake.workspace import exists
 
 _TEXT_TABLE_KEYS = {
@@ -54,9 +55,10 @@ def spread(scan: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def read_or_empty(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """The Parquet table at ``path``, or an empty one with the same columns if there is none."""
-    if exists(spark, path):
+    if not exists(spark, path):
+        return empty_table(spark, schema)
+    with bundled_listing(spark):
         return spark.read.schema(schema).parquet(path)
-    return empty_table(spark, schema)
 
 
 def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:

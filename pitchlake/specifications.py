@@ -9,15 +9,17 @@ from __future__ import annotations
 
 import re
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 
 
-def specification(name: str) -> str:
-    """The complete statement for ``package/name``."""
-    return expand(_read(name))
+def has_specification(name: str) -> bool:
+    """Whether SQL states the result of ``package/name``."""
+    return _file(name).is_file()
 
 
-def expand(text: str) -> str:
-    """A statement together with everything that it uses."""
+def specification(name: str) -> str:
+    """The statement for ``package/name``, together with everything that it uses."""
+    text = _file(name).read_text("utf-8")
     parts: dict[str, str] = {}
     _gather(text, parts)
     if not parts:
@@ -30,11 +32,11 @@ def _gather(text: str, parts: dict[str, str]) -> None:
     for line in re.findall(r"^-- uses: (.*)$", text, re.MULTILINE):
         for name in line.split():
             if name not in parts:
-                body = _read(name)
+                body = _file(name).read_text("utf-8")
                 _gather(body, parts)
                 parts[name] = body
 
 
-def _read(name: str) -> str:
+def _file(name: str) -> Traversable:
     package, statement = name.split("/")
-    return (files("pitchlake") / package / "sql" / f"{statement}.sql").read_text("utf-8")
+    return files("pitchlake") / package / "sql" / f"{statement}.sql"

@@ -30,6 +30,7 @@ class NewMatches:
 
     def __init__(
         self,
+        spark: SparkSession,
         location: str,
         captures: DataFrame,
         season_matches: DataFrame,
@@ -38,7 +39,7 @@ class NewMatches:
         self.location, self.season_matches, self.site = location, season_matches, site
         self.seasons = captures.where("step = 'matches' AND season_id IS NOT NULL")
         self.announced = Ledger(
-            captures.sparkSession,
+            spark,
             f"{location}/announced",
             "season_id string, date string, match_id bigint, match_url string",
             _LISTING,

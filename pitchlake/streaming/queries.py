@@ -50,7 +50,7 @@ def stream_new_matches(
 ) -> DataFrame:
     """Announce each newly listed match once as month payloads arrive."""
     known = read_tables(spark, data_dir, "captures", "season_matches")
-    job = NewMatches(location or scratch_folder(spark, "stream"), *known)
+    job = NewMatches(spark, location or scratch_folder(spark, "stream"), *known)
     return _catch_up(job, spark, data_dir, "response_bodies")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pitchlake.functions.times import epoch_millis, floor_millis, from_epoch_millis
+from pitchlake.functions.times import floor_millis, from_epoch_millis, seconds_between
 from pitchlake.functions.urls import DEFAULT_SITE, LIVE, MONTH, Site
 from pitchlake.schemas import BODY_KEY, ENTRY_KEY, TABLE_SCHEMAS
 from pitchlake.sources.tables import read_or_empty, spread
@@ -136,9 +136,9 @@ class ResponsePairing:
         self.bodies = Ledger(
             spark,
             f"{location}/bodies",
-            "capture_id bigint, request_id string, fetched_ms bigint, body string",
+            "capture_id bigint, request_id string, fetched_at timestamp_ntz, body string",
             BODY_KEY,
-            shelved_by=f"fetched_ms DIV {_DAY_MS}",
+            shelved_by="unix_date(date(fetched_at))",
         )
 
     def start(self, log: DataFrame, bodies: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -146,17 +146,15 @@ class ResponsePairing:
         responses = data_response_rows(
             log, "request_id", "timestamp", kinds=[MONTH, LIVE], site=self.site
         )
-        fetched = bodies.where("body IS NOT NULL").select(
-            *BODY_KEY, epoch_millis(F.col("fetched_at")).alias("fetched_ms"), "body"
-        )
+        fetched = bodies.where("body IS NOT NULL").drop("url")
         both = responses.unionByName(fetched, allowMissingColumns=True)
         return start(both, self.location, self.process, every)
 
     def process(self, both: DataFrame, batch_id: int) -> None:
         """Take in one batch of responses and bodies."""
         with cached(both):
-            responses = both.where("fetched_ms IS NULL").drop("kind", "fetched_ms", "body")
-            bodies = both.where("fetched_ms IS NOT NULL").select(*BODY_KEY, "fetched_ms", "body")
+            responses = both.where("fetched_at IS NULL").drop("kind", "fetched_at", "body")
+            bodies = both.where("fetched_at IS NOT NULL").select(*BODY_KEY, "fetched_at", "body")
             days = self.responses.append(responses, batch_id) | self.bodies.append(bodies, batch_id)
         near = {(day + step) % self.bodies.shelves for day in days for step in (-1, 0, 1)}
 
@@ -165,18 +163,20 @@ class ResponsePairing:
             return bodies.join(self.responses.read(near, response_batches), list(BODY_KEY))
 
         now, earlier, either = (f"batch {test} {batch_id}" for test in ("=", "<", "<="))
+        logged_at = from_epoch_millis(F.col("timestamp"))
         pairs = (
             paired(now, either)
             .unionByName(paired(earlier, now))
+            .withColumn("lag", seconds_between(logged_at, F.col("fetched_at")) * 1000)
+            .where(F.abs("lag") <= _HOUR_MS)
             .selectExpr(
                 *ENTRY_KEY,
                 "request_id",
                 "url",
                 "bigint(octet_length(body)) AS body_bytes",
-                "fetched_ms - timestamp AS lag_ms",
+                "bigint(floor(lag)) AS lag_ms",
                 "body",
             )
-            .where(F.abs("lag_ms") <= _HOUR_MS)
         )
         append_batch(pairs, f"{self.location}/pairs", batch_id)
 

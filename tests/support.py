@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -27,6 +28,22 @@ def start_session() -> SparkSession:
     return spark
 
 
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def sample_folder(name: str) -> str:
     """A folder of sample tables, such as 'sf0.01'."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
@@ -44,6 +61,11 @@ def run_sql(folder: str, text: str) -> tuple[list[str], list[tuple]]:
         return result.columns, result.fetchall()
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as text; after an action, as it was finally executed."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_matches_sql(result: DataFrame, folder: str, text: str) -> None:
     """The result has the statement's columns and, in any order, its rows."""
     columns, rows = run_sql(folder, text)
