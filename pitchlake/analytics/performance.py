@@ -58,7 +58,8 @@ def league_tables(monthly_matches: DataFrame, season_matches: DataFrame) -> Data
     totals = add_up(["season_id", "team_id"], results).selectExpr(
         "*", "3 * won + drawn AS points", "goals_for - goals_against AS margin"
     )
-    return with_rank(totals, ["season_id"], ["points", "margin", "goals_for"], "place").drop("margin")
+    ranked = with_rank(totals, ["season_id"], ["points", "margin", "goals_for"], "place")
+    return ranked.drop("margin")
 
 
 def _match_tallies(objects: DataFrame, actor: str) -> DataFrame:

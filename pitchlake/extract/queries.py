@@ -1,4 +1,4 @@
-"""Extraction jobs over a folder of input tables. Outputs go to ``location``, or to scratch space."""
+"""Extraction over a folder of input tables. Outputs go to ``location``, or to scratch space."""
 
 from __future__ import annotations
 

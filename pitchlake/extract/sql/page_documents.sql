@@ -3,7 +3,8 @@
 SELECT *, try_cast(
     regexp_replace(regexp_replace(
         regexp_extract(regexp_replace(script, '[\s\pZ]+', ' ', 'g'), '"args"\] = (.*?);? ?$', 1),
-        '([{,]) (match\w+|formation\w+):', '\1"\2":', 'g'), '''(\d+)''', '"\1"', 'g') AS JSON) AS doc,
+        '([{,]) (match\w+|formation\w+):', '\1"\2":', 'g'), '''(\d+)''', '"\1"', 'g')
+    AS JSON) AS doc,
     (doc ->> 'matchId')::BIGINT AS match_id,
     if(doc IS NULL, NULL, coalesce(json_array_length(doc, '$.matchCentreData.events'), 0))::BIGINT
         AS event_count

@@ -9,6 +9,7 @@ FROM (
            try_cast(regexp_extract(replace(item, '&nbsp;', ' '),
                                    '^[^>]*>[\s\pZ]*(\d+)[\s\pZ]*(/|<|$)', 1) AS INT) AS start_year
     FROM bodies, unnest(regexp_split_to_array(
-        regexp_extract(body, '(?s)<(?i:select[^>]*\sid)=["'']seasons["''][^>]*>(.*?)(?i:</select)', 1),
+        regexp_extract(
+            body, '(?s)<(?i:select[^>]*\sid)=["'']seasons["''][^>]*>(.*?)(?i:</select)', 1),
         '(?i)<option')[2:]) WITH ORDINALITY options(item, place)
 )

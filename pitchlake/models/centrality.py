@@ -1,11 +1,7 @@
-"""Pass networks: PageRank of the players within each team.
+"""Pass networks: PageRank of the players within each team, by power iteration.
 
-Restarts, and the share of players who never pass, are both spread evenly over the team. So the
-centralities are proportional to the solution of
-
-    score = 1 + 0.85 * sum over passes received of the passer's score / the passer's passes,
-
-which needs no team totals until the scores are normalised at the end.
+In every step a player hands 85 percent of their centrality to their receivers, in proportion to
+the passes. The rest, and all that players without a pass hold, is spread evenly over the team.
 """
 
 from __future__ import annotations
@@ -22,10 +18,8 @@ from pitchlake.workspace import discard, stage, stage_measured
 
 DAMPING = 0.85
 
-# Iteration ends when no score moves by more than this fraction of itself.
-_TOLERANCE = 1e-11
-# The score of every player if all are alike; a start that already has the right total.
-_EVEN_SCORE = 1 / (1 - DAMPING)
+# Iteration ends when no centrality moves by more than this fraction of itself.
+_TOLERANCE = 1e-10
 _PLAYER = ["team_id", "player_id"]
 _SCHEMA = "team_id bigint, player_id bigint, made bigint, received bigint, centrality double"
 
@@ -48,45 +42,52 @@ def centrality(links: DataFrame, limit: int = TASK_EDGE_LIMIT) -> DataFrame:
 
 def _solve_in_task(links: pd.DataFrame) -> pd.DataFrame:
     ends = np.concatenate([links[["team_id", end]] for end in ("player_id", "receiver_id")])
-    players, index = np.unique(ends, axis=0, return_inverse=True)
-    passer, receiver = index.reshape(2, -1)
-    passes = links["passes"].to_numpy()
+    grouped = pd.DataFrame(ends, columns=_PLAYER).groupby(_PLAYER)
+    players = grouped.size().index.to_frame(index=False)
+    passer, receiver = grouped.ngroup().to_numpy().reshape(2, -1)
+    team = players["team_id"].factorize()[0]
+    size, passes = np.bincount(team), links["passes"].to_numpy()
     made, received = (np.bincount(end, passes, len(players)) for end in (passer, receiver))
     share = DAMPING * passes / made[passer]
 
-    score, moved = np.full(len(players), _EVEN_SCORE), 1.0
+    score, moved = 1 / size[team], 1.0
     while moved > _TOLERANCE:
-        score, before = 1 + np.bincount(receiver, share * score[passer], len(players)), score
+        inflow = np.bincount(receiver, share * score[passer], len(players))
+        score, before = inflow + ((1 - np.bincount(team, inflow)) / size)[team], score
         moved = np.abs(1 - before / score).max()
-    team = np.unique(players[:, 0], return_inverse=True)[1]
-    return pd.DataFrame(players, columns=_PLAYER).assign(
-        made=made.astype("int64"),
-        received=received.astype("int64"),
-        centrality=score / np.bincount(team, score)[team],
+    return players.assign(
+        made=made.astype("int64"), received=received.astype("int64"), centrality=score
     )
 
 
 def _solve_distributed(links: DataFrame) -> DataFrame:
+    """One Spark action per step. From a start of zeros, the first step gives even shares."""
     players = stage(
         add_up(
             _PLAYER,
             links.selectExpr(*_PLAYER, "passes AS made"),
             links.selectExpr("team_id", "receiver_id AS player_id", "passes AS received"),
-        ).withColumn("score", F.lit(_EVEN_SCORE))
+        ).withColumn("score", F.lit(0.0))
     )
     moved = 1.0
     while moved > _TOLERANCE:
         superseded = players
-        inflow = lookup(links, players, _PLAYER, "inner").selectExpr(
-            "team_id", "receiver_id AS player_id", f"{DAMPING}D * score * passes / made AS score"
-        )
-        own = players.selectExpr(*_PLAYER, "made", "received", "score AS before", "1D AS score")
         players, change = stage_measured(
-            add_up(_PLAYER, own, inflow), moved=F.expr("max(abs(1 - before / score))")
+            _step(players, links), moved=F.expr("max(abs(1 - before / score))")
         )
         discard(superseded)
         moved = change["moved"]
-    totals = players.groupBy("team_id").agg(F.sum("score").alias("total"))
-    return lookup(players, totals, ["team_id"]).selectExpr(
-        *_PLAYER, "made", "received", "score / total AS centrality"
+    return players.selectExpr(*_PLAYER, "made", "received", "score AS centrality")
+
+
+def _step(players: DataFrame, links: DataFrame) -> DataFrame:
+    inflow = lookup(links, players, _PLAYER, "inner").selectExpr(
+        "team_id", "receiver_id AS player_id", f"{DAMPING}D * score * passes / made AS score"
+    )
+    rest = players.groupBy("team_id").agg(
+        F.expr(f"(1 - {DAMPING}D * sum(if(made > 0, score, 0))) / count(*) AS even_share")
+    )
+    own = lookup(players, rest, ["team_id"]).selectExpr(
+        *_PLAYER, "made", "received", "score AS before", "even_share AS score"
     )
+    return add_up(_PLAYER, own, inflow)

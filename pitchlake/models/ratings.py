@@ -107,4 +107,5 @@ def _with_product(teams: DataFrame, pairings: DataFrame) -> DataFrame:
         .groupBy("team_id")
         .agg(F.expr("sum(games * scaled) AS pull"))
     )
-    return teams.join(pulls, "team_id").withColumn("product", F.expr("residual - pull")).drop("pull")
+    product = F.expr("residual - pull")
+    return teams.join(pulls, "team_id").withColumn("product", product).drop("pull")

@@ -33,7 +33,7 @@ def save_events(store: Store, recording: Recording, run: Run) -> StepReport:
     results, found = stage_measured(
         _read_pages(recording.with_first_body(plan, MATCH_KEY, LIVE)),
         documents=F.count("content"),
-        misfiled=F.expr("count_if(content IS NOT NULL AND NOT endswith(match_path, '/' || match_id))"),
+        misfiled=F.expr("count(if(endswith(match_path, '/' || match_id), NULL, content))"),
     )
     documents = results.where("content IS NOT NULL").select(*MATCH_KEY, "content", "event_count")
     if found["misfiled"]:

@@ -1,4 +1,4 @@
-"""The matches step: from month payloads to the ``monthly_matches`` and ``season_matches`` tables."""
+"""The matches step: from month payloads to ``monthly_matches`` and ``season_matches``."""
 
 from __future__ import annotations
 

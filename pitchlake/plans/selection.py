@@ -103,7 +103,7 @@ def seasons_for_runs(run_settings: DataFrame, seasons: DataFrame) -> DataFrame:
     runs = run_settings.selectExpr("run_id", "tournament_name", "ifnull(season_filter, '') scope")
     return (
         lookup(runs, totals, selection, "inner")
-        .join(members.hint("rebalance"), selection)
+        .join(members, selection)
         .selectExpr(
             "run_id",
             "id",

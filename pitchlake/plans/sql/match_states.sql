@@ -10,7 +10,7 @@ LEFT JOIN starts USING (match_id)
 LEFT JOIN (
     SELECT newest_captures.match_id, event_count AS page_events
     FROM newest_captures
-    JOIN (SELECT capture_id, arg_max(url, pos) AS url FROM responses WHERE kind = 'live' GROUP BY ALL)
+    JOIN (SELECT capture_id, arg_max(url, pos) url FROM responses WHERE kind = 'live' GROUP BY ALL)
         USING (capture_id)
     JOIN first_bodies USING (capture_id, url)
     JOIN page_documents USING (capture_id, request_id)

@@ -1,6 +1,6 @@
 -- uses: plans/season_months
 SELECT (item ->> 'id')::BIGINT AS match_id,
-       concat_ws('/', regexp_replace(season_prefix, '/$', ''), date, coalesce(item ->> 'id', 'None'))
+       regexp_replace(season_prefix, '/?$', '/') || date || '/' || coalesce(item ->> 'id', 'None')
            AS match_path,
        'https://stats.example/matches/' || coalesce(item ->> 'id', 'None') || '/live' AS match_url,
        date, season_id, item ->> 'starttime' AS starttime, 'run-new' AS run_id

@@ -1,6 +1,7 @@
 -- uses: plans/season_months
 SELECT season_id, season_prefix, status,
-       if(status = 'saved', dates, 0) AS months, if(status = 'saved', items, 0)::BIGINT AS match_rows
+       if(status = 'saved', dates, 0) AS months,
+       if(status = 'saved', items, 0)::BIGINT AS match_rows
 FROM (
     SELECT season_id, season_prefix, count(date) AS dates, sum(len(matches)) AS items,
            CASE WHEN season_id IN (SELECT season_id FROM season_matches) THEN 'skipped'

@@ -69,7 +69,8 @@ def progress_marks(scrape_runs: DataFrame, every: int = 50) -> DataFrame:
         **{status: F.col(status) for status in STATUSES},
     )
     position = F.col("position")
-    return progress.where((position % every == 0) | (position == F.col("position_total"))).selectExpr(
+    is_mark = (position % every == 0) | (position == F.col("position_total"))
+    return progress.where(is_mark).selectExpr(
         "scrape_run_id", "position", "position_total AS total", *STATUSES
     )
 

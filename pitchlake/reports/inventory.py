@@ -28,7 +28,8 @@ def season_ids(seasons: DataFrame) -> DataFrame:
 
 def months(season_matches: DataFrame) -> DataFrame:
     """Per season, the stored months and the calendar months missing between them."""
-    index = f"if(date RLIKE r'{_REAL_MONTH}', int(left(date, 4)) * 12 + int(right(date, 2)) - 1, NULL)"
+    since_year_zero = "int(left(date, 4)) * 12 + int(right(date, 2)) - 1"
+    index = f"if(date RLIKE r'{_REAL_MONTH}', {since_year_zero}, NULL)"
     calendar = "transform(sequence(first, last), i -> string(i DIV 12 * 100 + i % 12 + 1))"
     return (
         season_matches.groupBy("season_id")

@@ -45,7 +45,7 @@ def validate_artifacts(objects: DataFrame, location: str) -> DataFrame:
             f"{verdict} AS verdict",
             "match_id",
             "event_count",
-            "if(event_count = 0, 0L, array_size(ids) - array_size(array_distinct(ids))) repeated_events",
+            "if(event_count = 0, 0L, array_size(ids) - size(array_distinct(ids))) repeated_events",
         )
     )
     tables = write_routed(
@@ -58,7 +58,7 @@ def validate_artifacts(objects: DataFrame, location: str) -> DataFrame:
 
 
 def event_revisions(objects: DataFrame, bodies: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
-    """The events that a match's newest page adds, removes or changes against its stored document."""
+    """The events that a match's newest page adds, removes or changes against the stored ones."""
     schema = document_schema(events_schema("event_id", *_REVISABLE))
     stored = current_documents(objects, schema, f"{_EVENTS} AS old")
     fetched = newest_documents(bodies, schema, f"{_EVENTS} AS new", site=site)

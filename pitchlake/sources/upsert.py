@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchlake.operators.keyed import latest, lookup, only_in
+from pitchlake.operators.keyed import latest, only_in
 from pitchlake.sources.tables import read_or_empty
 from pitchlake.workspace import matching_paths
 
@@ -51,7 +51,7 @@ class UpsertTable:
             .agg(F.max(F.struct(*self.version)).alias("_stored"))
         )
         newer = F.col("_stored").isNull() | (F.struct(*self.version) > F.col("_stored"))
-        return lookup(offered, stored, self.key).where(newer).drop("_stored")
+        return offered.join(stored, list(self.key), "left").where(newer).drop("_stored")
 
     def compact(self) -> None:
         """Start a new generation that holds only the current rows.

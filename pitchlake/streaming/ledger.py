@@ -8,7 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchlake.operators.keyed import lookup
 from pitchlake.sources.tables import empty_table, read_or_empty
 from pitchlake.workspace import exists
 
@@ -19,7 +18,7 @@ class Ledger:
 
     ``shelved_by`` is an integer SQL expression that is equal for copies, such as the day of an
     entry. A batch is checked only against the keys on the shelves it touches, so its cost follows
-    the span of its own rows rather than the age of the table.
+    the span of its own rows rather than the age of the table. Keys must not be null.
     """
 
     spark: SparkSession
@@ -39,7 +38,7 @@ class Ledger:
         touched = set(rows.agg(F.collect_set(shelf)).first()[0])
         if touched:
             seen = self.read(touched, batches=f"batch < {batch_id}").select(*self.key)
-            new = lookup(rows.dropDuplicates(self.key), seen, self.key, "anti", nulls_match=True)
+            new = rows.dropDuplicates(self.key).join(seen, list(self.key), "left_anti")
             append_batch(new.select("*", shelf), self.path, batch_id, "shelf")
         return touched
 
@@ -59,8 +58,7 @@ class Ledger:
 def append_batch(rows: DataFrame, path: str, batch_id: int, *partitions: str) -> None:
     """Append a batch to a table as partitions of its own, which a replay overwrites."""
     (
-        rows.hint("rebalance", *partitions)
-        .withColumn("batch", F.lit(batch_id))
+        rows.withColumn("batch", F.lit(batch_id))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partitions, "batch")

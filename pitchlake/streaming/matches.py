@@ -61,7 +61,8 @@ class NewMatches:
             )
             .dropna()
         )
-        placed = lookup(listed, self.seasons.select("capture_id", "season_id"), ["capture_id"], "inner")
+        seasons = self.seasons.select("capture_id", "season_id")
+        placed = lookup(listed, seasons, ["capture_id"], "inner")
         new = not_in(placed.select(*_LISTING), self.season_matches, _LISTING)
         with cached(new.withColumn("match_url", self.site.match_url(F.col("match_id")))) as rows:
             self.announced.append(rows, batch_id)
@@ -160,9 +161,9 @@ class RunProgress:
         self.audit = Ledger(
             spark,
             f"{location}/audit",
-            TABLE_SCHEMAS["scrape_runs"],
-            ["scrape_run_id", *_LISTING, "is_scrapped", "created_ts"],
-            shelved_by="hash(scrape_run_id)",
+            f"row struct<{TABLE_SCHEMAS['scrape_runs']}>",
+            key=["row"],
+            shelved_by="hash(row.scrape_run_id)",
             shelves=shelves,
         )
         self.runs = UpsertTable(
@@ -180,8 +181,8 @@ class RunProgress:
 
     def process(self, scrape_runs: DataFrame, batch_id: int) -> None:
         """Take in one batch."""
-        shelves = self.audit.append(scrape_runs, batch_id)
-        touched = only_in(self.audit.read(shelves), scrape_runs, ["scrape_run_id"])
+        shelves = self.audit.append(scrape_runs.selectExpr("struct(*) AS row"), batch_id)
+        touched = only_in(self.audit.read(shelves).select("row.*"), scrape_runs, ["scrape_run_id"])
         self.runs.upsert_batch(run_totals(touched).selectExpr("*", f"{batch_id}L batch"), batch_id)
 
     def read(self) -> DataFrame:

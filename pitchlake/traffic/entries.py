@@ -54,16 +54,16 @@ def parse_entries(log: DataFrame, *columns: str) -> DataFrame:
     )
 
 
-def is_response() -> Column:
+def is_response(method: str = RESPONSE) -> Column:
     """Whether an entry parsed with ``url`` is a response; never null."""
-    return F.expr(f"method <=> '{RESPONSE}' AND url IS NOT NULL")
+    return F.col("method").eqNullSafe(method) & F.isnotnull("url")
 
 
-def response_rows(log: DataFrame, *columns: str) -> DataFrame:
+def response_rows(log: DataFrame, *columns: str, method: str = RESPONSE) -> DataFrame:
     """The entry key and the named log or param columns of every response, repeats included."""
     wanted = dict.fromkeys(["url", *(name for name in columns if name in PARAM_COLUMNS)])
-    entries = parse_entries(log.where(may_mention(RESPONSE)), *wanted)
-    return entries.where(is_response()).select(*ENTRY_KEY, *columns)
+    entries = parse_entries(log.where(may_mention(method)), *wanted)
+    return entries.where(is_response(method)).select(*ENTRY_KEY, *columns)
 
 
 def responses(log: DataFrame, *columns: str) -> DataFrame:

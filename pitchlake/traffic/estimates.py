@@ -17,13 +17,14 @@ from pitchlake.traffic.entries import (
     response_rows,
     responses,
 )
+from pitchlake.workspace import stage_measured
 
 # 2^14 retained hashes: exact up to that many URLs, with a standard error of 0.8 percent beyond.
 _DISTINCT_SKETCH_BITS = 14
 # Ranks are off by at most one in this many waits.
 _QUANTILE_ACCURACY = 2_000
-# Task sketches of frequent URLs are merged in this many groups before the final merge.
-_MERGE_GROUPS = 64
+# The tasks' sketches of frequent URLs are merged into at most this many.
+_FREQUENCY_SKETCHES = 256
 
 
 def distinct_urls(log: DataFrame) -> DataFrame:
@@ -36,7 +37,10 @@ def distinct_urls(log: DataFrame) -> DataFrame:
     return (
         hashed.distinct()
         .rollup("run_id")
-        .agg(F.count("*").alias("responses"), F.theta_sketch_estimate(sketch).alias("distinct_urls"))
+        .agg(
+            F.count("*").alias("responses"),
+            F.theta_sketch_estimate(sketch).alias("distinct_urls"),
+        )
     )
 
 
@@ -67,25 +71,24 @@ def wait_quantiles(log: DataFrame) -> DataFrame:
 def frequent_urls(log: DataFrame, share: float = 0.005, tolerance: float = 0.001) -> DataFrame:
     """Every URL with at least ``share`` of the responses, and none below ``share - tolerance``.
 
-    A frequent-items sketch of m counters errs by less than 3.5 / m of the total. It is sized for
-    half the tolerance, and URLs are reported from the middle of the undecided band upwards.
+    The responses are divided among a fixed number of frequent-items sketches, whose counts are then
+    added up. A sketch of m counters overstates by less than 3.5 / m of its input and omits only
+    URLs below twice that. It is sized to stay within half the tolerance either way, and URLs are
+    reported from the middle of the undecided band upwards.
     """
     if not 0 < tolerance < share <= 1:
         raise ValueError("Expected 0 < tolerance < share <= 1.")
-    counters = math.ceil(3.5 / (tolerance / 2))
-    threshold = share - tolerance / 2
-    sketches = (
+    counters = math.ceil(3.5 / (tolerance / 4))
+    sketches, total = stage_measured(
         responses(log, "url")
-        .groupBy(F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)).alias("part"))
-        .agg(F.expr("count(*) AS n"), F.expr(f"approx_top_k_accumulate(url, {counters}) AS sketch"))
+        .groupBy(F.pmod(F.spark_partition_id(), F.lit(_FREQUENCY_SKETCHES)).alias("part"))
+        .agg(F.expr("count(*) AS n"), F.expr(f"approx_top_k(url, {counters}, {counters}) AS top")),
+        responses=F.zeroifnull(F.sum("n")),
     )
     return (
-        sketches.agg(
-            F.expr("sum(n) AS total_responses"),
-            F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"),
-        )
-        .where("total_responses > 0")
-        .selectExpr("total_responses", f"inline(approx_top_k_estimate(sketch, {counters}))")
-        .selectExpr("item AS url", "count AS responses", "total_responses")
-        .where(F.col("responses") >= F.col("total_responses") * threshold)
+        sketches.selectExpr("inline(top) AS (url, estimate)")
+        .groupBy("url")
+        .agg(F.sum("estimate").alias("responses"))
+        .where(F.col("responses") >= total["responses"] * (share - tolerance / 2))
+        .withColumn("total_responses", F.lit(total["responses"]).cast("bigint"))
     )

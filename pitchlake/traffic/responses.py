@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.functions.urls import DEFAULT_SITE, LIVE, MONTH, URL_RULES, Site, month_of_url
-from pitchlake.operators.keyed import lookup
+from pitchlake.operators.keyed import lookup, only_in
 from pitchlake.schemas import BODY_KEY, ENTRY_KEY
-from pitchlake.traffic.entries import may_mention, response_rows, responses
+from pitchlake.traffic.entries import RESPONSE, may_mention, response_rows, responses
 from pitchlake.workspace import stage
 
 ALL_KINDS = tuple(URL_RULES)
@@ -68,34 +68,42 @@ def captured_months(captures: DataFrame, log: DataFrame, site: Site = DEFAULT_SI
     )
 
 
-def response_records(log: DataFrame, bodies: DataFrame, *, keep_text: bool = False) -> DataFrame:
+def response_records(
+    log: DataFrame,
+    bodies: DataFrame,
+    *,
+    urls: DataFrame | None = None,
+    method: str = RESPONSE,
+    keep_text: bool = False,
+) -> DataFrame:
     """Responses that have a fetched body, with its size and digest and optionally its text.
 
-    A body logged within the entry itself replaces the fetched one. Digests are taken before the
-    join, so without ``keep_text`` no body is shuffled.
+    ``urls`` narrows them to those in its column ``url``. A body logged within the entry itself
+    replaces the fetched one. Digests are taken before the join, so without ``keep_text`` no body
+    is shuffled.
     """
 
-    def described(text: str) -> str:
-        body = f", {text} AS body" if keep_text else ""
-        return f"""if({text} IS NULL, NULL, struct(
-            cast(octet_length({text}) AS bigint) AS body_bytes,
-            sha2({text}, 256) AS body_sha256{body}))"""
+    def described(text: str) -> Column:
+        facts = [
+            F.octet_length(text).cast("bigint").alias("body_bytes"),
+            F.sha2(text, 256).alias("body_sha256"),
+            *([F.col(text).alias("body")] if keep_text else []),
+        ]
+        return F.when(F.isnotnull(text), F.struct(*facts))
 
-    columns = [*ENTRY_KEY, "request_id", "url", "status", "mime_type"]
+    columns = ["request_id", "url", "status", "mime_type"]
     logged = (
-        response_rows(log, "request_id", "url", "status", "mime_type", "inline_body")
-        .selectExpr(*columns, f"{described('inline_body')} AS own")
-        .distinct()
-    )
-    fetched = (
-        bodies.where("body IS NOT NULL")
-        .selectExpr(*BODY_KEY, f"{described('body')} AS fetched")
+        response_rows(log, *columns, "inline_body", method=method)
+        .withColumn("inline_body", described("inline_body"))
         .distinct()
     )
+    if urls is not None:
+        logged = only_in(logged, urls, ["url"])
+    fetched = bodies.where("body IS NOT NULL").select(*BODY_KEY, described("body").alias("fetched"))
     return (
-        lookup(logged, fetched, BODY_KEY, "inner")
-        .withColumn("chosen", F.coalesce("own", "fetched"))
-        .select(*columns, "chosen.*")
+        lookup(logged, fetched.distinct(), BODY_KEY, "inner")
+        .withColumn("chosen", F.coalesce("inline_body", "fetched"))
+        .select(*ENTRY_KEY, *columns, "chosen.*")
     )
 
 
@@ -108,24 +116,24 @@ def contained_in_targets(log: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame
     length, not on the size of the capture.
     """
     logged = stage(responses(log, "url"))
-    targets = (
-        logged.where(site.kind(F.col("url")).isin(MONTH, LIVE))
-        .selectExpr("capture_id", "url AS target_url")
-        .distinct()
+    targets = logged.where(site.kind(F.col("url")).isin(MONTH, LIVE))
+    shapes = logged.groupBy("capture_id", F.expr("left(url, 1) AS head")).agg(
+        F.expr("sort_array(collect_set(length(url))) AS sizes")
     )
-    shapes = logged.selectExpr("capture_id", "left(url, 1) AS head", "length(url) AS size")
-    starts = """if(size = 0, array(1), filter(sequence(1, length(target_url) - size + 1),
-        start -> letters[start - 1] = head))"""
+    starts = """if(head = '', array(1), array_compact(transform(
+        split(target_url, ''), (letter, place) -> if(letter = head, place + 1, NULL))))"""
+    substrings = """array_distinct(transform(
+        filter(starts, start -> start + size - 1 <= length(target_url)),
+        start -> substring(target_url, start, size)))"""
+    # Dropping repeated targets after the join also spreads a large capture before it is cut up.
     candidates = (
-        lookup(targets, shapes.distinct(), ["capture_id"], "inner")
-        .where("size <= length(target_url) AND contains(target_url, head)")
-        .withColumn("letters", F.regexp_extract_all("target_url", F.lit("(?s)."), 0))
-        .selectExpr(
-            "capture_id",
-            "target_url",
-            f"""explode(array_distinct(
-                transform({starts}, start -> substring(target_url, start, size)))) AS url""",
-        )
+        lookup(targets, shapes, ["capture_id"], "inner")
+        .where("contains(url, head)")
+        .selectExpr("capture_id", "url AS target_url", "head", "sizes")
+        .distinct()
+        .selectExpr("capture_id", "target_url", "sizes", f"{starts} AS starts")
+        .selectExpr("* EXCEPT (sizes)", "explode(sizes) AS size")
+        .selectExpr("capture_id", "target_url", f"explode({substrings}) AS url")
     )
     return lookup(logged, candidates, ["capture_id", "url"], "inner").selectExpr(
         "capture_id", "target_url", "pos", "url", "url = target_url AS is_equal"

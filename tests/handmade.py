@@ -43,7 +43,8 @@ def match_url(match_id: int | None) -> str:
 
 def season_page(**years: object) -> str:
     options = "".join(f'<option value="/Seasons/{key}/x">{year}/99' for key, year in years.items())
-    return f'<select id="stages"><option value="/Seasons/0">2020</select><select id="seasons">{options}</select>'
+    look_alike = '<select id="stages"><option value="/Seasons/0">2020</select>'
+    return f'{look_alike}<select id="seasons">{options}</select>'
 
 
 def month_payload(*matches: dict) -> str:
@@ -54,7 +55,7 @@ def month_payload(*matches: dict) -> str:
 def match_data(*events: dict, **others: object) -> dict:
     home = {
         "teamId": 1,
-        "name": "N'Golé   Town 😀",
+        "name": "N'Golé\u00a0  Town 😀",
         "formations": [{"formationId": 2, "startMinute": 0}, {"startMinute": 9, "endMinute": 4}],
         "players": [{"playerId": 2**40, "name": "O'Hara; Jr", "rating": float("nan")}, {}],
     }
@@ -64,15 +65,18 @@ def match_data(*events: dict, **others: object) -> dict:
 def match_page(match_id: int | None, data: dict | None) -> str:
     literal = (
         f"{{\r\n matchId:{json.dumps(match_id)},\r\n"
-        f" matchCentreData: {json.dumps(data, ensure_ascii=False)},\r\n"
+        f" matchCentreData:\u00a0{json.dumps(data, ensure_ascii=False)},\r\n"
         " formationIdNameMappings: {'2':'442'}\r\n }"
     )
-    return f'<script>var a;</script><script>\r\n require.config.params["args"] = {literal};\r\n</script>'
+    assignment = f'require.config.params["args"] = {literal};'
+    return f"<script>var a;</script><script>\r\n {assignment}\r\n</script>"
 
 
 def artifact(match_id: object, data: dict | None) -> str:
     codes = {"touch": 1, "goal": 2, "brace": 2}
-    return json.dumps({"matchId": match_id, "matchCentreData": data, "matchCentreEventTypeJson": codes})
+    return json.dumps(
+        {"matchId": match_id, "matchCentreData": data, "matchCentreEventTypeJson": codes}
+    )
 
 
 def event(event_id: int | None, kind: str = "Pass", **fields: object) -> dict:
@@ -114,7 +118,8 @@ class Tables:
         """A response and its body, both delivered twice."""
         request_id = f"7.{len(self.rows['network_log'])}"
         params = {"requestId": request_id, "response": {"url": url, "status": 200, **fields}}
-        self.entry(capture_id, {"method": "Network.responseReceived", "params": params}, at, copies=2)
+        message = {"method": "Network.responseReceived", "params": params}
+        self.entry(capture_id, message, at, copies=2)
         fetched = {"request_id": request_id, "url": url, "body": body, "fetched_at": at + lag}
         self.add("response_bodies", 2, capture_id=capture_id, **fetched)
 
@@ -137,7 +142,7 @@ class Tables:
 
     def fixture(self, match_id: int | None, starttime: str | None = PLAYED, **fields) -> None:
         version = {"run_id": "1e3", "pos": len(self.rows["monthly_matches"]), "written_at": STORED}
-        self.add("monthly_matches", 2, **{"id": match_id, "starttime": starttime, **version, **fields})
+        self.add("monthly_matches", 2, id=match_id, starttime=starttime, **(version | fields))
 
     def stored(self, path: str, content: str | None, at: datetime = STORED) -> None:
         self.add("stored_objects", path=path, content=content, modified_at=at)
@@ -226,7 +231,8 @@ def _store(tables: Tables) -> None:
 def _season_captures(tables: Tables) -> None:
     url, page = season_url(), season_page(s1=2024, s2=2013, s0=2012)
     tables.capture("seasons", "Coupe d'Été", (url, season_page(s9=2020)), at=EARLY - timedelta(1))
-    tables.capture("seasons", "Coupe d'Été", (season_url(100), "x"), (url, None), (url, page), (url, ""))
+    loaded = [(season_url(100), "x"), (url, None), (url, page), (url, "")]
+    tables.capture("seasons", "Coupe d'Été", *loaded)
     tables.capture("seasons", "Cup", (url, season_page(**{"9": 2024, "10": 2023, "13": 2025})))
     tables.capture("seasons", "../up", (url, season_page(s3=2024)), at=LATE)
     tables.capture("seasons", "bad option", (url, season_page(s4=2024, s5="Earlier")))
@@ -248,9 +254,10 @@ def _month_captures(tables: Tables) -> None:
         (month_url("202504"), month_payload({"id": 96})[:-3]),
         (month_url("202505"), '{"tournaments": []}'),
     )
-    tables.capture("matches", "10", (month_url("202501"), month_payload({"id": 22, "Coverage": "a"})))
-    tables.capture("matches", "12", (month_url("202501"), month_payload({"id": 23})), (month_url("202502"), "[]"))
-    tables.capture("matches", "9b", (month_url("202501"), month_payload({"id": 24})), (month_url("202502"), None))
+    january, february = month_url("202501"), month_url("202502")
+    tables.capture("matches", "10", (january, month_payload({"id": 22, "Coverage": "a"})))
+    tables.capture("matches", "12", (january, month_payload({"id": 23})), (february, "[]"))
+    tables.capture("matches", "9b", (january, month_payload({"id": 24})), (february, None))
     tables.capture("matches", "011", (month_url("202501"), month_payload({"id": 25})))
     tables.capture("matches", "011", at=LATE)
     between_runs = {"id": 27, "starttime": "2025-03-10T12:00:00"}
@@ -268,7 +275,8 @@ def _match_captures(tables: Tables) -> None:
     tables.capture("events", 2, (match_url(2), match_page(None, None)))
     tables.capture("events", 3, (match_url(3), '<p>require.config.params["args"] = {};</p>'))
     tables.capture("events", 5, (match_url(5), match_page(5, data)), (match_url(94), None))
-    tables.capture("events", 12, (match_url(12), match_page(12, data).replace('"events"', '"events')))
+    unbalanced = match_page(12, data).replace('"events"', '"events')
+    tables.capture("events", 12, (match_url(12), unbalanced))
     tables.capture("events", 9, *((f"{SITE}/{number % 7}", None) for number in range(25)))
     tables.capture("events", None, (match_url(None), match_page(93, data)))
 
@@ -282,13 +290,14 @@ def _noise(tables: Tables) -> None:
         tables.response(capture, url, None, status=429)
     escaped = json.dumps({"url": match_url(92)}).replace("/", "\\/").replace("li", "\\u006ci")
     messages = [
-        f'{{"message":{{"method":"Network.response\\u0052eceived","params":{{"response":{escaped}}}}}}}',
+        '{"message": {"method": "Network.response\\u0052eceived",'
+        f' "params": {{"response": {escaped}}}}}}}',
         '{"message": {"method": "Log.added", "params": {}}} trailing',
         '{"message": {"method": "Log.added", "par',
         "[1]",
         {"method": "Log.added", "params": [1]},
         {"params": {}},
-        {"method": "Log.added", "webview": "w", "params": {"level": None, "method": "m", "Level": "{"}},
+        {"method": "Log", "webview": "w", "params": {"level": None, "method": "m", "Level": "{"}},
         {"method": "Network.responseReceived", "params": {"requestId": "r", "response": {}}},
         {"method": "Network.loadingFinished", "params": {"requestId": "r"}},
         {"method": "Network.loadingFinished", "params": {"requestId": "r", "encodedDataLength": 5}},

@@ -70,13 +70,16 @@ class SerialJob:
     """Holds a store in memory and runs the three steps on it."""
 
     def __init__(self, folder: str, history: bool = True):
-        given = {name: pq.read_table(f"{folder}/{name}.parquet").to_pylist() for name in INPUT_TABLES}
+        given = {
+            name: pq.read_table(f"{folder}/{name}.parquet").to_pylist() for name in INPUT_TABLES
+        }
         self.captures = sorted(given["captures"], key=lambda c: (c["captured_at"], c["capture_id"]))
         self.responses = _responses(given["network_log"], given["response_bodies"])
         stored = given if history else {name: [] for name in given}
         self.seasons, self.routes = stored["seasons"], stored["season_matches"]
         self.fixtures = sorted(
-            stored["monthly_matches"], key=lambda row: (row["written_at"], row["run_id"], row["pos"])
+            stored["monthly_matches"],
+            key=lambda row: (row["written_at"], row["run_id"], row["pos"]),
         )
         self.paths = {row["path"] for row in stored["stored_objects"]}
         self.documents, self.statuses, self.items = {}, {}, set()
@@ -97,7 +100,8 @@ class SerialJob:
 
     def _loaded(self, capture: dict | None, start: str, end: str = "") -> list:
         loaded = self.responses.get(capture and capture["capture_id"], [])
-        return [page for page in loaded if page[0].startswith(SITE + start) and page[0].endswith(end)]
+        start = SITE + start
+        return [(url, body) for url, body in loaded if url.startswith(start) and url.endswith(end)]
 
     def _seasons(self) -> None:
         known = {row["tournament_name"] for row in self.seasons}
@@ -141,7 +145,8 @@ class SerialJob:
                 self.items.add((self.run_id, "month", f"{season_id}/{date}"))
 
     def _events(self, as_of: datetime) -> None:
-        newest, starts, existing = self._newest("events", "match_id"), self.starts(), set(self.paths)
+        newest, starts = self._newest("events", "match_id"), self.starts()
+        existing = set(self.paths)
         known = {row["id"] for row in self.seasons}
         for route in (row for row in self.routes if row["season_id"] in known):
             key = match_id, path = route["match_id"], route["match_path"]

@@ -139,7 +139,7 @@ def test_forcing_seasons_cascades(spark, odd_folder):
     assert_same_rows(queries.forced_full_run(spark, odd_folder), tournament_totals(expected))
 
 
-def test_an_empty_store_is_bootstrapped_and_a_second_run_writes_nothing(spark, odd_folder, tmp_path):
+def test_an_empty_store_is_filled_and_a_second_run_writes_nothing(spark, odd_folder, tmp_path):
     job = SerialJob(odd_folder, history=False).run(RUN_ID, TRIAL_TIME)
     counts = {path: event_count(document) for path, document in job.documents.items()}
     expected = [
@@ -173,7 +173,8 @@ def test_a_forced_run_replaces_a_document_only_by_one_that_parses(spark, tmp_pat
         url = handmade.match_url(match_id)
         revised = handmade.match_page(match_id, {"score": "new"})
         tables.capture("events", match_id, (url, handmade.match_page(match_id, {"score": "old"})))
-        tables.capture("events", match_id, (url, revised[: -40 if match_id == 2 else None]), at=handmade.LATE)
+        fetched = revised[:-40] if match_id == 2 else revised
+        tables.capture("events", match_id, (url, fetched), at=handmade.LATE)
     folder = tables.write(tmp_path)
     store, recording = Store(spark, f"{folder}/a store", folder), Recording.read(spark, folder)
 

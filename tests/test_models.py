@@ -88,7 +88,8 @@ def solved_ratings(folder):
 
 
 def test_ratings_solve_their_equations(spark, mixed_folder):
-    assert_same_rows(queries.team_strength_ratings(spark, mixed_folder), solved_ratings(mixed_folder))
+    rated = queries.team_strength_ratings(spark, mixed_folder)
+    assert_same_rows(rated, solved_ratings(mixed_folder))
 
 
 def test_a_league_too_large_for_a_task_gets_the_same_ratings(spark, tmp_path):
@@ -120,7 +121,8 @@ def test_centrality_solves_its_equations(spark, mixed_folder, events):
     completed = (event for event in events if event["type"] == "Pass" and event["successful"])
     passes = [(event["team_id"], event["player_id"], event["receiver_id"]) for event in completed]
     passes = [link for link in passes if None not in link and link[1] != link[2]]
-    assert_same_rows(queries.pass_network_centrality(spark, mixed_folder), solved_centrality(passes))
+    ranked = queries.pass_network_centrality(spark, mixed_folder)
+    assert_same_rows(ranked, solved_centrality(passes))
 
 
 def test_a_team_too_large_for_a_task_gets_the_same_centrality(spark):
@@ -135,12 +137,15 @@ def log_loss(outcomes):
     return -sum(math.log(xg if goal else 1 - xg) for goal, xg in outcomes) / len(outcomes)
 
 
-def test_expected_goals_beat_the_base_rate_on_held_out_matches(spark, mixed_folder, events, tmp_path):
+def test_expected_goals_beat_the_base_rate_when_held_out(spark, mixed_folder, events, tmp_path):
     scored = queries.expected_goals_training(spark, mixed_folder, location=str(tmp_path)).collect()
     shots = [event for event in events if event["is_shot"] and None not in (event["x"], event["y"])]
     assert_same_rows(
         [row[:4] for row in scored],
-        [(s["match_id"], s["event_pos"], s["type"] == "Goal", s["match_id"] % 5 == 0) for s in shots],
+        [
+            (shot["match_id"], shot["event_pos"], shot["type"] == "Goal", shot["match_id"] % 5 == 0)
+            for shot in shots
+        ],
     )
     training, test = ([row for row in scored if row.is_test == held] for held in (False, True))
     share = np.mean([row.is_goal for row in training])
@@ -186,10 +191,12 @@ def test_held_out_outcomes_do_not_reach_the_model(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "outcomes", [[], [(90, False)], [(90, True)], [(90, True), (90, False)], [(100, True), (0, False)]]
+    "outcomes",
+    [[], [(90, False)], [(90, True)], [(90, True), (90, False)], [(100, True), (0, False)]],
 )
 def test_chances_stay_proper_on_degenerate_training_data(spark, outcomes):
     rows = [{"x": x, "y": 50.0, "qualifiers": ["Head"], "is_goal": goal} for x, goal in outcomes]
     model = GoalModel.fit(small_table(spark, rows, SHOT_SCHEMA))
     unseen = [{"x": x, "y": x, "qualifiers": ["New"]} for x in (-1e300, 50.0, math.inf)]
-    assert all(0 < row.xg < 1 for row in model.score(small_table(spark, unseen, SHOT_SCHEMA)).collect())
+    scored = model.score(small_table(spark, unseen, SHOT_SCHEMA))
+    assert all(0 < row.xg < 1 for row in scored.collect())

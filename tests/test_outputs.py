@@ -9,8 +9,10 @@ from pitchlake.extract.dynamic import widen
 from pitchlake.extract.queries import month_payload_dynamic_table, month_payload_strict_check
 from pitchlake.reports.queries import artifact_validation
 from pitchlake.sources.queries import compact_fixtures
+from pitchlake.sources.tables import read_tables, small_table
 from pitchlake.traffic.entries import spread_params
 from pitchlake.traffic.queries import netlog_flatten
+from pitchlake.traffic.responses import response_records
 from tests import handmade
 from tests.support import assert_same_rows, run_sql, sample_folder
 
@@ -28,6 +30,15 @@ def test_flattening_keeps_all_params_and_sets_unreadable_entries_aside(spark, od
     assert_same_rows(wide.select("request_id", "level"), [("r", "INFO")])
 
 
+def test_responses_can_be_looked_up_by_url_with_their_text(spark, odd_folder):
+    tables = read_tables(spark, odd_folder, "network_log", "response_bodies")
+    wanted = [handmade.match_url(92), handmade.month_url("202505"), handmade.match_url(94)]
+    urls = small_table(spark, [{"url": url} for url in wanted], "url string")
+    found = response_records(*tables, urls=urls, keep_text=True).select("url", "body").distinct()
+    assert_same_rows(found, zip(wanted, ["logged", '{"tournaments": []}']))
+    assert response_records(*tables, method="Network.other").isEmpty()
+
+
 def test_strict_check_quarantines_raw_bodies(spark, odd_folder, tmp_path):
     result, held = side_table(spark, month_payload_strict_check, odd_folder, tmp_path, "quarantine")
     assert_same_rows(held.drop("body"), result.where("verdict != 'ok'"))
@@ -57,7 +68,8 @@ def test_dynamic_table_holds_every_value_of_the_sample_payloads(spark):
     stored = {row[:3]: row.asDict(recursive=True) for row in table.collect()}
     _, payloads = run_sql(
         folder,
-        """SELECT DISTINCT capture_id, request_id, try_cast(body AS JSON) -> '$.tournaments[0].matches'
+        """SELECT DISTINCT capture_id, request_id,
+                  try_cast(body AS JSON) -> '$.tournaments[0].matches'
            FROM response_bodies WHERE url LIKE '%/tournaments/%&isAggregate=false'""",
     )
     for capture_id, request_id, matches in payloads:
