@@ -3,8 +3,8 @@ SELECT match_id, event_pos::INT AS event_pos, (e ->> 'id')::BIGINT AS event_id,
        (e ->> 'minute')::INT AS minute, (e ->> 'second')::INT AS second,
        (e ->> 'teamId')::BIGINT AS team_id, (e ->> 'playerId')::BIGINT AS player_id,
        e ->> 'type' AS type, (e ->> 'successful')::BOOLEAN AS successful,
-       (e ->> 'x')::DOUBLE AS x, (e ->> 'y')::DOUBLE AS y,
-       (e ->> 'endX')::DOUBLE AS end_x, (e ->> 'endY')::DOUBLE AS end_y,
+       nullif((e ->> 'x')::DOUBLE, 'NaN') AS x, nullif((e ->> 'y')::DOUBLE, 'NaN') AS y,
+       nullif((e ->> 'endX')::DOUBLE, 'NaN') AS end_x, nullif((e ->> 'endY')::DOUBLE, 'NaN') end_y,
        e ->> '$.qualifiers[*].name' AS qualifiers,
        (e ->> 'receiverId')::BIGINT AS receiver_id, (e ->> '$.tags[*]')::BIGINT[] AS tags,
        type IN ('Goal', 'SavedShot', 'MissedShot', 'ShotOnPost') AS is_shot

@@ -83,9 +83,10 @@ def collapse_white_space(text: Column) -> Column:
 
 def _first_statement(code: Column) -> Column:
     """The code before the first semicolon outside a string. Mostly there is only a final one."""
-    trimmed = F.rtrim(code, F.lit("; "))
+    head = F.substring_index(code, ";", 1)
     statement = F.regexp_extract(code, rf"""^(?:[^"';]++|{QUOTED_STRING})*+""", 0)
-    return F.when(trimmed.contains(";"), statement).otherwise(trimmed)
+    is_final = F.octet_length(code) - F.octet_length(head) <= len("; ")
+    return F.when(is_final, head).otherwise(statement)
 
 
 def _decode(text: Column) -> Column:

@@ -47,11 +47,11 @@ def lookup(
     same key fails both tests. Null-safe equality partitions by expressions of its own, so it
     passes them. A side whose measured size is small is still broadcast.
     """
-    if not nulls_match:
-        table = table.where(" AND ".join(f"`{key}` IS NOT NULL" for key in on))
     theirs = {key: f"_other_{key}" for key in on}
-    condition = " AND ".join(f"`{key}` <=> `{other}`" for key, other in theirs.items())
-    joined = rows.join(table.withColumnsRenamed(theirs), F.expr(condition), how)
+    tests = [f"`{key}` <=> `{other}`" for key, other in theirs.items()]
+    if not nulls_match:
+        tests += [f"`{other}` IS NOT NULL" for other in theirs.values()]
+    joined = rows.join(table.withColumnsRenamed(theirs), F.expr(" AND ".join(tests)), how)
     return joined.drop(*theirs.values())
 
 

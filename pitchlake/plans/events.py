@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -11,12 +12,12 @@ from pitchlake.extract.match_pages import with_artifact
 from pitchlake.functions.times import has_happened, time_literal
 from pitchlake.functions.urls import LIVE
 from pitchlake.operators.keyed import latest, lookup
-from pitchlake.plans.run import Run, StepReport, record_outcomes
+from pitchlake.plans.run import Run, StepReport, record_outcomes, report_step
 from pitchlake.plans.selection import select_matches
 from pitchlake.sources.fixtures import latest_fixtures
 from pitchlake.sources.store import Store
 from pitchlake.traffic.captures import Recording
-from pitchlake.workspace import stage, stage_measured
+from pitchlake.workspace import discard, stage, stage_measured
 
 MATCH_KEY = ("match_id", "match_path")
 
@@ -28,10 +29,11 @@ def save_events(store: Store, recording: Recording, run: Run) -> StepReport:
     a row in ``match_outcomes``, with the reason if it wasn't saved, and one in ``scrape_runs``.
     Documents from an earlier attempt of the same run are kept and still count as saved.
     """
+    started = time.monotonic()
     selected = select_matches(store.table("season_matches"), store.table("seasons"), run)
     plan = _plan(store, recording, selected.select(*MATCH_KEY).distinct(), run)
     results, found = stage_measured(
-        _read_pages(recording.with_first_body(plan, MATCH_KEY, LIVE)),
+        _read_pages(recording.with_first_body(plan, LIVE)),
         documents=F.count("content"),
         misfiled=F.expr("count(if(endswith(match_path, '/' || match_id), NULL, content))"),
     )
@@ -41,9 +43,10 @@ def save_events(store: Store, recording: Recording, run: Run) -> StepReport:
         documents = stage(latest(documents, ["match_path"], ["match_id"]))
     written = store.artifacts.save(documents, run.run_id) if found["documents"] else 0
     outcomes = results.drop("content")
-    counts = record_outcomes(store, "match_outcomes", outcomes, run)
+    tallies = record_outcomes(store, "match_outcomes", outcomes, run)
     store.write("scrape_runs", _audit_rows(selected, outcomes, run))
-    return StepReport("events", rows_written=written, **counts)
+    discard(results)
+    return report_step("events", run, started, tallies, written)
 
 
 def with_start(matches: DataFrame, monthly_matches: DataFrame, as_of: datetime) -> DataFrame:

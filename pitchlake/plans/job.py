@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import logging
-import time
-from dataclasses import asdict, fields, replace
+from dataclasses import asdict, fields
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -49,10 +48,7 @@ def _attempt(store: Store, recording: Recording, run: Run) -> list[StepReport]:
     for name, step in STEPS.items():
         if name in reports:
             continue
-        started = time.monotonic()
-        report = step(store, recording, run)
-        reports[name] = replace(report, seconds=time.monotonic() - started)
-        logger.info("run=%s %s", run.short_id, reports[name])
+        reports[name] = step(store, recording, run)
         rows = [
             {**asdict(done), "options": repr(run), "run_id": run.run_id}
             for done in reports.values()

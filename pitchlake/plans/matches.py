@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from datetime import datetime, timedelta
 from typing import NamedTuple
 
@@ -15,7 +16,7 @@ from pitchlake.functions.times import as_utc, time_literal
 from pitchlake.functions.urls import MONTH, Site
 from pitchlake.operators.keyed import flag_presence, lookup
 from pitchlake.operators.ordered import running_totals
-from pitchlake.plans.run import Run, StepReport, record_outcomes
+from pitchlake.plans.run import Run, StepReport, record_outcomes, report_step, status_tallies
 from pitchlake.plans.selection import select_seasons
 from pitchlake.sources.fixtures import current_fixtures, latest_fixtures
 from pitchlake.sources.store import Store
@@ -45,9 +46,10 @@ def load_months(store: Store, recording: Recording, run: Run) -> LoadedMonths:
     ``season_matches`` is written last because it alone marks a month as stored: a run that stops
     between the two tables is simply done again.
     """
+    started = time.monotonic()
     seasons = select_seasons(store.table("seasons"), run)
     plan = _plan(recording, seasons, store.table("season_matches", without_run=run.run_id), run)
-    months = _read_months(recording.with_first_body(plan, [*_SEASON, "date"], MONTH))
+    months = _read_months(recording.with_first_body(plan, MONTH))
     if run.closed_seasons:
         months = _fail_whole_seasons(stage(months))
     months, new = stage_measured(months, rows=F.zeroifnull(F.sum("match_rows")))
@@ -56,10 +58,21 @@ def load_months(store: Store, recording: Recording, run: Run) -> LoadedMonths:
     if new["rows"]:
         store.write("monthly_matches", _fixture_rows(saved, _write_time(store, run)))
         store.write("season_matches", routes.drop("starttime"))
-    per_month = months.select(*_SEASON, "date", "status", "reason", "match_rows")
-    record_outcomes(store, "month_outcomes", per_month, run)
-    counts = record_outcomes(store, "season_outcomes", _season_outcomes(seasons, per_month), run)
-    return LoadedMonths(StepReport("matches", rows_written=new["rows"], **counts), routes)
+    outcomes = months.select(*_SEASON, "date", "status", "reason", "match_rows")
+    record_outcomes(store, "month_outcomes", outcomes, run)
+    tallies = season_outcomes(outcomes).agg(*status_tallies().values()).first()
+    return LoadedMonths(report_step("matches", run, started, tallies, new["rows"]), routes)
+
+
+def season_outcomes(month_outcomes: DataFrame) -> DataFrame:
+    """A run's month outcomes per season: saved if any month was, else failed if any failed."""
+    totals = [
+        """CASE WHEN bool_or(status = 'saved') THEN 'saved'
+                WHEN bool_or(status = 'failed') THEN 'failed' ELSE 'skipped' END AS status""",
+        "count_if(status = 'saved') AS months",
+        "sum(match_rows) AS match_rows",
+    ]
+    return month_outcomes.groupBy(*_SEASON).agg(*map(F.expr, totals))
 
 
 def newest_months(recording: Recording, before: datetime | None = None) -> DataFrame:
@@ -92,12 +105,13 @@ def merge_current_fixtures(store: Store, run_id: str) -> DataFrame:
 
 
 def _plan(recording: Recording, seasons: DataFrame, stored: DataFrame, run: Run) -> DataFrame:
-    months = lookup(newest_months(recording, run.captured_before), seasons, ["season_id"], "inner")
-    if run.force_matches:
-        return months.withColumn("reason", F.lit(None).cast("string"))
+    """One row per captured month of the seasons, or one without date for a season with none."""
+    months = lookup(seasons, newest_months(recording, run.captured_before), ["season_id"])
     grain = ["season_id"] if run.closed_seasons else ["season_id", "date"]
-    return flag_presence(months, stored, grain, "stored").selectExpr(
-        "* EXCEPT (stored)", "if(stored, 'already_stored', NULL) AS reason"
+    blocking = stored.where(F.lit(not run.force_matches))
+    return flag_presence(months, blocking, grain, "stored").selectExpr(
+        "* EXCEPT (stored)",
+        "CASE WHEN stored THEN 'already_stored' WHEN date IS NULL THEN 'no_months' END AS reason",
     )
 
 
@@ -106,7 +120,8 @@ def _read_months(payloads: DataFrame) -> DataFrame:
         "reason", F.expr("coalesce(reason, if(body IS NULL, 'no_body', NULL))")
     )
     status = """CASE WHEN reason IS NULL THEN 'saved'
-                     WHEN reason = 'already_stored' THEN 'skipped' ELSE 'failed' END"""
+                     WHEN reason IN ('already_stored', 'no_months') THEN 'skipped'
+                     ELSE 'failed' END"""
     return (
         with_fixtures(payloads)
         .withColumn("reason", F.expr("coalesce(reason, if(is_json, NULL, 'bad_json'))"))
@@ -163,14 +178,3 @@ def _routing_rows(months: DataFrame, site: Site) -> DataFrame:
         "starttime",
         "run_id",
     )
-
-
-def _season_outcomes(seasons: DataFrame, months: DataFrame) -> DataFrame:
-    totals = [
-        """CASE WHEN bool_or(status = 'saved') THEN 'saved'
-                WHEN bool_or(status = 'failed') THEN 'failed' ELSE 'skipped' END AS status""",
-        "count_if(status = 'saved') AS months",
-        "coalesce(sum(match_rows), 0) AS match_rows",
-    ]
-    everything = months.unionByName(seasons, allowMissingColumns=True)
-    return everything.groupBy(*_SEASON).agg(*map(F.expr, totals))

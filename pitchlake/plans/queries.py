@@ -16,7 +16,12 @@ from pitchlake.operators.keyed import lookup
 from pitchlake.plans import backlog, selection, summaries
 from pitchlake.plans.events import MATCH_KEY, save_events, with_outcome, with_start
 from pitchlake.plans.job import run_job
-from pitchlake.plans.matches import load_months, merge_current_fixtures, save_matches
+from pitchlake.plans.matches import (
+    load_months,
+    merge_current_fixtures,
+    save_matches,
+    season_outcomes,
+)
 from pitchlake.plans.recovery import StoppingStore
 from pitchlake.plans.run import Run
 from pitchlake.plans.seasons import current_seasons, save_seasons
@@ -81,7 +86,7 @@ def matches_step_closed_seasons(
     """Load untouched seasons whole or not at all, and give each season's outcome."""
     store = _store(spark, data_dir, location)
     save_matches(store, Recording.read(spark, data_dir), replace(run, closed_seasons=True))
-    return store.run_rows("season_outcomes", run.run_id).drop("run_id")
+    return season_outcomes(store.run_rows("month_outcomes", run.run_id))
 
 
 def matches_force_refresh(

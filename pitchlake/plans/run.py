@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import logging
+import time
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -13,6 +16,8 @@ from pitchlake.functions.times import utc_now
 from pitchlake.sources.store import Store
 from pitchlake.workspace import observe
 
+logger = logging.getLogger(__name__)
+
 STATUSES = ("saved", "skipped", "failed")
 SHORT_ID_LENGTH = 8
 
@@ -94,7 +99,7 @@ class StepReport:
     skipped: int
     failed: int
     rows_written: int
-    seconds: float = 0.0
+    seconds: float
 
 
 def month_of_date(date: Column) -> Column:
@@ -108,11 +113,24 @@ def exact_number(text: Column) -> Column:
     return F.when(number.cast("string") == text, number)
 
 
-def record_outcomes(store: Store, table: str, outcomes: DataFrame, run: Run) -> dict[str, int]:
-    """Store a step's rows with a ``status`` as the run's partition, and count them by status."""
+def status_tallies() -> dict[str, Column]:
+    """Aggregates that count rows by their ``status``."""
+    return {status: F.expr(f"count_if(status = '{status}')") for status in STATUSES}
+
+
+def record_outcomes(store: Store, table: str, outcomes: DataFrame, run: Run) -> list[int]:
+    """Store a step's outcomes as the run's partition, and give their `status_tallies`."""
     counted, observation = observe(
-        outcomes.withColumn("run_id", F.lit(run.run_id)),
-        **{status: F.expr(f"count_if(status = '{status}')") for status in STATUSES},
+        outcomes.withColumn("run_id", F.lit(run.run_id)), **status_tallies()
     )
     store.write(table, counted)
-    return observation.get
+    return list(observation.get.values())
+
+
+def report_step(
+    step: str, run: Run, started: float, tallies: Sequence[int], rows_written: int
+) -> StepReport:
+    """Log and return the report of a step that began at the monotonic time ``started``."""
+    report = StepReport(step, *tallies, rows_written, time.monotonic() - started)
+    logger.info("run=%s %s", run.short_id, report)
+    return report

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from pitchlake.functions.binding import with_column_once
 from pitchlake.functions.paths import folder
 from pitchlake.functions.urls import SEASON
 from pitchlake.operators.keyed import flag_presence, latest, lookup
-from pitchlake.plans.run import Run, StepReport, record_outcomes
+from pitchlake.plans.run import Run, StepReport, record_outcomes, report_step
 from pitchlake.sources.store import Store
 from pitchlake.traffic.captures import Recording
 from pitchlake.workspace import stage_measured
@@ -22,9 +24,10 @@ def save_seasons(store: Store, recording: Recording, run: Run) -> StepReport:
     With ``add_new_seasons`` known tournaments are read too and only unknown seasons are saved.
     Forced, all listed seasons are saved again. A bad page fails its own tournament only.
     """
+    started = time.monotonic()
     stored = store.table("seasons", without_run=run.run_id)
     plan = _plan(recording, stored, run)
-    listed = _listed_seasons(recording.with_first_body(plan, ["tournament_name"], SEASON))
+    listed = _listed_seasons(recording.with_first_body(plan, SEASON))
     if run.add_new_seasons and not run.force_refresh_seasons:
         listed = flag_presence(listed, stored, ["tournament_name", "id"], "stored").withColumn(
             "id", F.expr("if(stored, NULL, id)")
@@ -32,8 +35,8 @@ def save_seasons(store: Store, recording: Recording, run: Run) -> StepReport:
     listed, new = stage_measured(listed, rows=F.count("id"))
     if new["rows"]:
         store.write("seasons", _season_rows(listed.where("id IS NOT NULL"), run))
-    counts = record_outcomes(store, "tournament_outcomes", _outcomes(listed), run)
-    return StepReport("seasons", rows_written=new["rows"], **counts)
+    tallies = record_outcomes(store, "tournament_outcomes", _outcomes(listed), run)
+    return report_step("seasons", run, started, tallies, new["rows"])
 
 
 def current_seasons(

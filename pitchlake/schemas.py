@@ -52,10 +52,6 @@ TABLE_SCHEMAS = {
         season_id string, season_prefix string, date string, status string, reason string,
         match_rows bigint, run_id string
     """,
-    "season_outcomes": """
-        season_id string, season_prefix string, status string, months bigint, match_rows bigint,
-        run_id string
-    """,
     "match_outcomes": """
         match_id bigint, match_path string, status string, reason string, replaced boolean,
         event_count bigint, run_id string

@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     # Pages and documents reach hundreds of kilobytes, so batches hold fewer rows than usual.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "2048",
+    # A run compiles several hundred small classes, which retries and stream batches use again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

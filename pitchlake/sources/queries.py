@@ -124,8 +124,9 @@ def warehouse_load(
 ) -> DataFrame:
     """Load season and match metadata into a database and reconcile it per season.
 
-    Matches go in as two appends, the archive and then those from ``first_live_month`` on. Without
-    a JDBC ``url`` the load goes to an embedded database, which only local mode can use.
+    There are two loads, the archive and then the months from ``first_live_month`` on. Each replaces
+    the seasons and appends its matches; matches without id are then deleted. Without a JDBC ``url``
+    the loads go to an embedded database, which only local mode can use.
     """
     seasons, matches = read_tables(spark, data_dir, "seasons", "season_matches")
     if url:

@@ -21,7 +21,6 @@ RUN_RECORDS = (
     "run_settings",
     "step_reports",
     "tournament_outcomes",
-    "season_outcomes",
     "month_outcomes",
     "match_outcomes",
     "scrape_runs",
@@ -124,11 +123,10 @@ class Store:
         return self.sql(text, **parameters).first()
 
     def _partitions(self, name: str, schema: StructType | None = None) -> DataFrame:
-        schema = schema or StructType.fromDDL(TABLE_SCHEMAS[name])
-        run = _run_column(name)
         # The declared type keeps ids such as "007" as text; Spark reads an empty id back as null.
+        schema = schema or StructType.fromDDL(TABLE_SCHEMAS[name])
         rows = read_or_empty(self.spark, self.path(name), schema)
-        return rows.withColumn(run, F.coalesce(run, F.lit(""))).to(schema)
+        return rows.fillna({_run_column(name): ""}).to(schema)
 
     def _inherited(self, name: str) -> DataFrame:
         if self.history is None:

@@ -63,8 +63,8 @@ def read_or_empty(spark: SparkSession, path: str, schema: str | StructType) -> D
 
 def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """No rows, in a form that the optimiser removes from joins and unions."""
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.range(0).select(F.lit(None).cast(fields).alias("row")).select("row.*").limit(0)
+    fields = schema if isinstance(schema, str) else schema.toNullable().toDDL()
+    return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{fields}>>)) LIMIT 0")
 
 
 def small_table(spark: SparkSession, rows: Sequence[Mapping], schema: str) -> DataFrame:

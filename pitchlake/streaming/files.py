@@ -47,8 +47,12 @@ def start(
 
 @contextmanager
 def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch that feeds several writes; lost blocks are recomputed from its files."""
+    """Compute a batch that is used more than once, so that joins with it also know its size.
+
+    Lost blocks are recomputed from the batch's files.
+    """
     try:
-        yield batch.persist()
+        batch.persist().write.format("noop").mode("append").save()
+        yield batch
     finally:
         batch.unpersist()

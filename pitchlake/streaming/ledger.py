@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,48 +11,71 @@ from pyspark.sql import functions as F
 from pitchlake.sources.tables import empty_table, read_or_empty
 from pitchlake.workspace import exists
 
+# Period numbers wrap around after this many, which bounds how many a batch can touch.
+_PERIODS = 4096
+
+
+@dataclass(frozen=True)
+class Span:
+    """The part of a ledger that some rows fall in: their periods, and their range of ``tick``."""
+
+    periods: frozenset[int]
+    low: int
+    high: int
+
+    def widened(self, ticks: int) -> Span:
+        """The span of everything within ``ticks`` of these rows; at most one period's worth."""
+        near = {(period + step) % _PERIODS for period in self.periods for step in (-1, 0, 1)}
+        return Span(frozenset(near), self.low - ticks, self.high + ticks)
+
 
 @dataclass(frozen=True)
 class Ledger:
-    """Parquet under ``path/shelf=S/batch=N``, where a row's shelf is ``shelved_by % shelves``.
+    """Parquet under ``path/period=P/batch=N``. Keys must not be null.
 
-    ``shelved_by`` is an integer SQL expression that is equal for copies, such as the day of an
-    entry. A batch is checked only against the keys on the shelves it touches, so its cost follows
-    the span of its own rows rather than the age of the table. Keys must not be null.
+    ``tick`` is an integer SQL expression that is equal for copies of a row, usually its time, and
+    a period is ``period_ticks`` of them. A batch is checked only against the keys in its own
+    `Span`, so its cost follows the spread of its rows rather than the age of the table.
     """
 
     spark: SparkSession
     path: str
     schema: str
     key: Sequence[str]
-    shelved_by: str
-    shelves: int = 4096
+    tick: str
+    period_ticks: int
 
-    def append(self, rows: DataFrame, batch_id: int) -> set[int]:
-        """Add the rows whose key is new, and return the shelves that ``rows`` touch.
+    def append(self, rows: DataFrame, batch_id: int) -> Span:
+        """Add the rows whose key is new, and return the span of all of ``rows``.
 
         Only earlier batches count as seen and the batch's own partitions are overwritten, so a
         batch that is replayed after a failure leaves the same table.
         """
-        shelf = F.expr(f"int(pmod(coalesce({self.shelved_by}, 0), {self.shelves})) AS shelf")
-        touched = set(rows.agg(F.collect_set(shelf)).first()[0])
-        if touched:
-            seen = self.read(touched, batches=f"batch < {batch_id}").select(*self.key)
+        rows = rows.selectExpr(
+            "*",
+            f"coalesce(bigint({self.tick}), 0) AS tick",
+            f"int(pmod(tick DIV {self.period_ticks}, {_PERIODS})) AS period",
+        )
+        periods, low, high = rows.agg(F.collect_set("period"), F.min("tick"), F.max("tick")).first()
+        span = Span(frozenset(periods), low or 0, high or 0)
+        if periods:
+            seen = self.read(span, batches=f"batch < {batch_id}").select(*self.key)
             new = rows.dropDuplicates(self.key).join(seen, list(self.key), "left_anti")
-            append_batch(new.select("*", shelf), self.path, batch_id, "shelf")
-        return touched
+            append_batch(new, self.path, batch_id, "period")
+        return span
 
-    def read(self, shelves: Collection[int] | None = None, batches: str = "true") -> DataFrame:
-        """All rows, or those on the given shelves whose ``batch`` meets a condition."""
-        schema = f"{self.schema}, shelf int, batch bigint"
-        if shelves is None:
+    def read(self, span: Span | None = None, batches: str = "true") -> DataFrame:
+        """All rows, or those within a span, whose ``batch`` meets a condition."""
+        schema = f"{self.schema}, tick bigint, period int, batch bigint"
+        if span is None:
             rows = read_or_empty(self.spark, self.path, schema)
         else:
-            folders = (f"{self.path}/shelf={shelf}" for shelf in shelves)
+            folders = (f"{self.path}/period={period}" for period in span.periods)
             present = [folder for folder in folders if exists(self.spark, folder)]
             reader = self.spark.read.schema(schema).option("basePath", self.path)
             rows = reader.parquet(*present) if present else empty_table(self.spark, schema)
-        return rows.where(batches).drop("shelf", "batch")
+            rows = rows.where(F.col("tick").between(span.low, span.high))
+        return rows.where(batches).drop("tick", "period", "batch")
 
 
 def append_batch(rows: DataFrame, path: str, batch_id: int, *partitions: str) -> None:

@@ -43,7 +43,8 @@ class NewMatches:
             f"{location}/announced",
             "season_id string, date string, match_id bigint, match_url string",
             _LISTING,
-            shelved_by="int(left(date, 4))",
+            tick="date",
+            period_ticks=100,
         )
 
     def start(self, bodies: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -62,10 +63,14 @@ class NewMatches:
             .dropna()
         )
         seasons = self.seasons.select("capture_id", "season_id")
-        placed = lookup(listed, seasons, ["capture_id"], "inner")
-        new = not_in(placed.select(*_LISTING), self.season_matches, _LISTING)
-        with cached(new.withColumn("match_url", self.site.match_url(F.col("match_id")))) as rows:
-            self.announced.append(rows, batch_id)
+        placed = lookup(listed, seasons, ["capture_id"], "inner").select(
+            *_LISTING, self.site.match_url(F.col("match_id")).alias("match_url")
+        )
+        with cached(placed):
+            # With this step a small batch is broadcast, and the stored matches are only scanned.
+            stored = only_in(self.season_matches, placed, _LISTING)
+            with cached(not_in(placed, stored, _LISTING)) as new:
+                self.announced.append(new, batch_id)
 
     def read(self) -> DataFrame:
         """The announcements so far."""
@@ -113,7 +118,8 @@ class ArtifactUpsert:
             f"{location}/quarantine",
             f"{TABLE_SCHEMAS['response_bodies']}, verdict string",
             BODY_KEY,
-            shelved_by="year(fetched_at) * 12 + month(fetched_at)",
+            tick="unix_date(date(fetched_at))",
+            period_ticks=30,
         )
 
     def start(self, bodies: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -156,15 +162,16 @@ class RunProgress:
     counted anew from their distinct audit rows.
     """
 
-    def __init__(self, spark: SparkSession, location: str, shelves: int = 32):
+    def __init__(self, spark: SparkSession, location: str):
         self.location = location
         self.audit = Ledger(
             spark,
             f"{location}/audit",
             f"row struct<{TABLE_SCHEMAS['scrape_runs']}>",
             key=["row"],
-            shelved_by="hash(row.scrape_run_id)",
-            shelves=shelves,
+            # Not a time: the 32-bit hash files each run under one of about 32 periods.
+            tick="hash(row.scrape_run_id)",
+            period_ticks=2**27,
         )
         self.runs = UpsertTable(
             spark,
@@ -181,8 +188,8 @@ class RunProgress:
 
     def process(self, scrape_runs: DataFrame, batch_id: int) -> None:
         """Take in one batch."""
-        shelves = self.audit.append(scrape_runs.selectExpr("struct(*) AS row"), batch_id)
-        touched = only_in(self.audit.read(shelves).select("row.*"), scrape_runs, ["scrape_run_id"])
+        span = self.audit.append(scrape_runs.selectExpr("struct(*) AS row"), batch_id)
+        touched = only_in(self.audit.read(span).select("row.*"), scrape_runs, ["scrape_run_id"])
         self.runs.upsert_batch(run_totals(touched).selectExpr("*", f"{batch_id}L batch"), batch_id)
 
     def read(self) -> DataFrame:

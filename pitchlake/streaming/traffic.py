@@ -32,14 +32,16 @@ class LogIngest:
             """capture_id bigint, pos bigint, run_id string, event_timestamp bigint,
                request_id string, url string, status int""",
             ENTRY_KEY,
-            shelved_by=f"event_timestamp DIV {_DAY_MS}",
+            tick="event_timestamp",
+            period_ticks=_DAY_MS,
         )
         self.quarantine = Ledger(
             spark,
             f"{location}/quarantine",
             TABLE_SCHEMAS["network_log"],
             ENTRY_KEY,
-            shelved_by=f"timestamp DIV {30 * _DAY_MS}",
+            tick="timestamp",
+            period_ticks=30 * _DAY_MS,
         )
 
     def start(self, log: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -68,7 +70,7 @@ class LogIngest:
 class ErrorRates:
     """Keeps responses, errors and throttling per UTC hour.
 
-    The days that a batch touches are counted anew from their distinct responses, so neither a late
+    The hours that a batch spans are counted anew from their distinct responses, so neither a late
     copy nor a replay can raise a count.
     """
 
@@ -79,7 +81,8 @@ class ErrorRates:
             f"{location}/seen",
             "capture_id bigint, pos bigint, hour bigint, status int",
             ENTRY_KEY,
-            shelved_by=f"hour DIV {_DAY_MS}",
+            tick="hour",
+            period_ticks=_DAY_MS,
         )
         self.hours = UpsertTable(
             spark,
@@ -100,9 +103,9 @@ class ErrorRates:
             *ENTRY_KEY, floor_millis(F.col("timestamp"), _HOUR_MS).alias("hour"), "status"
         )
         with cached(responses):
-            days = self.seen.append(responses, batch_id)
+            span = self.seen.append(responses, batch_id)
         counts = (
-            self.seen.read(days)
+            self.seen.read(span)
             .groupBy(from_epoch_millis(F.col("hour")).alias("hour_start"))
             .agg(*status_counts())
             .selectExpr("*", "errors / responses AS error_rate", f"{batch_id}L AS batch")
@@ -118,7 +121,7 @@ class ResponsePairing:
     """Pairs month and match responses with bodies fetched within an hour of them.
 
     Both sides are kept by day. A pair is made in the batch that brings its later half, by looking
-    for the other half in the same and the neighbouring days.
+    for the other half within an hour of the batch's rows.
     """
 
     _PAIRS = """capture_id bigint, pos bigint, request_id string, url string, body_bytes bigint,
@@ -131,14 +134,16 @@ class ResponsePairing:
             f"{location}/responses",
             "capture_id bigint, pos bigint, request_id string, url string, timestamp bigint",
             ENTRY_KEY,
-            shelved_by=f"timestamp DIV {_DAY_MS}",
+            tick="timestamp",
+            period_ticks=_DAY_MS,
         )
         self.bodies = Ledger(
             spark,
             f"{location}/bodies",
             "capture_id bigint, request_id string, fetched_at timestamp_ntz, body string",
             BODY_KEY,
-            shelved_by="unix_date(date(fetched_at))",
+            tick="(fetched_at - TIMESTAMP_NTZ '1970-01-01') * 1000",
+            period_ticks=_DAY_MS,
         )
 
     def start(self, log: DataFrame, bodies: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -155,18 +160,18 @@ class ResponsePairing:
         with cached(both):
             responses = both.where("fetched_at IS NULL").drop("kind", "fetched_at", "body")
             bodies = both.where("fetched_at IS NOT NULL").select(*BODY_KEY, "fetched_at", "body")
-            days = self.responses.append(responses, batch_id) | self.bodies.append(bodies, batch_id)
-        near = {(day + step) % self.bodies.shelves for day in days for step in (-1, 0, 1)}
-
-        def paired(response_batches: str, body_batches: str) -> DataFrame:
-            bodies = self.bodies.read(near, body_batches)
-            return bodies.join(self.responses.read(near, response_batches), list(BODY_KEY))
-
+            logged = self.responses.append(responses, batch_id)
+            fetched = self.bodies.append(bodies, batch_id)
         now, earlier, either = (f"batch {test} {batch_id}" for test in ("=", "<", "<="))
+        of_new_responses = self.responses.read(logged, now).join(
+            self.bodies.read(logged.widened(_HOUR_MS), either), list(BODY_KEY)
+        )
+        of_new_bodies = self.bodies.read(fetched, now).join(
+            self.responses.read(fetched.widened(_HOUR_MS), earlier), list(BODY_KEY)
+        )
         logged_at = from_epoch_millis(F.col("timestamp"))
         pairs = (
-            paired(now, either)
-            .unionByName(paired(earlier, now))
+            of_new_responses.unionByName(of_new_bodies)
             .withColumn("lag", seconds_between(logged_at, F.col("fetched_at")) * 1000)
             .where(F.abs("lag") <= _HOUR_MS)
             .selectExpr(

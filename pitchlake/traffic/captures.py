@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
@@ -12,11 +11,11 @@ from pyspark.sql import functions as F
 
 from pitchlake.functions.times import time_literal
 from pitchlake.functions.urls import DEFAULT_SITE, LIVE, SEASON, Site
-from pitchlake.operators.keyed import latest
+from pitchlake.operators.keyed import latest, lookup
 from pitchlake.schemas import BODY_KEY
-from pitchlake.sources.tables import read_for_parsing, read_table
-from pitchlake.traffic.responses import data_responses, first_per_month
-from pitchlake.workspace import stage
+from pitchlake.sources.tables import read_for_parsing, read_table, write_routed
+from pitchlake.traffic.responses import data_response_rows, first_per_month
+from pitchlake.workspace import scratch_folder, stage
 
 # What the captures of each step are loaded for.
 _SUBJECTS = {"seasons": "tournament_name", "matches": "season_id", "events": "match_id"}
@@ -43,8 +42,12 @@ class Recording:
 
     @cached_property
     def responses(self) -> DataFrame:
-        """The season, month and match responses: a few percent of the log."""
-        return stage(data_responses(self.log, "request_id", site=self.site))
+        """The requests that got a season, month or match response: a few percent of the log."""
+        return stage(
+            data_response_rows(self.log, "request_id", site=self.site)
+            .groupBy(*BODY_KEY, "kind", "url")
+            .agg(F.expr("min(pos) AS pos"), F.expr("max(pos) AS last_pos"))
+        )
 
     def newest(self, step: str, before: datetime | None = None) -> DataFrame:
         """The newest capture of each tournament, season or match, according to the step."""
@@ -62,31 +65,32 @@ class Recording:
     def match_urls(self) -> DataFrame:
         """Per capture, the ``url`` of the last match page; earlier ones are leftovers."""
         pages = self.responses.where(F.col("kind") == LIVE)
-        return pages.groupBy("capture_id").agg(F.max_by("url", "pos").alias("url"))
+        return pages.groupBy("capture_id").agg(F.expr("max_by(url, last_pos) AS url"))
 
-    def with_first_body(self, plan: DataFrame, unit: Sequence[str], kind: str) -> DataFrame:
+    def with_first_body(self, plan: DataFrame, kind: str) -> DataFrame:
         """Add ``body`` to the rows of a plan that have no ``reason`` against being processed.
 
-        ``plan`` has one row per ``unit``, with a ``capture_id`` and, except for season pages, a
-        ``url``. The body is that of the capture's first such response that has one, else null.
+        ``plan`` has distinct rows with a ``capture_id`` and, except for season pages, a ``url``.
+        The body is that of the capture's first such response that has one, else null.
 
-        The wanted requests are settled on narrow rows and staged first. If they are few, Spark
-        broadcasts them and unwanted bodies never leave the scan.
+        The wanted requests are settled on narrow rows and written apart from the idle rows. If
+        they are few, Spark broadcasts them and unwanted bodies never leave the scan.
         """
-        plan = stage(plan.withColumn("_unit", F.struct(*unit)))
         place = ["capture_id"] if kind == SEASON else ["capture_id", "url"]
-        wanted = plan.where("reason IS NULL").select("_unit", *place).dropna(subset=place)
-        requests = stage(
-            self.responses.where(F.col("kind") == kind)
-            .join(wanted, place)
-            .groupBy("_unit", *BODY_KEY)
-            .agg(F.min("pos").alias("pos"))
+        offered = self.responses.where(f"kind = '{kind}' AND request_id IS NOT NULL").selectExpr(
+            *place, "true AS due", "request_id", "pos"
+        )
+        parts = write_routed(
+            lookup(plan.selectExpr("*", "reason IS NULL AS due"), offered, [*place, "due"]),
+            scratch_folder(plan.sparkSession, "plan"),
+            F.expr("if(request_id IS NULL, 'idle', 'wanted')"),
+            {"idle": plan.columns, "wanted": [*plan.columns, "request_id", "pos"]},
         )
+        bodies = self.bodies.where("body IS NOT NULL").select(*BODY_KEY, "body")
         found = (
-            self.bodies.where("body IS NOT NULL")
-            .join(requests, list(BODY_KEY))
-            .groupBy("_unit")
-            .agg(F.min_by("body", "pos").alias("body"))
+            bodies.join(parts["wanted"], list(BODY_KEY))
+            .unionByName(parts["wanted"].select(plan.columns), allowMissingColumns=True)
+            .groupBy(plan.columns)
+            .agg(F.expr("min_by(body, pos) AS body"))
         )
-        # The bodies are already sorted and partitioned by unit, so a merge join leaves them there.
-        return plan.join(found.hint("merge"), "_unit", "left").drop("_unit")
+        return found.unionByName(parts["idle"], allowMissingColumns=True)

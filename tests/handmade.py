@@ -212,6 +212,7 @@ def _store(tables: Tables) -> None:
         15: artifact("15", match_data()),
         16: artifact(16, match_data(elapsed="45")),
         17: artifact(17, match_data()),
+        19: artifact(19, match_data(*_odd_actions())),
         18: None,
     }
     for match_id, content in documents.items():
@@ -228,6 +229,20 @@ def _store(tables: Tables) -> None:
         tables.add("scrape_runs", 2, scrape_run_id="unlisted", **row)
 
 
+def _odd_actions() -> list[dict]:
+    """Passes and shots on, at the edge of and off the pitch, with and without their actors."""
+    places = [(0, 0), (100, 100), (25, 12.5), (100.5, 50), (-1, 50), (float("nan"), 50), (50, None)]
+    actors = [{"receiverId": 12}, {"receiverId": 11}, {"teamId": None}, {"playerId": None}]
+    actions = []
+    for x, y in places:
+        actions.append(event(1, "Goal", x=x, y=y, qualifiers=[{"name": "Head"}], teamId=None))
+        actions.append(event(2, x=90, y=50, endX=x, endY=y, receiverId=12))
+        for actor in actors:
+            fields = {"successful": True, "receiverId": 13, **actor}
+            actions.append(event(3, x=x, y=y, endX=100, endY=100, **fields))
+    return actions
+
+
 def _season_captures(tables: Tables) -> None:
     url, page = season_url(), season_page(s1=2024, s2=2013, s0=2012)
     tables.capture("seasons", "Coupe d'Été", (url, season_page(s9=2020)), at=EARLY - timedelta(1))

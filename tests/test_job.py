@@ -104,7 +104,8 @@ def test_outcomes_and_reports_are_recorded(spark, mixed_folder, finished, serial
     statuses = Counter(serial.statuses.values())
     events = run_job(store, Recording.read(spark, mixed_folder), TRIAL_RUN)[-1]
     assert {status: getattr(events, status) for status in STATUSES} == statuses
-    assert sum(row["items"] for row in reasons if row.unit == "match") == statuses.total()
+    of_matches = [Counter({row.status: row["items"]}) for row in reasons if row.unit == "match"]
+    assert sum(of_matches, Counter()) == statuses
     assert events.seconds > 0
 
 

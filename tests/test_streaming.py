@@ -71,11 +71,12 @@ def test_result_survives_a_restart_and_a_replay(spark, odd_folder, tmp_path, mon
         assert verdicts == {"no_script", "bad_payload", "no_match_id"}
 
 
-def test_a_ledger_opens_only_the_shelves_that_a_batch_touches(spark, tmp_path):
-    ledger = Ledger(spark, str(tmp_path), "id bigint", ["id"], shelved_by="id DIV 10")
-    assert ledger.append(spark.range(25), 0) == {0, 1, 2}
-    assert ledger.append(spark.range(20, 30), 1) == {2}
-    assert ledger.append(spark.range(0), 2) == set()
-    assert all("shelf=2" in file for file in ledger.read({2, 9}).inputFiles())
+def test_a_ledger_reads_only_the_span_of_a_batch(spark, tmp_path):
+    ledger = Ledger(spark, str(tmp_path), "id bigint", ["id"], tick="id", period_ticks=10)
+    assert ledger.append(spark.range(25), 0).periods == {0, 1, 2}
+    span = ledger.append(spark.range(22, 30), 1)
+    assert ledger.read(ledger.append(spark.range(0), 2)).isEmpty()
+    assert all("period=2" in file for file in ledger.read(span).inputFiles())
+    assert_same_rows(ledger.read(span.widened(5)), spark.range(17, 30))
     assert_same_rows(ledger.read(batches="batch = 1"), spark.range(25, 30))
     assert_same_rows(ledger.read(), spark.range(30))
