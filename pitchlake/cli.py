@@ -29,18 +29,25 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options.command(options)
 
 
+def _store(options: argparse.Namespace) -> Store:
+    return Store(build_session(options.master), options.store, options.history, options.documents)
+
+
+def _adopt(options: argparse.Namespace) -> None:
+    print(json.dumps({"adopted": _store(options).artifacts.adopt_files()}))
+
+
 def _run(options: argparse.Namespace) -> None:
-    spark = build_session(options.master)
     given = {field.name: getattr(options, field.name, None) for field in fields(Run)}
     run = Run(**{name: value for name, value in given.items() if value})
-    store = Store(spark, options.store, options.history)
-    recording = Recording.read(spark, options.captures, Site(options.site))
+    store = _store(options)
+    recording = Recording.read(store.spark, options.captures, site=Site(options.site))
     for report in run_job(store, recording, run, options.attempts):
         print(json.dumps({"run_id": run.run_id, **asdict(report)}))
 
 
 def _sql(options: argparse.Namespace) -> None:
-    store = Store(build_session(options.master), options.store, options.history)
+    store = _store(options)
     store.register_views(*MANAGED_TABLES, *RUN_RECORDS)
     parameters = dict(pair.split("=", 1) for pair in options.param)
     _deliver(store.sql(options.text, **parameters), options)
@@ -69,6 +76,7 @@ def _parser() -> argparse.ArgumentParser:
     session.add_argument("--master", help="Spark master, unless spark-submit sets it")
     store.add_argument("--store", required=True, help="location of the store")
     store.add_argument("--history", help="folder of earlier NAME.parquet tables, read in place")
+    store.add_argument("--documents", help="root of the per-match files; default: STORE/artifacts")
     result.add_argument("--output", help="write the whole result to this new Parquet folder")
     result.add_argument("--show", type=int, default=20, help="rows to print without --output")
 
@@ -90,6 +98,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--add-new-seasons", action="store_true", help="also of known tournaments")
     run.add_argument("--closed-seasons", action="store_true", help="never reopen a stored season")
 
+    adopt = commands.add_parser("adopt", parents=[session, store], help="catalogue existing files")
+    adopt.set_defaults(command=_adopt)
+
     sql = commands.add_parser("sql", parents=[session, store, result], help="query the store")
     sql.set_defaults(command=_sql)
     sql.add_argument("text")

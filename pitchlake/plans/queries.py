@@ -43,7 +43,7 @@ def seasons_step(
 ) -> DataFrame:
     """Save the seasons of tournaments not yet known, and give the rows written."""
     store = _store(spark, data_dir, location)
-    save_seasons(store, Recording.read(spark, data_dir), run)
+    save_seasons(store, Recording.read(spark, data_dir, "seasons"), run)
     return store.run_rows("seasons", run.run_id).select(
         "tournament_name", "id", "url", "season_prefix", "tournament_prefix", "run_id"
     )
@@ -54,7 +54,8 @@ def seasons_step_new_only(
 ) -> DataFrame:
     """Save newly listed seasons of known tournaments too, and give the rows written."""
     store = _store(spark, data_dir, location)
-    save_seasons(store, Recording.read(spark, data_dir), replace(run, add_new_seasons=True))
+    run = replace(run, add_new_seasons=True)
+    save_seasons(store, Recording.read(spark, data_dir, "seasons"), run)
     known = store.run_rows("tournament_outcomes", run.run_id).select("tournament_name", "known")
     return lookup(store.run_rows("seasons", run.run_id), known, ["tournament_name"]).selectExpr(
         "tournament_name", "id", "url", "season_prefix", "run_id", "known AS known_tournament"
@@ -66,7 +67,8 @@ def seasons_force_refresh(
 ) -> DataFrame:
     """Save all captured seasons again, and give the view ``current_seasons``."""
     store = _store(spark, data_dir, location)
-    save_seasons(store, Recording.read(spark, data_dir), replace(run, force_refresh_seasons=True))
+    run = replace(run, force_refresh_seasons=True)
+    save_seasons(store, Recording.read(spark, data_dir, "seasons"), run)
     current = current_seasons(store.table("seasons"), store.table("run_settings"), run.run_id)
     current.createOrReplaceTempView("current_seasons")
     return current.select("tournament_name", "id", "url", "season_prefix", "run_id", "versions")
@@ -77,7 +79,7 @@ def matches_step(
 ) -> DataFrame:
     """Save the captured months not yet stored, and give the routing rows with their starts."""
     store = _store(spark, data_dir, location)
-    return load_months(store, Recording.read(spark, data_dir), run).routes
+    return load_months(store, Recording.read(spark, data_dir, "matches"), run).routes
 
 
 def matches_step_closed_seasons(
@@ -85,7 +87,8 @@ def matches_step_closed_seasons(
 ) -> DataFrame:
     """Load untouched seasons whole or not at all, and give each season's outcome."""
     store = _store(spark, data_dir, location)
-    save_matches(store, Recording.read(spark, data_dir), replace(run, closed_seasons=True))
+    run = replace(run, closed_seasons=True)
+    save_matches(store, Recording.read(spark, data_dir, "matches"), run)
     return season_outcomes(store.run_rows("month_outcomes", run.run_id))
 
 
@@ -94,7 +97,8 @@ def matches_force_refresh(
 ) -> DataFrame:
     """Read all captured months again, merge them into the current fixtures and mark changes."""
     store = _store(spark, data_dir, location)
-    save_matches(store, Recording.read(spark, data_dir), replace(run, force_refresh_matches=True))
+    run = replace(run, force_refresh_matches=True)
+    save_matches(store, Recording.read(spark, data_dir, "matches"), run)
     return merge_current_fixtures(store, run.run_id)
 
 
@@ -103,7 +107,7 @@ def events_step(
 ) -> DataFrame:
     """Save the document of every played match that lacks one, and give a status per match."""
     store = _store(spark, data_dir, location)
-    save_events(store, Recording.read(spark, data_dir), run)
+    save_events(store, Recording.read(spark, data_dir, "events"), run)
     return store.run_rows("match_outcomes", run.run_id).select(*MATCH_KEY, "status", "event_count")
 
 
@@ -112,7 +116,8 @@ def events_force_refresh(
 ) -> DataFrame:
     """Replace stored documents with newly captured ones, keeping the old where that fails."""
     store = _store(spark, data_dir, location)
-    save_events(store, Recording.read(spark, data_dir), replace(run, force_refresh_events=True))
+    run = replace(run, force_refresh_events=True)
+    save_events(store, Recording.read(spark, data_dir, "events"), run)
     return summaries.documents_after(store, run.run_id)
 
 
@@ -129,7 +134,7 @@ def events_date_range_backfill(
     """Backfill one tournament's event documents for the months of a date range."""
     store = _store(spark, data_dir, location)
     run = replace(run, tournament=tournament, start_date=start_date, end_date=end_date)
-    save_events(store, Recording.read(spark, data_dir), run)
+    save_events(store, Recording.read(spark, data_dir, "events"), run)
     key = [*MATCH_KEY, "date", "season_id"]
     selected = selection.select_matches(store.table("season_matches"), store.table("seasons"), run)
     outcomes = store.run_rows("match_outcomes", run.run_id)
@@ -143,7 +148,7 @@ def run_audit_log(
 ) -> DataFrame:
     """Run the events step and give the rows that it appended to the audit table."""
     store = _store(spark, data_dir, location)
-    save_events(store, Recording.read(spark, data_dir), run)
+    save_events(store, Recording.read(spark, data_dir, "events"), run)
     return store.run_rows("scrape_runs", run.run_id)
 
 
@@ -250,7 +255,7 @@ def start_time_lookup(
 def new_months_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the captured months that are new, and which the closed-season rule would lose."""
     routes = read_table(spark, data_dir, "season_matches")
-    return backlog.new_months(Recording.read(spark, data_dir), routes)
+    return backlog.new_months(Recording.read(spark, data_dir, "matches"), routes)
 
 
 def pending_matches(

@@ -21,7 +21,7 @@ class StoppingStore(Store):
     """The same store, but it stops the run once before its first write to each given table."""
 
     def __init__(self, store: Store, stop_before: Iterable[str] = CRITICAL_WRITES):
-        super().__init__(store.spark, store.location, store.history)
+        super().__init__(store.spark, store.location, store.history, store.documents)
         self._stops_left = set(stop_before)
 
     def write(self, name: str, rows: DataFrame) -> int:

@@ -10,6 +10,7 @@ import hashlib
 import os
 import re
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from urllib.parse import quote
 
@@ -24,12 +25,14 @@ from pitchlake.operators.keyed import latest, not_in
 from pitchlake.schemas import TABLE_SCHEMAS
 from pitchlake.session import bundled_listing
 from pitchlake.sources.tables import empty_table, read_or_empty
-from pitchlake.workspace import exists, hadoop_path
+from pitchlake.workspace import exists, hadoop_path, observe
 
 _CATALOGUE_SCHEMA = (
     f"{TABLE_SCHEMAS['stored_objects']}, match_id bigint, event_count bigint, run_id string"
 )
 _LONGEST_NAME_BYTES = 255
+# Writing small remote files is mostly waiting, so a task keeps this many under way.
+_UPLOADS_PER_TASK = 16
 
 
 @dataclass(frozen=True)
@@ -42,7 +45,9 @@ class ArtifactStore:
 
     def objects(self, *, without_run: str | None = None) -> DataFrame:
         """The current ``(path, modified_at, content)`` of every object, optionally before a run."""
-        saved = self._saved().where(~F.col("run_id").eqNullSafe(without_run))
+        saved = self._saved()
+        if without_run is not None:
+            saved = saved.where(~F.col("run_id").eqNullSafe(without_run))
         current = latest(saved.select(*self.inherited.columns), ["path"], ["modified_at"])
         return not_in(self.inherited, saved, ["path"]).unionByName(current)
 
@@ -74,6 +79,14 @@ class ArtifactStore:
         objects.write.mode("append").parquet(self.catalogue)
         return written
 
+    def adopt_files(self) -> int:
+        """Catalogue and count files that another writer left, so that runs skip their matches."""
+        found = read_files(self.inherited.sparkSession, self.files)
+        known = self.inherited.select("path").union(self._saved().select("path"))
+        new, observation = observe(not_in(found, known, ["path"]), files=F.count("*"))
+        new.write.mode("append").parquet(self.catalogue)
+        return observation.get["files"]
+
     def _saved(self) -> DataFrame:
         return read_or_empty(self.inherited.sparkSession, self.catalogue, _CATALOGUE_SCHEMA)
 
@@ -88,10 +101,15 @@ def write_files(objects: DataFrame, root: str) -> int:
 
     def write_batches(batches):
         file_system, base = _open_file_system(address)
-        for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                _put(file_system, f"{base}/{_confined(path.as_py())}", content.as_buffer())
-            yield pa.record_batch({"files": pa.array([batch.num_rows], pa.int64())})
+
+        def put(path: pa.StringScalar, content: pa.StringScalar) -> None:
+            _put(file_system, f"{base}/{_confined(path.as_py())}", content.as_buffer())
+
+        with ThreadPoolExecutor(_UPLOADS_PER_TASK) as uploads:
+            each = map if file_system.type_name == "local" else uploads.map
+            for batch in batches:
+                done = list(each(put, batch["path"], batch["content"]))
+                yield pa.record_batch({"files": pa.array([len(done)], pa.int64())})
 
     counts = objects.select("path", "content").mapInArrow(write_batches, "files bigint")
     return counts.agg(F.zeroifnull(F.sum("files"))).first()[0]
@@ -100,8 +118,8 @@ def write_files(objects: DataFrame, root: str) -> int:
 def read_files(spark: SparkSession, root: str) -> DataFrame:
     """The event documents in a folder tree as ``(path, modified_at, content)``.
 
-    This adopts a store that has files but no catalogue. Files are opened only if ``content`` is
-    used, and Spark passes over empty files and names that start with '_' or '.'.
+    Files are opened only if ``content`` is used. Spark passes over empty files and over names that
+    start with '_' or '.'.
     """
     if not exists(spark, root):
         return empty_table(spark, TABLE_SCHEMAS["stored_objects"])

@@ -33,19 +33,27 @@ class Store:
     A table that was never written reads as empty, with its columns. ``history`` optionally names
     a folder of ``NAME.parquet`` tables from earlier runs. They are read in place, as if they were
     part of the store, and never changed, so a large archive is adopted without being copied.
+    ``documents`` is the root of the per-match files, by default ``location/artifacts``.
     """
 
-    def __init__(self, spark: SparkSession, location: str, history: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        history: str | None = None,
+        documents: str | None = None,
+    ):
         self.spark = spark
         self.location = location.rstrip("/")
         self.history = history
+        self.documents = documents or f"{self.location}/artifacts"
         self._views: set[str] = set()
 
     @property
     def artifacts(self) -> ArtifactStore:
         """The event documents."""
         return ArtifactStore(
-            files=f"{self.location}/artifacts",
+            files=self.documents,
             catalogue=self.path("stored_objects"),
             inherited=self._inherited("stored_objects"),
         )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property
@@ -10,47 +11,58 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlake.functions.times import time_literal
-from pitchlake.functions.urls import DEFAULT_SITE, LIVE, SEASON, Site
+from pitchlake.functions.urls import DEFAULT_SITE, LIVE, MONTH, SEASON, Site
 from pitchlake.operators.keyed import latest, lookup
 from pitchlake.schemas import BODY_KEY
 from pitchlake.sources.tables import read_for_parsing, read_table, write_routed
 from pitchlake.traffic.responses import data_response_rows, first_per_month
 from pitchlake.workspace import scratch_folder, stage
 
-# What the captures of each step are loaded for.
+# What the captures of each step are loaded for, and the kind of response that they should bring.
 _SUBJECTS = {"seasons": "tournament_name", "matches": "season_id", "events": "match_id"}
+_KINDS = {"seasons": SEASON, "matches": MONTH, "events": LIVE}
 
 
 @dataclass(frozen=True)
 class Recording:
-    """Captures with their log and bodies. Steps and runs that share one read the log once."""
+    """Captures with their log and bodies. Steps and runs that share one read the log once.
+
+    Opened for fewer ``steps``, it parses less of the log.
+    """
 
     captures: DataFrame
     log: DataFrame
     bodies: DataFrame
+    steps: Sequence[str] = tuple(_KINDS)
     site: Site = DEFAULT_SITE
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str, site: Site = DEFAULT_SITE) -> Recording:
-        """Open the three raw tables of an input folder under their declared schemas."""
+    def read(
+        cls, spark: SparkSession, folder: str, *steps: str, site: Site = DEFAULT_SITE
+    ) -> Recording:
+        """Open the raw tables of an input folder, for the named steps or else for all."""
         return cls(
             read_table(spark, folder, "captures"),
             read_for_parsing(spark, folder, "network_log"),
             read_table(spark, folder, "response_bodies"),
+            steps or cls.steps,
             site,
         )
 
     @cached_property
     def responses(self) -> DataFrame:
         """The requests that got a season, month or match response: a few percent of the log."""
+        kinds = [_KINDS[step] for step in self.steps]
         return stage(
-            data_response_rows(self.log, "request_id", site=self.site)
+            data_response_rows(self.log, "request_id", kinds=kinds, site=self.site)
             .groupBy(*BODY_KEY, "kind", "url")
             .agg(F.expr("min(pos) AS pos"), F.expr("max(pos) AS last_pos"))
         )
 
     def newest(self, step: str, before: datetime | None = None) -> DataFrame:
         """The newest capture of each tournament, season or match, according to the step."""
+        if step not in self.steps:
+            raise ValueError(f"This recording was not opened for the step {step!r}.")
         subject = _SUBJECTS[step]
         captures = self.captures.where((F.col("step") == step) & F.isnotnull(subject))
         if before:

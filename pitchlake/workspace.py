@@ -6,11 +6,14 @@ column by column, and has a true size, which Spark checks before it broadcasts a
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
+from contextlib import suppress
 from functools import cache
 from weakref import WeakKeyDictionary
 
+from py4j.protocol import Py4JError
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -53,7 +56,13 @@ def _own_folder(context: SparkContext, shared: str) -> str:
     path = f"{shared.rstrip('/')}/pitchlake-{uuid.uuid4().hex}"
     file_system, target = hadoop_path(context, path)
     file_system.mkdirs(target)
-    file_system.deleteOnExit(target)
+
+    # Hadoop's own deleteOnExit is cut off after 30 seconds, too short for a large folder.
+    @atexit.register
+    def remove() -> None:
+        with suppress(Py4JError, OSError):
+            file_system.delete(target, True)
+
     return path
 
 

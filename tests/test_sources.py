@@ -63,6 +63,19 @@ def test_views_follow_writes_and_bind_parameters(spark, tmp_path, capsys):
     assert "s1" in capsys.readouterr().out
 
 
+def test_files_of_another_writer_are_adopted_once(spark, tmp_path, capsys):
+    folder = tmp_path / "a 100% root" / "Coupe d'Été %41/9/202501/5"
+    folder.mkdir(parents=True)
+    for name in ("events.json", "events.json.bak"):
+        (folder / name).write_text('{"matchId": 5}')
+    root = str(folder.parents[3])
+    for expected in (1, 0):
+        main(["adopt", "--store", root, "--documents", root])
+        assert json.loads(capsys.readouterr().out) == {"adopted": expected}
+    objects = Store(spark, root, documents=root).artifacts.objects().select("path", "content")
+    assert_same_rows(objects, [("Coupe d'Été %41/9/202501/5/events.json", '{"matchId": 5}')])
+
+
 def test_upserts_keep_the_greatest_version_through_compaction(spark, tmp_path):
     schema = "id int, version int, value string"
     table = UpsertTable(spark, str(tmp_path), schema, ["id"], ["version"], compact_every=2)
