@@ -60,20 +60,13 @@ def with_previous(
 def with_rank(rows: DataFrame, keys: Sequence[str], scores: Sequence[str], name: str) -> DataFrame:
     """Add ``name``: 1 plus the number of the group's rows with greater scores.
 
-    Meant for tallies such as goals or points, which take few distinct values however many rows
-    there are: only the histogram of each group is sorted.
+    Ranks are worked out on the histogram of the scores, so a mass of ties is one row.
     """
     rows = stage(rows)
-    better = (
-        Window.partitionBy(*keys)
-        .orderBy(*(F.desc(score) for score in scores))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    ranks = (
-        rows.groupBy(*keys, *scores)
-        .count()
-        .select(*keys, *scores, (F.zeroifnull(F.sum("count").over(better)) + 1).alias(name))
-    )
+    histogram = rows.groupBy(*keys, *scores).count()
+    ranks = running_totals(
+        histogram, keys, [F.desc(score) for score in scores], _reached=F.col("count")
+    ).select(*keys, *scores, F.expr("_reached - count + 1").alias(name))
     return lookup(rows, ranks, [*keys, *scores], nulls_match=True)
 
 

@@ -1,38 +1,27 @@
 """Event documents: one JSON file per match, and a Parquet catalogue of the same documents.
 
 Consumers that want one match open its file. Planning and analytics read the catalogue instead,
-because listing or opening millions of small objects does not scale.
+because listing or opening millions of small objects for every question is slow.
 """
 
 from __future__ import annotations
 
-import hashlib
-import os
-import re
-import uuid
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from urllib.parse import quote
 
-import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.functions import paths
-from pitchlake.functions.times import from_epoch_millis, time_literal, utc_now
+from pitchlake.functions.times import time_literal, utc_now
 from pitchlake.operators.keyed import latest, not_in
 from pitchlake.schemas import TABLE_SCHEMAS
-from pitchlake.session import bundled_listing
-from pitchlake.sources.tables import empty_table, read_or_empty
-from pitchlake.workspace import exists, hadoop_path, observe
+from pitchlake.sources.files import list_files, with_content, write_files
+from pitchlake.sources.tables import read_or_empty
+from pitchlake.workspace import observe
 
 _CATALOGUE_SCHEMA = (
     f"{TABLE_SCHEMAS['stored_objects']}, match_id bigint, event_count bigint, run_id string"
 )
-_LONGEST_NAME_BYTES = 255
-# Writing small remote files is mostly waiting, so a task keeps this many under way.
-_UPLOADS_PER_TASK = 16
 
 
 @dataclass(frozen=True)
@@ -81,59 +70,17 @@ class ArtifactStore:
 
     def adopt_files(self) -> int:
         """Catalogue and count files that another writer left, so that runs skip their matches."""
-        found = read_files(self.inherited.sparkSession, self.files)
+        found = list_files(self.inherited.sparkSession, self.files)
         known = self.inherited.select("path").union(self._saved().select("path"))
-        new, observation = observe(not_in(found, known, ["path"]), files=F.count("*"))
-        new.write.mode("append").parquet(self.catalogue)
+        new = not_in(found.where(paths.is_artifact(F.col("path"))), known, ["path"])
+        adopted, observation = observe(with_content(new, self.files), files=F.count("*"))
+        adopted.write.mode("append").parquet(self.catalogue)
         return observation.get["files"]
 
     def _saved(self) -> DataFrame:
         return read_or_empty(self.inherited.sparkSession, self.catalogue, _CATALOGUE_SCHEMA)
 
 
-def write_files(objects: DataFrame, root: str) -> int:
-    """Write each ``(path, content)`` row as the file ``root/path`` and return their number.
-
-    Spark's own writers cannot choose file names, so the tasks write through Arrow's file systems.
-    Each file appears whole or not at all, and a repeated task writes the same files again.
-    """
-    address = _qualified(objects.sparkSession, root)
-
-    def write_batches(batches):
-        file_system, base = _open_file_system(address)
-
-        def put(path: pa.StringScalar, content: pa.StringScalar) -> None:
-            _put(file_system, f"{base}/{_confined(path.as_py())}", content.as_buffer())
-
-        with ThreadPoolExecutor(_UPLOADS_PER_TASK) as uploads:
-            each = map if file_system.type_name == "local" else uploads.map
-            for batch in batches:
-                done = list(each(put, batch["path"], batch["content"]))
-                yield pa.record_batch({"files": pa.array([len(done)], pa.int64())})
-
-    counts = objects.select("path", "content").mapInArrow(write_batches, "files bigint")
-    return counts.agg(F.zeroifnull(F.sum("files"))).first()[0]
-
-
-def read_files(spark: SparkSession, root: str) -> DataFrame:
-    """The event documents in a folder tree as ``(path, modified_at, content)``.
-
-    Files are opened only if ``content`` is used. Spark passes over empty files and over names that
-    start with '_' or '.'.
-    """
-    if not exists(spark, root):
-        return empty_table(spark, TABLE_SCHEMAS["stored_objects"])
-    with bundled_listing(spark):
-        files = spark.read.load(
-            root, "binaryFile", recursiveFileLookup=True, pathGlobFilter=paths.ARTIFACT_ENDING[1:]
-        )
-    return files.select(
-        F.substr("path", F.lit(len(_qualified(spark, root)) + 2)).alias("path"),
-        from_epoch_millis(F.unix_millis("modificationTime")).alias("modified_at"),
-        F.col("content").cast("string").alias("content"),
-    )
-
-
 def artifact_index(objects: DataFrame) -> DataFrame:
     """One row per event document, with the pieces of its path if that has the standard shape."""
     folders = objects.where(paths.is_artifact(F.col("path"))).withColumn(
@@ -149,41 +96,3 @@ def artifact_index(objects: DataFrame) -> DataFrame:
         "cast(octet_length(content) AS bigint) AS size_bytes",
         "modified_at",
     )
-
-
-def _qualified(spark: SparkSession, path: str) -> str:
-    file_system, target = hadoop_path(spark, path)
-    return file_system.makeQualified(target).toString()
-
-
-def _open_file_system(address: str) -> tuple[fs.FileSystem, str]:
-    if address.startswith("file:"):
-        return fs.LocalFileSystem(), address.removeprefix("file:")
-    return fs.FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", address), safe=":/@"))
-
-
-def _confined(path: str) -> str:
-    """Paths come from captured data: a piece that is no safe file name gives way to its hash."""
-
-    def safe(piece: str) -> str:
-        raw = piece.encode()
-        if piece in ("", ".", "..") or b"\0" in raw or len(raw) > _LONGEST_NAME_BYTES:
-            return f"%{hashlib.sha256(raw).hexdigest()[:32]}"
-        return piece
-
-    return "/".join(map(safe, path.split("/")))
-
-
-def _put(file_system: fs.FileSystem, path: str, content: pa.Buffer) -> None:
-    """An object store publishes an upload atomically; elsewhere a rename has to."""
-    target = path
-    if file_system.type_name not in ("s3", "gcs"):
-        folder = os.path.dirname(path)
-        file_system.create_dir(folder)
-        target = f"{folder}/.{uuid.uuid4().hex}.tmp"
-    with file_system.open_output_stream(
-        target, compression=None, metadata={"Content-Type": "application/json"}
-    ) as stream:
-        stream.write(content)
-    if target != path:
-        file_system.move(target, path)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlake.functions.paths import is_artifact
-from pitchlake.sources import artifacts, fixtures
+from pitchlake.sources import artifacts, files, fixtures
 from pitchlake.sources.store import MANAGED_TABLES, Store
 from pitchlake.sources.tables import read_for_parsing, read_table, read_tables
 from pitchlake.sources.warehouse import Warehouse, embedded_warehouse
@@ -107,8 +107,10 @@ def artifact_file_export(
     """Write the catalogued event documents out as one file per match, and index those files."""
     root = location or scratch_folder(spark, "artifacts")
     objects = read_for_parsing(spark, data_dir, "stored_objects")
-    artifacts.write_files(objects.where(is_artifact(F.col("path"))).where("content != ''"), root)
-    return artifacts.artifact_index(artifacts.read_files(spark, root)).drop("modified_at")
+    is_document = is_artifact(F.col("path"))
+    files.write_files(objects.where(is_document).where("content IS NOT NULL"), root)
+    written = files.with_content(files.list_files(spark, root).where(is_document), root)
+    return artifacts.artifact_index(written).drop("modified_at")
 
 
 def sql_store_totals(

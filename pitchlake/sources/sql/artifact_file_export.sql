@@ -5,4 +5,4 @@ SELECT * EXCLUDE (modified_at) REPLACE (
                      FOR piece IN string_split(match_path, '/')], '/') AS match_path
 )
 FROM artifact_index
-WHERE size_bytes > 0
+WHERE size_bytes IS NOT NULL

@@ -15,11 +15,11 @@ from pitchlake.functions.urls import DEFAULT_SITE, Site, month_of_url
 from pitchlake.operators.keyed import lookup, not_in, only_in
 from pitchlake.reports.audit import run_totals
 from pitchlake.schemas import BODY_KEY, BODY_VERSION, TABLE_SCHEMAS
-from pitchlake.sources.artifacts import write_files
+from pitchlake.sources.files import write_files
 from pitchlake.sources.fixtures import current_fixtures
 from pitchlake.sources.tables import spread
 from pitchlake.sources.upsert import UpsertTable
-from pitchlake.streaming.files import cached, start
+from pitchlake.streaming.batches import cached, start
 from pitchlake.streaming.ledger import Ledger
 
 _LISTING = ("season_id", "date", "match_id")

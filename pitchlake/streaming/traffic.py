@@ -11,7 +11,7 @@ from pitchlake.functions.urls import DEFAULT_SITE, LIVE, MONTH, Site
 from pitchlake.schemas import BODY_KEY, ENTRY_KEY, TABLE_SCHEMAS
 from pitchlake.sources.tables import read_or_empty, spread
 from pitchlake.sources.upsert import UpsertTable
-from pitchlake.streaming.files import cached, start
+from pitchlake.streaming.batches import cached, start
 from pitchlake.streaming.ledger import Ledger, append_batch
 from pitchlake.traffic.entries import is_response, parse_entries, response_rows
 from pitchlake.traffic.reports import status_counts
@@ -142,7 +142,7 @@ class ResponsePairing:
             f"{location}/bodies",
             "capture_id bigint, request_id string, fetched_at timestamp_ntz, body string",
             BODY_KEY,
-            tick="(fetched_at - TIMESTAMP_NTZ '1970-01-01') * 1000",
+            tick="(fetched_at - TIMESTAMP_NTZ '1970-01-01')::decimal(19, 6) * 1000",
             period_ticks=_DAY_MS,
         )
 

@@ -129,6 +129,7 @@ def contained_in_targets(log: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame
     candidates = (
         lookup(targets, shapes, ["capture_id"], "inner")
         .where("contains(url, head)")
+        .withColumn("sizes", F.expr("filter(sizes, size -> size <= length(url))"))
         .selectExpr("capture_id", "url AS target_url", "head", "sizes")
         .distinct()
         .selectExpr("capture_id", "target_url", "sizes", f"{starts} AS starts")

@@ -301,6 +301,7 @@ def _noise(tables: Tables) -> None:
     hour = timedelta(hours=1)
     for lag in (hour, -hour, hour + timedelta(microseconds=1), -hour - timedelta(microseconds=1)):
         tables.response(capture, match_url(92), "é", lag=lag, responseBody="logged")
+    tables.response(capture, month_url("202501"), "{}", lag=timedelta(days=2_900_000))
     for url in ("", "s", "92/l", SITE, "data:,x", "http://A.Example:80?x", "HTTP://a", "http://"):
         tables.response(capture, url, None, status=429)
     escaped = json.dumps({"url": match_url(92)}).replace("/", "\\/").replace("li", "\\u006ci")

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from pitchlake.sources.tables import read_tables
 from pitchlake.specifications import specification
-from pitchlake.streaming.files import arriving
+from pitchlake.streaming.batches import arriving
 from pitchlake.streaming.ledger import Ledger
 from pitchlake.streaming.matches import ArtifactUpsert, FixtureUpsert, NewMatches, RunProgress
 from pitchlake.streaming.traffic import ErrorRates, LogIngest, ResponsePairing
