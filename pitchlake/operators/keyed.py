@@ -1,4 +1,4 @@
-"""Latest version per key, and joins against one-row-per-key tables."""
+"""Aggregates and joins by key."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitchlake.workspace import stage
+
 
 def latest(
     rows: DataFrame, keys: Sequence[str], version: Sequence[str], **totals: Column
@@ -55,6 +57,28 @@ def lookup(
     return joined.drop(*theirs.values())
 
 
+def salted_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], piece_rows: int = 128
+) -> DataFrame:
+    """Inner equi-join for keys that repeat on both sides. ``left`` is read twice.
+
+    Spark judges skew by a join's input, so it misses a key with modest input and a huge result.
+    Such a key's left rows are dealt into pieces of about ``piece_rows``, and its right rows are
+    copied to each piece.
+    """
+    crowded = stage(
+        left.groupBy(*on)
+        .agg(F.ceil(F.count("*") / piece_rows).alias("_pieces"))
+        .where("_pieces > 1")
+    )
+    pieces = F.coalesce("_pieces", F.lit(1))
+    dealt = lookup(left, crowded, on).withColumn("_salt", F.pmod(F.xxhash64(*left.columns), pieces))
+    copied = lookup(right, crowded, on).withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), pieces - 1))
+    )
+    return dealt.join(copied, [*on, "_salt"]).drop("_salt", "_pieces")
+
+
 def only_in(rows: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``other``."""
     return lookup(rows, other.select(*on).distinct(), on, "left_semi")

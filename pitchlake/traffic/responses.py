@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.functions.urls import DEFAULT_SITE, LIVE, MONTH, URL_RULES, Site, month_of_url
-from pitchlake.operators.keyed import lookup, only_in
+from pitchlake.operators.keyed import lookup, only_in, salted_join
 from pitchlake.schemas import BODY_KEY, ENTRY_KEY
 from pitchlake.traffic.entries import RESPONSE, may_mention, response_rows, responses
 from pitchlake.workspace import stage
@@ -129,13 +129,13 @@ def contained_in_targets(log: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame
     candidates = (
         lookup(targets, shapes, ["capture_id"], "inner")
         .where("contains(url, head)")
-        .withColumn("sizes", F.expr("filter(sizes, size -> size <= length(url))"))
+        .withColumn("sizes", F.expr("filter(sizes, size -> size <= octet_length(url))"))
         .selectExpr("capture_id", "url AS target_url", "head", "sizes")
         .distinct()
         .selectExpr("capture_id", "target_url", "sizes", f"{starts} AS starts")
         .selectExpr("* EXCEPT (sizes)", "explode(sizes) AS size")
         .selectExpr("capture_id", "target_url", f"explode({substrings}) AS url")
     )
-    return lookup(logged, candidates, ["capture_id", "url"], "inner").selectExpr(
+    return salted_join(logged, candidates, ["capture_id", "url"]).selectExpr(
         "capture_id", "target_url", "pos", "url", "url = target_url AS is_equal"
     )

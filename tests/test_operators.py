@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pitchlake.operators.graphs import connected_components
-from pitchlake.operators.keyed import lookup, not_in
+from pitchlake.operators.keyed import lookup, not_in, salted_join
 from pitchlake.operators.ordered import running_totals, with_previous, with_rank
 from pitchlake.sources.tables import small_table
 from tests.support import assert_same_rows, physical_plan, settings
@@ -58,6 +58,15 @@ def test_null_keys_match_only_on_request(skewed):
     assert not_in(skewed, teams, ["team"]).count() == 2000
 
 
+def test_salted_join_spreads_one_key_and_keeps_every_pair(spark, skewed):
+    left = skewed.selectExpr("id", "if(id < 2900, 0, id) AS key")
+    right = spark.range(40).selectExpr("id AS other", "if(id < 10, 0, 2980 + id) AS key")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = salted_join(left, right, ["key"])
+        assert_same_rows(joined, left.join(right, "key"))
+        assert joined.where("key = 0").select(F.spark_partition_id()).distinct().count() > 1
+
+
 def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark):
     small_thresholds = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
