@@ -36,6 +36,7 @@ _FITTING_VARIANTS = {
 # JSON's types by the first letters of the variant type; all others are numbers.
 _JSON_TYPES = {"VO": "null", "BO": "boolean", "ST": "string", "AR": "array", "OB": "object"}
 
+# A string in either kind of quotes, and all text up to a NaN that is neither in one nor a key.
 QUOTED_STRING = r""""(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+'"""
 _UP_TO_BARE_NAN = rf"""\G((?:[^"'N]++|{QUOTED_STRING}|(?!\bNaN\b(?! ?:))N)*+)NaN"""
 
@@ -129,12 +130,14 @@ def _doubt(value: str, data_type: T.DataType, key: str, source: str) -> str | No
     """SQL that is true if from_json may have coerced part of ``value``; None if it cannot have."""
     match data_type:
         case T.StringType():
+            # Text such as "12.5" is cleared cheaply if the source has it in quotes after its key.
             quoted = " OR ".join(
                 f"""contains({source}, concat({key}, '"{colon}"', {value}, '"'))"""
                 for colon in (":", ": ")
             )
             return f"if({value} RLIKE r'{_NON_TEXT}', NOT ({quoted}), false)"
         case T.DoubleType():
+            # True for NaN and the infinities, which from_json also accepts in quotes.
             return f"isnan({value} * 0D)"
         case T.ArrayType():
             inner = _doubt("_item", data_type.elementType, key, source)

@@ -86,7 +86,7 @@ class Run:
         if self.season:
             return F.col("season_id") == self.season
         if self.match:
-            return F.col("match_id") == exact_number(F.lit(str(self.match)))
+            return F.col("match_id") == exact_number(F.lit(self.match))
         return F.lit(True)
 
 
@@ -124,7 +124,7 @@ def record_outcomes(store: Store, table: str, outcomes: DataFrame, run: Run) ->
         outcomes.withColumn("run_id", F.lit(run.run_id)), **status_tallies()
     )
     store.write(table, counted)
-    return list(observation.get.values())
+    return [observation.get[status] for status in STATUSES]
 
 
 def report_step(

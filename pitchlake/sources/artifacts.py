@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from pitchlake.functions import paths
 from pitchlake.functions.times import time_literal, utc_now
-from pitchlake.operators.keyed import latest, not_in
+from pitchlake.operators.keyed import lookup, not_in
 from pitchlake.schemas import TABLE_SCHEMAS
 from pitchlake.sources.files import list_files, with_content, write_files
 from pitchlake.sources.tables import read_or_empty
-from pitchlake.workspace import observe
+from pitchlake.workspace import observe, stage
 
 _CATALOGUE_SCHEMA = (
     f"{TABLE_SCHEMAS['stored_objects']}, match_id bigint, event_count bigint, run_id string"
@@ -33,17 +33,25 @@ class ArtifactStore:
     inherited: DataFrame
 
     def objects(self, *, without_run: str | None = None) -> DataFrame:
-        """The current ``(path, modified_at, content)`` of every object, optionally before a run."""
-        saved = self._saved()
+        """The current ``(path, modified_at, content)`` of every object, optionally before a run.
+
+        The paths that were ever replaced are found first, from the paths alone. While they are
+        few, no content is shuffled.
+        """
+        saves = self._all_saves().withColumn("order", F.struct("catalogued", "modified_at"))
         if without_run is not None:
-            saved = saved.where(~F.col("run_id").eqNullSafe(without_run))
-        current = latest(saved.select(*self.inherited.columns), ["path"], ["modified_at"])
-        return not_in(self.inherited, saved, ["path"]).unionByName(current)
+            saves = saves.where(~F.col("run_id").eqNullSafe(without_run))
+        per_path = saves.groupBy("path").agg(F.max("order").alias("last"), F.count("*").alias("n"))
+        return (
+            lookup(saves, stage(per_path.where("n > 1")), ["path"])
+            .where(F.isnull("last") | (F.col("order") == F.col("last")))
+            .select(self.inherited.columns)
+        )
 
     def versions(self) -> DataFrame:
         """Each save's ``match_path`` and, unless inherited, its run, match and event count."""
-        everything = self.inherited.unionByName(self._saved(), allowMissingColumns=True)
-        return everything.where(paths.is_artifact(F.col("path"))).select(
+        documents = self._all_saves().where(paths.is_artifact(F.col("path")))
+        return documents.select(
             paths.artifact_folder(F.col("path")).alias("match_path"),
             "run_id",
             "match_id",
@@ -71,14 +79,16 @@ class ArtifactStore:
     def adopt_files(self) -> int:
         """Catalogue and count files that another writer left, so that runs skip their matches."""
         found = list_files(self.inherited.sparkSession, self.files)
-        known = self.inherited.select("path").union(self._saved().select("path"))
-        new = not_in(found.where(paths.is_artifact(F.col("path"))), known, ["path"])
+        new = not_in(found.where(paths.is_artifact(F.col("path"))), self._all_saves(), ["path"])
         adopted, observation = observe(with_content(new, self.files), files=F.count("*"))
         adopted.write.mode("append").parquet(self.catalogue)
         return observation.get["files"]
 
-    def _saved(self) -> DataFrame:
-        return read_or_empty(self.inherited.sparkSession, self.catalogue, _CATALOGUE_SCHEMA)
+    def _all_saves(self) -> DataFrame:
+        own = read_or_empty(self.inherited.sparkSession, self.catalogue, _CATALOGUE_SCHEMA)
+        return self.inherited.selectExpr("*", "false AS catalogued").unionByName(
+            own.selectExpr("*", "true AS catalogued"), allowMissingColumns=True
+        )
 
 
 def artifact_index(objects: DataFrame) -> DataFrame:

@@ -60,7 +60,7 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 
     levels, folders, remaining = [], spark.sql("SELECT '' AS path"), 1
     while remaining:
-        shared_out = folders.repartition(min(remaining, shuffle_partitions(spark)), "path")
+        shared_out = folders.repartition(shuffle_partitions(spark), "path")
         level, counts = stage_measured(
             shared_out.mapInArrow(descend, "path string, is_folder boolean, millis bigint"),
             folders=F.count_if("is_folder"),

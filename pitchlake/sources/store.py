@@ -12,7 +12,7 @@ from pitchlake.schemas import TABLE_SCHEMAS
 from pitchlake.session import bundled_listing, shuffle_partitions
 from pitchlake.sources.artifacts import ArtifactStore
 from pitchlake.sources.tables import empty_table, read_or_empty, table_path
-from pitchlake.workspace import observe
+from pitchlake.workspace import exists, observe
 
 logger = logging.getLogger(__name__)
 
@@ -43,6 +43,8 @@ class Store:
         history: str | None = None,
         documents: str | None = None,
     ):
+        if history is not None and not exists(spark, history):
+            raise FileNotFoundError(f"The history folder {history} does not exist.")
         self.spark = spark
         self.location = location.rstrip("/")
         self.history = history

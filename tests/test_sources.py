@@ -3,6 +3,7 @@
 import json
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
@@ -10,6 +11,7 @@ from pyspark.errors import AnalysisException
 from pitchlake import workspace
 from pitchlake.cli import main
 from pitchlake.schemas import TABLE_SCHEMAS
+from pitchlake.sources import files
 from pitchlake.sources.logfiles import load_log_files
 from pitchlake.sources.store import Store
 from pitchlake.sources.tables import small_table, write_table
@@ -34,6 +36,11 @@ def test_a_write_replaces_only_its_own_runs(spark, tmp_path):
     assert "007" in physical_plan(store.run_rows("seasons", "007")).split("PartitionFilters")[1]
 
 
+def test_a_mistyped_history_is_not_taken_for_an_empty_one(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        Store(spark, str(tmp_path), history=f"{tmp_path}/nowhere")
+
+
 def test_any_text_is_a_run_id(spark, tmp_path):
     store = Store(spark, str(tmp_path))
     rows = seasons(spark, *(("a", run) for run in ("", "../x", "a=b %41*", "2025-01-01", "1e3")))
@@ -76,6 +83,15 @@ def test_files_of_another_writer_are_adopted_once(spark, tmp_path, capsys):
     assert_same_rows(objects, [("Coupe d'Été %41/9/202501/5/events.json", '{"matchId": 5}')])
 
 
+def test_files_are_read_back_from_a_file_system_named_by_uri():
+    tree = files._Tree("mock:///a root")
+    paths = ["Été/1/events.json", "../1/events.json"]
+    tree.each(tree.put, paths, pa.array(["{}", "é"]))
+    folders = sorted(child["path"] for child in tree.children(""))
+    assert folders[0].startswith("%") and folders[1] == "Été"
+    assert tree.each(tree.get, [f"{folder}/1/events.json" for folder in folders]) == ["é", "{}"]
+
+
 def test_upserts_keep_the_greatest_version_through_compaction(spark, tmp_path):
     schema = "id int, version int, value string"
     table = UpsertTable(spark, str(tmp_path), schema, ["id"], ["version"], compact_every=2)
