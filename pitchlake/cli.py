@@ -9,6 +9,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import asdict, fields
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -54,7 +55,12 @@ def _sql(options: argparse.Namespace) -> None:
 
 
 def _query(options: argparse.Namespace) -> None:
-    _deliver(all_queries()[options.name](build_session(options.master), options.data), options)
+    query = all_queries()[options.name]
+    if options.location:
+        if "location" not in inspect.signature(query).parameters:
+            raise SystemExit(f"{options.name} keeps no tables, so it takes no --location.")
+        query = partial(query, location=options.location)
+    _deliver(query(build_session(options.master), options.data), options)
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -110,6 +116,7 @@ def _parser() -> argparse.ArgumentParser:
     query.set_defaults(command=_query)
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     query.add_argument("--data", required=True, help="folder of NAME.parquet input tables")
+    query.add_argument("--location", help="keep the tables, models or stream state that it writes")
 
     commands.add_parser("list", help="list the ready-made queries").set_defaults(command=_list)
     return parser

@@ -14,6 +14,7 @@ from pitchlake.functions.urls import LIVE
 from pitchlake.operators.keyed import latest, lookup
 from pitchlake.plans.run import Run, StepReport, record_outcomes, report_step
 from pitchlake.plans.selection import select_matches
+from pitchlake.session import together
 from pitchlake.sources.fixtures import latest_fixtures
 from pitchlake.sources.store import Store
 from pitchlake.traffic.captures import Recording
@@ -43,8 +44,11 @@ def save_events(store: Store, recording: Recording, run: Run) -> StepReport:
         documents = stage(latest(documents, ["match_path"], ["match_id"]))
     written = store.artifacts.save(documents, run.run_id) if found["documents"] else 0
     outcomes = results.drop("content")
-    tallies = record_outcomes(store, "match_outcomes", outcomes, run)
-    store.write("scrape_runs", _audit_rows(selected, outcomes, run))
+    tallies, _ = together(
+        store.spark,
+        lambda: record_outcomes(store, "match_outcomes", outcomes, run),
+        lambda: store.write("scrape_runs", _audit_rows(selected, outcomes, run)),
+    )
     discard(results)
     return report_step("events", run, started, tallies, written)
 

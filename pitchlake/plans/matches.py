@@ -18,6 +18,7 @@ from pitchlake.operators.keyed import flag_presence, lookup
 from pitchlake.operators.ordered import running_totals
 from pitchlake.plans.run import Run, StepReport, record_outcomes, report_step, status_tallies
 from pitchlake.plans.selection import select_seasons
+from pitchlake.session import together
 from pitchlake.sources.fixtures import current_fixtures, latest_fixtures
 from pitchlake.sources.store import Store
 from pitchlake.traffic.captures import Recording
@@ -59,8 +60,11 @@ def load_months(store: Store, recording: Recording, run: Run) -> LoadedMonths:
         store.write("monthly_matches", _fixture_rows(saved, _write_time(store, run)))
         store.write("season_matches", routes.drop("starttime"))
     outcomes = months.select(*_SEASON, "date", "status", "reason", "match_rows")
-    record_outcomes(store, "month_outcomes", outcomes, run)
-    tallies = season_outcomes(outcomes).agg(*status_tallies().values()).first()
+    tallies, _ = together(
+        store.spark,
+        lambda: season_outcomes(outcomes).agg(*status_tallies().values()).first(),
+        lambda: record_outcomes(store, "month_outcomes", outcomes, run),
+    )
     return LoadedMonths(report_step("matches", run, started, tallies, new["rows"]), routes)
 
 

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 # Results never depend on these; they only affect speed.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -33,8 +38,19 @@ def build_session(
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's shuffle width, for shuffles that must not be coalesced by size."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The width of shuffles that must not be coalesced by size: as set, or else one per core."""
+    chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
+    return int(chosen or spark.sparkContext.defaultParallelism)
+
+
+def together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
+    """Run a few independent Spark actions at once and return their results in order.
+
+    One action's tasks then use the cores that another leaves idle while it commits its files.
+    """
+    with ThreadPoolExecutor() as threads:
+        running = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]
 
 
 @contextmanager

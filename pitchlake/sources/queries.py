@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlake.functions.paths import is_artifact
+from pitchlake.session import together
 from pitchlake.sources import artifacts, files, fixtures
 from pitchlake.sources.store import MANAGED_TABLES, Store
 from pitchlake.sources.tables import read_for_parsing, read_table, read_tables
@@ -53,8 +54,8 @@ def run_partition_scan(
 ) -> DataFrame:
     """Import the managed tables into a store as run partitions, and count what reads back."""
     store = Store(spark, location or scratch_folder(spark, "store"))
-    for name in MANAGED_TABLES:
-        store.write_runs(name, read_table(spark, data_dir, name))
+    tables = zip(MANAGED_TABLES, read_tables(spark, data_dir, *MANAGED_TABLES))
+    together(spark, *(partial(store.write_runs, name, rows) for name, rows in tables))
     ids = (
         store.table(name).select(
             F.lit(name).alias("table_name"),

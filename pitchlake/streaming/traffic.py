@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pitchlake.functions.times import floor_millis, from_epoch_millis, seconds_between
 from pitchlake.functions.urls import DEFAULT_SITE, LIVE, MONTH, Site
 from pitchlake.schemas import BODY_KEY, ENTRY_KEY, TABLE_SCHEMAS
+from pitchlake.session import together
 from pitchlake.sources.tables import read_or_empty, spread
 from pitchlake.sources.upsert import UpsertTable
 from pitchlake.streaming.batches import cached, start
@@ -59,8 +60,12 @@ class LogIngest:
             responses = entries.where("readable").selectExpr(
                 *ENTRY_KEY, "run_id", "timestamp AS event_timestamp", "request_id", "url", "status"
             )
-            self.responses.append(responses, batch_id)
-            self.quarantine.append(entries.where("NOT readable").select(log.columns), batch_id)
+            unreadable = entries.where("NOT readable").select(log.columns)
+            together(
+                log.sparkSession,
+                lambda: self.responses.append(responses, batch_id),
+                lambda: self.quarantine.append(unreadable, batch_id),
+            )
 
     def read(self) -> DataFrame:
         """The responses so far."""
@@ -160,8 +165,11 @@ class ResponsePairing:
         with cached(both):
             responses = both.where("fetched_at IS NULL").drop("kind", "fetched_at", "body")
             bodies = both.where("fetched_at IS NOT NULL").select(*BODY_KEY, "fetched_at", "body")
-            logged = self.responses.append(responses, batch_id)
-            fetched = self.bodies.append(bodies, batch_id)
+            logged, fetched = together(
+                both.sparkSession,
+                lambda: self.responses.append(responses, batch_id),
+                lambda: self.bodies.append(bodies, batch_id),
+            )
         now, earlier, either = (f"batch {test} {batch_id}" for test in ("=", "<", "<="))
         of_new_responses = self.responses.read(logged, now).join(
             self.bodies.read(logged.widened(_HOUR_MS), either), list(BODY_KEY)

@@ -174,6 +174,7 @@ def test_a_forced_run_replaces_a_document_only_by_one_that_parses(spark, tmp_pat
         url = handmade.match_url(match_id)
         revised = handmade.match_page(match_id, {"score": "new"})
         tables.capture("events", match_id, (url, handmade.match_page(match_id, {"score": "old"})))
+        # The second match's new page is cut short on purpose.
         fetched = revised[:-40] if match_id == 2 else revised
         tables.capture("events", match_id, (url, fetched), at=handmade.LATE)
     folder = tables.write(tmp_path)

@@ -65,6 +65,7 @@ def test_views_follow_writes_and_bind_parameters(spark, tmp_path, capsys):
     assert store.first(question, name="Coupe d'Été") is None
     store.write("seasons", seasons(spark, ("s1", "1")))
     assert store.first(question, name="Coupe d'Été") == ("s1",)
+    # A made-up injection attempt is just a name that no tournament has.
     assert store.first(question, name="' OR '' = '") is None
     main(["sql", question, "--store", str(tmp_path), "--param", "name=Coupe d'Été"])
     assert "s1" in capsys.readouterr().out
