@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -54,22 +54,24 @@ def together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
 
 
 @contextmanager
-def bundled_listing(spark: SparkSession) -> Iterator[None]:
-    """While a table is opened, list its folders in two tasks per core rather than one task each.
-
-    A value that the user has set stays in force.
-    """
-    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+def preferring(spark: SparkSession, setting: str, value: str | int) -> Iterator[None]:
+    """Apply a setting for the length of a block. A value that the user has set stays in force."""
     if spark.conf.get(setting, None):
         yield
         return
-    spark.conf.set(setting, 2 * spark.sparkContext.defaultParallelism)
+    spark.conf.set(setting, value)
     try:
         yield
     finally:
         spark.conf.unset(setting)
 
 
+def bundled_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """While a table is opened, list its folders in two tasks per core rather than one task each."""
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    return preferring(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this application's own process."""
     master = spark.sparkContext.master

@@ -7,7 +7,7 @@ column by column, and has a true size, which Spark checks before it broadcasts a
 from __future__ import annotations
 
 import atexit
-import tempfile
+import os
 import uuid
 from contextlib import suppress
 from functools import cache
@@ -41,12 +41,17 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """An unused location that all executors can reach. It lasts until the application ends."""
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not shared:
-        if not is_local(spark):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        shared = tempfile.gettempdir()
+    """An unused location that all executors can reach. It lasts until the application ends.
+
+    A session that names no checkpoint folder uses its warehouse, which executors share too. In
+    local mode the environment variable ``PITCHLAKE_LOCAL_SCRATCH`` can name another stand-in.
+    """
+    shared = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or (is_local(spark) and os.environ.get("PITCHLAKE_LOCAL_SCRATCH"))
+        or spark.conf.get("spark.sql.warehouse.dir")
+    )
     return f"{_own_folder(spark.sparkContext, shared)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
@@ -89,9 +94,10 @@ def observe(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, Observat
     return rows.observe(observation, *named), observation
 
 
-def discard(staged: DataFrame | None) -> None:
-    """Free a table that `stage` returned. Anything else is left alone."""
-    path = None if staged is None else _STAGED_PATHS.pop(staged, None)
-    if path:
-        file_system, target = hadoop_path(staged.sparkSession, path)
-        file_system.delete(target, True)
+def discard(*tables: DataFrame | None) -> None:
+    """Free tables that `stage` returned. Anything else is left alone."""
+    for staged in tables:
+        path = None if staged is None else _STAGED_PATHS.pop(staged, None)
+        if path:
+            file_system, target = hadoop_path(staged.sparkSession, path)
+            file_system.delete(target, True)
