@@ -67,6 +67,6 @@ def _gains(pairs: np.ndarray, left: np.ndarray, right: np.ndarray, own: float) -
         crossing.sum(axis=1)
         - crossing.diagonal()
         + growth(pairs.diagonal(), left + right + own)
-        - growth(pairs.sum(axis=1), right.sum() + own)
-        - growth(pairs.sum(axis=0), left.sum() + own)
+        - growth(pairs.sum(axis=1) + left, right.sum() + own)
+        - growth(pairs.sum(axis=0) + right, left.sum() + own)
     )
