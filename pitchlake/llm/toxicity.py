@@ -25,7 +25,7 @@ from pitchlake.llm import arrays
 from pitchlake.llm.frames import share, text_function, unicode_text_of
 from pitchlake.operators.keyed import lookup
 
-_GRAM_SIZES = range(3, 7)
+_GRAM_SIZES = range(3, 9)
 _BUCKET_BITS = 22
 _BUCKETS = 1 << _BUCKET_BITS
 _TRAINING_SLICE_BYTES = 1 << 20
@@ -43,9 +43,9 @@ class Training:
 
     max_rows: int = 20_000
     max_bytes: int = 48 << 20
-    min_evidence: float = 15.0
+    min_evidence: float = 6.0
     dimensions: int = 16
-    steps: int = 300
+    steps: int = 200
     learning_rate: float = 0.3
     decay: float = 1e-3
     seed: int = 0
