@@ -1,7 +1,7 @@
 """The little HTML reading that the captured pages need: select options and script literals.
 
 Repetition in the patterns is possessive, so they run without backtracking and in constant stack on
-pages of any length. Comments and script text never count as markup.
+pages of any length. Comments, script text and attribute values never count as markup.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ _SCRIPT = rf"<(?i:script){_REST_OF_TAG}({_up_to('/script')})"
 _SELECT = rf"<(?i:select){_REST_OF_TAG}{_up_to('/?select')}"
 _OPTION = rf"<(?i:option){_REST_OF_TAG}{_up_to('/?option|/?optgroup')}"
 _ANY_TAG = rf"</?[a-zA-Z][^\s/>]*+{_REST_OF_TAG}"
+_PLAIN_MARKUP = rf"(?:(?!<(?i:script){_NAME_END}){_ANY_TAG}|[^<]++)++"
+_UP_TO_BRACE = rf"""\G(?:[^"'{{}}]++|{QUOTED_STRING})*+[{{}}]"""
 
 # Skipping clean text in long strides is about twice as fast as trying a match at every character.
 _UP_TO_ODD_WHITE_SPACE = r"\G((?:[!-~]+| (?=[!-~])|\P{IsWhite_Space})*+)\p{IsWhite_Space}+"
@@ -44,7 +46,7 @@ _ENTITIES = {
 
 def select_options(html: Column, select_id: str) -> Column:
     """``array<struct<value, label>>`` of the first select with that id; null if there is none."""
-    markup = F.regexp_replace(html, f"{_COMMENT}|{_SCRIPT}", "")
+    markup = F.regexp_replace(html, f"{_COMMENT}|{_SCRIPT}|({_PLAIN_MARKUP})", "$2")
     selects = F.regexp_extract_all(markup, F.lit(_SELECT), 0)
     chosen = F.get(F.filter(selects, lambda select: attribute(select, "id") == select_id), 0)
     return F.transform(
@@ -69,11 +71,11 @@ def assigned_object(html: Column, variable: str) -> Column:
     Runs of Unicode white space become one space. The result is null if no script names the
     variable, and empty if that script assigns no object to it.
     """
-    scripts = F.regexp_extract_all(html, F.lit(f"{_COMMENT}|{_SCRIPT}"), 1)
+    scripts = F.regexp_extract_all(html, F.lit(f"{_COMMENT}|{_SCRIPT}|{_PLAIN_MARKUP}"), 1)
     script = F.get(F.filter(scripts, lambda text: text.contains(variable)), 0)
     assignment = rf"\Q{variable}\E ?= ?(?=\{{)"
     halves = F.split(collapse_white_space(script), assignment, 2)
-    return let(F.array_join(F.slice(halves, 2, 1), ""), _first_statement)
+    return let(F.array_join(F.slice(halves, 2, 1), ""), _first_object)
 
 
 def collapse_white_space(text: Column) -> Column:
@@ -81,12 +83,17 @@ def collapse_white_space(text: Column) -> Column:
     return F.regexp_replace(text, _UP_TO_ODD_WHITE_SPACE, "$1 ")
 
 
-def _first_statement(code: Column) -> Column:
-    """The code before the first semicolon outside a string. Mostly there is only a final one."""
-    head = F.substring_index(code, ";", 1)
-    statement = F.regexp_extract(code, rf"""^(?:[^"';]++|{QUOTED_STRING})*+""", 0)
-    is_final = F.octet_length(code) - F.octet_length(head) <= len("; ")
-    return F.when(is_final, head).otherwise(statement)
+def _first_object(code: Column) -> Column:
+    """The code up to the brace that closes its first one, or else up to its last brace."""
+    # One number holds the depth, in units of this, and below that the length so far.
+    level = 1 << 32
+
+    def advance(state: Column, piece: Column) -> Column:
+        step = F.length(piece) + F.when(piece.endswith("{"), level).otherwise(-level)
+        return F.when(state.between(1, level - 1), state).otherwise(state + step)
+
+    pieces = F.regexp_extract_all(code, F.lit(_UP_TO_BRACE), 0)
+    return F.left(code, (F.aggregate(pieces, F.lit(0).cast("bigint"), advance) % level).cast("int"))
 
 
 def _decode(text: Column) -> Column:

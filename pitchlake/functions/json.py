@@ -2,6 +2,7 @@
 
 One rule holds for logs, payloads and documents: the text must be a single JSON value as a whole,
 and a field that is absent, NaN or of the wrong type reads as null without harming its neighbours.
+Of a repeated key, the last value counts.
 
 ``from_json`` alone is fast but ignores trailing text, turns numbers into strings and drops a whole
 list over one odd element. Reading through a variant is exact but about three times slower. So
@@ -10,6 +11,7 @@ every text is read the fast way, and only those that raise a doubt are read agai
 
 from __future__ import annotations
 
+import uuid
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -18,8 +20,11 @@ from pyspark.sql import types as T
 
 from pitchlake.functions.binding import let
 
-# The text is parsed inside this envelope; only a whole value lets the parser reach "whole".
-_OPENING, _CLOSING = '{"doc":[', '],"whole":true}'
+# The text is parsed as the first of two list elements, and only a whole value lets the parser reach
+# the second. No text can close or reopen the envelope itself, because none can know the key.
+_SEAL = f"k{uuid.uuid4().hex[:16]}"
+_SEALED = f'{{"{_SEAL}":true}}'
+_OPENING, _CLOSING = f'{{"{_SEAL}":[', f",{_SEALED}]}}"
 
 # How from_json spells a number, boolean, list, object or NaN that it was told to read as a string.
 _NON_TEXT = r"^(?:[\[{]|(?:-?\d+(?:\.\d+)?(?:E[+-]?\d+)?|true|false)\z|\x22)"
@@ -49,9 +54,28 @@ def with_json(
     The struct is null unless the text is wholly one JSON object. With ``javascript``, bare keys
     and single quotes are allowed too. Ask only for needed fields: the rest is skipped unread.
     """
+    # Otherwise the exact reader would refuse texts that the fast one takes.
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return rows.withColumn(name, F.explode(F.expr(_reader(source, fields, javascript))))
 
 
+def typed_entries(variants: str, fields: str) -> str:
+    """SQL for a struct of the DDL ``fields``, taken from a map of variants by the usual rule."""
+
+    def entry(field: T.StructField) -> str:
+        value = f"try_cast({variants}['{field.name}'] AS {_variant_leaves(field.dataType)})"
+        return f"'{field.name}', {_bound(value, '_entry', _typed('_entry', field.dataType))}"
+
+    entries = ", ".join(map(entry, T.StructType.fromDDL(fields)))
+    return f"if({variants} IS NULL, NULL, named_struct({entries}))"
+
+
+def has_value(value: Column) -> Column:
+    """Whether a variant is neither null nor NaN."""
+    is_nan = (F.schema_of_variant(value) == "DOUBLE") & F.isnan(value.try_cast("double"))
+    return ~(F.is_variant_null(value) | is_nan)
+
+
 def is_json(text: Column) -> Column:
     """Whether the text is wholly one JSON value of any type; false for null."""
     return let(_reserialised(text, javascript=False), _is_whole)
@@ -73,7 +97,7 @@ def to_ascii_json(literal: Column) -> Column:
     ).otherwise(literal)
     standard = let(
         _reserialised(without_nan, javascript=True),
-        lambda parsed: F.when(_is_whole(parsed), parsed["doc"][0]),
+        lambda parsed: F.when(_is_whole(parsed), parsed[_SEAL][0]),
     )
     runs = F.regexp_extract_all(standard, F.lit(r"[\x00-\x7f]+|[^\x00-\x7f]+"), 0)
     return F.array_join(F.transform(runs, _escape_non_ascii), "")
@@ -96,13 +120,13 @@ def _options(javascript: bool) -> dict[str, str]:
 
 def _reserialised(text: Column, javascript: bool) -> Column:
     envelope = F.concat(F.lit(_OPENING), text, F.lit(_CLOSING))
-    schema = "doc array<string>, whole boolean, damaged string"
+    schema = f"{_SEAL} array<string>, damaged string"
     return F.from_json(envelope, schema, _options(javascript))
 
 
 def _is_whole(parsed: Column) -> Column:
-    whole = parsed["damaged"].isNull() & parsed["whole"] & (F.size(parsed["doc"]) == 1)
-    return F.coalesce(whole, F.lit(False))
+    sealed = (F.size(parsed[_SEAL]) == 2) & (F.get(parsed[_SEAL], 1) == _SEALED)
+    return F.coalesce(parsed["damaged"].isNull() & sealed, F.lit(False))
 
 
 @cache
@@ -111,21 +135,32 @@ def _reader(source: str, fields: str, javascript: bool) -> str:
     schema = T.StructType.fromDDL(fields)
     envelope = f"concat('{_OPENING}', {source}, '{_CLOSING}')"
     options = ", ".join(f"'{key}', '{value}'" for key, value in _options(javascript).items())
-    fast_schema = f"doc array<{schema.simpleString()}>, whole boolean, damaged string"
-    exact_schema = f"struct<doc: array<{_variant_leaves(schema)}>, whole: boolean>"
+    element = T.StructType([*schema, T.StructField(_SEAL, T.BooleanType())])
+    fast_schema = f"{_SEAL} array<{element.simpleString()}>, damaged string"
+    exact_schema = f"struct<{_SEAL}: array<{_variant_leaves(element)}>>"
     fast = f"from_json({envelope}, '{fast_schema}', map({options}))"
-    exact = f"try_cast(from_json({envelope}, 'variant', map({options})) AS {exact_schema})"
-    doubt = _doubt("get(_fast.doc, 0)", schema, "''", source) or "false"
+    exact = f"try_cast(from_json({envelope}, 'variant', map({options})) AS {exact_schema}).{_SEAL}"
+    first = f"get(_fast.{_SEAL}, 0)"
+    doubt = _doubt(first, schema, "''", source) or "false"
+    unsealed = ", ".join(f"'{name}', {first}.`{name}`" for name in schema.names)
+
+    def if_whole(pair: str, document: str) -> str:
+        sealed = f"size({pair}) = 2 AND get({pair}, 1).{_SEAL} IS NOT NULL"
+        return f"if({sealed} AND get({pair}, 0) IS NOT NULL, {document}, NULL)"
+
     return f"""
-        transform(array({fast}), _fast -> CASE
-            WHEN _fast.damaged IS NOT NULL OR {doubt} THEN
-                transform(array({exact}), _exact -> CASE
-                    WHEN _exact.whole AND size(_exact.doc) = 1
-                    THEN {_typed("_exact.doc[0]", schema)} END)[0]
-            WHEN _fast.whole AND size(_fast.doc) = 1 THEN _fast.doc[0] END)
+        transform(array({fast}), _fast -> if(
+            _fast.damaged IS NOT NULL OR {doubt},
+            {_bound(exact, "_exact", if_whole("_exact", _typed("_exact[0]", schema)))},
+            {if_whole(f"_fast.{_SEAL}", f"named_struct({unsealed})")}))
     """
 
 
+def _bound(value: str, name: str, body: str) -> str:
+    """SQL for ``body``, in which ``name`` stands for a value that is evaluated once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
 def _doubt(value: str, data_type: T.DataType, key: str, source: str) -> str | None:
     """SQL that is true if from_json may have coerced part of ``value``; None if it cannot have."""
     match data_type:
@@ -144,7 +179,9 @@ def _doubt(value: str, data_type: T.DataType, key: str, source: str) -> str | No
             return inner and f"exists({value}, _item -> {inner})"
         case T.MapType():
             inner = _doubt("_item.value", data_type.valueType, "_item.key", source)
-            return inner and f"exists(map_entries({value}), _item -> {inner})"
+            repeats = f"size(array_distinct(map_keys({value}))) < size({value})"
+            coerced = f"exists(map_entries({value}), _item -> {inner})" if inner else "false"
+            return f"{repeats} OR {coerced}"
         case T.StructType():
             doubts = (
                 _doubt(f"{value}.`{field.name}`", field.dataType, f"'{field.name}'", source)

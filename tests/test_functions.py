@@ -80,6 +80,8 @@ def test_only_whole_json_counts(spark):
     damaged = [whole[:end] for end in range(len(whole))]
     damaged += [whole[:gap] + whole[gap + 1 :] for gap in range(len(whole))]
     damaged += [whole + tail for tail in (" ", " x", "{}", ",{}", "]", "}", ",", '],"a":[1]}')]
+    damaged += [whole + tail for tail in ('],"whole":true} junk', '],"a":[1', ',{"k":true}]}')]
+    damaged += ['{"n": 1, "n": 2, "rate": NaN}', '{"id": "1", "codes": {"a": 1, "a": 2}}']
     damaged += ["{'id': 1}", "{id: 1}", "[]", "null", "3", '{"id": 1, "id": 2}', '{"a": "\t"}']
     rows = with_json(texts(spark, damaged), "text", SCHEMA, "doc")
     for text, document, valid in rows.withColumn("valid", is_json(F.col("text"))).collect():
@@ -105,6 +107,9 @@ def test_page_documents_survive_whole_as_ascii_json(spark):
         "<SCRIPT type='a>b'>var x = {{}};{0}={1}; go('it;s');</SCRIPT >",
         "<!-- <script>{0} = {{}}</script> --><p>{0} = {{}}</p><script>{0} = {1}</script>",
         "<script>{0} = {1};</script><script>{0} = {{later: 1}};</script>",
+        '<a title="<!--"><script>{0} = {1} // it\'s the end</script>',
+        "<a title='<script>'><script>{0} = {1}, x = {{}};</script>",
+        "<script>{0} = {1}\n go()</script>",
     ]
     pages = [frame.format(VARIABLE, literal) for literal in literals for frame in frames]
     results = with_artifact(texts(spark, [*pages, "<p>none</p>", ""], "body")).collect()
@@ -118,6 +123,13 @@ def test_page_documents_survive_whole_as_ascii_json(spark):
     assert sum(row.verdict == "ok" for row in results) == 4 * len(frames)
 
 
+def test_the_last_of_a_repeated_key_counts_in_both_readers(spark):
+    repeats = "id: 1, id: 2, codes: {a: 1, a: 2}"
+    rows = texts(spark, [f"{{{repeats}}}", f"{{{repeats}, name: '45'}}", "{id: 1, id: 2}"])
+    read = with_json(rows, "text", SCHEMA, "doc", javascript=True)
+    assert read.selectExpr("doc.id", "doc.codes.a").collect() == [(2, 2), (2, 2), (2, None)]
+
+
 def test_white_space_runs_become_one_space(spark):
     rng = random.Random(1)
     samples = ["".join(rng.choices("aé😀  \t\r\n\u00a0\u2003", k=size % 9)) for size in range(2000)]
@@ -141,6 +153,7 @@ def test_select_options_agree_with_an_html_parser(spark):
         '<!-- <select id="seasons"><option></select> --><select id="seasons">',
         '<script>x = \'<select id="seasons"></select>\'</script><select id="seasons">',
         '<select id="seasons"></select><select id="seasons">',
+        '<a title="<!--"><select id="seasons">',
     ]
     pages = [f"{opening}{options}</select><select><option>z</select>" for opening in openings]
     pages.append(openings[0] + options * 3000)
