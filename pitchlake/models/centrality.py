@@ -6,22 +6,22 @@ the passes. The rest, and all that players without a pass hold, is spread evenly
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.extract.documents import current_events
-from pitchlake.operators.graphs import TASK_EDGE_LIMIT, solve_graphs
 from pitchlake.operators.keyed import add_up, lookup
 from pitchlake.workspace import discard, stage, stage_measured
 
 DAMPING = 0.85
 
-# Iteration ends when no centrality moves by more than this fraction of itself.
+# A team is done when none of its centralities moves by more than this fraction of itself.
 _TOLERANCE = 1e-10
+_MOVED = "max(abs(1 - before / score))"
 _PLAYER = ["team_id", "player_id"]
-_SCHEMA = "team_id bigint, player_id bigint, made bigint, received bigint, centrality double"
+_STEPS_PER_WRITE = 12
 
 
 def pass_links(objects: DataFrame) -> DataFrame:
@@ -35,59 +35,52 @@ def pass_links(objects: DataFrame) -> DataFrame:
     )
 
 
-def centrality(links: DataFrame, limit: int = TASK_EDGE_LIMIT) -> DataFrame:
-    """Rank the players of `pass_links`. A team with over ``limit`` links is solved across tasks."""
-    return solve_graphs(links, "team_id", _solve_in_task, _solve_distributed, _SCHEMA, limit)
-
-
-def _solve_in_task(links: pd.DataFrame) -> pd.DataFrame:
-    ends = np.concatenate([links[["team_id", end]] for end in ("player_id", "receiver_id")])
-    grouped = pd.DataFrame(ends, columns=_PLAYER).groupby(_PLAYER)
-    players = grouped.size().index.to_frame(index=False)
-    passer, receiver = grouped.ngroup().to_numpy().reshape(2, -1)
-    team = players["team_id"].factorize()[0]
-    size, passes = np.bincount(team), links["passes"].to_numpy()
-    made, received = (np.bincount(end, passes, len(players)) for end in (passer, receiver))
-    share = DAMPING * passes / made[passer]
-
-    score, moved = 1 / size[team], 1.0
-    while moved > _TOLERANCE:
-        inflow = np.bincount(receiver, share * score[passer], len(players))
-        score, before = inflow + ((1 - np.bincount(team, inflow)) / size)[team], score
-        moved = np.abs(1 - before / score).max()
-    return players.assign(
-        made=made.astype("int64"), received=received.astype("int64"), centrality=score
-    )
-
+def centrality(links: DataFrame) -> DataFrame:
+    """Rank the players of `pass_links`. Teams of any size are solved together, across tasks.
 
-def _solve_distributed(links: DataFrame) -> DataFrame:
-    """One Spark action per step. From a start of zeros, the first step gives even shares."""
+    Several steps make one Spark action, and a team drops out as soon as it is done.
+    """
+    links = stage(links)
     players = stage(
         add_up(
             _PLAYER,
             links.selectExpr(*_PLAYER, "passes AS made"),
             links.selectExpr("team_id", "receiver_id AS player_id", "passes AS received"),
-        ).withColumn("score", F.lit(0.0))
+        ).selectExpr("*", "1D AS score", "0D AS before")
     )
-    moved = 1.0
+    tables, moved = [players], 1.0
     while moved > _TOLERANCE:
-        superseded = players
-        players, change = stage_measured(
-            _step(players, links), moved=F.expr("max(abs(1 - before / score))")
-        )
-        discard(superseded)
+        going = stage(_with_team_totals(players).where("NOT done"))
+        players, change = stage_measured(_steps(going, links), moved=F.zeroifnull(F.expr(_MOVED)))
+        discard(going)
+        tables.append(players)
         moved = change["moved"]
-    return players.selectExpr(*_PLAYER, "made", "received", "score AS centrality")
+    discard(links)
+    results = (_with_team_totals(table).where("done") for table in tables)
+    return reduce(DataFrame.union, results).selectExpr(
+        *_PLAYER, "made", "received", "score / total AS centrality"
+    )
 
 
-def _step(players: DataFrame, links: DataFrame) -> DataFrame:
-    inflow = lookup(links, players, _PLAYER, "inner").selectExpr(
-        "team_id", "receiver_id AS player_id", f"{DAMPING}D * score * passes / made AS score"
-    )
-    rest = players.groupBy("team_id").agg(
-        F.expr(f"(1 - {DAMPING}D * sum(if(made > 0, score, 0))) / count(*) AS even_share")
+def _with_team_totals(players: DataFrame) -> DataFrame:
+    teams = players.groupBy("team_id").agg(
+        F.expr("sum(score) AS total"),
+        F.expr(f"avg(score * if(made > 0, 1 - {DAMPING}D, 1)) AS even_share"),
+        F.expr(f"{_MOVED} <= {_TOLERANCE} AS done"),
     )
-    own = lookup(players, rest, ["team_id"]).selectExpr(
-        *_PLAYER, "made", "received", "score AS before", "even_share AS score"
+    return lookup(players, teams, ["team_id"])
+
+
+def _steps(players: DataFrame, links: DataFrame) -> DataFrame:
+    """The even share is held fixed meanwhile, which changes the way but not where it leads."""
+    passers = players.select(*_PLAYER, "made")
+    shares = lookup(links, passers, _PLAYER, "inner").selectExpr(
+        *_PLAYER, "receiver_id", f"{DAMPING}D * passes / made AS share"
     )
-    return add_up(_PLAYER, own, inflow)
+    own = players.selectExpr(*_PLAYER, "made", "received", "even_share AS score", "score AS before")
+    for _ in range(_STEPS_PER_WRITE):
+        inflow = lookup(shares, players.select(*_PLAYER, "score"), _PLAYER, "inner").selectExpr(
+            "team_id", "receiver_id AS player_id", "share * score AS score"
+        )
+        players = add_up(_PLAYER, own, inflow)
+    return players

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import logging
 import math
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlake.extract.documents import SHOT_TYPES, current_events
+from pitchlake.operators.keyed import lookup
 from pitchlake.sources.tables import small_table, write_table
 from pitchlake.workspace import observe
 
@@ -20,8 +21,6 @@ logger = logging.getLogger(__name__)
 # The size of a pitch and of the goal mouth, in metres.
 PITCH_LENGTH, PITCH_WIDTH, GOAL_WIDTH = 105, 68, 7.32
 
-# The most frequent qualifiers of the training shots get a weight each.
-MAX_QUALIFIERS = 64
 # Weights have a normal prior with this precision, which tames them while shots are few.
 _PRIOR_PRECISION = 2.0
 # Chances keep this distance from 0 and 1.
@@ -29,52 +28,51 @@ _MARGIN = 1e-6
 # Weights are kept to this many decimals, so the order of floating-point sums leaves no trace.
 _DECIMALS = 7
 
-_MODEL_SCHEMA = "intercept double, qualifiers array<string>, weights array<double>"
+_WEIGHTS = "name string, is_qualifier boolean, weight double"
 
 
 @dataclass(frozen=True)
 class GoalModel:
-    """``weights`` belong to distance, goal angle and then each of ``qualifiers``."""
+    """A table of ``weights``: the intercept, distance, angle, and every qualifier in training."""
 
-    intercept: float
-    qualifiers: list[str]
-    weights: list[float]
+    weights: DataFrame
 
     @classmethod
     def fit(cls, training: DataFrame) -> GoalModel:
-        """Fit on `shots` by distributed, iteratively reweighted least squares."""
+        """Fit on `shots` by distributed logistic regression over sparse vectors."""
         number, goals = training.agg(F.count("*"), F.count_if("is_goal")).first()
         if goals in (0, number):
-            return cls(math.log((goals + 0.5) / (number - goals + 0.5)), [], [0.0, 0.0])
-        qualifiers = _frequent_qualifiers(training)
-        examples = training.select(
-            F.col("is_goal").cast("double").alias("label"),
-            array_to_vector(F.array(*_features(qualifiers))).alias("features"),
-        ).persist()
-        regression = GeneralizedLinearRegression(
-            family="binomial", regParam=_PRIOR_PRECISION / (goals * (1 - goals / number))
-        )
-        try:
-            fitted = regression.fit(examples)
-        finally:
-            examples.unpersist()
-        weights = [round(float(weight), _DECIMALS) for weight in fitted.coefficients]
-        return cls(round(fitted.intercept, _DECIMALS), qualifiers, weights)
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Store the parameters as a one-row table."""
-        write_table(small_table(spark, [asdict(self)], _MODEL_SCHEMA), path)
+            weights = [("intercept", False, math.log((goals + 0.5) / (number - goals + 0.5)))]
+        else:
+            weights = _regress(training, _PRIOR_PRECISION / number)
+        rows = [
+            {"name": name, "is_qualifier": is_qualifier, "weight": round(weight, _DECIMALS)}
+            for name, is_qualifier, weight in weights
+        ]
+        return cls(small_table(training.sparkSession, rows, _WEIGHTS))
+
+    def save(self, path: str) -> GoalModel:
+        """Store the weights, and return the model as read back."""
+        return GoalModel(write_table(self.weights, path))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> GoalModel:
         """Read what `save` stored."""
-        return cls(*spark.read.schema(_MODEL_SCHEMA).parquet(path).first())
+        return cls(spark.read.schema(_WEIGHTS).parquet(path))
 
     def score(self, taken: DataFrame) -> DataFrame:
-        """Add ``xg`` to `shots`, as a plain column expression."""
-        terms = zip(_features(self.qualifiers), self.weights, strict=True)
-        log_odds = sum((feature * weight for feature, weight in terms), F.lit(self.intercept))
-        return taken.withColumn("xg", _MARGIN + (1 - 2 * _MARGIN) / (1 + F.exp(-log_odds)))
+        """Add ``xg`` to `shots`, which are read twice. An unknown qualifier weighs nothing."""
+        listed = taken.select("qualifiers").distinct().withColumn("name", F.explode("qualifiers"))
+        sums = (
+            lookup(listed, self.weights.where("is_qualifier"), ["name"], "inner")
+            .groupBy("qualifiers")
+            .agg(F.expr(f"double(sum(weight::decimal(18, {_DECIMALS}))) AS _qualified"))
+        )
+        features, log_odds = {"intercept": F.lit(1), **_geometry()}, F.zeroifnull("_qualified")
+        for name, _, weight in sorted(self.weights.where("NOT is_qualifier").collect()):
+            log_odds += weight * features[name]
+        chance = _MARGIN + (1 - 2 * _MARGIN) / (1 + F.exp(-log_odds))
+        return lookup(taken, sums, ["qualifiers"]).withColumn("xg", chance).drop("_qualified")
 
 
 def shots(objects: DataFrame) -> DataFrame:
@@ -96,8 +94,7 @@ def train_with_holdout(taken: DataFrame, location: str, folds: int = 5) -> DataF
     """
     spark = taken.sparkSession
     split = taken.withColumn("is_test", F.col("match_id") % folds == 0)
-    model = GoalModel.fit(split.where("NOT is_test"))
-    model.save(spark, f"{location}/model")
+    model = GoalModel.fit(split.where("NOT is_test")).save(f"{location}/model")
     scored, observation = observe(
         model.score(split),
         training_share=F.expr("avg(if(is_test, NULL, double(is_goal)))"),
@@ -125,19 +122,27 @@ def team_totals(scored: DataFrame) -> DataFrame:
     )
 
 
-def _features(qualifiers: list[str]) -> list[Column]:
-    """Distance in tens of metres, the angle that the goal mouth spans, and qualifier flags."""
+def _geometry() -> dict[str, Column]:
+    """Distance in tens of metres, and the angle that the goal mouth spans."""
     depth = f"((100 - least(greatest(x, 0), 100)) * {PITCH_LENGTH} / 100)"
     offset = f"((least(greatest(y, 0), 100) - 50) * {PITCH_WIDTH} / 100)"
     distance = f"hypot({depth}, {offset})"
     angle = f"atan2({GOAL_WIDTH} * {depth}, pow({distance}, 2) - pow({GOAL_WIDTH} / 2, 2))"
-    flags = [F.array_contains("qualifiers", name).cast("double") for name in qualifiers]
-    return [F.expr(f"{distance} / 10"), F.expr(angle), *flags]
+    return {"distance": F.expr(f"{distance} / 10"), "angle": F.expr(angle)}
 
 
-def _frequent_qualifiers(training: DataFrame) -> list[str]:
-    counts = training.select(F.explode("qualifiers").alias("name")).groupBy("name").count()
-    return sorted(row.name for row in counts.orderBy(F.desc("count"), "name").take(MAX_QUALIFIERS))
+def _regress(training: DataFrame, penalty: float) -> list[tuple[str, bool, float]]:
+    flags = CountVectorizer(inputCol="qualifiers", outputCol="flags", vocabSize=2**31 - 1)
+    flags, geometry = flags.fit(training), _geometry()
+    examples = VectorAssembler(inputCols=[*geometry, "flags"], outputCol="features").transform(
+        flags.transform(training).withColumns({**geometry, "label": F.expr("double(is_goal)")})
+    )
+    fitted = LogisticRegression(regParam=penalty, standardization=False, tol=1e-9).fit(examples)
+    names = [*geometry, *flags.vocabulary]
+    return [("intercept", False, fitted.intercept)] + [
+        (name, place >= len(geometry), weight)
+        for place, (name, weight) in enumerate(zip(names, fitted.coefficients.toArray().tolist()))
+    ]
 
 
 def _baseline_loss(measured: dict) -> float | None:

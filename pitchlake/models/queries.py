@@ -1,36 +1,37 @@
-"""Model jobs over a folder of input tables. Outputs go to ``location``, or to scratch space."""
+"""Model jobs over input tables or a store. Outputs go to ``location``, or to scratch space."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchlake.models import centrality, expected_goals, ratings, threat
-from pitchlake.sources.tables import read_for_parsing, read_table, write_table
+from pitchlake.models import centrality, expected_goals, forecast, ratings, threat
+from pitchlake.sources.inputs import Source, read_table
+from pitchlake.sources.tables import write_table
 from pitchlake.workspace import scratch_folder, stage
 
 
-def _objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_for_parsing(spark, data_dir, "stored_objects")
+def _objects(spark: SparkSession, source: Source) -> DataFrame:
+    return read_table(spark, source, "stored_objects")
 
 
 def expected_threat_grid(
-    spark: SparkSession, data_dir: str, *, location: str | None = None
+    spark: SparkSession, source: Source, *, location: str | None = None
 ) -> DataFrame:
     """Fit and store the chance that play from each pitch cell ends in a goal."""
     location = location or scratch_folder(spark, "threat")
-    return threat.fit_grid(threat.actions(_objects(spark, data_dir)), f"{location}/grid")
+    return threat.fit_grid(threat.actions(_objects(spark, source)), f"{location}/grid")
 
 
 def player_threat_added(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     grid_path: str | None = None,
     location: str | None = None,
 ) -> DataFrame:
     """Value completed passes with a stored grid, fitted first if none is given, per player."""
     location = location or scratch_folder(spark, "threat")
-    played = threat.actions(_objects(spark, data_dir))
+    played = threat.actions(_objects(spark, source))
     if grid_path is None:
         played, grid_path = stage(played), f"{location}/grid"
         threat.fit_grid(played, grid_path)
@@ -38,37 +39,46 @@ def player_threat_added(
     return threat.player_totals(write_table(passes, f"{location}/passes"))
 
 
-def team_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_strength_ratings(spark: SparkSession, source: Source) -> DataFrame:
     """Rate teams by goal margin, adjusted for the strength of their opponents."""
-    return ratings.team_ratings(read_table(spark, data_dir, "monthly_matches"))
+    return ratings.team_ratings(read_table(spark, source, "monthly_matches"))
 
 
-def pass_network_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
+def pass_network_centrality(spark: SparkSession, source: Source) -> DataFrame:
     """Find the players at the centre of each team's passing network."""
-    return centrality.centrality(centrality.pass_links(_objects(spark, data_dir)))
+    return centrality.centrality(centrality.pass_links(_objects(spark, source)))
 
 
 def expected_goals_training(
-    spark: SparkSession, data_dir: str, *, location: str | None = None
+    spark: SparkSession, source: Source, *, location: str | None = None
 ) -> DataFrame:
     """Train and store an expected-goals model and score every shot, holding some matches out."""
-    shots = stage(expected_goals.shots(_objects(spark, data_dir)))
+    shots = stage(expected_goals.shots(_objects(spark, source)))
     scored = expected_goals.train_with_holdout(shots, location or scratch_folder(spark, "goals"))
     return scored.select("match_id", "event_pos", "is_goal", "is_test", "xg")
 
 
 def expected_goals_by_team(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     *,
     model_path: str | None = None,
     location: str | None = None,
 ) -> DataFrame:
     """Value shots with a stored model, fitted first if none is given, per match and team."""
     location = location or scratch_folder(spark, "goals")
-    shots = expected_goals.shots(_objects(spark, data_dir))
+    shots = stage(expected_goals.shots(_objects(spark, source)))
     if model_path is None:
-        shots, model_path = stage(shots), f"{location}/model"
-        expected_goals.GoalModel.fit(shots).save(spark, model_path)
+        model_path = f"{location}/model"
+        expected_goals.GoalModel.fit(shots).save(model_path)
     scored = expected_goals.score_stored(shots, model_path, f"{location}/shots")
     return expected_goals.team_totals(scored)
+
+
+def match_outcome_forecast(
+    spark: SparkSession, source: Source, *, location: str | None = None
+) -> DataFrame:
+    """Give win, draw and loss chances for every result and scheduled match, holding some out."""
+    fixtures = read_table(spark, source, "monthly_matches")
+    forecasts = forecast.train_with_holdout(fixtures, location or scratch_folder(spark, "outcomes"))
+    return forecasts.select("match_id", "outcome", "is_test", "p_home", "p_draw", "p_away")

@@ -10,13 +10,12 @@ is off by more than half the largest residual. Sets of teams that never met are
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.analytics.performance import team_results
-from pitchlake.operators.graphs import TASK_EDGE_LIMIT, connected_components, solve_graphs
 from pitchlake.operators.keyed import add_up, lookup
 from pitchlake.workspace import discard, stage, stage_measured
 
@@ -26,51 +25,28 @@ PRIOR_GAMES = 2
 
 _TOLERANCE = 1e-10
 _MAX_ITERATIONS = 10_000
-_SCHEMA = "team_id bigint, games bigint, goal_difference bigint, rating double"
 
 
-def team_ratings(monthly_matches: DataFrame, limit: int = TASK_EDGE_LIMIT) -> DataFrame:
-    """Rate all teams. A connected set with more than ``limit`` pairings is solved across tasks."""
-    pairings = stage(
-        team_results(monthly_matches)
-        .groupBy("team_id", "opponent_id")
-        .agg(F.expr("count(*) AS games"), F.expr("sum(goals_for - goals_against) goal_difference"))
-    )
-    leagues = connected_components(
-        pairings.selectExpr("team_id AS node", "opponent_id AS neighbour"), limit
-    ).toDF("team_id", "league")
-    edges = lookup(pairings, leagues, ["team_id"], "inner")
-    return solve_graphs(edges, "league", _solve_in_task, _solve_distributed, _SCHEMA, limit)
-
-
-def _solve_in_task(pairings: pd.DataFrame) -> pd.DataFrame:
-    teams = pairings.groupby("team_id")[["games", "goal_difference"]].sum()
-    team, opponent = (teams.index.get_indexer(pairings[end]) for end in ("team_id", "opponent_id"))
-    meetings = pairings["games"].to_numpy()
-    diagonal = teams["games"].to_numpy() + PRIOR_GAMES
-
-    edge = np.zeros(len(teams))
-    residual = teams["goal_difference"].to_numpy(float)
-    direction = residual / diagonal
-    energy = residual @ direction
-    for _ in range(_MAX_ITERATIONS):
-        if np.abs(residual).max() <= _TOLERANCE:
-            return teams.assign(rating=AVERAGE_RATING + edge).reset_index()
-        image = diagonal * direction - np.bincount(team, meetings * direction[opponent])
-        step = energy / (direction @ image)
-        edge += step * direction
-        residual -= step * image
-        energy, before = residual @ (residual / diagonal), energy
-        direction = residual / diagonal + energy / before * direction
-    raise ArithmeticError("Team ratings did not converge.")
+def team_ratings(monthly_matches: DataFrame) -> DataFrame:
+    """Rate all teams by their final results."""
+    margin = F.col("goals_for") - F.col("goals_against")
+    return solve_ratings(team_results(monthly_matches).withColumn("margin", margin))
 
 
-def _solve_distributed(pairings: DataFrame) -> DataFrame:
-    """Conjugate gradients in the form of Chronopoulos and Gear: one Spark action per iteration."""
+def solve_ratings(games: DataFrame, tolerance: float = _TOLERANCE) -> DataFrame:
+    """Rate the teams of ``(team_id, opponent_id, margin)`` rows, which list each game both ways.
+
+    Conjugate gradients in the form of Chronopoulos and Gear need one Spark action per iteration.
+    """
+    pairings = stage(
+        games.groupBy("team_id", "opponent_id").agg(
+            F.count("*").alias("games"), F.sum("margin").alias("goal_difference")
+        )
+    )
     teams = add_up(["team_id"], pairings.select("team_id", "games", "goal_difference")).selectExpr(
         "*", "0D AS edge", "double(goal_difference) AS residual", "0D AS direction", "0D AS image"
     )
-    staged, energy, step = None, np.inf, 1.0
+    staged, energy, step = None, math.inf, 1.0
     for _ in range(_MAX_ITERATIONS):
         superseded = staged
         staged, sums = stage_measured(
@@ -80,7 +56,8 @@ def _solve_distributed(pairings: DataFrame) -> DataFrame:
             worst=F.expr("max(abs(residual))"),
         )
         discard(superseded)
-        if sums["worst"] <= _TOLERANCE:
+        if (sums["worst"] or 0) <= tolerance:
+            discard(pairings)
             rating = f"{AVERAGE_RATING} + edge AS rating"
             return staged.selectExpr("team_id", "games", "goal_difference", rating)
         carry, energy = sums["energy"] / energy, sums["energy"]
@@ -102,10 +79,10 @@ def _solve_distributed(pairings: DataFrame) -> DataFrame:
 def _with_product(teams: DataFrame, pairings: DataFrame) -> DataFrame:
     """Add ``scaled``, the residual over the diagonal, and ``product``, the matrix times that."""
     teams = teams.withColumn("scaled", F.expr(f"residual / (games + {PRIOR_GAMES})"))
-    pulls = (
-        lookup(pairings, teams.selectExpr("team_id AS opponent_id", "scaled"), ["opponent_id"])
-        .groupBy("team_id")
-        .agg(F.expr("sum(games * scaled) AS pull"))
+    opponents = teams.selectExpr("team_id AS opponent_id", "scaled")
+    pulls = lookup(pairings, opponents, ["opponent_id"], "inner")
+    return add_up(
+        ["team_id"],
+        teams.withColumn("product", F.col("residual")),
+        pulls.selectExpr("team_id", "-games * scaled AS product"),
     )
-    product = F.expr("residual - pull")
-    return teams.join(pulls, "team_id").withColumn("product", product).drop("pull")

@@ -7,12 +7,15 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from pitchlake.models import centrality, expected_goals, queries, ratings, threat
+from pitchlake.models import centrality, expected_goals, forecast, queries, ratings, threat
 from pitchlake.models.expected_goals import GoalModel
-from pitchlake.sources.tables import read_table, small_table
+from pitchlake.sources.inputs import read_table
+from pitchlake.sources.tables import small_table
 from pitchlake.specifications import specification
 from tests import handmade
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, sample_folder
+
+pytestmark = pytest.mark.usefixtures("scalable_writes")
 
 SHOT_SCHEMA = "match_id bigint, x double, y double, qualifiers array<string>, is_goal boolean"
 
@@ -92,14 +95,14 @@ def test_ratings_solve_their_equations(spark, mixed_folder):
     assert_same_rows(rated, solved_ratings(mixed_folder))
 
 
-def test_a_league_too_large_for_a_task_gets_the_same_ratings(spark, tmp_path):
+def test_ratings_of_a_hub_a_chain_and_a_separate_pair(spark, tmp_path):
     tables, rng = handmade.Tables(), random.Random(2)
     games = [(0, team) for team in range(1, 7)] + [(1, 2)] * 40 + [(6, 7), (7, 8), (20, 21)]
     for match_id, (home, away) in enumerate(games):
         scores = {"home_score": rng.randrange(5), "away_score": rng.randrange(3)}
         tables.fixture(match_id, status="finished", home_team_id=home, away_team_id=away, **scores)
     folder = tables.write(tmp_path)
-    rated = ratings.team_ratings(read_table(spark, folder, "monthly_matches"), limit=4)
+    rated = ratings.team_ratings(read_table(spark, folder, "monthly_matches"))
     assert_same_rows(rated, solved_ratings(folder))
 
 
@@ -125,12 +128,12 @@ def test_centrality_solves_its_equations(spark, mixed_folder, events):
     assert_same_rows(ranked, solved_centrality(passes))
 
 
-def test_a_team_too_large_for_a_task_gets_the_same_centrality(spark):
+def test_centrality_where_most_passes_go_to_players_who_make_none(spark):
     passes = [(1, 1, 2), (1, 2, 1), (1, 4, 1), *[(1, 1, 3)] * 9, *[(1, 2, 3)] * 7, (2, 1, 2)]
     names = ("team_id", "player_id", "receiver_id", "passes")
     rows = [dict(zip(names, (*link, count))) for link, count in Counter(passes).items()]
     links = small_table(spark, rows, ", ".join(f"{name} bigint" for name in names))
-    assert_same_rows(centrality.centrality(links, limit=2), solved_centrality(passes))
+    assert_same_rows(centrality.centrality(links), solved_centrality(passes))
 
 
 def log_loss(outcomes):
@@ -200,3 +203,37 @@ def test_chances_stay_proper_on_degenerate_training_data(spark, outcomes):
     unseen = [{"x": x, "y": x, "qualifiers": ["New"]} for x in (-1e300, 50.0, math.inf)]
     scored = model.score(small_table(spark, unseen, SHOT_SCHEMA))
     assert all(0 < row.xg < 1 for row in scored.collect())
+
+
+def test_even_the_rarest_of_many_qualifiers_moves_the_chance(spark):
+    place, common = {"x": 90.0, "y": 50.0}, [f"common{number}" for number in range(100)]
+    rows = [{**place, "qualifiers": common, "is_goal": n % 10 == 0} for n in range(100)]
+    rows += [{**place, "qualifiers": [*common, "rare"], "is_goal": True}] * 20
+    shots = small_table(spark, rows, SHOT_SCHEMA)
+    usual, rare = sorted({row.xg for row in GoalModel.fit(shots).score(shots).collect()})
+    assert usual < 0.2 and rare > 0.6
+
+
+def test_outcome_forecasts_beat_the_shares_when_held_out(spark, tmp_path):
+    folder = sample_folder("sf0.1")
+    rows = queries.match_outcome_forecast(spark, folder, location=str(tmp_path)).collect()
+    expected = []
+    for match in records(folder, "sources/latest_fixtures"):
+        home, away = match["home_score"], match["away_score"]
+        if len({match["home_team_id"], match["away_team_id"]} - {None}) < 2:
+            continue
+        if match["status"] == "finished" and None not in (home, away):
+            outcome = "draw" if home == away else "home" if home > away else "away"
+            expected.append((match["id"], outcome, match["id"] % 5 == 0))
+        elif match["status"] == "scheduled":
+            expected.append((match["id"], None, False))
+    assert_same_rows([row[:3] for row in rows], expected)
+    assert all(min(row[3:]) > 0 and sum(row[3:]) == pytest.approx(1) for row in rows)
+    shares = Counter(row.outcome for row in rows if row.outcome and not row.is_test)
+    test = [row for row in rows if row.is_test]
+    loss = -np.mean([math.log(row[f"p_{row.outcome}"]) for row in test])
+    baseline = -np.mean([math.log(shares[row.outcome] / shares.total()) for row in test])
+    assert loss < 0.99 * baseline
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/evaluation"), [(len(test), loss, baseline)])
+    model = forecast.OutcomeModel.load(spark, f"{tmp_path}/model")
+    assert model.ratings.groupBy().sum("games").first()[0] == 2 * shares.total()

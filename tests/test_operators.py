@@ -1,15 +1,11 @@
 """The general operators against plain windows and loops, with one key holding most rows."""
 
-import random
-
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from pitchlake.operators.graphs import connected_components
 from pitchlake.operators.keyed import lookup, not_in, salted_join
 from pitchlake.operators.ordered import running_totals, with_previous, with_rank
-from pitchlake.sources.tables import small_table
 from tests.support import assert_same_rows, physical_plan, settings
 
 
@@ -83,18 +79,3 @@ def test_lookup_lets_spark_split_a_hot_key_where_a_plain_join_does_not(spark):
             totals.collect()
             split.append("skew=true" in physical_plan(totals))
     assert split == [True, False]
-
-
-@pytest.mark.parametrize("limit", [0, 1000])
-def test_components_equal_a_search(spark, limit):
-    rng = random.Random(3)
-    links = [(node, node + 1) for node in range(60)]
-    links += [(rng.randrange(100, 300), rng.randrange(100, 300)) for _ in range(110)]
-    groups = []
-    for link in map(set, links):
-        touching = [group for group in groups if group & link]
-        groups = [group for group in groups if not group & link] + [link.union(*touching)]
-    both_ways = [{"node": a, "neighbour": b} for link in links for a, b in (link, link[::-1])]
-    edges = small_table(spark, both_ways, "node bigint, neighbour bigint")
-    found = connected_components(edges, limit).groupBy("component").agg(F.collect_list("node"))
-    assert sorted(sorted(row[1]) for row in found.collect()) == sorted(map(sorted, groups))
