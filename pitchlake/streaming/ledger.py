@@ -1,89 +1,143 @@
-"""An append-only table that takes each key once, however late or often it arrives."""
+"""Append-only tables for streams, in which a batch reads only what lies near its own rows."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitchlake.sources.tables import empty_table, read_or_empty
-from pitchlake.workspace import exists
+from pitchlake.operators.keyed import not_in
+from pitchlake.sources.tables import empty_table
+from pitchlake.workspace import exists, matching_paths
 
-# Period numbers wrap around after this many, which bounds how many a batch can touch.
-_PERIODS = 4096
+# So many segments of one size are merged into one of the next.
+_FAN_IN = 4
+_ROWS_PER_PAGE = 256
+_INTERVALS = 256
 
 
 @dataclass(frozen=True)
 class Span:
-    """The part of a ledger that some rows fall in: their periods, and their range of ``tick``."""
+    """A few intervals that hold the integer expression ``tick`` of all ``rows``, plus a margin.
 
-    periods: frozenset[int]
-    low: int
-    high: int
+    The range of the ticks is cut at its widest gaps. So a late row adds a small interval of its
+    own, and not everything between it and the rest.
+    """
 
-    def widened(self, ticks: int) -> Span:
-        """The span of everything within ``ticks`` of these rows; at most one period's worth."""
-        near = {(period + step) % _PERIODS for period in self.periods for step in (-1, 0, 1)}
-        return Span(frozenset(near), self.low - ticks, self.high + ticks)
+    rows: DataFrame
+    tick: str
+    margin: int = 0
+
+    def holds(self, column: str) -> Column:
+        """A condition on a column, in a form that Parquet tests against its page statistics."""
+
+        def any_of(intervals: list[tuple[int, int]]) -> str:
+            if half := len(intervals) // 2:
+                return f"({any_of(intervals[:half])} OR {any_of(intervals[half:])})"
+            return "".join(f"{column} >= {low}L AND {column} <= {high}L" for low, high in intervals)
+
+        return F.expr(any_of(self._intervals) or "false")
+
+    @cached_property
+    def _intervals(self) -> list[tuple[int, int]]:
+        ticks = self.rows.selectExpr(_as_tick(self.tick)).distinct()
+        low, high = ticks.agg(F.min("tick"), F.max("tick")).first()
+        if low is None:
+            return []
+        before = F.lag("tick").over(Window.partitionBy("part").orderBy("tick"))
+        gaps = (
+            ticks.repartitionByRange("tick")
+            .withColumn("part", F.spark_partition_id())
+            .select(before.alias("before"), "tick")
+            .withColumn("width", F.expr("double(tick) - double(before)"))
+            .where(F.col("width") > 2 * self.margin + 1)
+            .orderBy(F.desc("width"))
+            .take(_INTERVALS - 1)
+        )
+        edges = [low, *(edge for gap in sorted(gaps) for edge in gap[:2]), high]
+        return [
+            (max(first - self.margin, -(2**63)), min(last + self.margin, 2**63 - 1))
+            for first, last in zip(edges[::2], edges[1::2])
+        ]
 
 
 @dataclass(frozen=True)
 class Ledger:
-    """Parquet under ``path/period=P/batch=N``. Keys must not be null.
+    """Parquet segments under ``path/batches=FIRST-LAST``, each sorted by ``tick``.
 
-    ``tick`` is an integer SQL expression that is equal for copies of a row, usually its time, and
-    a period is ``period_ticks`` of them. A batch is checked only against the keys in its own
-    `Span`, so its cost follows the spread of its rows rather than the age of the table.
+    ``tick`` is an integer SQL expression that is equal for copies of a row and close for rows that
+    arrive together, usually their time. Segments are merged as they pile up, so the live ones grow
+    in number with the logarithm of the batches. Merged segments stay for readers that are still on
+    them; the owner may expire them at leisure.
     """
 
     spark: SparkSession
     path: str
     schema: str
-    key: Sequence[str]
     tick: str
-    period_ticks: int
-
-    def append(self, rows: DataFrame, batch_id: int) -> Span:
-        """Add the rows whose key is new, and return the span of all of ``rows``.
-
-        Only earlier batches count as seen and the batch's own partitions are overwritten, so a
-        batch that is replayed after a failure leaves the same table.
-        """
-        rows = rows.selectExpr(
-            "*",
-            f"coalesce(bigint({self.tick}), 0) AS tick",
-            f"int(pmod(tick DIV {self.period_ticks}, {_PERIODS})) AS period",
-        )
-        periods, low, high = rows.agg(F.collect_set("period"), F.min("tick"), F.max("tick")).first()
-        span = Span(frozenset(periods), low or 0, high or 0)
-        if periods:
-            seen = self.read(span, batches=f"batch < {batch_id}").select(*self.key)
-            new = rows.dropDuplicates(self.key).join(seen, list(self.key), "left_anti")
-            append_batch(new, self.path, batch_id, "period")
-        return span
-
-    def read(self, span: Span | None = None, batches: str = "true") -> DataFrame:
-        """All rows, or those within a span, whose ``batch`` meets a condition."""
-        schema = f"{self.schema}, tick bigint, period int, batch bigint"
-        if span is None:
-            rows = read_or_empty(self.spark, self.path, schema)
-        else:
-            folders = (f"{self.path}/period={period}" for period in span.periods)
-            present = [folder for folder in folders if exists(self.spark, folder)]
-            reader = self.spark.read.schema(schema).option("basePath", self.path)
-            rows = reader.parquet(*present) if present else empty_table(self.spark, schema)
-            rows = rows.where(F.col("tick").between(span.low, span.high))
-        return rows.where(batches).drop("tick", "period", "batch")
-
-
-def append_batch(rows: DataFrame, path: str, batch_id: int, *partitions: str) -> None:
-    """Append a batch to a table as partitions of its own, which a replay overwrites."""
-    (
-        rows.withColumn("batch", F.lit(batch_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partitions, "batch")
-        .parquet(path)
-    )
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch's rows. If the batch is replayed, the rows that it committed first stand."""
+        width = 1
+        while batch_id and batch_id % (width * _FAN_IN) == 0:
+            width *= _FAN_IN
+        if width > 1:
+            first = batch_id - width
+            self._write(self._open(list(self._segments(first, width, batch_id))), first, width)
+        self._write(rows.selectExpr("*", _as_tick(self.tick)), batch_id, 1)
+
+    def append_new(self, rows: DataFrame, key: Sequence[str], batch_id: int) -> DataFrame:
+        """Add, and return, one row for each key that no earlier batch had. Keys aren't null."""
+        seen = self.before(batch_id, Span(rows, self.tick))
+        self.append(not_in(rows.dropDuplicates(key), seen, key), batch_id)
+        return self._open([self._folder(batch_id, 1)]).drop("tick")
+
+    def before(self, batch_id: int, span: Span | None = None) -> DataFrame:
+        """The rows of all earlier batches, or those of them within a span."""
+        width = 1
+        while width < batch_id:
+            width *= _FAN_IN
+        segments = list(self._segments(0, width, batch_id))
+        rows = self._open(segments)
+        return (rows.where(span.holds("tick")) if span and segments else rows).drop("tick")
+
+    def read(self) -> DataFrame:
+        """All rows."""
+        markers = matching_paths(self.spark, f"{self.path}/batches=*/_SUCCESS")
+        lasts = (int(marker.split("/")[-2].rpartition("-")[2]) for marker in markers)
+        return self.before(max(lasts, default=-1) + 1)
+
+    def _segments(self, first: int, width: int, end: int) -> Iterator[str]:
+        """The fewest segments that hold a block's batches below ``end``. Nothing is listed."""
+        if first + width <= end and self._is_committed(first, width):
+            yield self._folder(first, width)
+        elif step := width // _FAN_IN:
+            for start in range(first, min(first + width, end), step):
+                yield from self._segments(start, step, end)
+
+    def _write(self, rows: DataFrame, first: int, width: int) -> None:
+        if not self._is_committed(first, width):
+            (
+                rows.orderBy("tick")
+                .write.option("parquet.page.row.count.limit", _ROWS_PER_PAGE)
+                .parquet(self._folder(first, width), mode="overwrite")
+            )
+
+    def _open(self, segments: list[str]) -> DataFrame:
+        schema = f"{self.schema}, tick bigint"
+        if not segments:
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*segments)
+
+    def _is_committed(self, first: int, width: int) -> bool:
+        return exists(self.spark, f"{self._folder(first, width)}/_SUCCESS")
+
+    def _folder(self, first: int, width: int) -> str:
+        return f"{self.path}/batches={first}-{first + width - 1}"
+
+
+def _as_tick(expression: str) -> str:
+    return f"coalesce(bigint({expression}), 0) AS tick"

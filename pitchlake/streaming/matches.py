@@ -12,17 +12,17 @@ from pitchlake.extract.months import month_payloads, with_matches
 from pitchlake.functions.json import with_json
 from pitchlake.functions.paths import artifact_path
 from pitchlake.functions.urls import DEFAULT_SITE, Site, month_of_url
-from pitchlake.operators.keyed import lookup, not_in, only_in
-from pitchlake.reports.audit import run_totals
+from pitchlake.operators.keyed import lookup, not_in
 from pitchlake.schemas import BODY_KEY, BODY_VERSION, TABLE_SCHEMAS
 from pitchlake.sources.files import write_files
 from pitchlake.sources.fixtures import current_fixtures
-from pitchlake.sources.tables import spread
 from pitchlake.sources.upsert import UpsertTable
 from pitchlake.streaming.batches import cached, start
-from pitchlake.streaming.ledger import Ledger
+from pitchlake.streaming.ledger import Ledger, Span
 
 _LISTING = ("season_id", "date", "match_id")
+# Over the attempts of a run, a save outweighs a failure and a failure outweighs a skip.
+_OUTCOME_RANKS = {"saved": 2, "skipped": 0, "failed": 1}
 
 
 class NewMatches:
@@ -42,9 +42,7 @@ class NewMatches:
             spark,
             f"{location}/announced",
             "season_id string, date string, match_id bigint, match_url string",
-            _LISTING,
-            tick="date",
-            period_ticks=100,
+            tick="match_id",
         )
 
     def start(self, bodies: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -62,15 +60,14 @@ class NewMatches:
             )
             .dropna()
         )
-        seasons = self.seasons.select("capture_id", "season_id")
-        placed = lookup(listed, seasons, ["capture_id"], "inner").select(
-            *_LISTING, self.site.match_url(F.col("match_id")).alias("match_url")
-        )
-        with cached(placed):
-            # With this step a small batch is broadcast, and the stored matches are only scanned.
-            stored = only_in(self.season_matches, placed, _LISTING)
+        with cached(listed):
+            seasons = self.seasons.where(Span(listed, "capture_id").holds("capture_id"))
+            placed = lookup(
+                listed, seasons.select("capture_id", "season_id"), ["capture_id"], "inner"
+            ).select(*_LISTING, self.site.match_url(F.col("match_id")).alias("match_url"))
+            stored = self.season_matches.where(Span(listed, "match_id").holds("match_id"))
             with cached(not_in(placed, stored, _LISTING)) as new:
-                self.announced.append(new, batch_id)
+                self.announced.append_new(new, _LISTING, batch_id)
 
     def read(self) -> DataFrame:
         """The announcements so far."""
@@ -117,9 +114,7 @@ class ArtifactUpsert:
             spark,
             f"{location}/quarantine",
             f"{TABLE_SCHEMAS['response_bodies']}, verdict string",
-            BODY_KEY,
-            tick="unix_date(date(fetched_at))",
-            period_ticks=30,
+            tick="capture_id",
         )
 
     def start(self, bodies: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -131,14 +126,14 @@ class ArtifactUpsert:
 
         Files are written before the table moves on, so a replay finds the same documents due.
         """
-        parsed = with_artifact(spread(pages, BODY_KEY)).withColumn(
+        parsed = with_artifact(pages).withColumn(
             "body", F.expr("if(document_id IS NULL, body, NULL)")
         )
         with cached(parsed):
             unusable = parsed.where("document_id IS NULL").selectExpr(
                 *pages.columns, "if(verdict = 'ok', 'no_match_id', verdict) AS verdict"
             )
-            self.quarantine.append(unusable, batch_id)
+            self.quarantine.append_new(unusable, BODY_KEY, batch_id)
             offered = parsed.where("document_id IS NOT NULL").selectExpr(
                 "document_id AS match_id", *BODY_VERSION, "event_count", "content"
             )
@@ -158,28 +153,24 @@ class ArtifactUpsert:
 class RunProgress:
     """Keeps saved, skipped and failed counts per run as audit rows arrive.
 
-    A later row can move a match from one count to another, so the runs that a batch touches are
-    counted anew from their distinct audit rows.
+    A later row can move a match from one count to another. So each match's best outcome is kept,
+    and a batch adds to the counts only the difference that it makes.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = location
-        self.audit = Ledger(
+        self.outcomes = Ledger(
             spark,
-            f"{location}/audit",
-            f"row struct<{TABLE_SCHEMAS['scrape_runs']}>",
-            key=["row"],
-            # Not a time: the 32-bit hash files each run under one of about 32 periods.
-            tick="hash(row.scrape_run_id)",
-            period_ticks=2**27,
+            f"{location}/outcomes",
+            "scrape_run_id string, season_id string, date string, match_id bigint, rank int",
+            tick="shiftleft(bigint(hash(scrape_run_id)), 32) | zeroifnull(match_id) & 4294967295",
         )
-        self.runs = UpsertTable(
+        self.changes = Ledger(
             spark,
             f"{location}/runs",
             """scrape_run_id string, saved bigint, skipped bigint, failed bigint,
-               last_attempt_at timestamp_ntz, batch bigint""",
-            key=["scrape_run_id"],
-            version=["batch"],
+               last_attempt_at timestamp_ntz""",
+            tick="hash(scrape_run_id)",
         )
 
     def start(self, scrape_runs: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -188,10 +179,29 @@ class RunProgress:
 
     def process(self, scrape_runs: DataFrame, batch_id: int) -> None:
         """Take in one batch."""
-        span = self.audit.append(scrape_runs.selectExpr("struct(*) AS row"), batch_id)
-        touched = only_in(self.audit.read(span).select("row.*"), scrape_runs, ["scrape_run_id"])
-        self.runs.upsert_batch(run_totals(touched).selectExpr("*", f"{batch_id}L batch"), batch_id)
+        item = ["scrape_run_id", *_LISTING]
+        best = scrape_runs.groupBy(item).agg(
+            F.expr("zeroifnull(int(max(is_scrapped)) + 1) AS rank"),
+            F.expr("max(created_ts) AS last_attempt_at"),
+        )
+        with cached(best):
+            earlier = self.outcomes.before(batch_id, Span(best, self.outcomes.tick))
+            before = earlier.groupBy(item).agg(F.max("rank").alias("before"))
+            moves = lookup(best, before, item, nulls_match=True).fillna({"before": -1})
+            differences = (
+                f"int(greatest(rank, before) = {rank}) - int(before = {rank}) AS {status}"
+                for status, rank in _OUTCOME_RANKS.items()
+            )
+            self.changes.append(_run_totals(moves.selectExpr("*", *differences)), batch_id)
+            self.outcomes.append(moves.where("rank > before").select(*item, "rank"), batch_id)
 
     def read(self) -> DataFrame:
         """The counts so far."""
-        return self.runs.read().drop("batch")
+        return _run_totals(self.changes.read())
+
+
+def _run_totals(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("scrape_run_id").agg(
+        *(F.sum(status).alias(status) for status in _OUTCOME_RANKS),
+        F.max("last_attempt_at").alias("last_attempt_at"),
+    )

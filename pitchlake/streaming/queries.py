@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchlake.sources.tables import read_tables, table_path
+from pitchlake.sources.inputs import read_tables
+from pitchlake.sources.tables import table_path
 from pitchlake.streaming.batches import arriving
 from pitchlake.streaming.matches import ArtifactUpsert, FixtureUpsert, NewMatches, RunProgress
 from pitchlake.streaming.traffic import ErrorRates, LogIngest, ResponsePairing

@@ -8,18 +8,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pitchlake.functions.times import floor_millis, from_epoch_millis, seconds_between
 from pitchlake.functions.urls import DEFAULT_SITE, LIVE, MONTH, Site
+from pitchlake.operators.keyed import add_up
 from pitchlake.schemas import BODY_KEY, ENTRY_KEY, TABLE_SCHEMAS
 from pitchlake.session import together
-from pitchlake.sources.tables import read_or_empty, spread
-from pitchlake.sources.upsert import UpsertTable
 from pitchlake.streaming.batches import cached, start
-from pitchlake.streaming.ledger import Ledger, append_batch
+from pitchlake.streaming.ledger import Ledger, Span
 from pitchlake.traffic.entries import is_response, parse_entries, response_rows
 from pitchlake.traffic.reports import status_counts
 from pitchlake.traffic.responses import data_response_rows
 
 _HOUR_MS = 3_600_000
-_DAY_MS = 24 * _HOUR_MS
 
 
 class LogIngest:
@@ -32,17 +30,10 @@ class LogIngest:
             f"{location}/responses",
             """capture_id bigint, pos bigint, run_id string, event_timestamp bigint,
                request_id string, url string, status int""",
-            ENTRY_KEY,
             tick="event_timestamp",
-            period_ticks=_DAY_MS,
         )
         self.quarantine = Ledger(
-            spark,
-            f"{location}/quarantine",
-            TABLE_SCHEMAS["network_log"],
-            ENTRY_KEY,
-            tick="timestamp",
-            period_ticks=30 * _DAY_MS,
+            spark, f"{location}/quarantine", TABLE_SCHEMAS["network_log"], tick="timestamp"
         )
 
     def start(self, log: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -52,7 +43,7 @@ class LogIngest:
     def process(self, log: DataFrame, batch_id: int) -> None:
         """Take in one batch."""
         entries = (
-            parse_entries(spread(log, ENTRY_KEY), "request_id", "url", "status")
+            parse_entries(log, "request_id", "url", "status")
             .where(is_response() | ~F.col("readable"))
             .withColumn("message", F.expr("if(readable, NULL, message)"))
         )
@@ -63,8 +54,8 @@ class LogIngest:
             unreadable = entries.where("NOT readable").select(log.columns)
             together(
                 log.sparkSession,
-                lambda: self.responses.append(responses, batch_id),
-                lambda: self.quarantine.append(unreadable, batch_id),
+                lambda: self.responses.append_new(responses, ENTRY_KEY, batch_id),
+                lambda: self.quarantine.append_new(unreadable, ENTRY_KEY, batch_id),
             )
 
     def read(self) -> DataFrame:
@@ -75,8 +66,8 @@ class LogIngest:
 class ErrorRates:
     """Keeps responses, errors and throttling per UTC hour.
 
-    The hours that a batch spans are counted anew from their distinct responses, so neither a late
-    copy nor a replay can raise a count.
+    Each batch adds the counts of the responses that no earlier one had, so neither a late copy nor
+    a replay can raise a count.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -84,18 +75,14 @@ class ErrorRates:
         self.seen = Ledger(
             spark,
             f"{location}/seen",
-            "capture_id bigint, pos bigint, hour bigint, status int",
-            ENTRY_KEY,
-            tick="hour",
-            period_ticks=_DAY_MS,
+            "capture_id bigint, pos bigint, timestamp bigint, status int",
+            tick="timestamp",
         )
-        self.hours = UpsertTable(
+        self.hours = Ledger(
             spark,
             f"{location}/hours",
-            """hour_start timestamp_ntz, responses bigint, errors bigint, throttled bigint,
-               error_rate double, batch bigint""",
-            key=["hour_start"],
-            version=["batch"],
+            "hour bigint, responses bigint, errors bigint, throttled bigint",
+            tick="hour",
         )
 
     def start(self, log: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -104,51 +91,49 @@ class ErrorRates:
 
     def process(self, log: DataFrame, batch_id: int) -> None:
         """Take in one batch."""
-        responses = response_rows(spread(log, ENTRY_KEY), "timestamp", "status").select(
-            *ENTRY_KEY, floor_millis(F.col("timestamp"), _HOUR_MS).alias("hour"), "status"
-        )
-        with cached(responses):
-            span = self.seen.append(responses, batch_id)
-        counts = (
-            self.seen.read(span)
-            .groupBy(from_epoch_millis(F.col("hour")).alias("hour_start"))
-            .agg(*status_counts())
-            .selectExpr("*", "errors / responses AS error_rate", f"{batch_id}L AS batch")
-        )
-        self.hours.upsert_batch(counts, batch_id)
+        with cached(response_rows(log, "timestamp", "status")) as responses:
+            new = self.seen.append_new(responses, ENTRY_KEY, batch_id)
+        hour = floor_millis(F.col("timestamp"), _HOUR_MS).alias("hour")
+        self.hours.append(new.groupBy(hour).agg(*status_counts()), batch_id)
 
     def read(self) -> DataFrame:
         """The counts so far, the running hour included."""
-        return self.hours.read().drop("batch")
+        return add_up(["hour"], self.hours.read()).select(
+            from_epoch_millis(F.col("hour")).alias("hour_start"),
+            "responses",
+            "errors",
+            "throttled",
+            F.expr("errors / responses AS error_rate"),
+        )
 
 
 class ResponsePairing:
     """Pairs month and match responses with bodies fetched within an hour of them.
 
-    Both sides are kept by day. A pair is made in the batch that brings its later half, by looking
+    Both sides are kept by time. A pair is made in the batch that brings its later half, by looking
     for the other half within an hour of the batch's rows.
     """
 
-    _PAIRS = """capture_id bigint, pos bigint, request_id string, url string, body_bytes bigint,
-                lag_ms bigint, body string"""
-
     def __init__(self, spark: SparkSession, location: str, site: Site = DEFAULT_SITE):
-        self.spark, self.location, self.site = spark, location, site
+        self.location, self.site = location, site
+        self.pairs = Ledger(
+            spark,
+            f"{location}/pairs",
+            """capture_id bigint, pos bigint, request_id string, url string, body_bytes bigint,
+               lag_ms bigint, body string""",
+            tick="capture_id",
+        )
         self.responses = Ledger(
             spark,
             f"{location}/responses",
             "capture_id bigint, pos bigint, request_id string, url string, timestamp bigint",
-            ENTRY_KEY,
             tick="timestamp",
-            period_ticks=_DAY_MS,
         )
         self.bodies = Ledger(
             spark,
             f"{location}/bodies",
             "capture_id bigint, request_id string, fetched_at timestamp_ntz, body string",
-            BODY_KEY,
             tick="(fetched_at - TIMESTAMP_NTZ '1970-01-01')::decimal(19, 6) * 1000",
-            period_ticks=_DAY_MS,
         )
 
     def start(self, log: DataFrame, bodies: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -167,16 +152,14 @@ class ResponsePairing:
             bodies = both.where("fetched_at IS NOT NULL").select(*BODY_KEY, "fetched_at", "body")
             logged, fetched = together(
                 both.sparkSession,
-                lambda: self.responses.append(responses, batch_id),
-                lambda: self.bodies.append(bodies, batch_id),
+                lambda: self.responses.append_new(responses, ENTRY_KEY, batch_id),
+                lambda: self.bodies.append_new(bodies, BODY_KEY, batch_id),
             )
-        now, earlier, either = (f"batch {test} {batch_id}" for test in ("=", "<", "<="))
-        of_new_responses = self.responses.read(logged, now).join(
-            self.bodies.read(logged.widened(_HOUR_MS), either), list(BODY_KEY)
-        )
-        of_new_bodies = self.bodies.read(fetched, now).join(
-            self.responses.read(fetched.widened(_HOUR_MS), earlier), list(BODY_KEY)
-        )
+        near_logged = Span(logged, self.responses.tick, margin=_HOUR_MS)
+        near_fetched = Span(fetched, self.bodies.tick, margin=_HOUR_MS)
+        all_bodies = self.bodies.before(batch_id, near_logged).unionByName(fetched)
+        of_new_responses = logged.join(all_bodies, list(BODY_KEY))
+        of_new_bodies = fetched.join(self.responses.before(batch_id, near_fetched), list(BODY_KEY))
         logged_at = from_epoch_millis(F.col("timestamp"))
         pairs = (
             of_new_responses.unionByName(of_new_bodies)
@@ -191,8 +174,8 @@ class ResponsePairing:
                 "body",
             )
         )
-        append_batch(pairs, f"{self.location}/pairs", batch_id)
+        self.pairs.append(pairs, batch_id)
 
     def read(self) -> DataFrame:
         """The pairs so far."""
-        return read_or_empty(self.spark, f"{self.location}/pairs", self._PAIRS).drop("batch")
+        return self.pairs.read()

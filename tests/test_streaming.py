@@ -7,10 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from pitchlake.sources.tables import read_tables
+from pitchlake.schemas import TABLE_SCHEMAS
+from pitchlake.sources.inputs import read_tables
+from pitchlake.sources.tables import small_table
 from pitchlake.specifications import specification
 from pitchlake.streaming.batches import arriving
-from pitchlake.streaming.ledger import Ledger
+from pitchlake.streaming.ledger import Ledger, Span
 from pitchlake.streaming.matches import ArtifactUpsert, FixtureUpsert, NewMatches, RunProgress
 from pitchlake.streaming.traffic import ErrorRates, LogIngest, ResponsePairing
 from tests.support import assert_same_rows, run_sql
@@ -71,12 +73,33 @@ def test_result_survives_a_restart_and_a_replay(spark, odd_folder, tmp_path, mon
         assert verdicts == {"no_script", "bad_payload", "no_match_id"}
 
 
-def test_a_ledger_reads_only_the_span_of_a_batch(spark, tmp_path):
-    ledger = Ledger(spark, str(tmp_path), "id bigint", ["id"], tick="id", period_ticks=10)
-    assert ledger.append(spark.range(25), 0).periods == {0, 1, 2}
-    span = ledger.append(spark.range(22, 30), 1)
-    assert ledger.read(ledger.append(spark.range(0), 2)).isEmpty()
-    assert all("period=2" in file for file in ledger.read(span).inputFiles())
-    assert_same_rows(ledger.read(span.widened(5)), spark.range(17, 30))
-    assert_same_rows(ledger.read(batches="batch = 1"), spark.range(25, 30))
-    assert_same_rows(ledger.read(), spark.range(30))
+def rows_scanned(rows) -> int:
+    """How many rows the Parquet reader hands over, after skipping by statistics."""
+    rows.collect()
+    scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
+def test_a_batch_with_late_rows_reads_a_few_pages_of_a_growing_ledger(spark, tmp_path):
+    ledger, size, scanned = Ledger(spark, str(tmp_path), "id bigint", tick="id"), 20_000, []
+    for batch_id in range(17):
+        # Beside its own even numbers, a batch brings a late odd one and a copy from long ago.
+        stragglers = spark.sql(f"VALUES {2 * batch_id + 1}L, {batch_id * size // 2}L")
+        rows = spark.range(batch_id * size, (batch_id + 1) * size, 2).union(stragglers)
+        if batch_id in (3, 15):
+            scanned.append(rows_scanned(ledger.before(batch_id, Span(rows, "id"))))
+        assert ledger.append_new(rows, ["id"], batch_id).count() == size // 2 + 1
+    # Of 30,000 and 150,000 rows: a page for the copy, and one for each of 3 and 6 live segments.
+    assert scanned == [4 * 256, 7 * 256]
+    assert ledger.read().count() == ledger.read().distinct().count() == 17 * (size // 2 + 1)
+    segments = {Path(file).parent.name for file in ledger.read().inputFiles()}
+    assert segments == {"batches=0-15", "batches=16-16"}
+
+
+def test_run_counts_follow_a_match_from_skipped_to_saved(spark, tmp_path):
+    job, counts = RunProgress(spark, str(tmp_path)), []
+    for batch_id, outcome in enumerate([None, False, None, True, False, True]):
+        row = {"scrape_run_id": "r", "is_scrapped": outcome}
+        job.process(small_table(spark, [row], TABLE_SCHEMAS["scrape_runs"]), batch_id)
+        counts.append(job.read().first()[1:4])
+    assert counts == [(0, 1, 0), (0, 0, 1), (0, 0, 1), (1, 0, 0), (1, 0, 0), (1, 0, 0)]
