@@ -1,48 +1,61 @@
-"""Statistics over a folder of input tables. Outputs go to ``location``, or to scratch space."""
+"""Statistics over input tables or a store. Outputs go to ``location``, or to scratch space."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchlake.analytics import events, performance
-from pitchlake.sources.tables import read_for_parsing, read_table, read_tables
+from pitchlake.analytics import events, performance, possessions, star
+from pitchlake.sources.inputs import Source, read_table, read_tables
 from pitchlake.workspace import scratch_folder
 
 
-def _objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_for_parsing(spark, data_dir, "stored_objects")
+def _objects(spark: SparkSession, source: Source) -> DataFrame:
+    return read_table(spark, source, "stored_objects")
 
 
 def match_events_table(
-    spark: SparkSession, data_dir: str, *, location: str | None = None
+    spark: SparkSession, source: Source, *, location: str | None = None
 ) -> DataFrame:
     """Flatten the stored event documents into a typed table with one row per event."""
     location = location or scratch_folder(spark, "events")
-    return events.write_event_table(_objects(spark, data_dir), location)
+    return events.write_event_table(_objects(spark, source), location)
 
 
-def event_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_tag_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Decode event tags with each document's own dictionary and count them per team."""
-    return events.tag_counts(_objects(spark, data_dir))
+    return events.tag_counts(_objects(spark, source))
 
 
-def team_formations(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_formations(spark: SparkSession, source: Source) -> DataFrame:
     """Show which formations each team used and for how long."""
-    return events.formations(_objects(spark, data_dir))
+    return events.formations(_objects(spark, source))
 
 
-def team_match_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_match_stats(spark: SparkSession, source: Source) -> DataFrame:
     """Summarise passing and shooting per team and match."""
-    return performance.team_match_stats(_objects(spark, data_dir))
+    return performance.team_match_stats(_objects(spark, source))
 
 
-def player_season_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_season_stats(spark: SparkSession, source: Source) -> DataFrame:
     """Total each player's passes, shots and goals per season and rank the scorers."""
-    routes = read_table(spark, data_dir, "season_matches")
-    return performance.player_season_stats(_objects(spark, data_dir), routes)
+    routes = read_table(spark, source, "season_matches")
+    return performance.player_season_stats(_objects(spark, source), routes)
 
 
-def league_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def league_tables(spark: SparkSession, source: Source) -> DataFrame:
     """Compute each season's standings from the stored fixtures."""
-    tables = read_tables(spark, data_dir, "monthly_matches", "season_matches")
+    tables = read_tables(spark, source, "monthly_matches", "season_matches")
     return performance.league_tables(*tables)
+
+
+def possession_chains(spark: SparkSession, source: Source) -> DataFrame:
+    """Cut every stored match's events into possessions and show how each began and ended."""
+    return possessions.possessions(_objects(spark, source))
+
+
+def match_star_schema(
+    spark: SparkSession, source: Source, *, location: str | None = None
+) -> DataFrame:
+    """Write team, player, match and appearance tables, and give the appearances in full."""
+    tables = read_tables(spark, source, "stored_objects", "monthly_matches")
+    return star.write_star_schema(*tables, location or scratch_folder(spark, "star")).joined()

@@ -1,4 +1,4 @@
-"""The command line: run the job, ask the store in SQL, or run a ready-made query."""
+"""The command line: load log files, run the job, ask the store, or run a ready-made query."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import argparse
 import inspect
 import json
 import logging
+import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, fields
 from datetime import datetime
@@ -17,7 +18,10 @@ from pitchlake.catalog import PACKAGES, all_queries, queries_of
 from pitchlake.functions.urls import DEFAULT_SITE, Site
 from pitchlake.plans.job import run_job
 from pitchlake.plans.run import Run
+from pitchlake.plans.summaries import record_failures
 from pitchlake.session import build_session
+from pitchlake.sources.inputs import Source, read_table, read_tables
+from pitchlake.sources.logfiles import load_log_files
 from pitchlake.sources.store import MANAGED_TABLES, RUN_RECORDS, Store
 from pitchlake.traffic.captures import Recording
 
@@ -38,13 +42,23 @@ def _adopt(options: argparse.Namespace) -> None:
     print(json.dumps({"adopted": _store(options).artifacts.adopt_files()}))
 
 
+def _load(options: argparse.Namespace) -> None:
+    store = _store(options)
+    captures = read_table(store.spark, options.captures, "captures")
+    loaded = load_log_files(options.files, captures, store.load_path(uuid.uuid4().hex))
+    _deliver(loaded.summary(), options)
+
+
 def _run(options: argparse.Namespace) -> None:
     given = {field.name: getattr(options, field.name, None) for field in fields(Run)}
     run = Run(**{name: value for name, value in given.items() if value})
     store = _store(options)
-    recording = Recording.read(store.spark, options.captures, site=Site(options.site))
+    captures, bodies = read_tables(store.spark, options.captures, "captures", "response_bodies")
+    log = read_table(store.spark, store if options.loaded_log else options.captures, "network_log")
+    recording = Recording(captures, log, bodies, Site(options.site))
     for report in run_job(store, recording, run, options.attempts):
         print(json.dumps({"run_id": run.run_id, **asdict(report)}))
+    record_failures(store, run.run_id)
 
 
 def _sql(options: argparse.Namespace) -> None:
@@ -56,11 +70,18 @@ def _sql(options: argparse.Namespace) -> None:
 
 def _query(options: argparse.Namespace) -> None:
     query = all_queries()[options.name]
+    parameters = inspect.signature(query).parameters
     if options.location:
-        if "location" not in inspect.signature(query).parameters:
+        if "location" not in parameters:
             raise SystemExit(f"{options.name} keeps no tables, so it takes no --location.")
         query = partial(query, location=options.location)
-    _deliver(query(build_session(options.master), options.data), options)
+    spark = build_session(options.master)
+    source: Source = options.data
+    if options.history:
+        if "source" not in parameters:
+            raise SystemExit(f"{options.name} reads no store, so it takes no --history.")
+        source = Store(spark, options.data, options.history)
+    _deliver(query(spark, source), options)
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -92,6 +113,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[session, store], help="run the three steps")
     run.set_defaults(command=_run)
     run.add_argument("--captures", required=True, help="folder of captures, log and bodies")
+    run.add_argument("--loaded-log", action="store_true", help="use the log loaded into the store")
     run.add_argument("--site", default=DEFAULT_SITE.base_url, help="base URL of the source")
     run.add_argument("--attempts", type=int, default=3)
     run.add_argument("--run-id", help="default: a new UUID; give a stopped run's id to finish it")
@@ -104,6 +126,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--add-new-seasons", action="store_true", help="also of known tournaments")
     run.add_argument("--closed-seasons", action="store_true", help="never reopen a stored season")
 
+    load = commands.add_parser("load", parents=[session, store, result], help="load raw log files")
+    load.set_defaults(command=_load)
+    load.add_argument("files", help="JSON-lines file, folder or pattern")
+    load.add_argument("--captures", required=True, help="folder with the table of captures")
+
     adopt = commands.add_parser("adopt", parents=[session, store], help="catalogue existing files")
     adopt.set_defaults(command=_adopt)
 
@@ -115,7 +142,8 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", parents=[session, result], help="run a ready-made query")
     query.set_defaults(command=_query)
     query.add_argument("name", choices=all_queries(), metavar="NAME")
-    query.add_argument("--data", required=True, help="folder of NAME.parquet input tables")
+    query.add_argument("--data", required=True, help="folder of NAME.parquet tables, or a store")
+    query.add_argument("--history", help="the store's folder of earlier tables, if it has one")
     query.add_argument("--location", help="keep the tables, models or stream state that it writes")
 
     commands.add_parser("list", help="list the ready-made queries").set_defaults(command=_list)

@@ -5,26 +5,24 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pitchlake.extract.months import DROPPED_FIELDS, UNTYPED_MATCH, month_payloads, with_matches
+from pitchlake.functions.json import has_value, json_type
 from pitchlake.functions.urls import DEFAULT_SITE, Site
 from pitchlake.schemas import BODY_KEY
 from pitchlake.sources.tables import write_table
-from pitchlake.workspace import stage
+from pitchlake.workspace import discard, stage
 
-# The most frequent fields get a column each. Any beyond that many stay together in one map.
-MAX_COLUMNS = 500
-OVERFLOW_COLUMN = "other_fields"
+# How many decimal digits each type holds exactly.
+_DECIMAL_DIGITS, _DOUBLE_DIGITS = 38, 15
 
 
 def write_dynamic_table(bodies: DataFrame, path: str, site: Site = DEFAULT_SITE) -> DataFrame:
     """Write the matches of all month payloads with one column of inferred type per field.
 
-    Types are inferred over all payloads, nested ones included. A field with mixed types, or one
-    that was only ever null, becomes text, so no value is lost.
+    Types are inferred over all payloads, as `widen` describes.
     """
     kept = F.map_filter("fields", lambda key, _: ~key.isin(*DROPPED_FIELDS))
     matches = stage(
@@ -32,59 +30,58 @@ def write_dynamic_table(bodies: DataFrame, path: str, site: Site = DEFAULT_SITE)
         .selectExpr(*BODY_KEY, "posexplode(matches) AS (match_pos, fields)")
         .withColumn("fields", kept)
     )
-    return write_table(widen(matches, "fields"), path)
+    table = write_table(widen(matches, "fields"), path)
+    discard(matches)
+    return table
 
 
-def widen(
-    rows: DataFrame, column: str, keys_from: DataFrame | None = None, limit: int = MAX_COLUMNS
-) -> DataFrame:
-    """Replace a map column of variants or text by one column per key.
+def widen(rows: DataFrame, column: str) -> DataFrame:
+    """Replace a map column of variants by one column per key, of a type that loses no value.
 
-    The keys are found in ``keys_from``, by default ``rows``; pass a cheaper source of the same
-    maps if there is one. A key that clashes with another column, if only by case, gets a suffix.
+    Numbers become bigint, else decimal, else double. Lists, objects and fields of mixed types stay
+    variants, because their shapes can grow with the data. NaN is null, and a field that is only
+    ever null is text. A key that clashes with another column, if only by case, gets a suffix.
     """
-    found = _field_types(rows if keys_from is None else keys_from, column, limit + 1)
-    types = dict(sorted(found[:limit]))
-    names = _column_names(types, taken=[*rows.drop(column).columns, OVERFLOW_COLUMN])
-    fields = F.col(column)
-    spread = [_cast(fields[key], types[key]).alias(names[key]) for key in types]
-    if len(found) > limit:
-        rest = F.map_filter(fields, lambda key, _: ~key.isin(list(types)))
-        text = F.transform_values(rest, lambda _, value: value.cast("string"))
-        spread.append(text.alias(OVERFLOW_COLUMN))
-    return rows.select(*rows.drop(column).columns, *spread)
+    types = dict(sorted(_field_types(rows, column).collect()))
+    others = rows.drop(column).columns
+    names = _column_names(types, taken=others)
+    present = rows.withColumn(column, F.map_filter(column, lambda _, value: has_value(value)))
+    return present.select(
+        *others, *(F.col(column)[key].cast(kind).alias(names[key]) for key, kind in types.items())
+    )
 
 
-def _field_types(rows: DataFrame, column: str, limit: int) -> list[tuple[str, T.DataType]]:
-    fields = (
+def _field_types(rows: DataFrame, column: str) -> DataFrame:
+    """Each key and the name of its type."""
+    value = F.col("value")
+    facts = (
         rows.select(F.explode(column))
+        .withColumn("kind", F.when(has_value(value), json_type(value)))
+        .selectExpr(
+            "key",
+            "kind",
+            "kind = 'number' AND schema_of_variant(value) = 'DOUBLE' AS is_float",
+            "if(kind = 'number' AND NOT is_float, ltrim('-', string(value)), NULL) AS digits",
+        )
         .groupBy("key")
-        .agg(F.expr("count(*) AS uses"), F.expr("schema_of_variant_agg(value::variant) AS shape"))
-        .orderBy(F.desc("uses"), "key")
-        .take(limit)
+        .agg(
+            F.expr("collect_set(kind) AS kinds"),
+            F.expr("any(is_float) AS floats"),
+            F.expr("every(try_cast(digits AS bigint) IS NOT NULL OR digits IS NULL) AS integers"),
+            F.expr("zeroifnull(max(length(split_part(digits, '.', 1)))) AS whole"),
+            F.expr("zeroifnull(max(length(split_part(digits, '.', 2)))) AS scale"),
+        )
+    )
+    return facts.selectExpr(
+        "key",
+        f"""CASE WHEN size(kinds) = 0 THEN 'string'
+                 WHEN size(kinds) > 1 OR kinds[0] IN ('array', 'object') THEN 'variant'
+                 WHEN kinds[0] != 'number' THEN kinds[0]
+                 WHEN floats THEN if(whole + scale <= {_DOUBLE_DIGITS}, 'double', 'variant')
+                 WHEN integers THEN 'bigint'
+                 WHEN whole + scale > {_DECIMAL_DIGITS} THEN 'variant'
+                 ELSE format_string('decimal(%d,%d)', whole + scale, scale) END""",
     )
-    return [
-        (field.key, _storable(T.DataType.fromDDL(field.shape.replace("OBJECT<", "STRUCT<"))))
-        for field in fields
-    ]
-
-
-def _storable(inferred: T.DataType) -> T.DataType:
-    match inferred:
-        case T.ArrayType():
-            return T.ArrayType(_storable(inferred.elementType))
-        case T.StructType() if 0 < len({n.lower() for n in inferred.names}) == len(inferred):
-            return T.StructType([T.StructField(f.name, _storable(f.dataType)) for f in inferred])
-        case T.DecimalType() | T.DoubleType():
-            return T.DoubleType()
-        case T.LongType() | T.BooleanType():
-            return inferred
-    return T.StringType()
-
-
-def _cast(value: Column, data_type: T.DataType) -> Column:
-    typed = value.cast(data_type)
-    return F.nanvl(typed, F.lit(None)) if data_type == T.DoubleType() else typed
 
 
 def _column_names(keys: Iterable[str], taken: Iterable[str]) -> Mapping[str, str]:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pitchlake.functions.json import is_json, json_type, with_json
+from pitchlake.functions.json import has_value, is_json, json_type, typed_entries, with_json
 from pitchlake.functions.urls import DEFAULT_SITE, MONTH, Site, month_of_url
 from pitchlake.schemas import BODY_KEY, FIXTURE_FIELDS
 from pitchlake.sources.tables import write_routed
@@ -41,18 +41,19 @@ def with_fixtures(payloads: DataFrame) -> DataFrame:
     """Replace ``body`` by all that the store keeps of it.
 
     ``matches`` holds the typed fields and ``extras``, at the same positions, any further fields as
-    text. ``is_json`` tells a payload that lists nothing from one that cannot be read.
+    variants. ``is_json`` tells a payload that lists nothing from one that cannot be read.
     """
     known = [*StructType.fromDDL(FIXTURE_FIELDS).names, *DROPPED_FIELDS]
 
     def further_fields(match: Column) -> Column:
-        further = F.map_filter(match, lambda key, _: ~key.isin(known))
-        return F.transform_values(further, lambda _, value: value.cast("string"))
+        return F.map_filter(match, lambda key, value: ~key.isin(known) & has_value(value))
 
-    parsed = with_matches(with_matches(payloads, TYPED_MATCH), UNTYPED_MATCH, "extras")
+    typed = typed_entries("match", FIXTURE_FIELDS)
+    parsed = with_matches(payloads, UNTYPED_MATCH)
     return parsed.withColumns(
         {
-            "extras": F.transform("extras", further_fields),
+            "matches": F.expr(f"transform(matches, match -> {typed})"),
+            "extras": F.transform("matches", further_fields),
             "is_json": F.when(F.col("is_object"), True).otherwise(is_json(F.col("body"))),
         }
     ).drop("body", "is_object", "has_tournaments")

@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitchlake.extract import dynamic, match_pages, months, seasons
 from pitchlake.schemas import BODY_KEY
-from pitchlake.sources.tables import read_for_parsing
+from pitchlake.sources.inputs import read_table
 from pitchlake.workspace import scratch_folder
 
 
 def _bodies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_for_parsing(spark, data_dir, "response_bodies")
+    return read_table(spark, data_dir, "response_bodies")
+
+
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"
 
 
 def season_options(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,9 +45,14 @@ def month_payload_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def month_payload_dynamic_table(
     spark: SparkSession, data_dir: str, *, location: str | None = None
 ) -> DataFrame:
-    """Write the matches of all payloads as a table with one inferred column per field."""
+    """Write the matches of all payloads as a table with one inferred column per field.
+
+    The rows are returned with the table's variants spelt as JSON, which any client can show.
+    """
     path = location or scratch_folder(spark, "matches")
-    return dynamic.write_dynamic_table(_bodies(spark, data_dir), path)
+    table = dynamic.write_dynamic_table(_bodies(spark, data_dir), path)
+    variants = (name for name, kind in table.dtypes if kind == "variant")
+    return table.withColumns({name: F.to_json(_quoted(name)) for name in variants})
 
 
 def month_payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pitchlake.operators.keyed import flag_presence, not_in
 from pitchlake.operators.ordered import running_totals
 from pitchlake.plans.events import with_start
-from pitchlake.plans.matches import newest_months
+from pitchlake.plans.matches import captured_months
 from pitchlake.plans.run import Run
 from pitchlake.plans.selection import select_matches
 from pitchlake.sources.store import Store
@@ -19,7 +19,8 @@ from pitchlake.traffic.captures import Recording
 
 def new_months(recording: Recording, season_matches: DataFrame) -> DataFrame:
     """Captured months that aren't stored. The closed-season rule would lose the flagged ones."""
-    missing = not_in(newest_months(recording), season_matches, ["season_id", "date"])
+    months = captured_months(recording, recording.newest("matches"))
+    missing = not_in(months, season_matches, ["season_id", "date"])
     return flag_presence(missing, season_matches, ["season_id"], "season_has_months").select(
         "season_id", "date", "url", "capture_id", "season_has_months"
     )

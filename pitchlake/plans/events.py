@@ -9,47 +9,61 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.extract.match_pages import with_artifact
+from pitchlake.functions.paths import artifact_path
 from pitchlake.functions.times import has_happened, time_literal
-from pitchlake.functions.urls import LIVE
-from pitchlake.operators.keyed import latest, lookup
+from pitchlake.operators.keyed import lookup, only_in
 from pitchlake.plans.run import Run, StepReport, record_outcomes, report_step
 from pitchlake.plans.selection import select_matches
 from pitchlake.session import together
 from pitchlake.sources.fixtures import latest_fixtures
 from pitchlake.sources.store import Store
 from pitchlake.traffic.captures import Recording
-from pitchlake.workspace import discard, stage, stage_measured
+from pitchlake.workspace import stage, stage_measured, transient
 
 MATCH_KEY = ("match_id", "match_path")
+# Only a path that doesn't end in its match's id can be claimed by two matches.
+_MISFILED = "NOT endswith(match_path, '/' || match_id)"
 
 
 def save_events(store: Store, recording: Recording, run: Run) -> StepReport:
     """Save the document of every selected match that has been played and lacks one.
 
+    A match has a document if its file is there, whoever wrote it, or if the history holds one.
     Forced, existing documents are replaced too, but only by a page that parses. Every match gets
     a row in ``match_outcomes``, with the reason if it wasn't saved, and one in ``scrape_runs``.
     Documents from an earlier attempt of the same run are kept and still count as saved.
     """
-    started = time.monotonic()
+    started, spark, artifacts = time.monotonic(), store.spark, store.artifacts
     selected = select_matches(store.table("season_matches"), store.table("seasons"), run)
-    plan = _plan(store, recording, selected.select(*MATCH_KEY).distinct(), run)
-    results, found = stage_measured(
-        _read_pages(recording.with_first_body(plan, LIVE)),
-        documents=F.count("content"),
-        misfiled=F.expr("count(if(endswith(match_path, '/' || match_id), NULL, content))"),
-    )
-    documents = results.where("content IS NOT NULL").select(*MATCH_KEY, "content", "event_count")
-    if found["misfiled"]:
-        # Only a path that doesn't end in its match's id can be claimed by two matches.
-        documents = stage(latest(documents, ["match_path"], ["match_id"]))
-    written = store.artifacts.save(documents, run.run_id) if found["documents"] else 0
-    outcomes = results.drop("content")
-    tallies, _ = together(
-        store.spark,
-        lambda: record_outcomes(store, "match_outcomes", outcomes, run),
-        lambda: store.write("scrape_runs", _audit_rows(selected, outcomes, run)),
-    )
-    discard(results)
+    matches = selected.select(*MATCH_KEY).distinct()
+    with transient(spark):
+        (plan, files), saved_at = together(
+            spark,
+            lambda: stage_measured(_plan(store, recording, matches, run), foreign=F.count("found")),
+            artifacts.next_time,
+        )
+        if files["foreign"]:
+            artifacts.adopt(_foreign_files(plan))
+        pages = lookup(plan, recording.match_pages(plan.where("reason IS NULL")), ["capture_id"])
+        results, new = stage_measured(
+            _read_pages(recording.with_body(pages)),
+            documents=F.count("content"),
+            misfiled=F.expr(f"count_if(status = 'saved' AND {_MISFILED})"),
+        )
+        if new["misfiled"]:
+            results = stage(_settle_shared_paths(results, run))
+        documents, outcomes = results.where("content IS NOT NULL"), results.drop("content")
+
+        def save_and_audit() -> int:
+            written = new["documents"] and artifacts.save(
+                documents, run.run_id, saved_at, overwrite=run.force_events
+            )
+            store.write("scrape_runs", _audit_rows(selected, outcomes, run))
+            return written
+
+        tallies, written = together(
+            spark, lambda: record_outcomes(store, "match_outcomes", outcomes, run), save_and_audit
+        )
     return report_step("events", run, started, tallies, written)
 
 
@@ -67,53 +81,96 @@ def with_outcome(matches: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 
 def _plan(store: Store, recording: Recording, matches: DataFrame, run: Run) -> DataFrame:
-    """Settle on narrow rows which page each match needs, or why it needs or has none."""
+    """Settle on narrow rows which capture each match needs, or why it needs or has none.
+
+    ``found`` is the time of a file that the catalogue doesn't know.
+    """
+
+    def narrowed(rows: DataFrame, column: str, key: str) -> DataFrame:
+        wanted = matches.select(F.col(key).alias(column))
+        return only_in(rows, wanted, [column]) if run.is_narrowed else rows
+
     by_this_run = F.col("run_id").eqNullSafe(run.run_id)
-    stored = (
-        store.artifacts.versions()
+    saves = (
+        narrowed(store.artifacts.versions(), "match_path", "match_path")
         .groupBy("match_path")
         .agg(
-            F.bool_or(~by_this_run).alias("stored"),
-            F.max(F.when(by_this_run, F.col("match_id"))).alias("earlier_match_id"),
-            F.max(F.when(by_this_run, F.col("event_count"))).alias("earlier_event_count"),
+            F.bool_or(~F.col("catalogued")).alias("inherited"),
+            F.bool_and(by_this_run).alias("only_ours"),
+            F.max(F.when(by_this_run, F.struct("match_id", "event_count"))).alias("earlier"),
         )
     )
-    captures = recording.newest("events", run.captured_before).select("match_id", "capture_id")
-    pages = captures.join(recording.match_urls(), "capture_id", "left")
-    timed = with_start(matches, store.table("monthly_matches"), run.as_of or run.created_ts)
-    return lookup(lookup(timed, stored, ["match_path"]), pages, ["match_id"]).selectExpr(
-        *MATCH_KEY,
-        "capture_id",
-        "url",
-        "stored IS TRUE AS stored",
-        "earlier_event_count",
-        f"""CASE WHEN has_happened IS NULL THEN 'bad_start'
-                 WHEN NOT has_happened THEN 'not_played'
-                 WHEN stored AND NOT {run.force_events} THEN 'already_stored'
-                 WHEN earlier_match_id = match_id THEN 'earlier_attempt'
-                 WHEN capture_id IS NULL THEN 'no_capture'
-                 WHEN url IS NULL THEN 'no_response' END AS reason""",
+    captures = narrowed(recording.newest("events", run.captured_before), "match_id", "match_id")
+    fixtures = narrowed(store.table("monthly_matches"), "id", "match_id")
+    timed = with_start(matches, fixtures, run.as_of or run.created_ts)
+    file_time = store.artifacts.file_time(F.expr("if(inherited, NULL, match_path)"))
+    return (
+        lookup(lookup(timed, saves, ["match_path"]), captures, ["match_id"])
+        .withColumn("file_time", file_time)
+        .selectExpr(
+            *MATCH_KEY,
+            "capture_id",
+            "inherited IS TRUE OR file_time IS NOT NULL AND only_ours IS NOT TRUE AS stored",
+            "if(inherited IS NULL, file_time, NULL) AS found",
+            "earlier.event_count AS earlier_event_count",
+            f"""CASE WHEN has_happened IS NULL THEN 'bad_start'
+                     WHEN NOT has_happened THEN 'not_played'
+                     WHEN earlier.match_id = match_id AND file_time IS NOT NULL THEN 'resumed'
+                     WHEN stored AND NOT {run.force_events} THEN 'already_stored'
+                     WHEN match_id IS NULL THEN 'no_id'
+                     WHEN capture_id IS NULL THEN 'no_capture' END AS reason""",
+        )
+    )
+
+
+def _foreign_files(plan: DataFrame) -> DataFrame:
+    return (
+        plan.where("found IS NOT NULL")
+        .groupBy(artifact_path(F.col("match_path")).alias("path"))
+        .agg(F.max("found").alias("modified_at"))
     )
 
 
 def _read_pages(pages: DataFrame) -> DataFrame:
-    reason = "coalesce(reason, if(body IS NULL, 'no_body', nullif(verdict, 'ok')))"
     return (
         with_artifact(pages)
-        .withColumn("reason", F.expr(reason))
+        .withColumn("reason", F.expr("coalesce(reason, nullif(verdict, 'ok'))"))
         .selectExpr(
             *MATCH_KEY,
-            """CASE WHEN reason IS NULL OR reason = 'earlier_attempt' THEN 'saved'
+            """CASE WHEN reason IS NULL OR reason = 'resumed' THEN 'saved'
                     WHEN reason IN ('not_played', 'already_stored') THEN 'skipped'
                     ELSE 'failed' END AS status""",
-            "nullif(reason, 'earlier_attempt') AS reason",
+            "nullif(reason, 'resumed') AS reason",
             "status = 'saved' AND stored AS replaced",
             "if(status = 'saved', coalesce(event_count, earlier_event_count), NULL) AS event_count",
+            "if(status = 'skipped' OR reason = 'bad_start', NULL, capture_id) AS capture_id",
             "content",
         )
     )
 
 
+def _settle_shared_paths(results: DataFrame, run: Run) -> DataFrame:
+    """Of the matches that can be saved under one path, the greatest id gets the file.
+
+    The others are skipped, as if they had come second. In a forced run they count as saved.
+    """
+    saved = F.col("status") == "saved"
+    winners = (
+        results.where(saved)
+        .groupBy("match_path")
+        .agg(F.max(F.struct("match_id", "event_count")).alias("winner"))
+    )
+    lost = saved & (F.col("match_id") != F.col("winner.match_id"))
+    skipped = lost & F.lit(not run.force_events)
+    settled = {
+        "status": F.when(skipped, "skipped").otherwise(F.col("status")),
+        "reason": F.when(skipped, "path_taken").otherwise(F.col("reason")),
+        "event_count": F.when(saved & ~skipped, F.col("winner.event_count")),
+        "content": F.when(~lost, F.col("content")),
+    }
+    return lookup(results, winners, ["match_path"]).withColumns(settled).drop("winner")
+
+
 def _audit_rows(selected: DataFrame, outcomes: DataFrame, run: Run) -> DataFrame:
     """``is_scrapped`` is true for saved, false for failed and null for skipped."""
     scrapped = "max(CASE status WHEN 'saved' THEN true WHEN 'failed' THEN false END)"

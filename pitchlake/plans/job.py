@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import asdict, fields
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pitchlake.plans.matches import save_matches
 from pitchlake.plans.run import Run, StepReport
 from pitchlake.plans.seasons import save_seasons
 from pitchlake.schemas import TABLE_SCHEMAS
+from pitchlake.session import together
 from pitchlake.sources.store import Store
 from pitchlake.sources.tables import small_table
 from pitchlake.traffic.captures import Recording
@@ -41,22 +43,28 @@ def run_job(
 
 
 def _attempt(store: Store, recording: Recording, run: Run) -> list[StepReport]:
+    """Each step runs while the record of what came before it is written."""
     reports = _finished_steps(store, run)
-    if not reports:
-        logger.info("starting %r", run)
-        store.write("run_settings", _settings_row(store, run))
-    for name, step in STEPS.items():
-        if name in reports:
-            continue
-        reports[name] = step(store, recording, run)
-        rows = [
-            {**asdict(done), "options": repr(run), "run_id": run.run_id}
-            for done in reports.values()
-        ]
-        store.write("step_reports", small_table(store.spark, rows, TABLE_SCHEMAS["step_reports"]))
+    remaining = [name for name in STEPS if name not in reports]
+    logger.info("run=%s steps=%s options=%r", run.short_id, remaining, run)
+    with store.running(run.run_id):
+        for name in remaining:
+            record = partial(_record_progress, store, run, list(reports.values()))
+            step = partial(STEPS[name], store, recording, run)
+            _, reports[name] = together(store.spark, record, step)
+    if remaining:
+        _record_progress(store, run, list(reports.values()))
     return [reports[name] for name in STEPS]
 
 
+def _record_progress(store: Store, run: Run, reports: list[StepReport]) -> None:
+    if reports:
+        rows = [{**asdict(done), "options": repr(run), "run_id": run.run_id} for done in reports]
+        store.write("step_reports", small_table(store.spark, rows, TABLE_SCHEMAS["step_reports"]))
+    else:
+        store.write("run_settings", _settings_row(store, run))
+
+
 def _finished_steps(store: Store, run: Run) -> dict[str, StepReport]:
     recorded = store.run_rows("step_reports", run.run_id).where(F.col("options") == repr(run))
     rows = recorded.select(*(field.name for field in fields(StepReport))).take(len(STEPS))

@@ -9,12 +9,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchlake.extract.dynamic import widen
 from pitchlake.extract.months import with_fixtures
 from pitchlake.functions.paths import match_path
 from pitchlake.functions.times import as_utc, time_literal
-from pitchlake.functions.urls import MONTH, Site
-from pitchlake.operators.keyed import flag_presence, lookup
+from pitchlake.functions.urls import Site
+from pitchlake.operators.keyed import flag_presence, lookup, not_in, only_in
 from pitchlake.operators.ordered import running_totals
 from pitchlake.plans.run import Run, StepReport, record_outcomes, report_step, status_tallies
 from pitchlake.plans.selection import select_seasons
@@ -22,7 +21,7 @@ from pitchlake.session import together
 from pitchlake.sources.fixtures import current_fixtures, latest_fixtures
 from pitchlake.sources.store import Store
 from pitchlake.traffic.captures import Recording
-from pitchlake.workspace import stage, stage_measured
+from pitchlake.workspace import stage, stage_measured, transient
 
 _SEASON = ("season_id", "season_prefix")
 _COMPARED_FIELDS = ("starttime", "status", "home_score", "away_score")
@@ -37,7 +36,8 @@ class LoadedMonths(NamedTuple):
 
 def save_matches(store: Store, recording: Recording, run: Run) -> StepReport:
     """`load_months` as a step of the job."""
-    return load_months(store, recording, run).report
+    with transient(store.spark):
+        return load_months(store, recording, run).report
 
 
 def load_months(store: Store, recording: Recording, run: Run) -> LoadedMonths:
@@ -50,20 +50,27 @@ def load_months(store: Store, recording: Recording, run: Run) -> LoadedMonths:
     started = time.monotonic()
     seasons = select_seasons(store.table("seasons"), run)
     plan = _plan(recording, seasons, store.table("season_matches", without_run=run.run_id), run)
-    months = _read_months(recording.with_first_body(plan, MONTH))
+    payloads, written_at = together(
+        store.spark, lambda: recording.with_body(plan), lambda: _write_time(store, run)
+    )
+    months = _read_months(payloads)
     if run.closed_seasons:
         months = _fail_whole_seasons(stage(months))
     months, new = stage_measured(months, rows=F.zeroifnull(F.sum("match_rows")))
     saved = months.where("match_rows > 0").withColumn("run_id", F.lit(run.run_id))
     routes = _routing_rows(saved, recording.site)
-    if new["rows"]:
-        store.write("monthly_matches", _fixture_rows(saved, _write_time(store, run)))
-        store.write("season_matches", routes.drop("starttime"))
-    outcomes = months.select(*_SEASON, "date", "status", "reason", "match_rows")
-    tallies, _ = together(
+
+    def write_tables() -> None:
+        if new["rows"]:
+            store.write("monthly_matches", _fixture_rows(saved, written_at))
+            store.write("season_matches", routes.drop("starttime"))
+
+    outcomes = months.select(*_SEASON, "date", "status", "reason", "match_rows", "capture_id")
+    tallies, *_ = together(
         store.spark,
         lambda: season_outcomes(outcomes).agg(*status_tallies().values()).first(),
         lambda: record_outcomes(store, "month_outcomes", outcomes, run),
+        write_tables,
     )
     return LoadedMonths(report_step("matches", run, started, tallies, new["rows"]), routes)
 
@@ -79,20 +86,25 @@ def season_outcomes(month_outcomes: DataFrame) -> DataFrame:
     return month_outcomes.groupBy(*_SEASON).agg(*map(F.expr, totals))
 
 
-def newest_months(recording: Recording, before: datetime | None = None) -> DataFrame:
-    """The ``date`` and ``url`` of each month in every season's newest capture."""
-    captures = recording.newest("matches", before).drop("page_url")
-    return lookup(recording.month_urls(), captures, ["capture_id"], "inner")
+def captured_months(recording: Recording, captures: DataFrame) -> DataFrame:
+    """The ``date``, ``url`` and ``request_id`` of each month in some captures of seasons."""
+    months = recording.month_pages(captures)
+    return lookup(months, captures.drop("page_url"), ["capture_id"], "inner")
+
+
+def update_current_fixtures(store: Store) -> DataFrame:
+    """Bring the store's table of each match's latest row up to date, and return it."""
+    table = current_fixtures(store.spark, f"{store.location}/current/fixtures")
+    table.upsert(table.changes(store.table("monthly_matches").where("id IS NOT NULL")))
+    return table.read()
 
 
 def merge_current_fixtures(store: Store, run_id: str) -> DataFrame:
-    """Bring the store's table of current fixtures up to date, and say what a run changed in it.
+    """`update_current_fixtures`, with what a run changed in them.
 
     ``change`` is 'inserted', 'updated' or 'unchanged' for the matches that the run saw, judged by
     start, status and score, and 'kept' for all others.
     """
-    table = current_fixtures(store.spark, f"{store.location}/current/fixtures")
-    table.upsert(table.changes(store.table("monthly_matches").where("id IS NOT NULL")))
     compared = f"struct({', '.join(_COMPARED_FIELDS)})"
     before = latest_fixtures(store.table("monthly_matches", without_run=run_id), *_COMPARED_FIELDS)
     change = (
@@ -102,7 +114,7 @@ def merge_current_fixtures(store: Store, run_id: str) -> DataFrame:
         .otherwise("updated")
     )
     return (
-        table.read()
+        update_current_fixtures(store)
         .join(before.selectExpr("match_id AS id", f"{compared} AS before"), "id", "left")
         .select("id", *_COMPARED_FIELDS, change.alias("change"))
     )
@@ -110,9 +122,12 @@ def merge_current_fixtures(store: Store, run_id: str) -> DataFrame:
 
 def _plan(recording: Recording, seasons: DataFrame, stored: DataFrame, run: Run) -> DataFrame:
     """One row per captured month of the seasons, or one without date for a season with none."""
-    months = lookup(seasons, newest_months(recording, run.captured_before), ["season_id"])
-    grain = ["season_id"] if run.closed_seasons else ["season_id", "date"]
     blocking = stored.where(F.lit(not run.force_matches))
+    grain, open_seasons = ["season_id", "date"], seasons
+    if run.closed_seasons:
+        grain, open_seasons = ["season_id"], not_in(seasons, blocking, ["season_id"])
+    due = only_in(recording.newest("matches", run.captured_before), open_seasons, ["season_id"])
+    months = lookup(seasons, captured_months(recording, due), ["season_id"])
     return flag_presence(months, blocking, grain, "stored").selectExpr(
         "* EXCEPT (stored)",
         "CASE WHEN stored THEN 'already_stored' WHEN date IS NULL THEN 'no_months' END AS reason",
@@ -120,9 +135,6 @@ def _plan(recording: Recording, seasons: DataFrame, stored: DataFrame, run: Run)
 
 
 def _read_months(payloads: DataFrame) -> DataFrame:
-    payloads = payloads.withColumn(
-        "reason", F.expr("coalesce(reason, if(body IS NULL, 'no_body', NULL))")
-    )
     status = """CASE WHEN reason IS NULL THEN 'saved'
                      WHEN reason IN ('already_stored', 'no_months') THEN 'skipped'
                      ELSE 'failed' END"""
@@ -160,14 +172,13 @@ def _fixture_rows(months: DataFrame, written_at: datetime) -> DataFrame:
     """All fields of every match, with ``pos`` numbering the run's rows in order of capture."""
     order = ["captured_at", "capture_id", "date", "season_prefix"]
     numbered = running_totals(months, ["run_id"], order, through=F.col("match_rows"))
-    rows = numbered.selectExpr("*", "posexplode(matches) AS (place, match)").select(
+    return numbered.selectExpr("*", "posexplode(matches) AS (place, match)").select(
         "match.*",
         "run_id",
         F.expr("through - match_rows + place AS pos"),
         time_literal(written_at).alias("written_at"),
-        F.expr("extras[place] AS extra"),
+        F.expr("extras[place] AS new_fields"),
     )
-    return widen(rows, "extra", keys_from=months.selectExpr("explode(extras) AS extra"))
 
 
 def _routing_rows(months: DataFrame, site: Site) -> DataFrame:

@@ -11,7 +11,9 @@ from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pitchlake.functions.paths import spelled_id
 from pitchlake.operators.keyed import lookup
 from pitchlake.plans import backlog, selection, summaries
 from pitchlake.plans.events import MATCH_KEY, save_events, with_outcome, with_start
@@ -21,12 +23,14 @@ from pitchlake.plans.matches import (
     merge_current_fixtures,
     save_matches,
     season_outcomes,
+    update_current_fixtures,
 )
 from pitchlake.plans.recovery import StoppingStore
 from pitchlake.plans.run import Run
 from pitchlake.plans.seasons import current_seasons, save_seasons
+from pitchlake.sources.fixtures import new_field_values
 from pitchlake.sources.store import Store
-from pitchlake.sources.tables import read_table, read_tables
+from pitchlake.sources.inputs import read_table, read_tables
 from pitchlake.traffic.captures import Recording
 from pitchlake.workspace import scratch_folder
 
@@ -43,7 +47,7 @@ def seasons_step(
 ) -> DataFrame:
     """Save the seasons of tournaments not yet known, and give the rows written."""
     store = _store(spark, data_dir, location)
-    save_seasons(store, Recording.read(spark, data_dir, "seasons"), run)
+    save_seasons(store, Recording.read(spark, data_dir), run)
     return store.run_rows("seasons", run.run_id).select(
         "tournament_name", "id", "url", "season_prefix", "tournament_prefix", "run_id"
     )
@@ -55,7 +59,7 @@ def seasons_step_new_only(
     """Save newly listed seasons of known tournaments too, and give the rows written."""
     store = _store(spark, data_dir, location)
     run = replace(run, add_new_seasons=True)
-    save_seasons(store, Recording.read(spark, data_dir, "seasons"), run)
+    save_seasons(store, Recording.read(spark, data_dir), run)
     known = store.run_rows("tournament_outcomes", run.run_id).select("tournament_name", "known")
     return lookup(store.run_rows("seasons", run.run_id), known, ["tournament_name"]).selectExpr(
         "tournament_name", "id", "url", "season_prefix", "run_id", "known AS known_tournament"
@@ -68,7 +72,7 @@ def seasons_force_refresh(
     """Save all captured seasons again, and give the view ``current_seasons``."""
     store = _store(spark, data_dir, location)
     run = replace(run, force_refresh_seasons=True)
-    save_seasons(store, Recording.read(spark, data_dir, "seasons"), run)
+    save_seasons(store, Recording.read(spark, data_dir), run)
     current = current_seasons(store.table("seasons"), store.table("run_settings"), run.run_id)
     current.createOrReplaceTempView("current_seasons")
     return current.select("tournament_name", "id", "url", "season_prefix", "run_id", "versions")
@@ -79,7 +83,7 @@ def matches_step(
 ) -> DataFrame:
     """Save the captured months not yet stored, and give the routing rows with their starts."""
     store = _store(spark, data_dir, location)
-    return load_months(store, Recording.read(spark, data_dir, "matches"), run).routes
+    return load_months(store, Recording.read(spark, data_dir), run).routes
 
 
 def matches_step_closed_seasons(
@@ -88,7 +92,7 @@ def matches_step_closed_seasons(
     """Load untouched seasons whole or not at all, and give each season's outcome."""
     store = _store(spark, data_dir, location)
     run = replace(run, closed_seasons=True)
-    save_matches(store, Recording.read(spark, data_dir, "matches"), run)
+    save_matches(store, Recording.read(spark, data_dir), run)
     return season_outcomes(store.run_rows("month_outcomes", run.run_id))
 
 
@@ -98,16 +102,25 @@ def matches_force_refresh(
     """Read all captured months again, merge them into the current fixtures and mark changes."""
     store = _store(spark, data_dir, location)
     run = replace(run, force_refresh_matches=True)
-    save_matches(store, Recording.read(spark, data_dir, "matches"), run)
+    save_matches(store, Recording.read(spark, data_dir), run)
     return merge_current_fixtures(store, run.run_id)
 
 
+def fixture_new_fields(
+    spark: SparkSession, data_dir: str, *, location: str | None = None, run: Run = TRIAL_RUN
+) -> DataFrame:
+    """Read all captured months again, and give the fields that the source added, with types."""
+    store = _store(spark, data_dir, location)
+    save_matches(store, Recording.read(spark, data_dir), replace(run, force_refresh_matches=True))
+    return new_field_values(update_current_fixtures(store))
+
+
 def events_step(
     spark: SparkSession, data_dir: str, *, location: str | None = None, run: Run = TRIAL_RUN
 ) -> DataFrame:
     """Save the document of every played match that lacks one, and give a status per match."""
     store = _store(spark, data_dir, location)
-    save_events(store, Recording.read(spark, data_dir, "events"), run)
+    save_events(store, Recording.read(spark, data_dir), run)
     return store.run_rows("match_outcomes", run.run_id).select(*MATCH_KEY, "status", "event_count")
 
 
@@ -117,7 +130,7 @@ def events_force_refresh(
     """Replace stored documents with newly captured ones, keeping the old where that fails."""
     store = _store(spark, data_dir, location)
     run = replace(run, force_refresh_events=True)
-    save_events(store, Recording.read(spark, data_dir, "events"), run)
+    save_events(store, Recording.read(spark, data_dir), run)
     return summaries.documents_after(store, run.run_id)
 
 
@@ -134,7 +147,7 @@ def events_date_range_backfill(
     """Backfill one tournament's event documents for the months of a date range."""
     store = _store(spark, data_dir, location)
     run = replace(run, tournament=tournament, start_date=start_date, end_date=end_date)
-    save_events(store, Recording.read(spark, data_dir, "events"), run)
+    save_events(store, Recording.read(spark, data_dir), run)
     key = [*MATCH_KEY, "date", "season_id"]
     selected = selection.select_matches(store.table("season_matches"), store.table("seasons"), run)
     outcomes = store.run_rows("match_outcomes", run.run_id)
@@ -148,7 +161,7 @@ def run_audit_log(
 ) -> DataFrame:
     """Run the events step and give the rows that it appended to the audit table."""
     store = _store(spark, data_dir, location)
-    save_events(store, Recording.read(spark, data_dir, "events"), run)
+    save_events(store, Recording.read(spark, data_dir), run)
     return store.run_rows("scrape_runs", run.run_id)
 
 
@@ -169,6 +182,43 @@ def forced_full_run(
     return full_run(spark, data_dir, location=location, run=forced)
 
 
+def filtered_full_run(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    tournament: str = "grand-amateur-league",
+    season: str = "10500001",
+    match: str | None = None,
+    location: str | None = None,
+) -> DataFrame:
+    """Refresh one match of a tournament, then one season, then fill in the rest: three runs.
+
+    The match is by default the least one that was captured for the tournament.
+    """
+    store, recording = _store(spark, data_dir, location), Recording.read(spark, data_dir)
+    whole = replace(TRIAL_RUN, run_id="run-all", tournament=tournament)
+    if match is None:
+        captured = recording.captures.where("step = 'events'").where(whole.tournament_filter())
+        match = captured.agg(spelled_id(F.min("match_id"))).first()[0]
+    runs = (
+        replace(whole, run_id="run-match", force_refresh_matches=True, match=match),
+        replace(whole, run_id="run-season", force_refresh_matches=True, season=season),
+        whole,
+    )
+    for run in runs:
+        run_job(store, recording, run)
+    return summaries.per_match(store, *(run.run_id for run in runs))
+
+
+def run_failure_log(
+    spark: SparkSession, data_dir: str, *, location: str | None = None, run: Run = TRIAL_RUN
+) -> DataFrame:
+    """Run the job and log every failed tournament, month and match under a fixed reason."""
+    store = _store(spark, data_dir, location)
+    run_job(store, Recording.read(spark, data_dir), run)
+    return summaries.record_failures(store, run.run_id)
+
+
 def run_outcome_reasons(
     spark: SparkSession, data_dir: str, *, location: str | None = None, run: Run = TRIAL_RUN
 ) -> DataFrame:
@@ -255,7 +305,7 @@ def start_time_lookup(
 def new_months_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the captured months that are new, and which the closed-season rule would lose."""
     routes = read_table(spark, data_dir, "season_matches")
-    return backlog.new_months(Recording.read(spark, data_dir, "matches"), routes)
+    return backlog.new_months(Recording.read(spark, data_dir), routes)
 
 
 def pending_matches(

@@ -70,6 +70,11 @@ class Run:
         """Whether stored event documents are replaced."""
         return self.force_matches or self.force_refresh_events
 
+    @property
+    def is_narrowed(self) -> bool:
+        """Whether any option leaves matches out of the events step."""
+        return any((self.tournament, self.season, self.match, self.start_date and self.end_date))
+
     def tournament_filter(self) -> Column:
         """The condition on ``tournament_name``."""
         return F.col("tournament_name") == self.tournament if self.tournament else F.lit(True)

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from pitchlake.extract.seasons import season_choices
 from pitchlake.functions.binding import with_column_once
 from pitchlake.functions.paths import folder
-from pitchlake.functions.urls import SEASON
 from pitchlake.operators.keyed import flag_presence, latest, lookup
 from pitchlake.plans.run import Run, StepReport, record_outcomes, report_step
+from pitchlake.session import together
 from pitchlake.sources.store import Store
 from pitchlake.traffic.captures import Recording
-from pitchlake.workspace import stage_measured
+from pitchlake.workspace import stage_measured, transient
 
 
 def save_seasons(store: Store, recording: Recording, run: Run) -> StepReport:
@@ -26,16 +26,18 @@ def save_seasons(store: Store, recording: Recording, run: Run) -> StepReport:
     """
     started = time.monotonic()
     stored = store.table("seasons", without_run=run.run_id)
-    plan = _plan(recording, stored, run)
-    listed = _listed_seasons(recording.with_first_body(plan, SEASON))
-    if run.add_new_seasons and not run.force_refresh_seasons:
-        listed = flag_presence(listed, stored, ["tournament_name", "id"], "stored").withColumn(
-            "id", F.expr("if(stored, NULL, id)")
+    with transient(store.spark):
+        listed = _listed_seasons(recording.with_body(_plan(recording, stored, run)))
+        if run.add_new_seasons and not run.force_refresh_seasons:
+            listed = flag_presence(listed, stored, ["tournament_name", "id"], "stored").withColumn(
+                "id", F.expr("if(stored, NULL, id)")
+            )
+        listed, new = stage_measured(listed, rows=F.count("id"))
+        tallies, _ = together(
+            store.spark,
+            lambda: record_outcomes(store, "tournament_outcomes", _outcomes(listed), run),
+            lambda: new["rows"] and store.write("seasons", _season_rows(listed, run)),
         )
-    listed, new = stage_measured(listed, rows=F.count("id"))
-    if new["rows"]:
-        store.write("seasons", _season_rows(listed.where("id IS NOT NULL"), run))
-    tallies = record_outcomes(store, "tournament_outcomes", _outcomes(listed), run)
     return report_step("seasons", run, started, tallies, new["rows"])
 
 
@@ -56,15 +58,15 @@ def current_seasons(
 def _plan(recording: Recording, stored: DataFrame, run: Run) -> DataFrame:
     captured = recording.newest("seasons", run.captured_before).where(run.tournament_filter())
     skips_known = not (run.force_refresh_seasons or run.add_new_seasons)
-    return flag_presence(captured, stored, ["tournament_name"], "known").withColumn(
+    plan = flag_presence(captured, stored, ["tournament_name"], "known").withColumn(
         "reason", F.when(F.col("known") & F.lit(skips_known), "already_stored")
     )
+    return plan.join(recording.season_pages(plan.where("reason IS NULL")), "capture_id", "left")
 
 
 def _listed_seasons(pages: DataFrame) -> DataFrame:
     """One row per season ``id`` to keep, or one with a null id for a tournament without any."""
-    failure = """CASE WHEN body IS NULL THEN 'no_page'
-                      WHEN choices IS NULL THEN 'no_selector'
+    failure = """CASE WHEN choices IS NULL THEN 'no_select'
                       WHEN array_contains(choices.verdict, 'failed') THEN 'bad_option' END"""
     kept = "array_distinct(filter(choices, choice -> choice.verdict = 'kept').season_id)"
     return (
@@ -73,6 +75,7 @@ def _listed_seasons(pages: DataFrame) -> DataFrame:
         .selectExpr(
             "tournament_name",
             "page_url",
+            "capture_id",
             "known",
             "reason",
             f"explode_outer(if(reason IS NULL, {kept}, NULL)) AS id",
@@ -81,7 +84,7 @@ def _listed_seasons(pages: DataFrame) -> DataFrame:
 
 
 def _season_rows(listed: DataFrame, run: Run) -> DataFrame:
-    return listed.select(
+    return listed.where("id IS NOT NULL").select(
         "id",
         F.expr("concat(page_url, '/Seasons/', id) AS url"),
         folder("tournament_name", "id").alias("season_prefix"),
@@ -93,7 +96,7 @@ def _season_rows(listed: DataFrame, run: Run) -> DataFrame:
 
 def _outcomes(listed: DataFrame) -> DataFrame:
     return (
-        listed.groupBy("tournament_name", "known", "reason")
+        listed.groupBy("tournament_name", "known", "reason", "capture_id")
         .agg(F.count("id").alias("seasons_written"))
         .selectExpr(
             "tournament_name",
@@ -102,5 +105,6 @@ def _outcomes(listed: DataFrame) -> DataFrame:
                     WHEN reason != 'already_stored' THEN 'failed' ELSE 'skipped' END AS status""",
             "if(seasons_written > 0, NULL, coalesce(reason, 'nothing_new')) AS reason",
             "seasons_written",
+            "capture_id",
         )
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.functions.paths import numeric_id, parent_name
-from pitchlake.operators.keyed import lookup
+from pitchlake.operators.keyed import lookup, salted_join
 from pitchlake.plans.run import SHORT_ID_LENGTH, Run, month_of_date
 
 MATCH_COLUMNS = ("match_id", "match_path", "match_url", "date", "season_id")
@@ -78,7 +78,7 @@ def matches_for_runs(
         "stack(3, 'month', date, 'season', season_id, 'match', string(match_id)) AS (scope, name)",
     )
     asked = by_month.unionByName(by_id)
-    return answers.join(asked, ["tournament_name", "scope", "name"]).select(
+    return salted_join(answers, asked, ["tournament_name", "scope", "name"]).select(
         "run_id", *MATCH_COLUMNS
     )
 
@@ -101,15 +101,11 @@ def seasons_for_runs(run_settings: DataFrame, seasons: DataFrame) -> DataFrame:
         F.count("*").alias("total"), F.max(numeric_id(F.col("id"))).alias("current_id")
     )
     runs = run_settings.selectExpr("run_id", "tournament_name", "ifnull(season_filter, '') scope")
-    return (
-        lookup(runs, totals, selection, "inner")
-        .join(members, selection)
-        .selectExpr(
-            "run_id",
-            "id",
-            "season_prefix",
-            "prefix_id",
-            "total",
-            "id <=> string(current_id) AS is_current",
-        )
+    return salted_join(members, lookup(runs, totals, selection, "inner"), selection).selectExpr(
+        "run_id",
+        "id",
+        "season_prefix",
+        "prefix_id",
+        "total",
+        "id <=> string(current_id) AS is_current",
     )

@@ -4,7 +4,9 @@ SELECT match_id, match_path, page_events,
        match_path || '/events.json' IN (SELECT path FROM stored_objects) AS stored,
        CASE WHEN starttime != '' AND kickoff IS NULL THEN 'failed'
             WHEN kickoff >= TIMESTAMP '2025-03-15 15:00:00' THEN 'skipped' END AS by_time,
-       if(page_events IS NULL, 'failed', 'saved') AS by_page
+       if(page_events IS NULL, 'failed', 'saved') AS by_page,
+       max(if(coalesce(by_time, by_page) = 'saved', {id: match_id, events: page_events}, NULL))
+           OVER (PARTITION BY match_path) AS winner
 FROM (SELECT DISTINCT match_id, match_path FROM season_matches SEMI JOIN seasons ON season_id = id)
 LEFT JOIN starts USING (match_id)
 LEFT JOIN (

@@ -2,19 +2,24 @@
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.extract.documents import document_schema, event_count, events_schema, parse_artifacts
-from pitchlake.functions.paths import artifact_folder
+from pitchlake.functions.json import with_json
+from pitchlake.functions.paths import artifact_folder, is_artifact
 from pitchlake.operators.keyed import add_up, lookup, only_in
 from pitchlake.plans.events import MATCH_KEY, with_outcome
 from pitchlake.plans.run import STATUSES, Run
 from pitchlake.plans.selection import select_matches
+from pitchlake.sources.files import list_files, with_content
 from pitchlake.sources.store import Store
 
+logger = logging.getLogger(__name__)
+
 
 def per_tournament(store: Store, run: Run) -> DataFrame:
     """Each tournament's seasons, the rows that the run wrote for it, and its matches by status."""
@@ -77,13 +82,62 @@ def outcome_reasons(store: Store, run_id: str) -> DataFrame:
     )
 
 
+def record_failures(store: Store, run_id: str) -> DataFrame:
+    """Write everything that the run failed on to ``run_failures``, and log counts for alerts."""
+    items = {
+        "seasons": ("tournament_outcomes", "tournament_name AS item", "bigint(NULL) AS match_id"),
+        "matches": ("month_outcomes", "season_id || '/' || date", "NULL"),
+        "events": ("match_outcomes", "match_path", "match_id"),
+    }
+    failures = (
+        store.run_rows(table, run_id)
+        .where("status = 'failed'")
+        .selectExpr(f"'{step}' AS step", *item, "reason", "capture_id", "run_id")
+        for step, (table, *item) in items.items()
+    )
+    store.write("run_failures", reduce(DataFrame.union, failures).distinct())
+    written = store.run_rows("run_failures", run_id).drop("run_id")
+    for step, reason, count in sorted(written.groupBy("step", "reason").count().collect()):
+        logger.warning("run=%s step=%s reason=%s failed=%d", run_id, step, reason, count)
+    return written
+
+
+def per_match(store: Store, *run_ids: str) -> DataFrame:
+    """For each run, the matches that it listed or selected, with its rows and their outcomes."""
+    key, of_these = ["run_id", *MATCH_KEY], F.col("run_id").isin(*run_ids)
+    listed = store.table("season_matches").where(of_these).select(*key)
+    outcomes = store.table("match_outcomes").where(of_these)
+    return (
+        outcomes.unionByName(listed, allowMissingColumns=True)
+        .groupBy(*key)
+        .agg(
+            F.expr("count_if(status IS NULL) AS rows_written"),
+            F.expr("max(status) AS status"),
+            F.expr("max(event_count) AS event_count"),
+        )
+    )
+
+
 def documents_after(store: Store, run_id: str) -> DataFrame:
-    """The run's match outcomes; where it saved nothing, with the old document's event count."""
+    """The run's match outcomes, with the event count of the document that each path has now."""
     schema = document_schema(events_schema("event_id"))
     untouched = store.artifacts.objects(without_run=run_id)
     old = parse_artifacts(untouched, schema).select(
         artifact_folder(F.col("path")).alias("match_path"), event_count().alias("old_count")
     )
-    return lookup(store.run_rows("match_outcomes", run_id), old, ["match_path"]).selectExpr(
-        *MATCH_KEY, "status", "replaced", "coalesce(event_count, old_count) AS event_count"
+    outcomes = store.run_rows("match_outcomes", run_id)
+    new = outcomes.groupBy("match_path").agg(F.max("event_count").alias("new_count"))
+    return lookup(lookup(outcomes, new, ["match_path"]), old, ["match_path"]).selectExpr(
+        *MATCH_KEY, "status", "replaced", "coalesce(new_count, old_count) AS event_count"
+    )
+
+
+def files_after(store: Store, run_id: str) -> DataFrame:
+    """The run's match outcomes, with the event count read back from each path's real file."""
+    found = list_files(store.spark, store.documents).where(is_artifact(F.col("path")))
+    schema = document_schema(events_schema("event_id"))
+    counts = with_json(with_content(found, store.documents), "content", schema, "document").select(
+        artifact_folder(F.col("path")).alias("match_path"), event_count().alias("event_count")
     )
+    outcomes = store.run_rows("match_outcomes", run_id).select(*MATCH_KEY, "status")
+    return lookup(outcomes, counts, ["match_path"])

@@ -1,4 +1,4 @@
-"""Store reports over a folder of input tables. Outputs go to ``location``, or to scratch space."""
+"""Store reports over input tables or a store. Outputs go to ``location``, or to scratch space."""
 
 from __future__ import annotations
 
@@ -6,71 +6,71 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitchlake.reports import audit, inventory, quality
 from pitchlake.sources.store import MANAGED_TABLES
-from pitchlake.sources.tables import read_for_parsing, read_table, read_tables
+from pitchlake.sources.inputs import Source, read_table, read_tables
 from pitchlake.workspace import scratch_folder
 
 
-def stored_season_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_season_ids(spark: SparkSession, source: Source) -> DataFrame:
     """List the season ids already stored per tournament, and its current season."""
-    return inventory.season_ids(read_table(spark, data_dir, "seasons"))
+    return inventory.season_ids(read_table(spark, source, "seasons"))
 
 
-def stored_months(spark: SparkSession, data_dir: str) -> DataFrame:
+def stored_months(spark: SparkSession, source: Source) -> DataFrame:
     """List the months already stored per season and the gaps between them."""
-    return inventory.months(read_table(spark, data_dir, "season_matches"))
+    return inventory.months(read_table(spark, source, "season_matches"))
 
 
-def season_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def season_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """Show per season how many finished matches have their event document."""
-    return inventory.coverage(*read_tables(spark, data_dir, *MANAGED_TABLES, "stored_objects"))
+    return inventory.coverage(*read_tables(spark, source, *MANAGED_TABLES, "stored_objects"))
 
 
-def store_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+def store_consistency(spark: SparkSession, source: Source) -> DataFrame:
     """Find half-finished saves, orphans and lost files across the tables and documents."""
-    tables = read_tables(spark, data_dir, *MANAGED_TABLES, "scrape_runs", "stored_objects")
+    tables = read_tables(spark, source, *MANAGED_TABLES, "scrape_runs", "stored_objects")
     return inventory.inconsistencies(*tables)
 
 
-def rescheduled_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def rescheduled_matches(spark: SparkSession, source: Source) -> DataFrame:
     """Trace how match start times changed from one stored version to the next."""
-    return inventory.reschedulings(read_table(spark, data_dir, "monthly_matches"))
+    return inventory.reschedulings(read_table(spark, source, "monthly_matches"))
 
 
-def run_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_status_counts(spark: SparkSession, source: Source) -> DataFrame:
     """Count saved, skipped and failed matches per run."""
-    return audit.status_counts(*read_tables(spark, data_dir, "scrape_runs", "run_settings"))
+    return audit.status_counts(*read_tables(spark, source, "scrape_runs", "run_settings"))
 
 
-def progress_marks(spark: SparkSession, data_dir: str) -> DataFrame:
+def progress_marks(spark: SparkSession, source: Source) -> DataFrame:
     """Give each run's progress lines: running counts at every 50th match and at the last."""
-    return audit.progress_marks(read_table(spark, data_dir, "scrape_runs"))
+    return audit.progress_marks(read_table(spark, source, "scrape_runs"))
 
 
-def match_attempt_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_attempt_history(spark: SparkSession, source: Source) -> DataFrame:
     """Follow each match across runs to find those that keep failing."""
-    return audit.attempt_history(read_table(spark, data_dir, "scrape_runs"))
+    return audit.attempt_history(read_table(spark, source, "scrape_runs"))
 
 
-def acquisition_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+def acquisition_delay(spark: SparkSession, source: Source) -> DataFrame:
     """Measure per tournament how long after kick-off matches were first saved."""
-    return audit.acquisition_delay(*read_tables(spark, data_dir, "scrape_runs", "monthly_matches"))
+    return audit.acquisition_delay(*read_tables(spark, source, "scrape_runs", "monthly_matches"))
 
 
 def artifact_validation(
-    spark: SparkSession, data_dir: str, *, location: str | None = None
+    spark: SparkSession, source: Source, *, location: str | None = None
 ) -> DataFrame:
     """Check every stored event document before downstream use and list those to fetch again."""
-    objects = read_for_parsing(spark, data_dir, "stored_objects")
+    objects = read_table(spark, source, "stored_objects")
     return quality.validate_artifacts(objects, location or scratch_folder(spark, "validation"))
 
 
-def event_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_revisions(spark: SparkSession, source: Source) -> DataFrame:
     """Show which events the source added, removed or corrected since a match was stored."""
-    objects = read_for_parsing(spark, data_dir, "stored_objects")
-    return quality.event_revisions(objects, read_for_parsing(spark, data_dir, "response_bodies"))
+    objects = read_table(spark, source, "stored_objects")
+    return quality.event_revisions(objects, read_table(spark, source, "response_bodies"))
 
 
-def score_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Check that the goals in each stored document add up to the fixture's final score."""
-    objects = read_for_parsing(spark, data_dir, "stored_objects")
-    return quality.reconcile_scores(objects, read_table(spark, data_dir, "monthly_matches"))
+    objects = read_table(spark, source, "stored_objects")
+    return quality.reconcile_scores(objects, read_table(spark, source, "monthly_matches"))

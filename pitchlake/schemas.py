@@ -34,7 +34,10 @@ TABLE_SCHEMAS = {
         match_id bigint, match_path string, match_url string, date string, season_id string,
         run_id string
     """,
-    "monthly_matches": f"{FIXTURE_FIELDS}, run_id string, pos bigint, written_at timestamp_ntz",
+    "monthly_matches": f"""
+        {FIXTURE_FIELDS}, run_id string, pos bigint, written_at timestamp_ntz,
+        new_fields map<string, variant>
+    """,
     "scrape_runs": """
         scrape_run_id string, tournaments string, season_id string, date string, match_id bigint,
         is_scrapped boolean, created_ts timestamp_ntz
@@ -46,15 +49,18 @@ TABLE_SCHEMAS = {
     """,
     "tournament_outcomes": """
         tournament_name string, known boolean, status string, reason string,
-        seasons_written bigint, run_id string
+        seasons_written bigint, capture_id bigint, run_id string
     """,
     "month_outcomes": """
         season_id string, season_prefix string, date string, status string, reason string,
-        match_rows bigint, run_id string
+        match_rows bigint, capture_id bigint, run_id string
     """,
     "match_outcomes": """
         match_id bigint, match_path string, status string, reason string, replaced boolean,
-        event_count bigint, run_id string
+        event_count bigint, capture_id bigint, run_id string
+    """,
+    "run_failures": """
+        step string, item string, match_id bigint, reason string, capture_id bigint, run_id string
     """,
 }
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -21,6 +22,8 @@ RECOMMENDED_SETTINGS = {
     # Pages and documents reach hundreds of kilobytes, so batches hold fewer rows than usual.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "2048",
+    # Text compresses tenfold, so even a small file is worth splitting among tasks.
+    "spark.sql.files.openCostInBytes": "512k",
     # A run compiles several hundred small classes, which retries and stream batches use again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -49,7 +52,10 @@ def together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     One action's tasks then use the cores that another leaves idle while it commits its files.
     """
     with ThreadPoolExecutor() as threads:
-        running = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            threads.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [action.result() for action in running]
 
 

@@ -1,23 +1,25 @@
 """Event documents: one JSON file per match, and a Parquet catalogue of the same documents.
 
-Consumers that want one match open its file. Planning and analytics read the catalogue instead,
-because listing or opening millions of small objects for every question is slow.
+Consumers that want one match open its file. Analytics read the catalogue instead, because listing or
+opening millions of small objects for every question is slow. Whether a match still has to be
+fetched is decided by its file.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.functions import paths
 from pitchlake.functions.times import time_literal, utc_now
 from pitchlake.operators.keyed import lookup, not_in
 from pitchlake.schemas import TABLE_SCHEMAS
-from pitchlake.sources.files import list_files, with_content, write_files
+from pitchlake.sources.files import list_files, modified_at, with_content, write_files
 from pitchlake.sources.tables import read_or_empty
-from pitchlake.workspace import observe, stage
+from pitchlake.workspace import exists, observe, stage
 
 _CATALOGUE_SCHEMA = (
     f"{TABLE_SCHEMAS['stored_objects']}, match_id bigint, event_count bigint, run_id string"
@@ -49,38 +51,58 @@ class ArtifactStore:
         )
 
     def versions(self) -> DataFrame:
-        """Each save's ``match_path`` and, unless inherited, its run, match and event count."""
+        """Each save's ``match_path`` and, if ``catalogued``, its run, match and event count."""
         documents = self._all_saves().where(paths.is_artifact(F.col("path")))
         return documents.select(
             paths.artifact_folder(F.col("path")).alias("match_path"),
+            "catalogued",
             "run_id",
             "match_id",
             "event_count",
         )
 
-    def save(self, documents: DataFrame, run_id: str) -> int:
+    def written_by(self, run_id: str) -> DataFrame:
+        """The objects that one run saved."""
+        return self._all_saves().where(F.col("run_id") == run_id).select(self.inherited.columns)
+
+    def file_time(self, match_path: Column) -> Column:
+        """When a match's file was written, as the tasks find it now; null if there is none."""
+        spark = self.inherited.sparkSession
+        if not exists(spark, self.files):
+            return F.lit(None).cast("timestamp_ntz")
+        return modified_at(spark, self.files, paths.artifact_path(match_path))
+
+    def next_time(self) -> datetime:
+        """Now, or just after the newest object, so that what is saved next is the latest."""
+        newest = self._all_saves().agg(F.max("modified_at")).first()[0]
+        return max(utc_now(), newest + timedelta(microseconds=1)) if newest else utc_now()
+
+    def save(self, documents: DataFrame, run_id: str, at: datetime, *, overwrite: bool) -> int:
         """Store and count ``(match_id, match_path, content, event_count)`` rows; others stay.
 
-        Files come first and the catalogue second, so a catalogued document always has its file.
-        ``documents`` is read twice and should be staged.
+        The catalogue comes first. After a stop in between, the file is missing and the match is
+        simply fetched again. ``documents`` is read twice and should be staged.
         """
         objects = documents.select(
             paths.artifact_path(F.col("match_path")).alias("path"),
-            time_literal(utc_now()).alias("modified_at"),
+            time_literal(at).alias("modified_at"),
             "content",
             "match_id",
             "event_count",
             F.lit(run_id).alias("run_id"),
         )
-        written = write_files(objects, self.files)
         objects.write.mode("append").parquet(self.catalogue)
-        return written
+        return write_files(objects, self.files, overwrite=overwrite)
 
     def adopt_files(self) -> int:
-        """Catalogue and count files that another writer left, so that runs skip their matches."""
+        """Catalogue and count all files that another writer left, so that analytics see them."""
         found = list_files(self.inherited.sparkSession, self.files)
-        new = not_in(found.where(paths.is_artifact(F.col("path"))), self._all_saves(), ["path"])
-        adopted, observation = observe(with_content(new, self.files), files=F.count("*"))
+        documents = found.where(paths.is_artifact(F.col("path")))
+        return self.adopt(not_in(documents, self._all_saves(), ["path"]))
+
+    def adopt(self, files: DataFrame) -> int:
+        """Catalogue and count the files with the given ``(path, modified_at)``."""
+        adopted, observation = observe(with_content(files, self.files), files=F.count("*"))
         adopted.write.mode("append").parquet(self.catalogue)
         return observation.get["files"]
 

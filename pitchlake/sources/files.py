@@ -1,82 +1,99 @@
 """Many small named files, written, listed and read by the tasks through Arrow's file systems.
 
 Spark's own writers cannot choose file names, and its readers hold the whole listing in one process.
+
+Paths come from captured data. A piece that is no safe file name, such as ``..`` or one of over 255
+bytes, is stored percent-encoded behind ``%~``, and goes on in subfolders that start with ``%+``.
+All functions here take and return the original paths.
 """
 
 from __future__ import annotations
 
-import hashlib
 import os
-import re
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlake.functions.times import from_epoch_millis
 from pitchlake.session import shuffle_partitions
-from pitchlake.workspace import hadoop_path, stage_measured
+from pitchlake.sources.locations import Location
+from pitchlake.workspace import stage_measured
 
 _LONGEST_NAME_BYTES = 255
+_ENCODED, _CONTINUED = "%~", "%+"
 # Work on small remote files is mostly waiting, so a task keeps this many requests under way.
 _REQUESTS_PER_TASK = 16
 _FILES_PER_READ = 256
 
 
-def write_files(objects: DataFrame, root: str) -> int:
+def write_files(objects: DataFrame, root: str, *, overwrite: bool = True) -> int:
     """Write each ``(path, content)`` row as the file ``root/path`` and return their number.
 
-    Each file appears whole or not at all, and a repeated task writes the same files again.
+    Each file appears whole or not at all, and a repeated task writes the same files again. Without
+    ``overwrite``, a file that is already there stays as it is.
     """
-    address = _qualified(objects.sparkSession, root)
+    location = Location.of(objects.sparkSession, root)
 
     def write(batches):
-        tree = _Tree(address)
+        tree = _Tree(location)
+        put = tree.put if overwrite else tree.put_new
         for batch in batches:
-            written = tree.each(tree.put, batch["path"].to_pylist(), batch["content"])
+            written = tree.each(put, batch["path"].to_pylist(), batch["content"])
             yield pa.record_batch({"files": pa.array([len(written)], pa.int64())})
 
     counts = objects.select("path", "content").mapInArrow(write, "files bigint")
     return counts.agg(F.zeroifnull(F.sum("files"))).first()[0]
 
 
+def modified_at(spark: SparkSession, root: str, path: Column) -> Column:
+    """When the file ``root/path`` was last written; null if there is none, or for a null path."""
+    location = Location.of(spark, root)
+
+    def look(paths: pa.Array) -> pa.Array:
+        tree = _Tree(location)
+        return pa.array(tree.each(tree.millis, paths.to_pylist()), pa.int64())
+
+    return from_epoch_millis(F.arrow_udf(look, "bigint").asNondeterministic()(path))
+
+
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """``(path, modified_at)`` of all files below ``root``, found one level of folders per job."""
-    address = _qualified(spark, root)
+    location = Location.of(spark, root)
 
     def descend(batches):
-        tree = _Tree(address)
+        tree = _Tree(location)
         for batch in batches:
-            listings = tree.each(tree.children, batch["path"].to_pylist())
+            listings = tree.each(tree.children, batch["place"].to_pylist())
             found = [child for listing in listings for child in listing]
             if found:
                 yield pa.RecordBatch.from_pylist(found)
 
-    levels, folders, remaining = [], spark.sql("SELECT '' AS path"), 1
+    schema = "place string, path string, is_folder boolean, millis bigint"
+    levels, folders, remaining = [], spark.sql("SELECT '' AS place"), 1
     while remaining:
-        shared_out = folders.repartition(shuffle_partitions(spark), "path")
+        shared_out = folders.repartition(shuffle_partitions(spark), "place")
         level, counts = stage_measured(
-            shared_out.mapInArrow(descend, "path string, is_folder boolean, millis bigint"),
-            folders=F.count_if("is_folder"),
+            shared_out.mapInArrow(descend, schema), folders=F.count_if("is_folder")
         )
         levels.append(level)
-        folders, remaining = level.where("is_folder").select("path"), counts["folders"]
+        folders, remaining = level.where("is_folder").select("place"), counts["folders"]
     found = reduce(DataFrame.union, levels).where("NOT is_folder")
     return found.select("path", from_epoch_millis(F.col("millis")).alias("modified_at"))
 
 
 def with_content(files: DataFrame, root: str) -> DataFrame:
     """Add the text ``content`` of the file ``root/path`` to each row."""
-    address = _qualified(files.sparkSession, root)
+    location = Location.of(files.sparkSession, root)
 
     def read(batches):
-        tree = _Tree(address)
+        tree = _Tree(location)
         for batch in batches:
             for start in range(0, len(batch), _FILES_PER_READ):
                 part = batch.slice(start, _FILES_PER_READ)
@@ -87,20 +104,11 @@ def with_content(files: DataFrame, root: str) -> DataFrame:
     return shared_out.mapInArrow(read, f"{files.schema.toDDL()}, content string")
 
 
-def _qualified(spark: SparkSession, path: str) -> str:
-    file_system, target = hadoop_path(spark, path)
-    return file_system.makeQualified(target).toString()
-
-
 class _Tree:
     """A task's access to the files below a Hadoop address, by relative path."""
 
-    def __init__(self, address: str):
-        if address.startswith("file:"):
-            self.system, self.base = fs.LocalFileSystem(), address.removeprefix("file:")
-        else:
-            uri = quote(re.sub(r"^s3[an]:", "s3:", address), safe=":/@")
-            self.system, self.base = fs.FileSystem.from_uri(uri)
+    def __init__(self, location: Location):
+        self.system, self.base = location.connect()
 
     def each(self, action: Callable, *arguments: Iterable) -> list:
         if self.system.type_name == "local":
@@ -112,20 +120,25 @@ class _Tree:
         selector = fs.FileSelector(f"{self.base}/{folder}".rstrip("/"), allow_not_found=True)
         return [
             {
-                "path": os.path.join(folder, child.base_name),
+                "place": os.path.join(folder, child.base_name),
+                "path": _original(os.path.join(folder, child.base_name)),
                 "is_folder": not child.is_file,
                 "millis": (child.mtime_ns or 0) // 1_000_000,
             }
             for child in self.system.get_file_info(selector)
         ]
 
+    def millis(self, path: str | None) -> int | None:
+        found = None if path is None else self.system.get_file_info(self._place(path))
+        return (found.mtime_ns or 0) // 1_000_000 if found and found.is_file else None
+
     def get(self, path: str) -> str:
-        with self.system.open_input_stream(f"{self.base}/{path}", compression=None) as stream:
+        with self.system.open_input_stream(self._place(path), compression=None) as stream:
             return stream.readall().decode(errors="replace")
 
     def put(self, path: str, content: pa.StringScalar) -> None:
         """An object store publishes an upload atomically; elsewhere a rename has to."""
-        final = draft = f"{self.base}/{'/'.join(map(_safe_name, path.split('/')))}"
+        final = draft = self._place(path)
         if self.system.type_name not in ("s3", "gcs"):
             folder = os.path.dirname(final)
             self.system.create_dir(folder)
@@ -137,10 +150,26 @@ class _Tree:
         if draft != final:
             self.system.move(draft, final)
 
+    def put_new(self, path: str, content: pa.StringScalar) -> None:
+        if self.millis(path) is None:
+            self.put(path, content)
+
+    def _place(self, path: str) -> str:
+        return "/".join([self.base, *map(_file_name, path.split("/"))])
+
+
+def _file_name(piece: str) -> str:
+    reserved = piece in ("", ".", "..") or piece.startswith((_ENCODED, _CONTINUED))
+    if not (reserved or "\0" in piece or len(piece.encode()) > _LONGEST_NAME_BYTES):
+        return piece
+    text, room = quote(piece), _LONGEST_NAME_BYTES - len(_ENCODED)
+    parts = (text[at : at + room] for at in range(0, len(text), room))
+    return _ENCODED + f"/{_CONTINUED}".join(parts)
+
 
-def _safe_name(piece: str) -> str:
-    """Paths come from captured data: a piece that is no safe file name gives way to its hash."""
-    raw = piece.encode()
-    if piece in ("", ".", "..") or b"\0" in raw or len(raw) > _LONGEST_NAME_BYTES:
-        return f"%{hashlib.sha256(raw).hexdigest()[:32]}"
-    return piece
+def _original(place: str) -> str:
+    names = place.replace(f"/{_CONTINUED}", "").split("/")
+    return "/".join(
+        unquote(name.removeprefix(_ENCODED)) if name.startswith(_ENCODED) else name
+        for name in names
+    )

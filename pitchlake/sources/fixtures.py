@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchlake.functions.json import json_type
 from pitchlake.operators.keyed import latest
 from pitchlake.schemas import FIXTURE_VERSION, TABLE_SCHEMAS
 from pitchlake.sources.tables import write_routed
@@ -31,9 +32,27 @@ def current_fixtures(spark: SparkSession, path: str) -> UpsertTable:
     return UpsertTable(spark, path, TABLE_SCHEMAS["monthly_matches"], ["id"], FIXTURE_VERSION)
 
 
+def new_field_values(fixtures: DataFrame) -> DataFrame:
+    """One row per match and field that the source has added, or a bare one for a match without."""
+    value = F.col("value")
+    return (
+        fixtures.select("id", F.explode_outer("new_fields").alias("field", "value"))
+        .withColumn("json_type", F.when(value.isNotNull(), json_type(value)))
+        .selectExpr(
+            "* EXCEPT (value)",
+            "if(json_type = 'boolean', value::boolean, NULL) AS boolean_value",
+            "if(json_type = 'number', value::double, NULL) AS number_value",
+            "if(json_type = 'string', value::string, NULL) AS text_value",
+            """bigint(CASE json_type
+                      WHEN 'array' THEN size(value::array<variant>)
+                      WHEN 'object' THEN size(value::map<string, variant>) END) AS size""",
+        )
+    )
+
+
 def compact(monthly_matches: DataFrame, location: str) -> DataFrame:
     """Write each match's latest row and its number of versions; rows without id are set aside."""
-    versions = monthly_matches.where("id IS NOT NULL").distinct()
+    versions = monthly_matches.where("id IS NOT NULL").dropDuplicates(["id", *FIXTURE_VERSION])
     current = latest(versions, ["id"], FIXTURE_VERSION, versions=F.count("*"))
     tables = write_routed(
         current.unionByName(monthly_matches.where("id IS NULL"), allowMissingColumns=True),

@@ -11,7 +11,7 @@ from pitchlake.functions.paths import is_artifact
 from pitchlake.session import together
 from pitchlake.sources import artifacts, files, fixtures
 from pitchlake.sources.store import MANAGED_TABLES, Store
-from pitchlake.sources.tables import read_for_parsing, read_table, read_tables
+from pitchlake.sources.inputs import read_table, read_tables
 from pitchlake.sources.warehouse import Warehouse, embedded_warehouse
 from pitchlake.workspace import scratch_folder, stage
 
@@ -105,11 +105,14 @@ def artifact_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def artifact_file_export(
     spark: SparkSession, data_dir: str, *, location: str | None = None
 ) -> DataFrame:
-    """Write the catalogued event documents out as one file per match, and index those files."""
+    """Write the catalogued event documents out as one file per match, and index those files.
+
+    A document without content becomes an empty file.
+    """
     root = location or scratch_folder(spark, "artifacts")
-    objects = read_for_parsing(spark, data_dir, "stored_objects")
+    objects = read_table(spark, data_dir, "stored_objects")
     is_document = is_artifact(F.col("path"))
-    files.write_files(objects.where(is_document).where("content IS NOT NULL"), root)
+    files.write_files(objects.where(is_document).fillna({"content": ""}), root)
     written = files.with_content(files.list_files(spark, root).where(is_document), root)
     return artifacts.artifact_index(written).drop("modified_at")
 

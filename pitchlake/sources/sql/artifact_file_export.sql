@@ -1,8 +1,2 @@
 -- uses: sources/artifact_index
--- A piece of a path that is no safe file name is filed under its hash.
-SELECT * EXCLUDE (modified_at) REPLACE (
-    array_to_string([if(piece IN ('', '.', '..'), '%' || sha256(piece)[:32], piece)
-                     FOR piece IN string_split(match_path, '/')], '/') AS match_path
-)
-FROM artifact_index
-WHERE size_bytes IS NOT NULL
+SELECT * EXCLUDE (modified_at) REPLACE (coalesce(size_bytes, 0) AS size_bytes) FROM artifact_index

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +15,13 @@ from pitchlake.schemas import TABLE_SCHEMAS
 from pitchlake.session import bundled_listing, shuffle_partitions
 from pitchlake.sources.artifacts import ArtifactStore
 from pitchlake.sources.tables import empty_table, read_or_empty, table_path
-from pitchlake.workspace import exists, observe
+from pitchlake.workspace import exists, matching_paths, observe
 
 logger = logging.getLogger(__name__)
 
+_PARTITION_NAMING = "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils"
+_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 MANAGED_TABLES = ("seasons", "season_matches", "monthly_matches")
 RUN_RECORDS = (
     "run_settings",
@@ -23,6 +29,7 @@ RUN_RECORDS = (
     "tournament_outcomes",
     "month_outcomes",
     "match_outcomes",
+    "run_failures",
     "scrape_runs",
 )
 
@@ -32,7 +39,8 @@ class Store:
 
     A table that was never written reads as empty, with its columns. ``history`` optionally names
     a folder of ``NAME.parquet`` tables from earlier runs. They are read in place, as if they were
-    part of the store, and never changed, so a large archive is adopted without being copied.
+    part of the store, and never changed, so a large archive is adopted without being copied. A
+    partition of the store hides the same run's rows in the history.
     ``documents`` is the root of the per-match files, by default ``location/artifacts``.
     """
 
@@ -50,6 +58,8 @@ class Store:
         self.history = history
         self.documents = documents or f"{self.location}/artifacts"
         self._views: set[str] = set()
+        self._running: str | None = None
+        self._listed: dict[str, DataFrame] = {}
 
     @property
     def artifacts(self) -> ArtifactStore:
@@ -64,31 +74,58 @@ class Store:
         """The folder of a table's run partitions."""
         return f"{self.location}/raw/{name}"
 
+    def is_begun(self) -> bool:
+        """Whether any table has been written here."""
+        return exists(self.spark, self.path(""))
+
+    @contextmanager
+    def running(self, run_id: str) -> Iterator[None]:
+        """For a block in which only this run writes: all other files are listed just once."""
+        self._running = run_id
+        try:
+            yield
+        finally:
+            self._running, self._listed = None, {}
+
     def table(self, name: str, *, without_run: str | None = None) -> DataFrame:
         """The declared columns of all runs' rows, repeats included.
 
         A run plans with ``without_run`` set to its own id. It then sees the store as its first
         attempt did, so a retry writes the same partition again instead of a remainder.
         """
-        own = self._partitions(name)
-        if without_run is not None:
-            own = own.where(F.col(_run_column(name)) != without_run)
-        return self._inherited(name).unionByName(own)
+        rows, run = self._with_history(name, self._partitions(name)), F.col(_run_column(name))
+        writing = self._running
+        if writing not in (None, without_run) and exists(self.spark, self._run_path(name, writing)):
+            rows = rows.where(~run.eqNullSafe(writing)).unionByName(self.run_rows(name, writing))
+        return rows if without_run is None else rows.where(~run.eqNullSafe(without_run))
 
     def merged_table(self, name: str) -> DataFrame:
         """Like `table`, plus every column that only some runs wrote; null where a file lacks it."""
-        own = self._partitions(name)
-        if not own.isEmpty():
+        schema = StructType.fromDDL(TABLE_SCHEMAS[name])
+        if not read_or_empty(self.spark, self.path(name), schema).isEmpty():
             with bundled_listing(self.spark):
                 found = self.spark.read.parquet(self.path(name), mergeSchema=True).schema
-            extra = [field for field in found if field.name not in own.columns]
-            if extra:
-                own = self._partitions(name, StructType([*own.schema, *extra]))
-        return self._inherited(name).unionByName(own, allowMissingColumns=True)
+            schema = StructType([*schema, *(f for f in found if f.name not in schema.names)])
+        own = read_or_empty(self.spark, self.path(name), schema)
+        return self._with_history(name, own.fillna({_run_column(name): ""}))
+
+    def current(self, name: str) -> DataFrame:
+        """A table as reports read it: with the current documents, and with all loaded log files."""
+        if name == "stored_objects":
+            return self.artifacts.objects()
+        if name == "network_log" and (loads := self._loads()):
+            loaded = self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(*loads)
+            return self._inherited(name).unionByName(loaded)
+        return self.table(name)
+
+    def load_path(self, load_id: str) -> str:
+        """Where one load of raw log files belongs."""
+        return f"{self.path('log_loads')}/load={load_id}"
 
     def run_rows(self, name: str, run_id: str) -> DataFrame:
-        """What one run wrote to a table."""
-        return self._partitions(name).where(F.col(_run_column(name)) == run_id)
+        """What one run wrote to a table. No other run's folder is listed."""
+        rows = read_or_empty(self.spark, self._run_path(name, run_id), TABLE_SCHEMAS[name])
+        return rows.withColumn(_run_column(name), F.lit(run_id))
 
     def write(self, name: str, rows: DataFrame) -> int:
         """Replace the partitions of the runs that occur in ``rows`` and return the row count.
@@ -111,7 +148,8 @@ class Store:
 
     def write_runs(self, name: str, rows: DataFrame) -> int:
         """`write` for the rows of many runs: small runs get one file, large ones many tasks."""
-        clustered = rows.withColumn("_spread", F.xxhash64("*")).repartitionByRange(
+        spread = F.xxhash64(F.to_json(F.struct("*")))
+        clustered = rows.withColumn("_spread", spread).repartitionByRange(
             shuffle_partitions(self.spark), _run_column(name), "_spread"
         )
         return self.write(name, clustered.drop("_spread"))
@@ -132,16 +170,42 @@ class Store:
         """The first row of a query, or None if it has no rows."""
         return self.sql(text, **parameters).first()
 
-    def _partitions(self, name: str, schema: StructType | None = None) -> DataFrame:
+    def _run_path(self, name: str, run_id: str) -> str:
+        naming = getattr(self.spark._jvm, _PARTITION_NAMING)
+        return f"{self.path(name)}/{naming.getPartitionPathString(_run_column(name), run_id)}"
+
+    def _loads(self) -> list[str]:
+        markers = matching_paths(self.spark, f"{self.load_path('*')}/_SUCCESS")
+        folders = (f"{marker.removesuffix('_SUCCESS')}table=log" for marker in markers)
+        return [folder for folder in folders if exists(self.spark, folder)]
+
+    def _partitions(self, name: str) -> DataFrame:
         # The declared type keeps ids such as "007" as text; Spark reads an empty id back as null.
-        schema = schema or StructType.fromDDL(TABLE_SCHEMAS[name])
-        rows = read_or_empty(self.spark, self.path(name), schema)
-        return rows.fillna({_run_column(name): ""}).to(schema)
+        return self._open(self.path(name), name).fillna({_run_column(name): ""})
+
+    def _with_history(self, name: str, own: DataFrame) -> DataFrame:
+        inherited = self._inherited(name)
+        if self.history is not None and (runs := _runs_with_files(own)):
+            hidden = F.col(_run_column(name)).isin(*runs)
+            inherited = inherited.where(~hidden.eqNullSafe(True))
+        return inherited.unionByName(own, allowMissingColumns=True)
 
     def _inherited(self, name: str) -> DataFrame:
         if self.history is None:
             return empty_table(self.spark, TABLE_SCHEMAS[name])
-        return read_or_empty(self.spark, table_path(self.history, name), TABLE_SCHEMAS[name])
+        return self._open(table_path(self.history, name), name)
+
+    def _open(self, path: str, name: str) -> DataFrame:
+        opened = {} if self._running is None else self._listed
+        if path not in opened:
+            opened[path] = read_or_empty(self.spark, path, TABLE_SCHEMAS[name])
+        return opened[path]
+
+
+def _runs_with_files(partitions: DataFrame) -> set[str]:
+    """The run ids in a table's file names, which are escaped once as folder and once as URI."""
+    names = {file.split("/")[-2].partition("=")[2] for file in partitions.inputFiles()}
+    return {"" if name == _EMPTY_PARTITION else unquote(unquote(name)) for name in names}
 
 
 def _run_column(name: str) -> str:

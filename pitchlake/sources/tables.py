@@ -1,4 +1,4 @@
-"""Plain Parquet tables: the input folder of ``NAME.parquet`` tables, and the outputs of jobs."""
+"""Reading and writing plain Parquet tables."""
 
 from __future__ import annotations
 
@@ -10,49 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from pitchlake.schemas import BODY_KEY, ENTRY_KEY, TABLE_SCHEMAS
 from pitchlake.session import bundled_listing
 from pitchlake.workspace import exists
 
-_TEXT_TABLE_KEYS = {
-    "network_log": ENTRY_KEY,
-    "response_bodies": BODY_KEY,
-    "stored_objects": ("path",),
-}
-_FEW_SPLITS = 3
-
 
 def table_path(folder: str, name: str) -> str:
     """Where a table lies in an input folder; it may be one file or a folder of files."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One input table, under its declared schema."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
-
-
-def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    """Several input tables, in the order named."""
-    return [read_table(spark, folder, name) for name in names]
-
-
-def read_for_parsing(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """An input table of JSON or HTML text that is about to be parsed."""
-    return spread(read_table(spark, folder, name), _TEXT_TABLE_KEYS[name])
-
-
-def spread(scan: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give all cores a share of a scan that has only a few splits; larger scans are unchanged.
-
-    Text compresses tenfold, so a file too small for Spark to split can hold seconds of parsing.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() > min(_FEW_SPLITS, cores // 2):
-        return scan
-    return scan.repartition(cores, *keys)
-
-
 def read_or_empty(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """The Parquet table at ``path``, or an empty one with the same columns if there is none."""
     if not exists(spark, path):

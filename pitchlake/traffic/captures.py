@@ -2,67 +2,45 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlake.functions.times import time_literal
-from pitchlake.functions.urls import DEFAULT_SITE, LIVE, MONTH, SEASON, Site
-from pitchlake.operators.keyed import latest, lookup
+from pitchlake.functions.urls import DEFAULT_SITE, LIVE, MONTH, SEASON, Site, month_of_url
+from pitchlake.operators.keyed import flag_presence, latest, only_in
 from pitchlake.schemas import BODY_KEY
-from pitchlake.sources.tables import read_for_parsing, read_table, write_routed
-from pitchlake.traffic.responses import data_response_rows, first_per_month
-from pitchlake.workspace import scratch_folder, stage
+from pitchlake.sources.inputs import read_tables
+from pitchlake.sources.tables import write_routed
+from pitchlake.traffic.responses import data_response_rows, may_hold
+from pitchlake.workspace import staging_folder
 
-# What the captures of each step are loaded for, and the kind of response that they should bring.
+# What the captures of each step are loaded for.
 _SUBJECTS = {"seasons": "tournament_name", "matches": "season_id", "events": "match_id"}
-_KINDS = {"seasons": SEASON, "matches": MONTH, "events": LIVE}
 
 
 @dataclass(frozen=True)
 class Recording:
-    """Captures with their log and bodies. Steps and runs that share one read the log once.
+    """Captures with their log and bodies.
 
-    Opened for fewer ``steps``, it parses less of the log.
+    A step names the captures that it needs, and the log of no other capture is parsed. For each
+    page it gets the ``request_id`` of the first response that has a body, or null if none has.
     """
 
     captures: DataFrame
     log: DataFrame
     bodies: DataFrame
-    steps: Sequence[str] = tuple(_KINDS)
     site: Site = DEFAULT_SITE
 
     @classmethod
-    def read(
-        cls, spark: SparkSession, folder: str, *steps: str, site: Site = DEFAULT_SITE
-    ) -> Recording:
-        """Open the raw tables of an input folder, for the named steps or else for all."""
-        return cls(
-            read_table(spark, folder, "captures"),
-            read_for_parsing(spark, folder, "network_log"),
-            read_table(spark, folder, "response_bodies"),
-            steps or cls.steps,
-            site,
-        )
-
-    @cached_property
-    def responses(self) -> DataFrame:
-        """The requests that got a season, month or match response: a few percent of the log."""
-        kinds = [_KINDS[step] for step in self.steps]
-        return stage(
-            data_response_rows(self.log, "request_id", kinds=kinds, site=self.site)
-            .groupBy(*BODY_KEY, "kind", "url")
-            .agg(F.expr("min(pos) AS pos"), F.expr("max(pos) AS last_pos"))
-        )
+    def read(cls, spark: SparkSession, folder: str, site: Site = DEFAULT_SITE) -> Recording:
+        """Open the raw tables of an input folder."""
+        return cls(*read_tables(spark, folder, "captures", "network_log", "response_bodies"), site)
 
     def newest(self, step: str, before: datetime | None = None) -> DataFrame:
         """The newest capture of each tournament, season or match, according to the step."""
-        if step not in self.steps:
-            raise ValueError(f"This recording was not opened for the step {step!r}.")
         subject = _SUBJECTS[step]
         captures = self.captures.where((F.col("step") == step) & F.isnotnull(subject))
         if before:
@@ -70,39 +48,61 @@ class Recording:
         version = ["captured_at", "capture_id"]
         return latest(captures.select(subject, *version, "page_url"), [subject], version)
 
-    def month_urls(self) -> DataFrame:
-        """Per capture and ``date``, the ``url`` of the first month response."""
-        return first_per_month(self.responses).select("capture_id", "date", "url")
+    def season_pages(self, due: DataFrame) -> DataFrame:
+        """Per ``due`` capture with a season response, its ``url`` and ``request_id``."""
+        page = ("min_by(url, first) AS url", "min(served).request_id AS request_id")
+        return self._urls(due, SEASON).groupBy("capture_id").agg(*map(F.expr, page))
+
+    def month_pages(self, due: DataFrame) -> DataFrame:
+        """Per ``due`` capture and ``date``, the first month response's ``url`` and its request."""
+        return (
+            self._urls(due, MONTH)
+            .groupBy("capture_id", month_of_url(F.col("url")).alias("date"))
+            .agg(*_page("min_by", "first"))
+            .where("date IS NOT NULL")
+        )
 
-    def match_urls(self) -> DataFrame:
-        """Per capture, the ``url`` of the last match page; earlier ones are leftovers."""
-        pages = self.responses.where(F.col("kind") == LIVE)
-        return pages.groupBy("capture_id").agg(F.expr("max_by(url, last_pos) AS url"))
+    def match_pages(self, due: DataFrame) -> DataFrame:
+        """Per ``due`` capture, the last match ``url`` and its request; others are leftovers."""
+        return self._urls(due, LIVE).groupBy("capture_id").agg(*_page("max_by", "last"))
 
-    def with_first_body(self, plan: DataFrame, kind: str) -> DataFrame:
-        """Add ``body`` to the rows of a plan that have no ``reason`` against being processed.
+    def with_body(self, plan: DataFrame) -> DataFrame:
+        """Replace ``request_id`` by ``body`` in a plan of distinct rows.
 
-        ``plan`` has distinct rows with a ``capture_id`` and, except for season pages, a ``url``.
-        The body is that of the capture's first such response that has one, else null.
+        Rows with a ``reason`` against being processed get none, and so do those that lack a
+        response or its body, which get that as their reason.
 
-        The wanted requests are settled on narrow rows and written apart from the idle rows. If
-        they are few, Spark broadcasts them and unwanted bodies never leave the scan.
+        The wanted rows are written apart from the idle ones. If they are few, Spark broadcasts them
+        and unwanted bodies never leave the scan. No body is shuffled more than once.
         """
-        place = ["capture_id"] if kind == SEASON else ["capture_id", "url"]
-        offered = self.responses.where(f"kind = '{kind}' AND request_id IS NOT NULL").selectExpr(
-            *place, "true AS due", "request_id", "pos"
-        )
+        lacking = "if(url IS NULL, 'no_response', if(request_id IS NULL, 'no_body', NULL))"
         parts = write_routed(
-            lookup(plan.selectExpr("*", "reason IS NULL AS due"), offered, [*place, "due"]),
-            scratch_folder(plan.sparkSession, "plan"),
-            F.expr("if(request_id IS NULL, 'idle', 'wanted')"),
-            {"idle": plan.columns, "wanted": [*plan.columns, "request_id", "pos"]},
+            plan.withColumn("reason", F.coalesce("reason", F.expr(lacking))),
+            staging_folder(plan.sparkSession),
+            F.expr("if(reason IS NULL, 'wanted', 'idle')"),
+            dict.fromkeys(["wanted", "idle"], plan.columns),
         )
         bodies = self.bodies.where("body IS NOT NULL").select(*BODY_KEY, "body")
-        found = (
-            bodies.join(parts["wanted"], list(BODY_KEY))
-            .unionByName(parts["wanted"].select(plan.columns), allowMissingColumns=True)
-            .groupBy(plan.columns)
-            .agg(F.expr("min_by(body, pos) AS body"))
+        found = parts["wanted"].join(bodies, list(BODY_KEY)).dropDuplicates(plan.columns)
+        return found.unionByName(parts["idle"], allowMissingColumns=True).drop("request_id")
+
+    def _urls(self, due: DataFrame, kind: str) -> DataFrame:
+        """Per capture and URL: its ``first`` and ``last`` place, and which request ``served``."""
+        log = only_in(self.log.where(may_hold([kind])), due, ["capture_id"])
+        responses = data_response_rows(log, "request_id", kinds=[kind], site=self.site)
+        return (
+            flag_presence(responses, self.bodies.where("body IS NOT NULL"), BODY_KEY, "has_body")
+            .groupBy("capture_id", "url")
+            .agg(
+                F.expr("min(pos) AS first"),
+                F.expr("max(pos) AS last"),
+                F.expr("min(struct(pos, request_id)) FILTER (WHERE has_body) AS served"),
+            )
         )
-        return found.unionByName(parts["idle"], allowMissingColumns=True)
+
+
+def _page(choose: str, place: str) -> list[Column]:
+    return [
+        F.expr(f"{choose}(url, {place}) AS url"),
+        F.expr(f"{choose}(served.request_id, {place}) AS request_id"),
+    ]

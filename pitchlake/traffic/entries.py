@@ -10,7 +10,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchlake.functions.json import json_type, with_json
+from pitchlake.functions.json import json_type, typed_entries, with_json
 from pitchlake.schemas import ENTRY_KEY
 from pitchlake.sources.tables import write_routed
 
@@ -72,34 +72,34 @@ def responses(log: DataFrame, *columns: str) -> DataFrame:
 
 
 def flatten(log: DataFrame) -> DataFrame:
-    """Every entry once, with the common fields as columns and all params in the map ``params``.
+    """Every entry once, with the common fields as columns and all ``params`` as variants.
 
     A param named like a fixed column takes its place, even with a null value. ``readable`` tells
     the entries that have columns from those that only have their raw ``message``.
     """
-    typed = _params_schema(["request_id", "url", "status"])
-    fields = f"""message struct<method: string, webview: string,
-        params: struct<level: string, method: string, webview: string, {typed}>>"""
-    all_params = F.from_json("message", "message struct<params: map<string, string>>")
-    entries = with_json(log.distinct(), "message", fields, "entry").withColumn(
-        "params", all_params["message"]["params"]
-    )
+    fields = "message struct<method: string, webview: string, params: map<string, variant>>"
     own = {"level": "level", "method": "entry.message.method", "webview": "entry.message.webview"}
+    wanted = [*(f"{name} string" for name in own), _params_schema(["request_id", "url", "status"])]
+    entries = (
+        with_json(log.dropDuplicates(ENTRY_KEY), "message", fields, "entry")
+        .withColumn("params", F.col("entry.message.params"))
+        .withColumn("typed", F.expr(typed_entries("params", ", ".join(wanted))))
+    )
     return entries.selectExpr(
         *ENTRY_KEY,
         "timestamp AS event_timestamp",
         *(
-            f"if(map_contains_key(params, '{name}'), entry.message.params.{name}, {value}) {name}"
+            f"if(map_contains_key(params, '{name}'), typed.{name}, {value}) AS {name}"
             for name, value in own.items()
         ),
-        "entry.message.params.requestId AS request_id",
-        "entry.message.params.response.url AS response_url",
-        "entry.message.params.response.status AS response_status",
-        "array_size(array_distinct(map_keys(params))) AS param_count",
+        "typed.requestId AS request_id",
+        "typed.response.url AS response_url",
+        "typed.response.status AS response_status",
+        "array_size(map_keys(params)) AS param_count",
         "params",
         "run_id",
         "message",
-        "entry.message.params IS NOT NULL AS readable",
+        "params IS NOT NULL AS readable",
     )
 
 
@@ -121,10 +121,10 @@ def write_flattened(log: DataFrame, location: str) -> DataFrame:
 def spread_params(flat: DataFrame, keys: Iterable[str]) -> DataFrame:
     """Give the named params of flattened entries a text column each, as `param_keys` lists them."""
     params = F.col("params")
-    columns = {key: params[key] for key in keys}
+    columns = {key: params[key].cast("string") for key in keys}
     for key in columns.keys() & set(flat.columns):
         own = F.col(key).cast("string")
-        columns[key] = F.when(F.map_contains_key(params, key), params[key]).otherwise(own)
+        columns[key] = F.when(F.map_contains_key(params, key), columns[key]).otherwise(own)
     return flat.withColumns(columns)
 
 
@@ -138,7 +138,7 @@ def param_keys(log: DataFrame) -> DataFrame:
         .distinct()
     )
     return (
-        shapes.select("method", F.inline(F.array_distinct("shape")))
+        shapes.select("method", F.inline("shape"))
         .groupBy("method", F.col("key").alias("param"))
         .agg(
             F.count("*").alias("entries"),

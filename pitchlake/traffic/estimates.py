@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchlake.operators.keyed import add_up
 from pitchlake.schemas import BODY_KEY
 from pitchlake.traffic.entries import (
     RESPONSE,
@@ -34,7 +35,7 @@ def distinct_urls(log: DataFrame) -> DataFrame:
     """
     hashed = response_rows(log, "run_id", "url").withColumn("url", F.xxhash64("url"))
     sketch = F.theta_sketch_agg("url", _DISTINCT_SKETCH_BITS)
-    return (
+    totals = (
         hashed.distinct()
         .rollup("run_id")
         .agg(
@@ -42,6 +43,8 @@ def distinct_urls(log: DataFrame) -> DataFrame:
             F.theta_sketch_estimate(sketch).alias("distinct_urls"),
         )
     )
+    # A rollup of no rows has no total.
+    return add_up(["run_id"], totals, log.sparkSession.sql("SELECT string(NULL) AS run_id"))
 
 
 def wait_quantiles(log: DataFrame) -> DataFrame:

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchlake.sources.tables import read_for_parsing, read_table
+from pitchlake.sources.inputs import read_table
 from pitchlake.traffic import entries, estimates, reports, responses
 from pitchlake.workspace import scratch_folder
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_for_parsing(spark, data_dir, "network_log")
+    return read_table(spark, data_dir, "network_log")
 
 
 def netlog_flatten(spark: SparkSession, data_dir: str, *, location: str | None = None) -> DataFrame:

@@ -92,13 +92,13 @@ def missing_bodies(log: DataFrame, bodies: DataFrame, site: Site = DEFAULT_SITE)
 
 
 def request_timings(log: DataFrame) -> DataFrame:
-    """One record per request, assembled from its sends, answers, finishes and failures."""
+    """One record per request, assembled from its sends, answers, finishes and failures.
+
+    Repeated rows matter to the number of sends alone, so one aggregate does all the work.
+    """
     columns = ["request_id", "request_url", "status", "size_bytes"]
-    entries = (
-        parse_entries(log, *columns)
-        .where(F.col("method").isin(SEND, RESPONSE, FINISH, FAILURE) & F.isnotnull("request_id"))
-        .select(*ENTRY_KEY, "timestamp", "method", *columns)
-        .distinct()
+    entries = parse_entries(log, *columns).where(
+        F.col("method").isin(SEND, RESPONSE, FINISH, FAILURE) & F.isnotnull("request_id")
     )
 
     def first(method: str, column: str) -> str:
@@ -106,7 +106,7 @@ def request_timings(log: DataFrame) -> DataFrame:
 
     aggregates = [
         f"max_by(request_url, pos) FILTER (WHERE method = '{SEND}') AS url",
-        f"count_if(method = '{SEND}') AS sends",
+        f"bigint(size(collect_set(pos) FILTER (WHERE method = '{SEND}'))) AS sends",
         f"{first(RESPONSE, 'status')} AS status",
         f"{first(RESPONSE, 'timestamp')} - {first(SEND, 'timestamp')} AS wait_ms",
         f"{first(FINISH, 'size_bytes')} AS size_bytes",

@@ -14,15 +14,20 @@ from pitchlake.traffic.entries import RESPONSE, may_mention, response_rows, resp
 from pitchlake.workspace import stage
 
 ALL_KINDS = tuple(URL_RULES)
+_ANCHOR_BYTES = (64, 32, 16, 8, 4, 2, 1, 0)
+
+
+def may_hold(kinds: Sequence[str]) -> Column:
+    """A cheap test of a log row: could it be a response of one of those kinds?"""
+    return may_mention(*(URL_RULES[kind].word for kind in kinds)) & may_mention(RESPONSE)
 
 
 def data_response_rows(
     log: DataFrame, *columns: str, kinds: Sequence[str] = ALL_KINDS, site: Site = DEFAULT_SITE
 ) -> DataFrame:
     """Entry key, ``url``, named columns and ``kind`` of responses of those kinds, with repeats."""
-    screened = log.where(may_mention(*(URL_RULES[kind].word for kind in kinds)))
     return (
-        response_rows(screened, "url", *columns)
+        response_rows(log.where(may_hold(kinds)), "url", *columns)
         .withColumn("kind", site.kind(F.col("url")))
         .where(F.col("kind").isin(*kinds))
     )
@@ -110,32 +115,39 @@ def response_records(
 def contained_in_targets(log: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """Pair each month or match URL with the capture's responses whose URL occurs within it.
 
-    Testing every response against every target would be quadratic in the capture. Instead each
-    target is cut into the substrings that have the first character and the length of some URL of
-    its capture, and those are joined by equality. How many there are depends on the target's own
-    length, not on the size of the capture.
+    Testing every response against every target would be quadratic in the capture. Instead a URL is
+    known by its last bytes, up to 64. A target lists its stretches that have the width and the last
+    byte of some such anchor in its capture, a number linear in its length. The two are joined by
+    equality, and what meets is tested in full.
     """
-    logged = stage(responses(log, "url"))
-    targets = logged.where(site.kind(F.col("url")).isin(MONTH, LIVE))
-    shapes = logged.groupBy("capture_id", F.expr("left(url, 1) AS head")).agg(
-        F.expr("sort_array(collect_set(length(url))) AS sizes")
+    width = " ".join(f"WHEN octet_length(url) >= {n} THEN {n}" for n in _ANCHOR_BYTES)
+    logged = stage(
+        responses(log, "url").selectExpr(
+            "*",
+            f"CASE {width} END AS width",
+            "substring(binary(url), octet_length(url) - width + 1, width) AS anchor",
+        )
     )
-    starts = """if(head = '', array(1), array_compact(transform(
-        split(target_url, ''), (letter, place) -> if(letter = head, place + 1, NULL))))"""
-    substrings = """array_distinct(transform(
-        filter(starts, start -> start + size - 1 <= length(target_url)),
-        start -> substring(target_url, start, size)))"""
-    # Dropping repeated targets after the join also spreads a large capture before it is cut up.
-    candidates = (
-        lookup(targets, shapes, ["capture_id"], "inner")
-        .where("contains(url, head)")
-        .withColumn("sizes", F.expr("filter(sizes, size -> size <= octet_length(url))"))
-        .selectExpr("capture_id", "url AS target_url", "head", "sizes")
-        .distinct()
-        .selectExpr("capture_id", "target_url", "sizes", f"{starts} AS starts")
-        .selectExpr("* EXCEPT (sizes)", "explode(sizes) AS size")
-        .selectExpr("capture_id", "target_url", f"explode({substrings}) AS url")
+    targets = (
+        logged.where(site.kind(F.col("url")).isin(MONTH, LIVE))
+        .groupBy("capture_id", F.col("url").alias("target_url"))
+        .agg(F.min("pos").alias("target"))
     )
-    return salted_join(logged, candidates, ["capture_id", "url"]).selectExpr(
-        "capture_id", "target_url", "pos", "url", "url = target_url AS is_equal"
+    shapes = logged.groupBy("capture_id", "width").agg(
+        F.expr("collect_set(substring(anchor, -1)) AS endings")
+    )
+    anchors = """array_distinct(transform(
+        filter(sequence(width, length(bytes)),
+               stop -> array_contains(endings, substring(bytes, stop, least(width, 1)))),
+        stop -> substring(bytes, stop - width + 1, width)))"""
+    stretches = (
+        lookup(targets.withColumn("bytes", F.expr("binary(target_url)")), shapes, ["capture_id"])
+        .where("width <= length(bytes)")
+        .selectExpr("capture_id", "target", f"explode({anchors}) AS anchor")
+    )
+    met = salted_join(logged, stretches, ["capture_id", "anchor"])
+    return (
+        lookup(met, targets, ["capture_id", "target"], "inner")
+        .where("contains(target_url, url)")
+        .selectExpr("capture_id", "target_url", "pos", "url", "url = target_url AS is_equal")
     )

@@ -9,7 +9,9 @@ from __future__ import annotations
 import atexit
 import os
 import uuid
-from contextlib import suppress
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
+from contextvars import ContextVar
 from functools import cache
 from weakref import WeakKeyDictionary
 
@@ -20,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pitchlake.session import is_local
 
 _STAGED_PATHS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_BLOCK_PATHS: ContextVar[list[str]] = ContextVar("paths staged within the current block")
 
 
 def hadoop_path(spark: SparkSession | SparkContext, path: str):
@@ -71,10 +74,30 @@ def _own_folder(context: SparkContext, shared: str) -> str:
     return path
 
 
+def staging_folder(spark: SparkSession) -> str:
+    """A `scratch_folder` for an intermediate table, which an enclosing `transient` block frees."""
+    path = scratch_folder(spark, "stage")
+    _BLOCK_PATHS.get([]).append(path)
+    return path
+
+
+@contextmanager
+def transient(spark: SparkSession) -> Iterator[None]:
+    """Free, at the end of the block, all tables that were staged within it."""
+    paths: list[str] = []
+    outer = _BLOCK_PATHS.set(paths)
+    try:
+        yield
+    finally:
+        _BLOCK_PATHS.reset(outer)
+        for path in paths:
+            _free(spark, path)
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, now, and return them as a table without lineage."""
     spark = rows.sparkSession
-    path = scratch_folder(spark, "stage")
+    path = staging_folder(spark)
     rows.write.parquet(path)
     staged = spark.read.schema(rows.schema).parquet(path)
     _STAGED_PATHS[staged] = path
@@ -99,5 +122,9 @@ def discard(*tables: DataFrame | None) -> None:
     for staged in tables:
         path = None if staged is None else _STAGED_PATHS.pop(staged, None)
         if path:
-            file_system, target = hadoop_path(staged.sparkSession, path)
-            file_system.delete(target, True)
+            _free(staged.sparkSession, path)
+
+
+def _free(spark: SparkSession, staged_path: str) -> None:
+    file_system, target = hadoop_path(spark, staged_path)
+    file_system.delete(target, True)

@@ -1,7 +1,7 @@
 import pytest
 
 from tests import handmade
-from tests.support import sample_folder, start_session
+from tests.support import assert_scalable, sample_folder, start_session, written_plans
 
 
 @pytest.fixture(scope="session")
@@ -19,3 +19,11 @@ def odd_folder(tmp_path_factory) -> str:
 def mixed_folder(tmp_path_factory) -> str:
     """The sample tables with the hand-made rows added."""
     return handmade.odd_tables().write(tmp_path_factory.mktemp("mixed"), sample_folder("sf0.01"))
+
+
+@pytest.fixture
+def scalable_writes():
+    """Fail the test if any table that it writes has a plan that would not scale."""
+    with written_plans() as plans:
+        yield
+    assert_scalable(*plans)

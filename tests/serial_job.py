@@ -84,8 +84,9 @@ class SerialJob:
         self.paths = {row["path"] for row in stored["stored_objects"]}
         self.documents, self.statuses, self.items = {}, {}, set()
 
-    def run(self, run_id: str, as_of: datetime, force=False, before=datetime.max) -> SerialJob:
-        self.run_id, self.force = run_id, force
+    def run(self, run_id: str, as_of: datetime, force=False, before=datetime.max, **only):
+        """``only`` may name a tournament, a season and a match."""
+        self.run_id, self.force, self.only, self.statuses = run_id, force, only, {}
         self.visible = [capture for capture in self.captures if capture["captured_at"] < before]
         self._seasons()
         self._matches()
@@ -95,6 +96,16 @@ class SerialJob:
     def starts(self) -> dict:
         return {row["id"]: row["starttime"] for row in self.fixtures if row["id"] is not None}
 
+    def _wanted(self, **values: object) -> bool:
+        return all(self.only.get(name, value) == value for name, value in values.items())
+
+    def _chosen_seasons(self) -> list[dict]:
+        return [
+            row
+            for row in self.seasons
+            if self._wanted(tournament=row["tournament_name"], season=row["id"])
+        ]
+
     def _newest(self, step: str, column: str) -> dict:
         return {c[column]: c for c in self.visible if c["step"] == step and c[column] is not None}
 
@@ -106,7 +117,7 @@ class SerialJob:
     def _seasons(self) -> None:
         known = {row["tournament_name"] for row in self.seasons}
         for name, capture in self._newest("seasons", "tournament_name").items():
-            if name in known and not self.force:
+            if (name in known and not self.force) or not self._wanted(tournament=name):
                 continue
             loaded = self._loaded(capture, "/regions/")
             pages = [body for url, body in loaded if len(url) > 100 and body is not None]
@@ -125,7 +136,8 @@ class SerialJob:
     def _matches(self) -> None:
         newest, found = self._newest("matches", "season_id"), []
         stored = {(row["season_id"], row["date"]) for row in self.routes}
-        for season_id, prefix in {(row["id"], row["season_prefix"]) for row in self.seasons}:
+        seasons = {(row["id"], row["season_prefix"]) for row in self._chosen_seasons()}
+        for season_id, prefix in seasons:
             capture = newest.get(season_id)
             loaded, months = self._loaded(capture, "/tournaments/", "&isAggregate=false"), {}
             for url, _ in loaded:
@@ -140,16 +152,19 @@ class SerialJob:
                 match_id, run = match.get("id"), {"run_id": self.run_id}
                 path = f"{prefix.removesuffix('/')}/{date}/{match_id}"
                 place = {"match_path": path, "date": date, "season_id": season_id}
-                self.fixtures.append({"id": match_id, "starttime": match.get("starttime"), **run})
+                fields = {name: match.get(name) for name in ("id", "starttime", "status")}
+                self.fixtures.append(fields | run)
                 self.routes.append({"match_id": match_id, **place, **run})
                 self.items.add((self.run_id, "month", f"{season_id}/{date}"))
 
     def _events(self, as_of: datetime) -> None:
         newest, starts = self._newest("events", "match_id"), self.starts()
         existing = set(self.paths)
-        known = {row["id"] for row in self.seasons}
+        known = {row["id"] for row in self._chosen_seasons()}
         for route in (row for row in self.routes if row["season_id"] in known):
             key = match_id, path = route["match_id"], route["match_path"]
+            if not self._wanted(match=match_id):
+                continue
             status = _status_by_time(starts.get(match_id), as_of)
             if not status and f"{path}/events.json" in existing and not self.force:
                 status = "skipped"

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import math
 import os
+import re
+import tempfile
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from pitchlake.schemas import TABLE_SCHEMAS
 from pitchlake.session import build_session
 
 
@@ -23,6 +25,7 @@ def start_session() -> SparkSession:
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "6g",
         "spark.buffer.pageSize": "1m",
+        "spark.checkpoint.dir": tempfile.mkdtemp(prefix="pitchlake-tests-"),
     }
     spark = build_session("local[*]", settings)
     spark.sparkContext.setLogLevel("ERROR")
@@ -53,11 +56,9 @@ def sample_folder(name: str) -> str:
 def run_sql(folder: str, text: str) -> tuple[list[str], list[tuple]]:
     """Column names and rows of a DuckDB query over the tables in a folder."""
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
-            path = Path(folder) / f"{name}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(name)
+        for path in Path(folder).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.read_parquet(str(files)).create_view(path.stem)
         result = connection.sql(text)
         return result.columns, result.fetchall()
 
@@ -67,6 +68,26 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """The plans of all tables that are written within the block, intermediate ones included."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments, **options):
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", record):
+        yield plans
+
+
+def assert_scalable(*plans: str) -> None:
+    """No plan pairs all rows, gathers a table in one task, or calls Python row by row."""
+    unscalable = "CartesianProduct|BroadcastNestedLoopJoin|SinglePartition|BatchEvalPython"
+    for plan in plans:
+        assert not re.findall(rf"{unscalable}|Coalesce 1\n(?!.*LocalTableScan)", plan), plan
+
+
 def assert_matches_sql(result: DataFrame, folder: str, text: str) -> None:
     """The result has the statement's columns and, in any order, its rows."""
     columns, rows = run_sql(folder, text)

@@ -1,9 +1,12 @@
-"""The commands that list and run ready-made queries."""
+"""The commands that load log files, run the job, and list and run ready-made queries."""
+
+import json
 
 import pytest
 
 from pitchlake.catalog import all_queries
 from pitchlake.cli import main
+from tests import handmade
 from tests.support import assert_same_rows
 
 
@@ -23,3 +26,30 @@ def test_a_stream_query_resumes_from_its_location(spark, odd_folder, tmp_path):
 def test_a_location_is_refused_where_nothing_is_kept(odd_folder):
     with pytest.raises(SystemExit, match="no --location"):
         main(["query", "run_options", "--data", odd_folder, "--location", "unused"])
+
+
+def test_from_log_files_through_the_job_to_reports_on_its_store(spark, tmp_path):
+    tables = handmade.Tables()
+    payload = handmade.month_payload(*({"id": n, "status": "finished"} for n in (1, 2)))
+    page = handmade.match_page(1, handmade.match_data(handmade.event(7), handmade.event(8)))
+    tables.capture("seasons", "Cup", (handmade.season_url(), handmade.season_page(s1=2024)))
+    tables.capture("matches", "s1", (handmade.month_url("202502"), payload))
+    tables.capture("events", 1, (handmade.match_url(1), page))
+    tables.season("Old Cup", "s0")
+    lines = [*map(json.dumps, tables.rows.pop("network_log")), "{half a line"]
+    (tmp_path / "log.json").write_text("\n".join(lines))
+    folder, store = tables.write(tmp_path), f"{tmp_path}/store"
+
+    main(["load", f"{folder}/log.json", "--captures", folder, "--store", store])
+    main(["run", "--loaded-log", "--captures", folder, "--store", store])
+
+    def report(name, *options):
+        output = f"{folder}/{name}{len(options)}"
+        main(["query", name, "--data", store, "--output", output, *options])
+        return spark.read.parquet(output)
+
+    new, old = ("Cup", "s1", 2, 2, 1, 0.5), ("Old Cup", "s0", 0, 0, 0, None)
+    assert_same_rows(report("season_coverage"), [new])
+    assert_same_rows(report("season_coverage", "--history", folder), [new, old])
+    assert_same_rows(report("match_events_table").select("match_id", "event_id"), [(1, 7), (1, 8)])
+    assert report("data_responses").count() == 3

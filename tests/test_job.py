@@ -16,12 +16,14 @@ from pitchlake.plans.queries import TRIAL_RUN, TRIAL_TIME
 from pitchlake.plans.run import STATUSES, Run
 from pitchlake.plans.selection import matches_for_runs, select_matches
 from pitchlake.sources.store import MANAGED_TABLES, Store
-from pitchlake.sources.tables import read_tables
+from pitchlake.sources.inputs import read_tables
 from pitchlake.traffic.captures import Recording
 from tests import handmade
 from tests.serial_job import SerialJob, event_count
 from tests.support import assert_same_rows
 
+pytestmark = pytest.mark.usefixtures("scalable_writes")
+
 RUN_ID = TRIAL_RUN.run_id
 
 
@@ -74,8 +76,7 @@ def test_full_run_matches_the_serial_job(finished, serial):
 def test_documents_are_whole_ascii_files_inside_the_store(finished, serial):
     store = finished[1]
     written = {path: json.loads(text) for path, text in files_of(store).items()}
-    (confined,) = (path for path in written if path.startswith("%"))
-    written["../up/s3/202503/28"] = written.pop(confined)
+    written["../up/s3/202503/28"] = written.pop("%~../up/s3/202503/28")
     assert written == serial.documents
     assert written["Cup/9/202502/1"]["matchCentreData"]["home"]["name"] == "N'Golé Town 😀"
 
@@ -86,8 +87,9 @@ def test_documents_are_whole_ascii_files_inside_the_store(finished, serial):
 
 def test_fixtures_keep_further_fields_and_the_order_of_capture(finished, serial):
     new = finished[1].merged_table("monthly_matches").where(f"run_id = '{RUN_ID}'")
-    assert "coverage" in new.columns and not {"incidents", "bets"} & set(new.columns)
-    assert new.where("id IS NULL AND coverage = '2'").count() >= 1
+    added = {row.key for row in new.selectExpr("explode(new_fields)").select("key").collect()}
+    assert "coverage" in added and not {"incidents", "bets"} & {*added, *new.columns}
+    assert new.where("id IS NULL AND to_json(new_fields.coverage) = '2'").count() >= 1
     expected = [row["id"] for row in serial.fixtures if row["run_id"] == RUN_ID]
     assert sorted(new.select("pos", "id").collect()) == list(enumerate(expected))
 
@@ -96,10 +98,11 @@ def test_outcomes_and_reports_are_recorded(spark, mixed_folder, finished, serial
     store = finished[1]
     reasons = queries.run_outcome_reasons(spark, mixed_folder, location=store.location).collect()
     assert {(row.unit, row.reason) for row in reasons if row.status == "failed"} == {
-        *(("tournament", reason) for reason in ("no_page", "no_selector", "bad_option")),
+        *(("tournament", reason) for reason in ("no_response", "no_body")),
+        *(("tournament", reason) for reason in ("no_select", "bad_option")),
         *(("month", reason) for reason in ("no_body", "bad_json")),
         *(("match", reason) for reason in ("bad_start", "no_capture", "no_response", "no_body")),
-        *(("match", reason) for reason in ("no_script", "bad_payload")),
+        *(("match", reason) for reason in ("no_id", "no_script", "bad_payload")),
     }
     statuses = Counter(serial.statuses.values())
     events = run_job(store, Recording.read(spark, mixed_folder), TRIAL_RUN)[-1]
@@ -109,6 +112,52 @@ def test_outcomes_and_reports_are_recorded(spark, mixed_folder, finished, serial
     assert events.seconds > 0
 
 
+def test_every_failure_is_logged_once_with_its_reason_and_capture(spark, odd_folder, tmp_path):
+    captures = {
+        (row["step"], row.get(subject)): row
+        for row in handmade.odd_tables().rows["captures"]
+        for subject in ("tournament_name", "season_id", "match_id")
+    }
+    tournaments = {"bad option": "bad_option", "empty page": "no_select", "no log": "no_response"}
+    months = {"9/202504": "bad_json", "9b/202502": "no_body"}
+    matches = {3: "no_script", 5: "no_body", 9: "no_response"}
+    taken = [
+        *(("seasons", name, None, reason, name) for name, reason in tournaments.items()),
+        *(("matches", item, None, reason, item.split("/")[0]) for item, reason in months.items()),
+        *(("events", f"Cup/9/202502/{n}", n, reason, n) for n, reason in matches.items()),
+    ]
+    expected = [
+        *((*row, captures[row[0], subject]["capture_id"]) for *row, subject in taken),
+        *(("events", f"Cup/9/202502/{n}", n, "bad_start", None) for n in (6, 7, 8, 10)),
+        *(("events", f"Cup/9/{date}/None", None, "no_id", None) for date in (202502, 202503)),
+        ("events", "bare/202501/23", 23, "no_capture", None),
+        ("events", "Cup/9b/202501/24", 24, "no_capture", None),
+    ]
+    for _ in ("first", "again"):
+        logged = queries.run_failure_log(spark, odd_folder, location=str(tmp_path))
+        assert_same_rows(logged, expected)
+
+
+def test_runs_for_one_match_season_or_tournament_touch_nothing_else(spark, odd_folder, tmp_path):
+    job, expected = SerialJob(odd_folder), []
+    runs = {"run-match": {"match": 1}, "run-season": {"season": "10"}, "run-all": {}}
+    for run_id, only in runs.items():
+        job.run(run_id, TRIAL_TIME, force=bool(only), tournament="Cup", **only)
+        own = (row for row in job.routes if row["run_id"] == run_id)
+        written = Counter((row["match_id"], row["match_path"]) for row in own)
+        for key in written.keys() | job.statuses.keys():
+            status = job.statuses.get(key)
+            events = event_count(job.documents[key[1]]) if status == "saved" else None
+            expected.append((run_id, *key, written[key], status, events))
+    result = queries.filtered_full_run(
+        spark, odd_folder, tournament="Cup", season="10", match="1", location=str(tmp_path)
+    )
+    assert_same_rows(result, expected)
+    store = Store(spark, str(tmp_path))
+    assert files_of(store).keys() == job.documents.keys()
+    assert_same_rows(store.table("scrape_runs").select("tournaments").distinct(), [("Cup",)])
+
+
 def test_a_restarted_run_leaves_what_an_unbroken_one_does(
     spark, mixed_folder, finished, serial, tmp_path, caplog
 ):

@@ -1,17 +1,17 @@
 """What jobs write besides the rows that they return: quarantines, lists and dynamic tables."""
 
 import json
-
-from pyspark.sql import Row
+from decimal import Decimal
 
 from pitchlake.analytics.queries import match_events_table
 from pitchlake.extract.dynamic import widen
 from pitchlake.extract.queries import month_payload_dynamic_table, month_payload_strict_check
 from pitchlake.reports.queries import artifact_validation
 from pitchlake.sources.queries import compact_fixtures
-from pitchlake.sources.tables import read_tables, small_table
+from pitchlake.sources.inputs import read_tables
+from pitchlake.sources.tables import small_table
 from pitchlake.traffic.entries import spread_params
-from pitchlake.traffic.queries import netlog_flatten
+from pitchlake.traffic.queries import netlog_flatten, url_substring_lookup
 from pitchlake.traffic.responses import response_records
 from tests import handmade
 from tests.support import assert_same_rows, run_sql, sample_folder
@@ -76,7 +76,7 @@ def test_dynamic_table_holds_every_value_of_the_sample_payloads(spark):
         for pos, match in enumerate(json.loads(matches or "[]")):
             row = stored.pop((capture_id, request_id, pos))
             for key in match.keys() - {"incidents", "bets"}:
-                assert row[key] in (match[key], json.dumps(match[key]))
+                assert row[key] == match[key] or json.loads(str(row[key])) == match[key]
     assert not stored and not {"incidents", "bets"} & set(table.columns)
 
 
@@ -89,16 +89,36 @@ def test_dynamic_table_takes_up_odd_fields(spark, tmp_path):
     tables.capture("matches", "9", (handmade.month_url("202501"), handmade.month_payload(*matches)))
     table = month_payload_dynamic_table(spark, tables.write(tmp_path))
     types = dict(table.dtypes)
-    assert (types["id"], types["odds"], types["never"]) == ("bigint", "double", "string")
+    assert (types["id"], types["odds"], types["never"]) == ("bigint", "bigint", "string")
     assert len(types) == 3 + len({"starttime"}.union(*matches))
     assert_same_rows(
         table.select("match_pos", "odds", "mixed", "`a.b`"),
-        [(0, 2.0, "[1]", Row([1.5])), (1, None, "text", None)],
+        [(0, 2, "[1]", '{"c d":[1.5]}'), (1, None, '"text"', None)],
+    )
+
+
+def test_any_number_of_fields_get_columns_of_types_that_lose_nothing(spark):
+    many = {f"field{number}": number for number in range(600)}
+    matches = [
+        {**many, "exact": 9007199254740993, "huge": 1e300, "by_id": dict.fromkeys(range(700), 1)},
+        {"exact": 0.25, "huge": 1},
+    ]
+    texts = small_table(spark, [{"text": json.dumps(match)} for match in matches], "text string")
+    wide = widen(texts.selectExpr("parse_json(text)::map<string, variant> AS fields"), "fields")
+    others = {"exact": "decimal(18,2)", "huge": "double", "by_id": "variant"}
+    assert dict(wide.dtypes) == dict.fromkeys(many, "bigint") | others
+    assert_same_rows(
+        wide.select("field599", "exact", "huge"),
+        [(599, Decimal(9007199254740993), 1e300), (None, Decimal("0.25"), 1.0)],
     )
 
 
-def test_fields_beyond_the_column_limit_are_kept_in_a_map(spark):
-    rows = spark.sql("VALUES (1, map('a', 'x', 'b', 'y')), (2, map('b', 'z')) AS t(id, fields)")
-    wide = widen(rows, "fields", limit=1)
-    assert wide.columns == ["id", "b", "other_fields"]
-    assert_same_rows(wide, [(1, "y", {"a": "x"}), (2, "z", {})])
+def test_urls_of_every_length_are_found_within_a_very_long_target(spark, tmp_path):
+    middle = "é".join(map(str, range(6000)))
+    target = f"{handmade.SITE}/matches/{middle}/live"
+    inside = [middle[size : 2 * size] for size in (*range(70), *range(500, 14_000, 500))]
+    near_misses = [f"x{url}" for url in inside[1:]]
+    tables = handmade.Tables()
+    tables.capture("events", 1, *((url, None) for url in [target, *inside, *near_misses]))
+    found = url_substring_lookup(spark, tables.write(tmp_path)).select("url", "is_equal")
+    assert_same_rows(found, [(url, url == target) for url in [target, *inside]])

@@ -5,18 +5,26 @@ import re
 import pytest
 
 from pitchlake.catalog import all_queries
-from tests.support import physical_plan, sample_folder, settings
+from tests.support import physical_plan, sample_folder, settings, written_plans
 
 
 @pytest.fixture
 def plan_of(spark):
+    """The plans of all that a query writes, and of its result."""
+
+    def plans_of(name: str) -> str:
+        with written_plans() as plans:
+            result = all_queries()[name](spark, sample_folder("sf0.001"))
+        return "\n".join([*plans, physical_plan(result)])
+
     with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
-        yield lambda name: physical_plan(all_queries()[name](spark, sample_folder("sf0.001")))
+        yield plans_of
 
 
 @pytest.mark.parametrize(
     "name",
     [
+        "netlog_flatten",
         "request_timings",
         "host_traffic",
         "month_payload_matches",
@@ -29,6 +37,12 @@ def test_each_text_is_parsed_in_one_place(plan_of, name):
     assert plan_of(name).count("from_json(StructField") == 1
 
 
+def test_the_matches_step_parses_the_log_and_the_payloads_once_each(plan_of):
+    # A payload that turns out to be no object is also checked, untyped, for being JSON at all.
+    typed = r"from_json\(StructField\(\w+,ArrayType\(StructType\(StructField\((\w+)"
+    assert sorted(re.findall(typed, plan_of("matches_step"))) == ["message", "tournaments"]
+
+
 def test_a_month_range_reaches_the_scan(plan_of):
     pushed = "GreaterThanOrEqual(date,202409), LessThanOrEqual(date,202501)"
     assert pushed in plan_of("select_matches_by_month_range")
@@ -40,5 +54,6 @@ def test_questions_about_paths_read_no_content(plan_of, name):
     assert "struct<path:string>" in schemas and "content" not in "".join(schemas)
 
 
-def test_statistics_per_match_reuse_the_shuffle_that_picks_its_document(plan_of):
-    assert plan_of("team_match_stats").count("ENSURE_REQUIREMENTS") == 1
+@pytest.mark.parametrize("name", ["team_match_stats", "possession_chains", "request_timings"])
+def test_one_shuffle_is_enough(plan_of, name):
+    assert plan_of(name).count("Exchange") == 1

@@ -12,12 +12,13 @@ from pitchlake import workspace
 from pitchlake.cli import main
 from pitchlake.schemas import TABLE_SCHEMAS
 from pitchlake.sources import files
+from pitchlake.sources.locations import Location
 from pitchlake.sources.logfiles import load_log_files
 from pitchlake.sources.store import Store
 from pitchlake.sources.tables import small_table, write_table
 from pitchlake.sources.upsert import UpsertTable
 from pitchlake.sources.warehouse import embedded_warehouse
-from tests.support import assert_same_rows, physical_plan, settings
+from tests.support import assert_same_rows, settings
 
 
 def seasons(spark, *pairs):
@@ -33,7 +34,7 @@ def test_a_write_replaces_only_its_own_runs(spark, tmp_path):
     assert store.write("seasons", seasons(spark)) == 0
     assert_same_rows(store.table("seasons").select("id", "run_id"), [("a", "007"), ("d", "7")])
     assert (tmp_path / "raw/seasons/run_id=007").is_dir()
-    assert "007" in physical_plan(store.run_rows("seasons", "007")).split("PartitionFilters")[1]
+    assert all("run_id=007" in file for file in store.run_rows("seasons", "007").inputFiles())
 
 
 def test_a_mistyped_history_is_not_taken_for_an_empty_one(spark, tmp_path):
@@ -46,6 +47,7 @@ def test_any_text_is_a_run_id(spark, tmp_path):
     rows = seasons(spark, *(("a", run) for run in ("", "../x", "a=b %41*", "2025-01-01", "1e3")))
     store.write_runs("seasons", rows)
     assert_same_rows(store.merged_table("seasons"), rows)
+    assert all(store.run_rows("seasons", row.run_id).collect() == [row] for row in rows.collect())
 
 
 def test_runs_may_differ_in_columns(spark, tmp_path):
@@ -85,12 +87,33 @@ def test_files_of_another_writer_are_adopted_once(spark, tmp_path, capsys):
 
 
 def test_files_are_read_back_from_a_file_system_named_by_uri():
-    tree = files._Tree("mock:///a root")
-    paths = ["Été/1/events.json", "../1/events.json"]
-    tree.each(tree.put, paths, pa.array(["{}", "é"]))
-    folders = sorted(child["path"] for child in tree.children(""))
-    assert folders[0].startswith("%") and folders[1] == "Été"
-    assert tree.each(tree.get, [f"{folder}/1/events.json" for folder in folders]) == ["é", "{}"]
+    tree = files._Tree(Location("mock:///a root"))
+    paths = ["Été 100%/1", "../1", "/1", "%~../1", "%+/1", "a\0/1", f"{'é' * 300}/1"]
+    tree.each(tree.put, paths, pa.array(paths))
+    tree.each(tree.put_new, paths, pa.array(["later"] * len(paths)))
+    listed = tree.children("")
+    for child in listed:
+        assert all(0 < len(name.encode()) <= 255 for name in child["place"].split("/"))
+        listed += tree.children(child["place"]) if child["is_folder"] else []
+    assert sorted(child["path"] for child in listed if not child["is_folder"]) == sorted(paths)
+    assert tree.each(tree.get, paths) == paths
+
+
+def test_files_use_the_object_store_settings_of_the_tables(monkeypatch):
+    # The keys and the endpoint are made up for the test.
+    hadoop = {
+        "fs.s3a.access.key": "general",
+        "fs.s3a.bucket.lake.access.key": "own",
+        "fs.s3a.secret.key": "hidden",
+        "fs.s3a.endpoint": "objects.example:9000",
+        "fs.s3a.connection.ssl.enabled": "false",
+    }
+    monkeypatch.setattr("pyarrow.fs.S3FileSystem", dict, raising=False)
+    location = Location.configured("s3a://lake/a store", hadoop.get)
+    endpoint = {"endpoint_override": "objects.example:9000", "scheme": "http"}
+    keys = {"access_key": "own", "secret_key": "hidden"}
+    assert location.connect() == (keys | endpoint, "lake/a store")
+    assert "hidden" not in repr(location)
 
 
 def test_upserts_keep_the_greatest_version_through_compaction(spark, tmp_path):

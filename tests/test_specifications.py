@@ -1,11 +1,10 @@
 """Every query that has an SQL statement gives its rows, on sample tables mixed with odd rows."""
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from pitchlake.catalog import PACKAGES, queries_of
 from pitchlake.specifications import has_specification, specification
-from tests.support import assert_matches_sql, physical_plan
+from tests.support import assert_matches_sql, assert_scalable, physical_plan
 
 STATED = {
     f"{package}/{name}": query
@@ -14,26 +13,9 @@ STATED = {
     if has_specification(f"{package}/{name}")
 }
 
-# Operators that pair all rows, gather all rows in one task, or call Python row by row.
-UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition", "BatchEvalPython")
-
-
-@pytest.fixture
-def written_plans(monkeypatch) -> list[str]:
-    """The plans of all tables that are written during the test, intermediate ones included."""
-    plans, write = [], DataFrameWriter.parquet
-
-    def record(writer, *arguments, **options):
-        plans.append(physical_plan(writer._df))
-        write(writer, *arguments, **options)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", record)
-    return plans
-
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, mixed_folder, written_plans, name):
+def test_query_matches_its_statement(spark, mixed_folder, scalable_writes, name):
     result = STATED[name](spark, mixed_folder)
-    plans = "\n".join([*written_plans, physical_plan(result)])
-    assert not [operator for operator in UNSCALABLE if operator in plans]
+    assert_scalable(physical_plan(result))
     assert_matches_sql(result, mixed_folder, specification(name))
