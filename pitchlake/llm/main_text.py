@@ -143,15 +143,13 @@ def _nearest(block: list[_Page], place: int) -> list[_Page]:
 
 
 def _shared(page: _Page, partners: list[_Page]) -> list[int]:
-    agreed, shared = set(range(len(page.hashes))), set()
-    for count, partner in enumerate(partners, 1):
-        agreed.intersection_update(common_subsequence(page.hashes, partner.hashes))
-        if count == min(_PARTNERS, len(partners)):
-            shared = {line for line in agreed if page.kinds[line] != PROSE}
-            agreed -= shared
-        if not agreed:
-            break
-    return sorted(shared | agreed if len(partners) == _PROSE_PARTNERS else shared)
+    """A partner with nothing in common, such as an error page, says nothing about the template."""
+    alignments = (common_subsequence(page.hashes, partner.hashes) for partner in partners)
+    related = list(map(set, filter(None, alignments))) or [set()]
+    shared = {line for line in set.intersection(*related[:_PARTNERS]) if page.kinds[line] != PROSE}
+    if len(related) == _PROSE_PARTNERS:
+        shared |= set.intersection(*related)
+    return sorted(shared)
 
 
 def _remaining(pages: pa.Array, shared: pa.Array) -> pa.Array:
