@@ -22,6 +22,19 @@ from pitchlake.llm.url_filter import judge_urls
 from pitchlake.sources.tables import small_table, table_path
 from pitchlake.workspace import scratch_folder
 
+__all__ = [
+    "benchmark_leaks",
+    "language_model_scores",
+    "near_duplicate_groups",
+    "page_texts",
+    "repeated_passages",
+    "sentencepiece_ids",
+    "token_file_digests",
+    "top_inner_products",
+    "toxicity_scores",
+    "url_verdicts",
+]
+
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_PAIR_TOKENIZER = "byte_bpe_50k.json"
 
