@@ -7,6 +7,8 @@ extra columns are treated as `pitchlake.llm` describes; an empty table stays emp
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from pitchlake.llm.pieces import PieceModel, encode_pieces
 from pitchlake.llm.queries import PIECE_MODEL, read_corpus_table, tokenizer_path
 from pitchlake.llm.repeats import remove_repeats
 from pitchlake.llm.toxicity import score_toxicity, train_toxicity
+from pitchlake.session import build_session
 from pitchlake.workspace import discard
 
 
@@ -78,3 +81,9 @@ def _boxed(docs: DataFrame) -> DataFrame:
 
 def _unboxed(boxed: DataFrame, row: Column) -> DataFrame:
     return boxed.select(row.withField("text", F.col("text")).alias("row")).select("row.*")
+
+
+if __name__ == "__main__":
+    if len(sys.argv) != 3:
+        raise SystemExit("usage: corpus_pipeline.py INPUT_FOLDER OUTPUT_FOLDER")
+    run(build_session(), sys.argv[1]).write.parquet(sys.argv[2])
