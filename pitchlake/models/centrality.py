@@ -17,11 +17,13 @@ from pitchlake.workspace import discard, stage, stage_measured
 
 DAMPING = 0.85
 
-# A team is done when none of its centralities moves by more than this fraction of itself.
-_TOLERANCE = 1e-10
-_MOVED = "max(abs(1 - before / score))"
 _PLAYER = ["team_id", "player_id"]
 _STEPS_PER_WRITE = 12
+# A team is done when its centralities are within about this fraction of their limits. Each write
+# shrinks the error by at least the contraction, so the last move tells how much is left.
+_TOLERANCE = 5e-10
+_CONTRACTION = DAMPING**_STEPS_PER_WRITE
+_LAST_MOVE = _TOLERANCE * (1 - _CONTRACTION) / _CONTRACTION
 
 
 def pass_links(objects: DataFrame) -> DataFrame:
@@ -48,15 +50,15 @@ def centrality(links: DataFrame) -> DataFrame:
             links.selectExpr("team_id", "receiver_id AS player_id", "passes AS received"),
         ).selectExpr("*", "1D AS score", "0D AS before")
     )
-    tables, moved = [players], 1.0
-    while moved > _TOLERANCE:
-        going = stage(_with_team_totals(players).where("NOT done"))
-        players, change = stage_measured(_steps(going, links), moved=F.zeroifnull(F.expr(_MOVED)))
-        discard(going)
-        tables.append(players)
-        moved = change["moved"]
+    results = []
+    while True:
+        judged, left = stage_measured(_with_team_totals(players), rows=F.count_if(~F.col("done")))
+        discard(players)
+        results.append(judged.where("done"))
+        if not left["rows"]:
+            break
+        players = stage(_steps(judged.where("NOT done"), links))
     discard(links)
-    results = (_with_team_totals(table).where("done") for table in tables)
     return reduce(DataFrame.union, results).selectExpr(
         *_PLAYER, "made", "received", "score / total AS centrality"
     )
@@ -66,7 +68,7 @@ def _with_team_totals(players: DataFrame) -> DataFrame:
     teams = players.groupBy("team_id").agg(
         F.expr("sum(score) AS total"),
         F.expr(f"avg(score * if(made > 0, 1 - {DAMPING}D, 1)) AS even_share"),
-        F.expr(f"{_MOVED} <= {_TOLERANCE} AS done"),
+        F.expr(f"max(abs(1 - before / score)) <= {_LAST_MOVE} AS done"),
     )
     return lookup(players, teams, ["team_id"])
 
