@@ -21,20 +21,21 @@ from pitchlake.llm.simhash import HammingIndex, with_fingerprint
 from pitchlake.operators.keyed import lookup
 from pitchlake.workspace import discard
 
-# For items of at least so many words: the window's size and its step through a document. Where the
-# step is more than 1, every occurrence of the item still holds two whole windows.
+# For items of at least so many words: the window's size and its step through a document. Every
+# occurrence of an item holds a whole window, and two if it is long enough to match with an edit.
 _WINDOWS = {
     1: (1, 1),
-    3: (3, 1),
-    5: (5, 1),
-    10: (7, 2),
-    14: (11, 2),
-    20: (15, 3),
-    30: (23, 4),
-    40: (31, 5),
-    58: (47, 6),
-    78: (63, 8),
+    4: (3, 1),
+    6: (5, 1),
+    9: (7, 2),
+    14: (11, 3),
+    20: (15, 4),
+    31: (23, 4),
+    41: (31, 5),
+    59: (47, 6),
+    79: (63, 8),
 }
+_SHORT_WORD_BYTES = 3
 
 
 @dataclass(frozen=True)
@@ -119,8 +120,18 @@ def _words() -> Column:
     return F.regexp_extract_all(F.lower(text_of("text")), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
-def _word_hashes(words: Column) -> Column:
-    return F.transform(words, lambda word: F.xxhash64(word))
+def _with_features(rows: DataFrame) -> DataFrame:
+    """Add a hash for each of the ``words``, both ``alone`` and ``in_context``.
+
+    Short words are so frequent that they would make unrelated windows alike. So they are hashed
+    together with the next word, except in windows of a single word.
+    """
+    following = f"if(octet_length(word) <= {_SHORT_WORD_BYTES}, get(words, place + 1), NULL)"
+    return rows.selectExpr(
+        "*",
+        "transform(words, word -> xxhash64(word)) AS alone",
+        f"transform(words, (word, place) -> xxhash64(word, {following})) AS in_context",
+    )
 
 
 def _candidates(texts: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
@@ -129,9 +140,14 @@ def _candidates(texts: DataFrame, items: DataFrame, matching: Matching) -> DataF
     fitting = [F.when(F.col("length") >= least, shape[0]) for least, shape in _WINDOWS.items()]
     sized = items.withColumn("size", F.greatest(*fitting))
     sizes = sized.agg(F.collect_set("size")).first()[0] or [1]
-    item_windows = sized.select(
-        "item", "length", "size", _word_hashes(F.col("words")).alias("hashes")
-    ).withColumn("start", F.expr("explode(sequence(0, length - size))"))
+    # An item's last word has no known context, so no wider window reaches it.
+    item_windows = _with_features(sized).selectExpr(
+        "item",
+        "length",
+        "size",
+        "if(size = 1, alone, in_context) AS hashes",
+        "explode(sequence(0, length - size - int(size > 1))) AS start",
+    )
     filed, keys = settle_counting(
         with_fingerprint(item_windows, max(sizes)).select(
             "item",
@@ -143,14 +159,14 @@ def _candidates(texts: DataFrame, items: DataFrame, matching: Matching) -> DataF
     )
 
     shapes = ", ".join(
-        f"struct({width} AS size, {step} AS step)"
+        f"({width} AS size, {step} AS step, {'in_context' if width > 1 else 'alone'} AS hashes)"
         for width, step in _WINDOWS.values()
         if width in sizes
     )
     starts = "if(size(hashes) < size, array(), sequence(0, size(hashes) - size, step))"
     windows = (
-        texts.select("key", _word_hashes(_words()).alias("hashes"))
-        .selectExpr("*", f"inline(array({shapes}))")
+        _with_features(texts.select("key", _words().alias("words")))
+        .selectExpr("key", f"inline(array({shapes}))")
         .selectExpr("key", "hashes", "size", f"explode({starts}) AS start")
     )
     probes = with_fingerprint(windows, max(sizes)).withColumn(

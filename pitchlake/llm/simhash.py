@@ -8,11 +8,16 @@ from __future__ import annotations
 
 from collections import defaultdict
 from dataclasses import dataclass
-from itertools import combinations, count, pairwise
+from itertools import combinations, count, islice, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The JVM only interprets very long methods. So the adders are fed a few inputs at a time, and after
+# each layer a one-row generator makes Spark begin a new method.
+_INPUTS_PER_LAYER = 16
+_NEW_METHOD = "explode(array(0)) AS _once"
+
 
 def with_fingerprint(windows: DataFrame, widest: int) -> DataFrame:
     """Replace ``hashes`` by ``fingerprint``: the SimHash of ``size`` of them, from ``start`` on.
@@ -26,20 +31,19 @@ def with_fingerprint(windows: DataFrame, widest: int) -> DataFrame:
     names = (f"_vote{number}" for number in count())
     top = widest.bit_length() - 1
     filler = ("0L", "-1L")
-    layer = {
-        0: [
-            f"if(size > {at}, coalesce(get(hashes, start + {at}), 0L), {filler[at % 2]})"
-            if at < widest
-            else filler[at % 2]
-            for at in range(2 ** (top + 1) - 1)
-        ]
-    }
+    inputs = (
+        f"if(size > {at}, coalesce(get(hashes, start + {at}), 0L), {filler[at % 2]})"
+        if at < widest
+        else filler[at % 2]
+        for at in range(2 ** (top + 1) - 1)
+    )
+    layer = {0: list(islice(inputs, _INPUTS_PER_LAYER))}
     while top not in layer:
         named = {weight: {next(names): vote for vote in votes} for weight, votes in layer.items()}
         votes = [f"{vote} AS {name}" for some in named.values() for name, vote in some.items()]
-        # A generator starts a new Java method. In one piece the tree is too long to be compiled.
-        windows = windows.selectExpr(*kept, *votes).selectExpr("*", "explode(array(0)) AS _once")
+        windows = windows.selectExpr("hashes", *kept, *votes).selectExpr("*", _NEW_METHOD)
         layer = _add_threes({weight: list(some) for weight, some in named.items()})
+        layer[0] += islice(inputs, _INPUTS_PER_LAYER)
     return windows.selectExpr(*kept, f"{layer[top][0]} AS fingerprint")
 
 
