@@ -1,7 +1,7 @@
 """Event documents: one JSON file per match, and a Parquet catalogue of the same documents.
 
-Consumers that want one match open its file. Analytics read the catalogue instead, because listing or
-opening millions of small objects for every question is slow. Whether a match still has to be
+Consumers that want one match open its file. Analytics read the catalogue instead, because listing
+or opening millions of small objects for every question is slow. Whether a match still has to be
 fetched is decided by its file.
 """
 
