@@ -35,11 +35,11 @@ def save_events(store: Store, recording: Recording, run: Run) -> StepReport:
     """
     started, spark, artifacts = time.monotonic(), store.spark, store.artifacts
     selected = select_matches(store.table("season_matches"), store.table("seasons"), run)
-    matches = selected.select(*MATCH_KEY).distinct()
+    matches, foreign = selected.select(*MATCH_KEY).distinct(), F.count("foreign_time")
     with transient(spark):
         (plan, files), saved_at = together(
             spark,
-            lambda: stage_measured(_plan(store, recording, matches, run), foreign=F.count("found")),
+            lambda: stage_measured(_plan(store, recording, matches, run), foreign=foreign),
             artifacts.next_time,
         )
         if files["foreign"]:
@@ -83,7 +83,7 @@ def with_outcome(matches: DataFrame, outcomes: DataFrame) -> DataFrame:
 def _plan(store: Store, recording: Recording, matches: DataFrame, run: Run) -> DataFrame:
     """Settle on narrow rows which capture each match needs, or why it needs or has none.
 
-    ``found`` is the time of a file that the catalogue doesn't know.
+    ``foreign_time`` is the time of a file that the catalogue doesn't know.
     """
 
     def narrowed(rows: DataFrame, column: str, key: str) -> DataFrame:
@@ -111,7 +111,7 @@ def _plan(store: Store, recording: Recording, matches: DataFrame, run: Run) -> D
             *MATCH_KEY,
             "capture_id",
             "inherited IS TRUE OR file_time IS NOT NULL AND only_ours IS NOT TRUE AS stored",
-            "if(inherited IS NULL, file_time, NULL) AS found",
+            "if(inherited IS NULL, file_time, NULL) AS foreign_time",
             "earlier.event_count AS earlier_event_count",
             f"""CASE WHEN has_happened IS NULL THEN 'bad_start'
                      WHEN NOT has_happened THEN 'not_played'
@@ -125,9 +125,9 @@ def _plan(store: Store, recording: Recording, matches: DataFrame, run: Run) -> D
 
 def _foreign_files(plan: DataFrame) -> DataFrame:
     return (
-        plan.where("found IS NOT NULL")
+        plan.where("foreign_time IS NOT NULL")
         .groupBy(artifact_path(F.col("match_path")).alias("path"))
-        .agg(F.max("found").alias("modified_at"))
+        .agg(F.max("foreign_time").alias("modified_at"))
     )
 
 

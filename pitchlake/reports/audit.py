@@ -21,7 +21,7 @@ def item_outcomes(scrape_runs: DataFrame) -> DataFrame:
     """
     return (
         scrape_runs.groupBy("scrape_run_id", *_ITEM)
-        .agg(F.max("is_scrapped").alias("best"), F.max("created_ts").alias("last_attempt_at"))
+        .agg(F.max("is_scrapped").alias("best"))
         .selectExpr(
             "* EXCEPT (best)",
             "int(best IS TRUE) AS saved",
@@ -31,18 +31,6 @@ def item_outcomes(scrape_runs: DataFrame) -> DataFrame:
     )
 
 
-def run_totals(scrape_runs: DataFrame) -> DataFrame:
-    """Per run, its matches by outcome and the start of its last attempt."""
-    return (
-        item_outcomes(scrape_runs)
-        .groupBy("scrape_run_id")
-        .agg(
-            *(F.sum(status).alias(status) for status in STATUSES),
-            F.max("last_attempt_at").alias("last_attempt_at"),
-        )
-    )
-
-
 def status_counts(scrape_runs: DataFrame, run_settings: DataFrame) -> DataFrame:
     """Outcomes, attempts and failure rate of every run that either table knows."""
     attempts = scrape_runs.select("scrape_run_id", "created_ts").distinct()
@@ -62,7 +50,7 @@ def status_counts(scrape_runs: DataFrame, run_settings: DataFrame) -> DataFrame:
 def progress_marks(scrape_runs: DataFrame, every: int = 50) -> DataFrame:
     """Each run's running counts at every ``every``-th match and at its last."""
     progress = running_totals(
-        item_outcomes(scrape_runs).drop("last_attempt_at"),
+        item_outcomes(scrape_runs),
         ["scrape_run_id"],
         [F.asc_nulls_last(name) for name in _ITEM],
         position=F.lit(1),

@@ -38,9 +38,9 @@ class Store:
     """Tables under ``location/raw/TABLE/run_id=RUN``, on any file system that Hadoop supports.
 
     A table that was never written reads as empty, with its columns. ``history`` optionally names
-    a folder of ``NAME.parquet`` tables from earlier runs. They are read in place, as if they were
-    part of the store, and never changed, so a large archive is adopted without being copied. A
-    partition of the store hides the same run's rows in the history.
+    a folder of ``NAME.parquet`` tables from earlier runs, or another store. It is read in place, as
+    if it were part of this store, and never changed, so a large archive is adopted without being
+    copied. A partition of this store hides the same run's rows in the history.
     ``documents`` is the root of the per-match files, by default ``location/artifacts``.
     """
 
@@ -193,7 +193,11 @@ class Store:
     def _inherited(self, name: str) -> DataFrame:
         if self.history is None:
             return empty_table(self.spark, TABLE_SCHEMAS[name])
-        return self._open(table_path(self.history, name), name)
+        path, earlier = table_path(self.history, name), Store(self.spark, self.history)
+        is_other_store = earlier.location != self.location and earlier.is_begun()
+        if is_other_store and not exists(self.spark, path):
+            return earlier.current(name)
+        return self._open(path, name)
 
     def _open(self, path: str, name: str) -> DataFrame:
         opened = {} if self._running is None else self._listed
