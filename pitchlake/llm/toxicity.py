@@ -5,7 +5,8 @@ its words' hashed character n-grams. Their embeddings are averaged and fed to a
 both layers are trained together. A misspelt word keeps most of its n-grams, so it scores like the
 word even if training never saw it.
 
-Training reads a bounded sample of the labelled rows. Scoring reads every row and shuffles nothing.
+Training reads a bounded sample of the labelled rows, which the executors turn into a sparse matrix.
+Scoring reads every row and shuffles nothing.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +23,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.llm import arrays
-from pitchlake.llm.frames import share, text_function, unicode_text_of
-from pitchlake.operators.keyed import lookup
+from pitchlake.llm.frames import map_batches, settle, share, text_function, unicode_text_of
+from pitchlake.operators.keyed import add_up, lookup
+from pitchlake.workspace import discard
 
 _GRAM_SIZES = range(3, 9)
 _BUCKET_BITS = 22
 _BUCKETS = 1 << _BUCKET_BITS
-_TRAINING_SLICE_BYTES = 1 << 20
+_TRAINING_TASKS = 6
+_WORDS_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
@@ -63,10 +66,13 @@ class ToxicityModel:
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text is toxic. Without words, only the biases count."""
         words = arrays.split_words(texts)
-        grams, gram_offsets = _subwords(words.distinct)
-        per_word = arrays.row_sums(self._leanings[grams], gram_offsets)
-        total = arrays.row_sums(per_word[words.codes], words.offsets)
-        size = arrays.row_sums(np.diff(gram_offsets)[words.codes], words.offsets)
+        sums, sizes = np.zeros((2, len(words.distinct)))
+        for start in range(0, len(words.distinct), _WORDS_AT_ONCE):
+            part = slice(start, start + _WORDS_AT_ONCE)
+            grams, offsets = _subwords(words.distinct[part])
+            sums[part] = arrays.row_sums(self._leanings[grams], offsets)
+            sizes[part] = np.diff(offsets)
+        total, size = (arrays.row_sums(each[words.codes], words.offsets) for each in (sums, sizes))
         return _second_class(total / np.maximum(size, 1) + self.biases[1] - self.biases[0])
 
     @cached_property
@@ -78,18 +84,30 @@ class ToxicityModel:
 
 
 def train_toxicity(
+    docs: DataFrame, labels: DataFrame, training: Training = Training(), **columns: str
+) -> ToxicityModel:
+    """Fit the classifier to `training_sample`. Without examples every text scores 0.5."""
+    sample = settle(training_sample(docs, labels, training, **columns))
+    texts = sample.repartition(_TRAINING_TASKS)
+    subwords, evidence = _informative(texts, training.min_evidence)
+    schema = "draw bigint, label int, columns array<int>, shares array<float>"
+    matrix = map_batches(texts, partial(_shares, subwords), schema).toArrow().sort_by("draw")
+    discard(sample)
+    return ToxicityModel(subwords, *_fit(matrix, evidence, training))
+
+
+def training_sample(
     docs: DataFrame,
     labels: DataFrame,
+    training: Training = Training(),
     *,
     doc_id: str = "doc_id",
     text: str = "text",
     label: str = "toxic",
-    training: Training = Training(),
-) -> ToxicityModel:
-    """Fit the classifier to the documents whose id has a label of 0 or 1.
+) -> DataFrame:
+    """``(draw, label, text)`` of a bounded sample of the documents labelled 0 or 1.
 
-    Null ids and other labels are ignored. Equal texts count once, and where labels disagree, 1
-    wins. Without examples every text scores 0.5.
+    Null ids and other labels are ignored. Equal texts count once; where labels disagree, 1 wins.
     """
     content = unicode_text_of(text)
     draw = F.xxhash64(F.lit(training.seed), content)
@@ -111,8 +129,7 @@ def train_toxicity(
     )
     drawn = drawn.filter(np.cumsum(drawn["size"].to_numpy()) <= training.max_bytes)
     wanted = docs.sparkSession.createDataFrame(drawn.select(["draw", "label"]))
-    sample = texts.join(F.broadcast(wanted), "draw").select("draw", "label", "text").distinct()
-    return fit(sample.toArrow().sort_by("draw"), training)
+    return texts.join(F.broadcast(wanted), "draw").select("draw", "label", "text").distinct()
 
 
 def score_toxicity(
@@ -128,12 +145,12 @@ def score_toxicity(
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def fit(sample: pa.Table, training: Training = Training()) -> ToxicityModel:
-    """Train embeddings and softmax together on ``(text, label)`` rows, by full-batch Adam."""
-    texts, labels = sample["text"].combine_chunks(), sample["label"].to_numpy()
-    subwords, evidence = _informative(texts, labels, training.min_evidence)
-    rows, columns, shares = _averaging_matrix(texts, subwords)
-    embeddings = np.zeros((len(subwords), training.dimensions))
+def _fit(matrix: pa.Table, evidence: np.ndarray, training: Training) -> tuple[np.ndarray, ...]:
+    """Train the embeddings and the softmax's weights and biases together, by full-batch Adam."""
+    columns, offsets = arrays.list_view(matrix["columns"].combine_chunks())
+    shares, _ = arrays.list_view(matrix["shares"].combine_chunks())
+    labels = matrix["label"].to_numpy()
+    embeddings = np.zeros((len(evidence), training.dimensions))
     weights = np.random.default_rng(training.seed).normal(size=(training.dimensions, 2))
     biases = np.zeros(2)
     # The weaker a subword's evidence, the harder its embedding is pulled towards zero.
@@ -142,16 +159,16 @@ def fit(sample: pa.Table, training: Training = Training()) -> ToxicityModel:
     optimiser = _Adam(embeddings, weights, biases)
     for step in range(training.steps):
         direction = weights @ towards
-        margins = np.bincount(rows, shares * (embeddings @ direction)[columns], len(labels))
+        margins = arrays.row_sums(shares * (embeddings @ direction)[columns], offsets)
         errors = _second_class(margins + biases @ towards) - labels
-        pull = np.bincount(columns, shares * errors[rows], len(subwords))
+        pull = np.bincount(columns, shares * np.repeat(errors, np.diff(offsets)), len(evidence))
         optimiser.step(
             training.learning_rate * (1 - step / training.steps),
             np.outer(pull, direction) + decay * embeddings,
             np.outer(pull @ embeddings, towards) + training.decay * weights,
             errors.sum() * towards,
         )
-    return ToxicityModel(subwords, embeddings, weights, biases)
+    return embeddings, weights, biases
 
 
 def _second_class(margin: np.ndarray) -> np.ndarray:
@@ -178,37 +195,52 @@ def _subwords(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _bags(texts: pa.Array) -> Iterator[np.ndarray]:
-    for part in arrays.slices(arrays.byte_view(texts)[1], _TRAINING_SLICE_BYTES):
+    for part in arrays.slices(arrays.byte_view(texts)[1]):
         words = arrays.split_words(texts[part])
         grams, offsets = _subwords(words.distinct)
         for codes in np.split(words.codes, words.offsets[1:-1]):
             yield grams[arrays.ranges(offsets[codes], offsets[codes + 1] - offsets[codes])]
 
 
-def _informative(texts: pa.Array, labels: np.ndarray, least: float) -> tuple[np.ndarray, ...]:
+def _informative(sample: DataFrame, least: float) -> tuple[np.ndarray, np.ndarray]:
     """The subwords whose presence in a text tells about its label, and their G statistics."""
+    clean, toxic = sample.agg(*(F.count_if(F.col("label") == label) for label in (0, 1))).first()
+
+    def entropy(one: object, other: object) -> str:
+        terms = (f"({n}) * ln(greatest({n}, 1))" for n in (f"{one} + {other}", one, other))
+        return f"({' - '.join(terms)})"
+
+    parts = ((clean, toxic), ("clean", "toxic"), (f"{clean} - clean", f"{toxic} - toxic"))
+    chosen = (
+        add_up(["subword"], map_batches(sample, _presence, "subword int, clean int, toxic int"))
+        .selectExpr("subword", f"2 * ({' - '.join(entropy(*part) for part in parts)}) AS evidence")
+        .where(F.col("evidence") > least)
+        .toArrow()
+        .sort_by("subword")
+    )
+    return chosen["subword"].to_numpy(), chosen["evidence"].to_numpy()
+
+
+def _presence(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
     holding = np.zeros((2, _BUCKETS), np.int32)
-    for label, bag in zip(labels, _bags(texts)):
-        holding[label][bag] += 1
+    for batch in batches:
+        for label, bag in zip(batch["label"].to_numpy(), _bags(batch["text"])):
+            holding[label][bag] += 1
     seen = np.flatnonzero(holding.any(axis=0))
-    sizes = np.bincount(labels, minlength=2)[:, None]
-    evidence = np.zeros(len(seen))
-    for observed in (holding[:, seen], sizes - holding[:, seen]):
-        expected = observed.sum(axis=0) * sizes / max(len(labels), 1)
-        ratio = np.divide(observed, expected, out=np.ones(observed.shape), where=observed > 0)
-        evidence += 2 * (observed * np.log(ratio)).sum(axis=0)
-    return seen[evidence > least], evidence[evidence > least]
+    yield {"subword": seen, "clean": holding[0, seen], "toxic": holding[1, seen]}
 
 
-def _averaging_matrix(texts: pa.Array, subwords: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Sparse entries (text, subword, the subword's share of the text's whole bag)."""
+def _shares(subwords: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Per text, which of the subwords it has, and their shares of its whole bag."""
     chosen = np.zeros(_BUCKETS, bool)
     chosen[subwords] = True
-    entries = [(np.int64([]), np.int64([]), np.float64([]))]
-    for row, bag in enumerate(_bags(texts)):
-        found, counts = np.unique(bag[chosen[bag]], return_counts=True)
-        entries.append((np.full(len(found), row), subwords.searchsorted(found), counts / len(bag)))
-    return tuple(map(np.concatenate, zip(*entries)))
+    for batch in batches:
+        columns, shares = [], []
+        for bag in _bags(batch["text"]):
+            found, counts = np.unique(bag[chosen[bag]], return_counts=True)
+            columns.append(np.int32(subwords.searchsorted(found)))
+            shares.append(np.float32(counts / len(bag)))
+        yield {"draw": batch["draw"], "label": batch["label"], "columns": columns, "shares": shares}
 
 
 class _Adam:
