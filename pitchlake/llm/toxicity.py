@@ -31,7 +31,8 @@ _GRAM_SIZES = range(3, 9)
 _BUCKET_BITS = 22
 _BUCKETS = 1 << _BUCKET_BITS
 _TRAINING_TASKS = 6
-_WORDS_AT_ONCE = 4096
+# Work goes in pieces of this size, whose arrays stay small and in the cache.
+_WORDS_AT_ONCE, _EXAMPLES_AT_ONCE = 4096, 256
 
 
 @dataclass(frozen=True)
@@ -88,10 +89,10 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Fit the classifier to `training_sample`. Without examples every text scores 0.5."""
     sample = settle(training_sample(docs, labels, training, **columns))
-    texts = sample.repartition(_TRAINING_TASKS)
+    texts = sample.repartition(_TRAINING_TASKS).sortWithinPartitions("draw")
     subwords, evidence = _informative(texts, training.min_evidence)
-    schema = "draw bigint, label int, columns array<int>, shares array<float>"
-    matrix = map_batches(texts, partial(_shares, subwords), schema).toArrow().sort_by("draw")
+    schema = "label int, columns array<int>, shares array<float>"
+    matrix = map_batches(texts, partial(_shares, subwords), schema).toArrow()
     discard(sample)
     return ToxicityModel(subwords, *_fit(matrix, evidence, training))
 
@@ -147,9 +148,10 @@ def score_toxicity(
 
 def _fit(matrix: pa.Table, evidence: np.ndarray, training: Training) -> tuple[np.ndarray, ...]:
     """Train the embeddings and the softmax's weights and biases together, by full-batch Adam."""
-    columns, offsets = arrays.list_view(matrix["columns"].combine_chunks())
-    shares, _ = arrays.list_view(matrix["shares"].combine_chunks())
-    labels = matrix["label"].to_numpy()
+    pieces = [
+        (labels.to_numpy(), *arrays.list_view(columns), shares.flatten().to_numpy())
+        for labels, columns, shares in (b.columns for b in matrix.to_batches(_EXAMPLES_AT_ONCE))
+    ]
     embeddings = np.zeros((len(evidence), training.dimensions))
     weights = np.random.default_rng(training.seed).normal(size=(training.dimensions, 2))
     biases = np.zeros(2)
@@ -159,14 +161,17 @@ def _fit(matrix: pa.Table, evidence: np.ndarray, training: Training) -> tuple[np
     optimiser = _Adam(embeddings, weights, biases)
     for step in range(training.steps):
         direction = weights @ towards
-        margins = arrays.row_sums(shares * (embeddings @ direction)[columns], offsets)
-        errors = _second_class(margins + biases @ towards) - labels
-        pull = np.bincount(columns, shares * np.repeat(errors, np.diff(offsets)), len(evidence))
+        leanings, pull, surplus = np.float32(embeddings @ direction), np.zeros(len(evidence)), 0.0
+        for labels, columns, offsets, shares in pieces:
+            margins = arrays.row_sums(shares * leanings.take(columns), offsets)
+            errors = _second_class(margins + biases @ towards) - labels
+            pull += np.bincount(columns, shares * np.repeat(errors, np.diff(offsets)), len(pull))
+            surplus += errors.sum()
         optimiser.step(
             training.learning_rate * (1 - step / training.steps),
             np.outer(pull, direction) + decay * embeddings,
             np.outer(pull @ embeddings, towards) + training.decay * weights,
-            errors.sum() * towards,
+            surplus * towards,
         )
     return embeddings, weights, biases
 
@@ -195,7 +200,7 @@ def _subwords(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _bags(texts: pa.Array) -> Iterator[np.ndarray]:
-    for part in arrays.slices(arrays.byte_view(texts)[1]):
+    for part in arrays.slices(arrays.byte_view(texts)[1], arrays.SLICE_BYTES // 4):
         words = arrays.split_words(texts[part])
         grams, offsets = _subwords(words.distinct)
         for codes in np.split(words.codes, words.offsets[1:-1]):
@@ -240,7 +245,7 @@ def _shares(subwords: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator
             found, counts = np.unique(bag[chosen[bag]], return_counts=True)
             columns.append(np.int32(subwords.searchsorted(found)))
             shares.append(np.float32(counts / len(bag)))
-        yield {"draw": batch["draw"], "label": batch["label"], "columns": columns, "shares": shares}
+        yield {"label": batch["label"], "columns": columns, "shares": shares}
 
 
 class _Adam:
