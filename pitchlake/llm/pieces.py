@@ -86,11 +86,11 @@ class PieceModel:
     @cached_property
     def _cache(self) -> WordCache:
         stream = Segmenter(self.scores, by_merges=self.by_merges).stream
-        pack = struct.Struct("i").pack
+        pack, byte_ids = struct.Struct("i").pack, self.byte_ids
         known = {piece: pack(number) for piece, number in self.ids.items()}.get
 
         def as_bytes(character: str) -> bytes:
-            return b"".join(pack(self.byte_ids[byte]) for byte in character.encode())
+            return b"".join(pack(byte_ids[byte]) for byte in character.encode())
 
         def encode(word: bytes) -> bytes:
             return b"".join([known(piece) or as_bytes(piece) for piece in stream(word.decode())])

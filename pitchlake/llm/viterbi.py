@@ -13,8 +13,8 @@ tokenization", 2023). Other steps are forbidden, which leaves one path to each b
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import lru_cache, partial
 from itertools import pairwise
 
 _UNKNOWN_PENALTY = 10.0
@@ -26,13 +26,13 @@ class Segmenter:
     """Cuts texts into pieces. A character outside the vocabulary is a piece of its own."""
 
     def __init__(self, scores: Mapping[str, float], *, by_merges: bool):
-        self._scores, self._by_merges = scores, by_merges
-        self._unknown_score = min(scores.values(), default=0.0) - _UNKNOWN_PENALTY
-        self._longest = max(map(len, scores), default=1)
-        self._unfinished = {piece[:end] for piece in scores for end in range(len(piece))} | {""}
-        self._endings = lru_cache(_REMEMBERED)(self._find_endings)
-        self._may_follow = lru_cache(_REMEMBERED)(self._survives_merging)
-        self._history = lru_cache(_REMEMBERED)(self._merge_history)
+        self._by_merges, self._longest = by_merges, max(map(len, scores), default=1)
+        unknown_score = min(scores.values(), default=0.0) - _UNKNOWN_PENALTY
+        unfinished = {piece[:end] for piece in scores for end in range(len(piece))} | {""}
+        remembered = lru_cache(_REMEMBERED)
+        history = remembered(partial(_merge_history, scores))
+        self._endings = remembered(partial(_endings, scores, unknown_score, unfinished))
+        self._may_follow = remembered(partial(_survives_merging, scores, history))
 
     def stream(self, characters: Iterable[str]) -> Iterator[str]:
         """Yield pieces as they become final. Paths are tested for that once per piece length."""
@@ -59,44 +59,51 @@ class Segmenter:
                 due = len(pieces) + self._longest
         yield from _path(pieces, len(pieces) - 1)
 
-    def _find_endings(self, recent: str) -> tuple[str, tuple]:
-        """The longest suffix that may yet become a piece, and the suffixes that are pieces."""
-        suffixes = [recent[start:] for start in range(len(recent) + 1)]
-        return next(suffix for suffix in suffixes if suffix in self._unfinished), tuple(
-            (suffix, -len(suffix), self._scores.get(suffix, self._unknown_score))
-            for suffix in suffixes
-            if suffix in self._scores or len(suffix) == 1
-        )
-
-    def _survives_merging(self, left: str, right: str) -> bool:
-        """Replay both pieces' merges by priority; none across their border may come first."""
-        if not (theirs := self._history(right)) or not left:
-            return bool(theirs)
-        ours, done_left, done_right = self._history(left), 0, 0
-        while True:
-            left_score, _, edge = ours[done_left]
-            right_score, start, _ = theirs[done_right]
-            across = self._scores.get(edge + start, _IMPOSSIBLE)
-            if across > left_score and across >= right_score:
-                return False
-            if left_score < right_score:
-                done_right += 1
-            elif left_score > _IMPOSSIBLE:
-                done_left += 1
-            else:
-                return True
-
-    def _merge_history(self, piece: str) -> list[tuple[float, str, str]]:
-        """Each merge's score and the outer symbols before it; empty if merging misses the piece."""
-        symbols, history = list(piece), []
-        while len(symbols) > 1:
-            scores = [self._scores.get(a + b, _IMPOSSIBLE) for a, b in pairwise(symbols)]
-            at = scores.index(max(scores))
-            if scores[at] == _IMPOSSIBLE:
-                return []
-            history.append((scores[at], symbols[0], symbols[-1]))
-            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-        return [*history, (_IMPOSSIBLE, piece, piece)]
+
+def _endings(
+    scores: Mapping[str, float], unknown_score: float, unfinished: set[str], recent: str
+) -> tuple[str, tuple]:
+    """The longest suffix that may yet become a piece, and the suffixes that are pieces."""
+    suffixes = [recent[start:] for start in range(len(recent) + 1)]
+    return next(suffix for suffix in suffixes if suffix in unfinished), tuple(
+        (suffix, -len(suffix), scores.get(suffix, unknown_score))
+        for suffix in suffixes
+        if suffix in scores or len(suffix) == 1
+    )
+
+
+def _survives_merging(
+    scores: Mapping[str, float], history: Callable[[str], list], left: str, right: str
+) -> bool:
+    """Replay both pieces' merges by priority; none across their border may come first."""
+    if not (theirs := history(right)) or not left:
+        return bool(theirs)
+    ours, done_left, done_right = history(left), 0, 0
+    while True:
+        left_score, _, edge = ours[done_left]
+        right_score, start, _ = theirs[done_right]
+        across = scores.get(edge + start, _IMPOSSIBLE)
+        if across > left_score and across >= right_score:
+            return False
+        if left_score < right_score:
+            done_right += 1
+        elif left_score > _IMPOSSIBLE:
+            done_left += 1
+        else:
+            return True
+
+
+def _merge_history(scores: Mapping[str, float], piece: str) -> list[tuple[float, str, str]]:
+    """Each merge's score and the outer symbols before it; empty if merging misses the piece."""
+    symbols, history = list(piece), []
+    while len(symbols) > 1:
+        options = [scores.get(one + other, _IMPOSSIBLE) for one, other in pairwise(symbols)]
+        at = options.index(max(options))
+        if options[at] == _IMPOSSIBLE:
+            return []
+        history.append((options[at], symbols[0], symbols[-1]))
+        symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
+    return [*history, (_IMPOSSIBLE, piece, piece)]
 
 
 def _meeting_point(pieces: list[str], pending: int) -> int:

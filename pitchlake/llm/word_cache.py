@@ -3,25 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from pitchlake.llm import arrays
 
 
 class WordCache:
-    """Remembers the ids of up to ``capacity`` short words, as the bytes of 32-bit integers."""
+    """Remembers words and their ids, as the bytes of 32-bit integers, in flat arrays."""
 
     def __init__(
-        self,
-        encode_words: Callable[[list[bytes]], Iterable[bytes]],
-        capacity: int = 600_000,
-        longest: int = 64,
+        self, encode_words: Callable[[list[bytes]], Iterable[bytes]], max_bytes: int = 24 << 20
     ):
-        self._encode_words, self._capacity, self._longest = encode_words, capacity, longest
-        self._known: dict[bytes, bytes] = {}
+        self._encode_words, self._max_bytes = encode_words, max_bytes
+        self._words = self._ids = pa.array([], pa.binary())
+        self._uses = np.int32([])
 
     def encode(
         self, data: np.ndarray, offsets: np.ndarray, word_starts: np.ndarray
@@ -32,18 +30,26 @@ class WordCache:
         cuts[offsets] = True
         bounds = np.flatnonzero(cuts)
         words = arrays.binary_array(data, bounds).dictionary_encode()
-        distinct = pa.array(self._look_up(arrays.python_list(words.dictionary)), pa.binary())
-        ids, word_offsets = arrays.byte_view(distinct.take(words.indices))
+        ids, word_offsets = arrays.byte_view(self._look_up(words.dictionary).take(words.indices))
         return ids.view(np.int32), word_offsets[np.searchsorted(bounds, offsets)] // 4
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        if len(self._known) > self._capacity:
-            # Frequent words come early, so the older half is the one worth keeping.
-            self._known = dict(islice(self._known.items(), self._capacity // 2))
-        found = list(map(self._known.get, words))
-        new = [place for place, ids in enumerate(found) if ids is None]
-        for place, ids in zip(new, self._encode_words([words[place] for place in new])):
-            found[place] = ids
-            if len(words[place]) <= self._longest:
-                self._known[words[place]] = ids
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        entries = np.full(len(words), -1)
+        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = words.filter(entries < 0)
+        entries[entries < 0] = len(self._words) + np.arange(len(new))
+        ids = pa.array(self._encode_words(arrays.python_list(new)), pa.binary())
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, ids])
+        self._uses = np.append(self._uses + (places >= 0), np.ones(len(new), np.int32))
+        found = self._ids.take(entries)
+        if self._words.nbytes + self._ids.nbytes > self._max_bytes:
+            self._forget()
         return found
+
+    def _forget(self) -> None:
+        """Keep the half that most batches have used, and let its counts fade."""
+        kept = np.argsort(-self._uses, kind="stable")[: len(self._uses) // 2]
+        self._words, self._ids = self._words.take(kept), self._ids.take(kept)
+        self._uses = self._uses[kept] // 2

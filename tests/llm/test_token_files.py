@@ -59,7 +59,7 @@ def test_encoding_by_words_equals_encoding_whole_texts(name):
 
 
 def test_a_full_cache_forgets_words_but_stays_right():
-    cache = WordCache(lambda words: [np.int32(list(word)).tobytes() for word in words], capacity=4)
+    cache = WordCache(lambda words: [np.int32(list(w)).tobytes() for w in words], max_bytes=500)
     for seed in range(5):
         data, offsets = arrays.byte_view(pa.array([prose(9, seed), "", prose(9, 0)]))
         ids, id_offsets = cache.encode(data, offsets, data == ord(" "))
