@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitchlake.functions.binding import with_column_once
 from pitchlake.llm import arrays
 from pitchlake.llm.frames import (
     attach,
@@ -88,7 +89,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", *, window: int = 200) ->
     cut = text_function(partial(_cut, whole_characters=True), "binary")
     remaining = cut(text_of(text).cast("binary"), "repeats").cast("string")
     marked = find_repeats(docs, text, window=window)
-    return marked.withColumn(text, F.when(F.isnotnull(text), remaining))
+    return with_column_once(marked, text, F.when(F.isnotnull(text), remaining))
 
 
 def remaining_bytes(text: str = "text") -> Column:
