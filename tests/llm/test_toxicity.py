@@ -5,8 +5,8 @@ import zlib
 import numpy as np
 import pyarrow as pa
 
-from pitchlake.llm import queries, toxicity
-from pitchlake.llm.toxicity import Training, score_toxicity, train_toxicity
+from pitchlake.llm import queries
+from pitchlake.llm.toxicity import Training, score_toxicity, train_toxicity, training_sample
 from tests.llm.corpus import (
     ODD_TEXTS,
     collect_passing_through,
@@ -39,10 +39,9 @@ def test_held_out_documents_are_ranked_and_flagged(spark):
     assert (toxic >= 0.7).mean() > 0.85 and (clean >= 0.7).mean() < 0.01
 
 
-def test_misspellings_score_like_the_word():
-    numbers = range(400)
-    sample = {"text": list(map(example, numbers)), "label": [int(n % 4 == 0) for n in numbers]}
-    model = toxicity.fit(pa.table(sample))
+def test_misspellings_score_like_the_word(spark):
+    docs = documents(spark, [(n, example(n)) for n in range(400)])
+    model = train_toxicity(docs, docs.selectExpr("doc_id", "doc_id % 4 = 0 AS toxic"))
     spellings = ("BLORGWAFFLE!", "blorgwafle", "blorgwaffles", "bl0rgwaffle")
     assert (model.probabilities(pa.array([example(1000, s) for s in spellings])) > 0.7).all()
     assert (model.probabilities(pa.array([example(n) for n in (1001, 1002, 1003)])) < 0.1).all()
@@ -60,20 +59,16 @@ def test_held_out_labels_do_not_reach_the_model(spark, tmp_path):
     assert results[0] == results[1]
 
 
-def test_odd_rows_and_the_bounds_of_the_sample(spark, monkeypatch):
-    samples, fit = [], toxicity.fit
-    monkeypatch.setattr(toxicity, "fit", lambda rows, how: samples.append(rows) or fit(rows, how))
+def test_odd_rows_and_the_bounds_of_the_sample(spark):
     long = prose(100_000, "long")
     rows = [*enumerate([*ODD_TEXTS, "both", "both", long]), (None, "no id"), (8, "a"), (8, "a")]
     labels = [(0, 0), (1, 0), (2, None), (3, 7), (5, 0), (6, 1), (6, 0), (7, 1), (None, 1), (8, 0)]
     docs, known = documents(spark, rows), table(spark, labels, LABELS)
 
-    model = train_toxicity(docs, known, training=Training(max_bytes=1000))
-    train_toxicity(docs, known, training=Training(max_rows=2))
-
-    drawn = dict(zip(*samples[0].select(["text", "label"]).to_pydict().values()))
-    assert drawn == {"": 0, "both": 1, "a": 0} and list(map(len, samples)) == [3, 2]
-    scored = collect_passing_through(score_toxicity(docs, model))
+    drawn = training_sample(docs, known, Training(max_bytes=1000)).select("text", "label")
+    assert sorted(drawn.collect()) == [("", 0), ("a", 0), ("both", 1)]
+    assert training_sample(docs, known, Training(max_rows=2)).count() == 2
+    scored = collect_passing_through(score_toxicity(docs, train_toxicity(docs, known)))
     assert len(scored) == len(rows) and all(0 < row.score < 1 for row in scored)
     untrained = train_toxicity(docs, known.limit(0))
     assert {row.score for row in score_toxicity(docs, untrained).collect()} == {0.5}
