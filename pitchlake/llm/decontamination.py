@@ -42,8 +42,8 @@ _SHORT_WORD_BYTES = 3
 class Matching:
     """A passage matches an item if it holds shingles with ``threshold`` of the item's weight.
 
-    The Hamming index is broadcast if it has at most ``broadcast_keys`` rows, of five numbers each,
-    and joined by a shuffle otherwise. The result is the same.
+    The Hamming index is broadcast if it has at most ``broadcast_keys`` rows, of five numbers each;
+    the search then shuffles no text. A larger index is joined by a shuffle, with the same result.
     """
 
     shingle_words: int = 5
@@ -80,19 +80,23 @@ def drop_leaks(
 def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching, text: str) -> DataFrame:
     """The ``leaks`` of each distinct text's ``key``, for those that have any."""
     texts = docs.select(digest(text_of(text)).alias("key"), text_of(text).alias("text"))
+    fitting = [F.when(F.col("length") >= least, shape[0]) for least, shape in _WINDOWS.items()]
     items = settle(
         benchmark.select("item_id", _words().alias("words"))
         .groupBy("words")
         .agg(F.collect_set(F.struct("item_id")).alias("ids"))
         .where("size(words) > 0")
         .withColumns({"item": F.monotonically_increasing_id(), "length": F.size("words")})
+        .withColumn("size", F.greatest(*fitting))
     )
-    places = _candidates(texts, items, matching)
+    sizes = items.agg(F.collect_set("size")).first()[0] or [1]
+    filed, keys = settle_counting(_item_index(items, sizes, matching.index))
+    if keys <= matching.broadcast_keys:
+        candidates = _near_windows(texts, F.broadcast(filed), sizes, matching.index)
+    else:
+        candidates = _search_by_shuffle(texts, filed, sizes, matching.index)
     passages = settle(
-        lookup(texts, places, ["key"], "inner")
-        .withColumn("words", _words())
-        .select("key", "words", F.inline("places"))
-        .withColumn("first_word", F.greatest("first", F.lit(0)))
+        candidates.withColumn("first_word", F.greatest("first", F.lit(0)))
         .withColumn("words", F.expr("slice(words, first_word + 1, first + length - first_word)"))
         .groupBy("key", "item", "words")
         .agg(F.min("first_word").alias("first_word"))
@@ -112,7 +116,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching, text: str)
         .groupBy("key")
         .agg(F.expr("sort_array(collect_list(struct(item_id, similarity, first_word))) AS leaks"))
     )
-    discard(items, places, passages)
+    discard(items, filed, passages)
     return leaks
 
 
@@ -134,30 +138,29 @@ def _with_features(rows: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(texts: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
-    """Per text, the ``places`` where an item would begin if a near window were part of it."""
-    index, fingerprint, size = matching.index, F.col("fingerprint"), F.col("size")
-    fitting = [F.when(F.col("length") >= least, shape[0]) for least, shape in _WINDOWS.items()]
-    sized = items.withColumn("size", F.greatest(*fitting))
-    sizes = sized.agg(F.collect_set("size")).first()[0] or [1]
+def _item_index(items: DataFrame, sizes: list[int], index: HammingIndex) -> DataFrame:
+    """Every window of every item, under each ``slot`` in which a near window could look."""
     # An item's last word has no known context, so no wider window reaches it.
-    item_windows = _with_features(sized).selectExpr(
+    windows = _with_features(items).selectExpr(
         "item",
         "length",
         "size",
         "if(size = 1, alone, in_context) AS hashes",
         "explode(sequence(0, length - size - int(size > 1))) AS start",
     )
-    filed, keys = settle_counting(
-        with_fingerprint(item_windows, max(sizes)).select(
-            "item",
-            "length",
-            F.col("start").alias("offset"),
-            fingerprint.alias("wanted"),
-            F.explode(index.filed_keys(fingerprint, size)).alias("slot"),
-        )
+    return with_fingerprint(windows, max(sizes)).select(
+        "item",
+        "length",
+        F.col("start").alias("offset"),
+        F.col("fingerprint").alias("wanted"),
+        F.explode(index.filed_keys(F.col("fingerprint"), F.col("size"))).alias("slot"),
     )
 
+
+def _near_windows(
+    texts: DataFrame, filed: DataFrame, sizes: list[int], index: HammingIndex
+) -> DataFrame:
+    """Windows near one of an item's, and the ``first`` of the ``words`` that it would span."""
     shapes = ", ".join(
         f"({width} AS size, {step} AS step, {'in_context' if width > 1 else 'alone'} AS hashes)"
         for width, step in _WINDOWS.values()
@@ -166,20 +169,29 @@ def _candidates(texts: DataFrame, items: DataFrame, matching: Matching) -> DataF
     starts = "if(size(hashes) < size, array(), sequence(0, size(hashes) - size, step))"
     windows = (
         _with_features(texts.select("key", _words().alias("words")))
-        .selectExpr("key", f"inline(array({shapes}))")
-        .selectExpr("key", "hashes", "size", f"explode({starts}) AS start")
+        .selectExpr("key", "words", f"inline(array({shapes}))")
+        .selectExpr("key", "words", "hashes", "size", f"explode({starts}) AS start")
     )
-    probes = with_fingerprint(windows, max(sizes)).withColumn(
-        "slot", F.explode(index.probe_keys(fingerprint, size))
+    return (
+        with_fingerprint(windows, max(sizes))
+        .withColumn("slot", F.explode(index.probe_keys(F.col("fingerprint"), F.col("size"))))
+        .join(filed, "slot")
+        .where(index.within_radius(F.col("fingerprint"), F.col("wanted")))
+        .selectExpr("key", "words", "item", "length", "start - offset AS first")
     )
-    places = settle(
-        probes.join(F.broadcast(filed) if keys <= matching.broadcast_keys else filed, "slot")
-        .where(index.within_radius(fingerprint, F.col("wanted")))
+
+
+def _search_by_shuffle(
+    texts: DataFrame, filed: DataFrame, sizes: list[int], index: HammingIndex
+) -> DataFrame:
+    """`_near_windows` for a large index. Windows travel without the words, which rejoin them."""
+    places = (
+        _near_windows(texts, filed, sizes, index)
         .groupBy("key")
-        .agg(F.expr("collect_set(struct(item, length, start - offset AS first)) AS places"))
+        .agg(F.collect_set(F.struct("item", "length", "first")).alias("places"))
     )
-    discard(filed)
-    return places
+    worded = lookup(texts, places, ["key"], "inner").withColumn("words", _words())
+    return worded.select("key", "words", F.inline("places"))
 
 
 def _similar(passages: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
