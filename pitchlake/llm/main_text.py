@@ -6,9 +6,10 @@ aligned by longest common subsequence, and what they share is deleted. Two safeg
 - Content can be shared too, as a quotation or a second copy of the page. So a copy is no partner, a
   line must align with two partners, and prose inside ``<article>`` with all eight.
 - Adverts, menus and comments can differ on every page, where no alignment finds them. So lines that
-  the markup itself declares as such (see `html_lines`) are deleted afterwards.
+  the markup itself declares as such (see `html_lines`) are deleted as well.
 
-Only line hashes take part in the pairing, and a host of any size is cut into blocks by range.
+Only line hashes take part in the pairing, and a host of any size is cut into blocks by range. To
+meet the result, a page is shuffled as its compressed lines; its HTML only if the caller keeps it.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +32,7 @@ from pitchlake.llm.alignment import common_subsequence
 from pitchlake.llm.frames import (
     attach,
     digest,
+    free_name,
     map_batches,
     settle,
     text_function,
@@ -80,16 +83,16 @@ def extract_main_text(
     )
     shared = settle(map_batches(blocks, _difference, "key binary, lines array<int>"))
     discard(outlines)
-    remaining = partial(text_function(_remaining, "string"), unicode_text_of(html))
+    lines, remaining = free_name(pages, "_lines"), text_function(_remaining, "string")
     return attach(
-        pages,
+        pages.withColumn(lines, text_function(_compressed_lines, "binary")(unicode_text_of(html))),
         key,
         shared,
         lambda found: {
-            "text": remaining(found.lines),
+            "text": remaining(lines, found.lines),
             "n_shared_lines": F.zeroifnull(F.array_size(found.lines)),
         },
-    )
+    ).drop(lines)
 
 
 class _Page(NamedTuple):
@@ -152,10 +155,20 @@ def _shared(page: _Page, partners: list[_Page]) -> list[int]:
     return sorted(shared)
 
 
-def _remaining(pages: pa.Array, shared: pa.Array) -> pa.Array:
-    texts = []
-    for page, numbers in zip(arrays.python_list(pages), shared.to_pylist()):
-        deleted, lines = set(numbers or ()), enumerate(visible_lines(page))
-        kept = (line for number, line in lines if number not in deleted)
-        texts.append("\n".join(line.text for line in kept if line.kind != FURNITURE))
+def _compressed_lines(pages: pa.Array) -> pa.Array:
+    """Furniture is left blank, so that all lines keep their numbers."""
+    compress, frames = zstandard.ZstdCompressor().compress, []
+    for page in arrays.python_list(pages):
+        lines = ("" if line.kind == FURNITURE else line.text for line in visible_lines(page))
+        frames.append(compress("\n".join(lines).encode()))
+    return pa.array(frames, pa.binary())
+
+
+def _remaining(frames: pa.Array, shared: pa.Array) -> pa.Array:
+    decompress, texts = zstandard.ZstdDecompressor().decompress, []
+    for frame, numbers in zip(arrays.python_list(frames), shared.to_pylist()):
+        lines = decompress(frame).split(b"\n")
+        for number in numbers or ():
+            lines[number] = b""
+        texts.append(b"\n".join(filter(None, lines)))
     return pa.array(texts, pa.string())
