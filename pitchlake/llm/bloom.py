@@ -18,9 +18,15 @@ from pyspark.sql import functions as F
 from pitchlake.llm.frames import settle_counting
 from pitchlake.workspace import discard
 
+MAX_CASCADE_BYTES = 16 << 20
+
 _LATER_LEVEL_HASHES = 4
 
 
+class CascadeTooLarge(ValueError):
+    """The filters would be too large to travel with the tasks."""
+
+
 @dataclass(frozen=True)
 class BloomFilter:
     """A bit array, as 64-bit words, in which each key sets ``hashes`` bits."""
@@ -67,12 +73,15 @@ class BloomCascade:
     levels: tuple[BloomFilter, ...]
 
     @classmethod
-    def of(cls, listed: DataFrame, universe: DataFrame, max_bytes: int = 64 << 20) -> BloomCascade:
+    def of(
+        cls, listed: DataFrame, universe: DataFrame, max_bytes: int = MAX_CASCADE_BYTES
+    ) -> BloomCascade:
         """Build the cascade from two tables with a column ``key``; nulls and repeats are ignored.
 
         The universe is scanned twice and never shuffled. The cascade takes about
-        1.44 * (log2(universe / listed) + 5) bits per listed key: ten million keys against a
-        trillion need 40 MB. It travels with the tasks, so more than ``max_bytes`` is an error.
+        1.44 * (log2(universe / listed) + 5) bits per listed key: three million keys against a
+        trillion need 13 MB. A level that would take it over ``max_bytes`` is not built, and
+        `CascadeTooLarge` is raised.
         """
         members, count = settle_counting(listed.select("key").dropna().distinct())
         others = universe.select("key").dropna()
@@ -82,7 +91,8 @@ class BloomCascade:
         while count:
             size = math.ceil(count * hashes / math.log(2) / 64)
             if 8 * (size + sum(len(level.words) for level in levels)) > max_bytes:
-                raise ValueError(f"The cascade needs more than max_bytes={max_bytes}.")
+                discard(members, others)
+                raise CascadeTooLarge(f"The cascade needs more than max_bytes={max_bytes}.")
             levels.append(BloomFilter.of(members, size, hashes, seed=len(levels)))
             accepted = others.where(levels[-1].accepts(F.col("key"))).distinct()
             mistaken, count = settle_counting(accepted.exceptAll(members))

@@ -1,8 +1,10 @@
-"""Allow or block URLs by rules and a list of domains. DataFrame functions only, and no join.
+"""Allow or block URLs by rules and a list of domains. DataFrame functions only.
 
 Each URL has a few keys under which it could be listed: its host and parent domains, alone or with a
 prefix of its path. The keys of all URLs are the universe of a Bloom filter cascade (see `bloom`),
-which then answers exactly for this corpus. Pages are never shuffled, so a hot host costs nothing.
+which then answers exactly for this corpus, without a join. Pages are not shuffled, so a hot host
+costs nothing. Only lists of many millions, whose cascade is too large to send to every task, are
+joined instead.
 """
 
 from __future__ import annotations
@@ -14,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.functions.binding import let
-from pitchlake.llm.bloom import BloomCascade
-from pitchlake.llm.frames import derive, text_of
+from pitchlake.llm.bloom import MAX_CASCADE_BYTES, BloomCascade, CascadeTooLarge
+from pitchlake.llm.frames import attach, derive, digest, text_of
+from pitchlake.operators.keyed import only_in
 
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 # What a key can be listed as, weakest first: a blocked domain, or a rule of either verdict.
@@ -23,7 +26,12 @@ _KINDS = ("domain", "allow", "block")
 
 
 def judge_urls(
-    pages: DataFrame, rules: DataFrame, blocked: DataFrame, url: str = "url"
+    pages: DataFrame,
+    rules: DataFrame,
+    blocked: DataFrame,
+    url: str = "url",
+    *,
+    max_bytes: int = MAX_CASCADE_BYTES,
 ) -> DataFrame:
     """Add ``host``, ``path``, the deciding ``rule`` if any, and ``verdict``: allow or block.
 
@@ -35,7 +43,7 @@ def judge_urls(
     The host runs from the first ``://`` to ``/``, ``?`` or ``#``, with A to Z lower-cased, and the
     path from there to ``?`` or ``#``. A null URL or one without ``://`` has both empty and is
     allowed. Entries with a null or empty host or an unknown verdict are ignored; a null path is an
-    empty one.
+    empty one. ``max_bytes`` bounds the cascade and has no effect on the result.
     """
     entries = (
         rules.where(F.col("verdict").isin("allow", "block"))
@@ -49,19 +57,22 @@ def judge_urls(
     ).first()
     located = pages.withColumns(host_and_path(text_of(url)))
     claims = _claims(depths, lengths)
-    cascade = BloomCascade.of(
-        entries.select(_key(F.col("kind"), F.concat("host", "path")).alias("key")),
-        located.select(F.inline(claims)).select(_key(F.col("kind"), F.col("name")).alias("key")),
-    )
+    address = digest(F.concat("host", "path"))
+    listed = entries.select(_key(F.col("kind"), F.concat("host", "path")).alias("key"))
+    universe = located.select(address.alias("address"), F.explode(claims).alias("claim"))
+    universe = universe.withColumn("key", _key(F.col("claim.kind"), F.col("claim.name")))
+    try:
+        cascade = BloomCascade.of(listed, universe, max_bytes)
+    except CascadeTooLarge:
+        strongest = (
+            only_in(universe, listed, ["key"])
+            .groupBy("address")
+            .agg(F.max("claim").alias("claim"))
+            .selectExpr("address AS key", "claim.*")
+        )
+        return attach(located, address, strongest, _decision)
     upheld = F.filter(claims, lambda claim: cascade.contains(_key(claim["kind"], claim["name"])))
-    return derive(
-        located,
-        F.array_max(upheld),
-        lambda best: {
-            "rule": F.when(best["is_rule"], best["name"]),
-            "verdict": F.when(best["kind"] != "allow", "block").otherwise("allow"),
-        },
-    )
+    return derive(located, F.array_max(upheld), _decision)
 
 
 def host_and_path(url: Column) -> dict[str, Column]:
@@ -99,6 +110,14 @@ def _claims(depths: list[int], lengths: list[int]) -> Column:
     return each(depths, below)
 
 
+def _decision(best: Column) -> dict[str, Column]:
+    """The columns for a URL's strongest upheld claim, which is null if it has none."""
+    return {
+        "rule": F.when(best["is_rule"], best["name"]),
+        "verdict": F.when(best["kind"] != "allow", "block").otherwise("allow"),
+    }
+
+
 def _key(kind: Column, name: Column) -> Column:
     return F.concat_ws(" ", kind, name)
 

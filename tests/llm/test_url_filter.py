@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitchlake.llm import queries
-from pitchlake.llm.bloom import BloomCascade
+from pitchlake.llm.bloom import MAX_CASCADE_BYTES, BloomCascade
 from pitchlake.llm.url_filter import judge_urls
 from pitchlake.specifications import specification
 from tests.llm.corpus import collect_passing_through, table
@@ -30,7 +30,8 @@ def test_the_cascade_is_exact_where_one_filter_is_not(spark):
         BloomCascade.of(listed, universe, max_bytes=10)
 
 
-def test_odd_urls_and_rules(spark):
+@pytest.mark.parametrize("max_bytes", [MAX_CASCADE_BYTES, 0], ids=["cascade", "join"])
+def test_odd_urls_and_rules(spark, max_bytes):
     rules = [tuple(rule.values()) for rule in queries.URL_RULES] * 2
     rules += [("allow", "Tie.test", None), ("block", "tie.test", ""), ("allow", "bad.test", "/ok")]
     rules += [("maybe", "org", "/"), ("block", None, "/"), ("block", "", ""), (None, "com", "/")]
@@ -53,7 +54,9 @@ def test_odd_urls_and_rules(spark):
     }
     pages = table(spark, [(url, "old") for url in cases] * 2, "url string, verdict string")
     blocked = table(spark, [("BAD.test",), (None,), ("",)], "domain string")
-    judged = collect_passing_through(judge_urls(pages, table(spark, rules, RULES), blocked))
+    result = judge_urls(pages, table(spark, rules, RULES), blocked, max_bytes=max_bytes)
+    assert ("Join" in physical_plan(result)) == (max_bytes == 0)
+    judged = collect_passing_through(result)
     assert_same_rows(
         [(row.url, row.host, row.path, row.rule, row.verdict) for row in judged],
         [(url, *expected) for url, expected in cases.items()] * 2,
