@@ -12,14 +12,19 @@ from pitchlake.workspace import exists
 Source = str | Store
 
 
-def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
-    """One input table, under its declared schema. A store may also be given by its location."""
+def store_of(spark: SparkSession, source: Source, name: str) -> Store | None:
+    """The store that a table comes from, given as such or by its location; None for a folder."""
     if isinstance(source, Store):
-        return source.current(name)
-    path = table_path(source, name)
-    if not exists(spark, path) and Store(spark, source).is_begun():
-        return Store(spark, source).current(name)
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+        return source
+    store = Store(spark, source)
+    return store if not exists(spark, table_path(source, name)) and store.is_begun() else None
+
+
+def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    """One input table, under its declared schema."""
+    if store := store_of(spark, source, name):
+        return store.current(name)
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(source, name))
 
 
 def read_tables(spark: SparkSession, source: Source, *names: str) -> list[DataFrame]:

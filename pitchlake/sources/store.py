@@ -206,6 +206,15 @@ class Store:
         return opened[path]
 
 
+def with_run_of_file(rows: DataFrame, name: str) -> DataFrame:
+    """Fill in the run of rows that were read straight from the files of a store's table."""
+    run = F.regexp_extract("_metadata.file_path", "=([^/=]*)/[^/]*$", 1)
+    # The id is escaped once as folder and once as URI; in neither does a plus stand for a space.
+    for _ in range(2):
+        run = F.url_decode(F.replace(run, F.lit("+"), F.lit("%2B")))
+    return rows.withColumn(_run_column(name), F.when(run == _EMPTY_PARTITION, "").otherwise(run))
+
+
 def _runs_with_files(partitions: DataFrame) -> set[str]:
     """The run ids in a table's file names, which are escaped once as folder and once as URI."""
     names = {file.split("/")[-2].partition("=")[2] for file in partitions.inputFiles()}

@@ -4,17 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from pitchlake.schemas import TABLE_SCHEMAS
+from pitchlake.sources.inputs import Source, store_of
+from pitchlake.sources.store import with_run_of_file
+from pitchlake.sources.tables import table_path
 
 # A batch takes up to this much input per core, so a backlog is worked off in bounded steps.
 _BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
 
-def arriving(spark: SparkSession, path: str, table: str, file_format: str = "parquet") -> DataFrame:
+def arriving(
+    spark: SparkSession, path: str, table: str, file_format: str = "parquet", **options: str
+) -> DataFrame:
     """The rows of the files that are or appear at ``path``, under the table's declared schema."""
     parent, _, name = path.rstrip("/").rpartition("/")
     # Spark streams only from folders and patterns; as a pattern, a single file works too.
@@ -25,9 +31,33 @@ def arriving(spark: SparkSession, path: str, table: str, file_format: str = "par
         maxBytesPerTrigger=_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism,
         # Spark would otherwise pass over files that are a week older than the newest one.
         maxFileAge="36500d",
+        **options,
     )
 
 
+def arriving_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
+    """`arriving` for a table of an input folder, or for what runs and log loads add to a store.
+
+    A store's history arrives too. A stream cannot take rows back, so the rows of a run that is
+    written again arrive beside its earlier ones.
+    """
+    store = store_of(spark, source, name)
+    if store is None:
+        return arriving(spark, table_path(source, name), name)
+    # Spark discovers partitions only as a stream starts, when the table may have none yet.
+    files = partial(arriving, spark, table=name, recursiveFileLookup="true")
+    if name == "network_log":
+        own = files(f"{store.load_path('*')}/table=log")
+    else:
+        own = with_run_of_file(files(f"{store.path(name)}/*run_id=*"), name)
+    if store.history is None:
+        return own
+    earlier = store_of(spark, store.history, name)
+    if earlier and earlier.location == store.location:
+        return own
+    return own.unionByName(arriving_table(spark, store.history, name))
+
+
 def start(
     rows: DataFrame, location: str, process: Callable[[DataFrame, int], None], every: str | None
 ) -> StreamingQuery:

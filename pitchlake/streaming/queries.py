@@ -1,4 +1,4 @@
-"""Streaming jobs over a folder of input tables.
+"""Streaming jobs over a folder of input tables, or over a store.
 
 Each call takes in the files that have arrived since the last call with the same ``location``, then
 stops and returns the table so far. Without ``location`` it starts afresh in scratch space.
@@ -8,22 +8,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitchlake.sources.inputs import read_tables
-from pitchlake.sources.tables import table_path
-from pitchlake.streaming.batches import arriving
+from pitchlake.sources.inputs import Source, read_tables
+from pitchlake.streaming.batches import arriving_table
 from pitchlake.streaming.matches import ArtifactUpsert, FixtureUpsert, NewMatches, RunProgress
 from pitchlake.streaming.traffic import ErrorRates, LogIngest, ResponsePairing
 from pitchlake.workspace import scratch_folder
 
 
-def _catch_up(job, spark: SparkSession, data_dir: str, *tables: str) -> DataFrame:
-    streams = (arriving(spark, table_path(data_dir, name), name) for name in tables)
+def _catch_up(job, spark: SparkSession, data_dir: Source, *tables: str) -> DataFrame:
+    streams = (arriving_table(spark, data_dir, name) for name in tables)
     job.start(*streams).awaitTermination()
     return job.read()
 
 
 def stream_log_ingest(
-    spark: SparkSession, data_dir: str, *, location: str | None = None
+    spark: SparkSession, data_dir: Source, *, location: str | None = None
 ) -> DataFrame:
     """Ingest arriving log files into a table of responses without duplicates."""
     job = LogIngest(spark, location or scratch_folder(spark, "stream"))
@@ -31,7 +30,7 @@ def stream_log_ingest(
 
 
 def stream_error_rates(
-    spark: SparkSession, data_dir: str, *, location: str | None = None
+    spark: SparkSession, data_dir: Source, *, location: str | None = None
 ) -> DataFrame:
     """Watch responses per hour for errors and throttling while captures arrive."""
     job = ErrorRates(spark, location or scratch_folder(spark, "stream"))
@@ -39,7 +38,7 @@ def stream_error_rates(
 
 
 def stream_response_pairing(
-    spark: SparkSession, data_dir: str, *, location: str | None = None
+    spark: SparkSession, data_dir: Source, *, location: str | None = None
 ) -> DataFrame:
     """Pair month and match responses with their bodies as both arrive on separate streams."""
     job = ResponsePairing(spark, location or scratch_folder(spark, "stream"))
@@ -47,7 +46,7 @@ def stream_response_pairing(
 
 
 def stream_new_matches(
-    spark: SparkSession, data_dir: str, *, location: str | None = None
+    spark: SparkSession, data_dir: Source, *, location: str | None = None
 ) -> DataFrame:
     """Announce each newly listed match once as month payloads arrive."""
     known = read_tables(spark, data_dir, "captures", "season_matches")
@@ -56,7 +55,7 @@ def stream_new_matches(
 
 
 def stream_fixture_upsert(
-    spark: SparkSession, data_dir: str, *, location: str | None = None
+    spark: SparkSession, data_dir: Source, *, location: str | None = None
 ) -> DataFrame:
     """Keep a table of current fixtures up to date as run outputs arrive."""
     job = FixtureUpsert(spark, location or scratch_folder(spark, "stream"))
@@ -66,7 +65,7 @@ def stream_fixture_upsert(
 
 
 def stream_artifact_upsert(
-    spark: SparkSession, data_dir: str, *, location: str | None = None
+    spark: SparkSession, data_dir: Source, *, location: str | None = None
 ) -> DataFrame:
     """Keep one event document per match as match pages arrive, the last fetched winning."""
     job = ArtifactUpsert(spark, location or scratch_folder(spark, "stream"))
@@ -74,7 +73,7 @@ def stream_artifact_upsert(
 
 
 def stream_run_progress(
-    spark: SparkSession, data_dir: str, *, location: str | None = None
+    spark: SparkSession, data_dir: Source, *, location: str | None = None
 ) -> DataFrame:
     """Keep live saved, skipped and failed counts per run from arriving audit rows."""
     job = RunProgress(spark, location or scratch_folder(spark, "stream"))

@@ -54,3 +54,5 @@ def test_from_log_files_through_the_job_to_reports_on_its_store(spark, tmp_path)
     assert_same_rows(report("match_events_table").select("match_id", "event_id"), [(1, 7), (1, 8)])
     assert report("data_responses").count() == 3
     assert_same_rows(report("pending_matches"), [("s1", 2, "Cup/s1/202502/2", 1, 1)])
+    assert report("stream_log_ingest").count() == 3
+    assert report("stream_run_progress").count() == 1
