@@ -7,11 +7,15 @@
    verbatim item always gives such a pair, and a lightly edited one nearly always.
 3. The passage of the item's own length at that place is compared with the item on exact word
    shingles. A shingle weighs less the more items have it, so a shared template proves little.
+
+Documents have more windows than words, so their windows are never shuffled. The index comes to
+them instead, in parts of bounded size.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,8 +46,9 @@ _SHORT_WORD_BYTES = 3
 class Matching:
     """A passage matches an item if it holds shingles with ``threshold`` of the item's weight.
 
-    The Hamming index is broadcast if it has at most ``broadcast_keys`` rows, of five numbers each;
-    the search then shuffles no text. A larger index is joined by a shuffle, with the same result.
+    The Hamming index is broadcast in parts of ``broadcast_keys`` rows, of five numbers each, and
+    the documents are scanned once per part. By default a part holds some 30,000 items of 40 words.
+    Its size affects speed and memory only.
     """
 
     shingle_words: int = 5
@@ -51,6 +56,10 @@ class Matching:
     index: HammingIndex = HammingIndex()
     broadcast_keys: int = 2_000_000
 
+    def __post_init__(self) -> None:
+        if self.broadcast_keys < self.index.blocks:
+            raise ValueError("A part of the index must hold at least one key per block.")
+
 
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), text: str = "text"
@@ -90,18 +99,8 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching, text: str)
         .withColumn("size", F.greatest(*fitting))
     )
     sizes = items.agg(F.collect_set("size")).first()[0] or [1]
-    filed, keys = settle_counting(_item_index(items, sizes, matching.index))
-    if keys <= matching.broadcast_keys:
-        candidates = _near_windows(texts, F.broadcast(filed), sizes, matching.index)
-    else:
-        candidates = _search_by_shuffle(texts, filed, sizes, matching.index)
-    passages = settle(
-        candidates.withColumn("first_word", F.greatest("first", F.lit(0)))
-        .withColumn("words", F.expr("slice(words, first_word + 1, first + length - first_word)"))
-        .groupBy("key", "item", "words")
-        .agg(F.min("first_word").alias("first_word"))
-        .withColumn("passage", digest(F.concat_ws(" ", "item", "words")))
-    )
+    found = _candidates(texts, items, sizes, matching)
+    passages = reduce(DataFrame.union, found)
     best = (
         lookup(passages, _similar(passages, items, matching), ["passage"], "inner")
         .groupBy("key", "item")
@@ -116,7 +115,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching, text: str)
         .groupBy("key")
         .agg(F.expr("sort_array(collect_list(struct(item_id, similarity, first_word))) AS leaks"))
     )
-    discard(items, filed, passages)
+    discard(items, *found)
     return leaks
 
 
@@ -138,8 +137,8 @@ def _with_features(rows: DataFrame) -> DataFrame:
     )
 
 
-def _item_index(items: DataFrame, sizes: list[int], index: HammingIndex) -> DataFrame:
-    """Every window of every item, under each ``slot`` in which a near window could look."""
+def _item_windows(items: DataFrame, sizes: list[int]) -> DataFrame:
+    """Every window of every item, with its fingerprint and a ``number`` to deal it by."""
     # An item's last word has no known context, so no wider window reaches it.
     windows = _with_features(items).selectExpr(
         "item",
@@ -148,19 +147,18 @@ def _item_index(items: DataFrame, sizes: list[int], index: HammingIndex) -> Data
         "if(size = 1, alone, in_context) AS hashes",
         "explode(sequence(0, length - size - int(size > 1))) AS start",
     )
-    return with_fingerprint(windows, max(sizes)).select(
+    return with_fingerprint(windows, max(sizes)).selectExpr(
         "item",
         "length",
-        F.col("start").alias("offset"),
-        F.col("fingerprint").alias("wanted"),
-        F.explode(index.filed_keys(F.col("fingerprint"), F.col("size"))).alias("slot"),
+        "size",
+        "start AS offset",
+        "fingerprint AS wanted",
+        "monotonically_increasing_id() AS number",
     )
 
 
-def _near_windows(
-    texts: DataFrame, filed: DataFrame, sizes: list[int], index: HammingIndex
-) -> DataFrame:
-    """Windows near one of an item's, and the ``first`` of the ``words`` that it would span."""
+def _text_windows(texts: DataFrame, sizes: list[int]) -> DataFrame:
+    """The windows of each of the sizes, with their ``fingerprint`` and their text's ``words``."""
     shapes = ", ".join(
         f"({width} AS size, {step} AS step, {'in_context' if width > 1 else 'alone'} AS hashes)"
         for width, step in _WINDOWS.values()
@@ -172,26 +170,43 @@ def _near_windows(
         .selectExpr("key", "words", f"inline(array({shapes}))")
         .selectExpr("key", "words", "hashes", "size", f"explode({starts}) AS start")
     )
-    return (
-        with_fingerprint(windows, max(sizes))
-        .withColumn("slot", F.explode(index.probe_keys(F.col("fingerprint"), F.col("size"))))
-        .join(filed, "slot")
-        .where(index.within_radius(F.col("fingerprint"), F.col("wanted")))
-        .selectExpr("key", "words", "item", "length", "start - offset AS first")
-    )
+    return with_fingerprint(windows, max(sizes))
 
 
-def _search_by_shuffle(
-    texts: DataFrame, filed: DataFrame, sizes: list[int], index: HammingIndex
-) -> DataFrame:
-    """`_near_windows` for a large index. Windows travel without the words, which rejoin them."""
-    places = (
-        _near_windows(texts, filed, sizes, index)
-        .groupBy("key")
-        .agg(F.collect_set(F.struct("item", "length", "first")).alias("places"))
+def _candidates(
+    texts: DataFrame, items: DataFrame, sizes: list[int], matching: Matching
+) -> list[DataFrame]:
+    """The staged `_passages` that each part of the index finds. One part is in use at a time.
+
+    Variants are cheapest on the items' side. Where they would not fit into one part, the texts
+    look them up instead, which costs less than further scans.
+    """
+    index, size, fingerprint = matching.index, F.col("size"), F.col("fingerprint")
+    windows, count = settle_counting(_item_windows(items, sizes))
+    varied = count * index.slots_each(varied=True) <= matching.broadcast_keys
+    parts = max(1, -(-count * index.slots_each(varied=varied) // matching.broadcast_keys))
+    probes = index.with_slots(_text_windows(texts, sizes), fingerprint, size, varied=not varied)
+    found = []
+    for part in range(parts):
+        dealt = windows.where(F.col("number") % parts == part)
+        filed = index.with_slots(dealt, F.col("wanted"), size, varied=varied)
+        met = probes.join(F.broadcast(filed.drop("size", "number")), "slot")
+        near = met.where(index.within_radius(fingerprint, F.col("wanted")))
+        found.append(settle(_passages(near)))
+    discard(windows)
+    return found
+
+
+def _passages(near: DataFrame) -> DataFrame:
+    """The ``words`` that an item would span at each near window, and where they first stand."""
+    return (
+        near.selectExpr("key", "words", "item", "length", "start - offset AS first")
+        .withColumn("first_word", F.greatest("first", F.lit(0)))
+        .withColumn("words", F.expr("slice(words, first_word + 1, first + length - first_word)"))
+        .groupBy("key", "item", "words")
+        .agg(F.min("first_word").alias("first_word"))
+        .withColumn("passage", digest(F.concat_ws(" ", "item", "words")))
     )
-    worded = lookup(texts, places, ["key"], "inner").withColumn("words", _words())
-    return worded.select("key", "words", F.inline("places"))
 
 
 def _similar(passages: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:

@@ -62,8 +62,8 @@ class HammingIndex:
     """Keys under which all fingerprints within ``radius`` bits of each other are sure to meet.
 
     Two such fingerprints differ by at most ``radius // blocks`` bits in one of the blocks. So one
-    side is filed under each block and all its variants that near, and the other looks up its
-    blocks as they are. Fewer blocks mean more keys to file, and fewer chance meetings.
+    side, whichever it is, takes each block in all its variants that near, and the other takes its
+    blocks as they are. Fewer blocks mean more variants, and fewer chance meetings.
     """
 
     radius: int = 7
@@ -73,38 +73,44 @@ class HammingIndex:
         if not 2 <= self.blocks <= 64:
             raise ValueError("The number of blocks must be from 2 to 64.")
 
-    def probe_keys(self, fingerprint: Column, table: Column) -> Column:
-        """An array with one key per block. Keys of different ``table`` numbers never meet."""
+    def slots_each(self, *, varied: bool) -> int:
+        """The number of rows that `with_slots` makes of one."""
+        return self.blocks * (len(self._flips()) if varied else 1)
+
+    def with_slots(
+        self, rows: DataFrame, fingerprint: Column, table: Column, *, varied: bool
+    ) -> DataFrame:
+        """Each row under the ``slot`` of every block, and if ``varied`` of every variant too.
+
+        Slots of different ``table`` numbers never meet.
+        """
         keys = []
         for number, (low, width) in enumerate(self._spans()):
             block = F.shiftrightunsigned(fingerprint, low).bitwiseAND((1 << width) - 1)
-            slot = table.cast("bigint") * self.blocks + number
-            keys.append(F.shiftleft(slot, -(-64 // self.blocks)).bitwiseOR(block))
-        return F.array(*keys)
-
-    def filed_keys(self, fingerprint: Column, table: Column) -> Column:
-        """An array with the probe keys and their variants."""
-        flips = F.from_json(F.lit(str(self._flips())), "array<array<bigint>>")
-
-        def variants(key: Column, masks: Column) -> Column:
-            return F.transform(masks, lambda mask: key.bitwiseXOR(mask))
-
-        return F.flatten(F.zip_with(self.probe_keys(fingerprint, table), flips, variants))
+            shelf = table.cast("bigint") * self.blocks + number
+            keys.append(F.shiftleft(shelf, self._widest).bitwiseOR(block))
+        slots = rows.withColumn("slot", F.explode(F.array(*keys)))
+        if not varied:
+            return slots
+        flips = ", ".join(f"{mask}L" for mask in self._flips())
+        flipped = slots.withColumn("_flip", F.expr(f"explode(array({flips}))"))
+        return flipped.withColumn("slot", F.expr("slot ^ _flip")).drop("_flip")
 
     def within_radius(self, one: Column, other: Column) -> Column:
         """The exact test, for fingerprints that met."""
         return F.bit_count(one.bitwiseXOR(other)) <= self.radius
 
+    @property
+    def _widest(self) -> int:
+        return -(-64 // self.blocks)
+
     def _spans(self) -> list[tuple[int, int]]:
         edges = (64 * number // self.blocks for number in range(self.blocks + 1))
         return [(low, high - low) for low, high in pairwise(edges)]
 
-    def _flips(self) -> list[list[int]]:
+    def _flips(self) -> list[int]:
         return [
-            [
-                sum(1 << bit for bit in bits)
-                for flipped in range(self.radius // self.blocks + 1)
-                for bits in combinations(range(width), flipped)
-            ]
-            for _, width in self._spans()
+            sum(1 << bit for bit in bits)
+            for flipped in range(self.radius // self.blocks + 1)
+            for bits in combinations(range(self._widest), flipped)
         ]

@@ -45,7 +45,7 @@ def test_the_query_finds_the_sample_leaks_without_python(spark):
     assert_same_rows(result.drop("similarity"), expected)
 
 
-def test_odd_rows_edits_and_templates_through_the_shuffle_join(spark):
+def test_odd_rows_edits_and_templates_with_the_index_in_parts(spark):
     lengths = (1, 2, 4, 9, 13, 19, 29, 39, 57, 77, 300)
     template, answers = prose(40, "template"), [prose(5, ("answer", n)) for n in range(9)]
     items = {n: " ".join(f"{word}{n}" for word in words(n, n)) for n in lengths}
@@ -68,9 +68,10 @@ def test_odd_rows_edits_and_templates_through_the_shuffle_join(spark):
         (f"{prose(20_000, 'long')} {items[19]}", [(19, 1.0, 20_000)]),
     ]
     rows = [(n % 5 or None, text) for n, (text, _) in enumerate(cases)]
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), written_plans() as plans:
         docs = documents(spark, rows + rows[-3:-1])
-        found = find_leaks(docs, table(spark, benchmark, ITEMS), Matching(broadcast_keys=0))
+        found = find_leaks(docs, table(spark, benchmark, ITEMS), Matching(broadcast_keys=1000))
+    assert re.findall(r"(\w+Join) \[slot", "".join(plans)) == ["BroadcastHashJoin"] * 2
     assert_same_rows(
         [(row.text, list(map(tuple, row.leaks))) for row in collect_passing_through(found)],
         cases + cases[-3:-1],
@@ -92,15 +93,17 @@ def test_fingerprints_are_bitwise_majorities(spark, widest):
 @pytest.mark.parametrize("index", [HammingIndex(), HammingIndex(radius=8, blocks=3)])
 def test_all_fingerprints_within_the_radius_meet(spark, index):
     rng, rows = random.Random(0), []
-    for distance in list(range(index.radius + 2)) * 200:
+    for pair, distance in enumerate(list(range(index.radius + 2)) * 200):
         one, flips = rng.getrandbits(64), sum(1 << bit for bit in rng.sample(range(64), distance))
-        rows.append((signed(one), signed(one ^ flips), distance <= index.radius))
+        rows.append((pair, signed(one), signed(one ^ flips), distance <= index.radius))
     one, other = F.col("one"), F.col("other")
-    filed = index.filed_keys(other, F.lit(3))
-    checked = table(spark, rows, "one bigint, other bigint, near boolean").select(
-        "near",
-        index.within_radius(one, other),
-        *(F.arrays_overlap(index.probe_keys(one, F.lit(number)), filed) for number in (3, 4)),
-    )
-    for near, within, meet, meet_elsewhere in checked.collect():
-        assert within == near and meet >= near and not meet_elsewhere
+    pairs = table(spark, rows, "pair int, one bigint, other bigint, near boolean")
+    assert pairs.where(index.within_radius(one, other) != F.col("near")).isEmpty()
+
+    varied = index.with_slots(pairs, other, F.lit(3), varied=True).select("pair", "slot")
+    assert varied.count() == len(rows) * index.slots_each(varied=True)
+    in_two_tables = pairs.selectExpr("pair", "one", "explode(array(3, 4)) AS number")
+    plain = index.with_slots(in_two_tables, one, F.col("number"), varied=False)
+    met = plain.join(varied, ["pair", "slot"]).collect()
+    assert {row.pair for row in met} >= {pair for pair, _, _, near in rows if near}
+    assert {row.number for row in met} == {3}
