@@ -3,8 +3,8 @@
 Pages that are neighbours by path within a host are cut from the same template. Their lines are
 aligned by longest common subsequence, and what they share is deleted. Two safeguards go with that:
 
-- Content can be shared too, as a quotation or a second copy of the page. So a copy is no partner, a
-  line must align with two partners, and prose inside ``<article>`` with all eight.
+- Content can be shared too, as a quotation or another version of the page. So a version is no
+  partner, a line must align with two partners, and prose inside ``<article>`` with all eight.
 - Adverts, menus and comments can differ on every page, where no alignment finds them. So lines that
   the markup itself declares as such (see `html_lines`) are deleted as well.
 
@@ -47,6 +47,8 @@ from pitchlake.workspace import discard
 
 _PARTNERS = 2
 _PROSE_PARTNERS = 8
+_VERSION_SIMILARITY = 0.8
+_OUTLINE = "struct<hashes: array<bigint>, lengths: array<int>, kinds: binary>"
 
 
 def extract_main_text(
@@ -57,18 +59,22 @@ def extract_main_text(
     Null or empty HTML gives an empty text. A page without a host, or alone on it, has no partner
     and is cleaned by its markup only. Rows with the same URL and HTML are one page, and pages with
     the same path are ordered by digest. ``block_pages`` affects speed and memory only.
+
+    Two pages are versions of each other if their URLs differ at most in the fragment, or if their
+    common lines hold 80 percent of the text of both. A page amid its own versions has no partner.
     """
     key = digest(F.concat(F.sha2(text_of(url), 256), text_of(html)))
-    outline = text_function(_outline, "struct<hashes: array<bigint>, kinds: binary>")
+    outline = text_function(_outline, _OUTLINE)
     outlines = settle(
         pages.select(
             key.alias("key"),
+            F.xxhash64(F.substring_index(text_of(url), "#", 1)).alias("address"),
             *(part.alias(name) for name, part in host_and_path(unicode_text_of(url)).items()),
             outline(unicode_text_of(html)).alias("outline"),
         )
         .where("host != ''")
         .dropDuplicates(["key"])
-        .select("key", "host", "path", "outline.*")
+        .select("key", "address", "host", "path", "outline.*")
     )
     ranked = running_totals(outlines, ["host"], ["path", "key"], rank=F.lit(1))
     # A page also visits the next block if it is near enough to be a partner there.
@@ -79,7 +85,7 @@ def extract_main_text(
         .withColumn("block", F.concat_ws("/", "host", "number"))
         .repartition(shuffle_partitions(pages.sparkSession), "block")
         .sortWithinPartitions("block", "rank")
-        .select("block", "at_home", "key", "path", "hashes", "kinds")
+        .select("block", "at_home", "key", "address", "path", "hashes", "lengths", "kinds")
     )
     shared = settle(map_batches(blocks, _difference, "key binary, lines array<int>"))
     discard(outlines)
@@ -96,19 +102,30 @@ def extract_main_text(
 
 
 class _Page(NamedTuple):
+    """``content`` holds the length of each line that isn't furniture, by its hash."""
+
+    address: int
     path: str
     hashes: list[int]
     kinds: bytes
-    content: frozenset[int]
+    content: dict[int, int]
+    size: int
+
+    def is_version_of(self, other: _Page) -> bool:
+        common = sum(self.content[line] for line in self.content.keys() & other.content.keys())
+        either = self.size + other.size - common
+        return self.address == other.address or common >= _VERSION_SIMILARITY * either
 
 
 def _outline(pages: pa.Array) -> pa.Array:
     lines = list(map(visible_lines, arrays.python_list(pages)))
     hashes = [xxhash.xxh3_64_intdigest(line.text.encode()) for page in lines for line in page]
+    lengths = [len(line.text) for page in lines for line in page]
     kinds = [line.kind for page in lines for line in page]
     offsets = arrays.offsets_of(list(map(len, lines)))
     return arrays.struct_array(
         hashes=arrays.list_array(np.uint64(hashes).view(np.int64), offsets),
+        lengths=arrays.list_array(np.int32(lengths), offsets),
         kinds=arrays.binary_array(np.uint8(kinds), offsets),
     )
 
@@ -127,20 +144,22 @@ def _difference(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 def _pages(batch: pa.RecordBatch) -> Iterator[_Page]:
     values, offsets = arrays.list_view(batch["hashes"])
-    paths, all_kinds = arrays.python_list(batch["path"]), arrays.python_list(batch["kinds"])
-    for path, kinds, (start, end) in zip(paths, all_kinds, pairwise(offsets)):
+    lengths, _ = arrays.list_view(batch["lengths"])
+    rows = zip(*(arrays.python_list(batch[name]) for name in ("address", "path", "kinds")))
+    for (address, path, kinds), (start, end) in zip(rows, pairwise(offsets)):
         hashes = values[start:end].tolist()
-        content = frozenset(line for line, kind in zip(hashes, kinds) if kind != FURNITURE)
-        yield _Page(path, hashes, kinds, content)
+        lines = zip(hashes, lengths[start:end].tolist(), kinds)
+        content = {line: length for line, length, kind in lines if kind != FURNITURE}
+        yield _Page(address, path, hashes, kinds, content, sum(content.values()))
 
 
 def _nearest(block: list[_Page], place: int) -> list[_Page]:
-    """The neighbours that aren't copies of the page, those with the most path in common first."""
+    """The neighbours that aren't versions of the page, those with most path in common first."""
     page = block[place]
     ranked = sorted(
         (-len(commonprefix((page.path, block[other].path))), abs(other - place), other)
         for other in range(place - _PROSE_PARTNERS, place + _PROSE_PARTNERS + 1)
-        if 0 <= other < len(block) and block[other].content != page.content
+        if 0 <= other < len(block) and not page.is_version_of(block[other])
     )
     return [block[other] for _, _, other in ranked[:_PROSE_PARTNERS]]
 

@@ -56,6 +56,27 @@ def test_templates_without_telling_markup_are_found_by_differencing(spark):
         assert row.text == row.expected, row.url
 
 
+def test_versions_of_a_page_do_not_erase_each_other(spark):
+    cases = []
+
+    def add(url, lines, frame="<div>Home</div>{}<div>Imprint</div>"):
+        cases.append((url, frame.format("".join(f"<p>{line}</p>" for line in lines)), lines))
+
+    for number in range(3):
+        add(f"https://a.example/other/{number}", [prose(40, number)])
+        add(f"https://a.example/live#{number}", [prose(10, "lead"), prose(40, ("update", number))])
+        add(f"https://a.example/story?from={number}", [prose(40, "story"), f"{number} views"])
+    for number in range(20):
+        lines = [prose(40, "article"), f"{number} views"]
+        add(f"https://b.example/{number}", lines, "<article>{}</article>")
+
+    pages = table(spark, cases, "url string, html string, lines array<string>")
+    assert_same_rows(
+        extract_main_text(pages).select("url", "text"),
+        [(url, "\n".join(lines)) for url, _, lines in cases],
+    )
+
+
 @pytest.mark.parametrize(
     "page, expected",
     [
