@@ -22,8 +22,11 @@ RECOMMENDED_SETTINGS = {
     # Pages and documents reach hundreds of kilobytes, so batches hold fewer rows than usual.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     "spark.sql.execution.arrow.maxRecordsPerBatch": "2048",
-    # Text compresses tenfold, so even a small file is worth splitting among tasks.
+    # Text compresses tenfold, so even a small file or shuffle is worth splitting among tasks.
     "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Adaptive execution describes the whole plan to its listeners again after every stage.
+    "spark.sql.ui.explainMode": "simple",
     # A run compiles several hundred small classes, which retries and stream batches use again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
