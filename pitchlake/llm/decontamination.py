@@ -1,15 +1,20 @@
 """Finding benchmark items inside documents. DataFrame functions only.
 
-1. Windows about as long as the items slide over every document, and each gets a SimHash of its
+A passage is compared with an item on exact word shingles. A shingle weighs less the more items have
+it, so a shared template proves little. The result is that of comparing all passages with all items.
+
+1. Every shingle of every document is looked up among the items'. No passage holds more of an item
+   than its whole document, so only documents in which that bound reaches the threshold go on.
+2. Windows about as long as the items slide over those word by word, and each gets a SimHash of its
    words. Item lengths are rounded down to a few window sizes, and an item is filed under each of
-   its own windows of that size, so documents are read once for all items.
-2. A Hamming index (see `simhash`) pairs all windows whose fingerprints are within its radius. A
-   verbatim item always gives such a pair, and a lightly edited one nearly always.
-3. The passage of the item's own length at that place is compared with the item on exact word
-   shingles. A shingle weighs less the more items have it, so a shared template proves little.
-
-Documents have more windows than words, so their windows are never shuffled. The index comes to
-them instead, in parts of bounded size.
+   its own windows of that size. A Hamming index (see `simhash`) pairs all windows whose
+   fingerprints are within its radius, and the passages at those places are compared.
+3. A passage that reaches the bound cannot be beaten, which settles verbatim and most lightly edited
+   items. But edits can move a fingerprint beyond any useful radius. So wherever a better or earlier
+   passage is still possible, one is compared from each shingle that the document shares.
+
+Documents have as many shingles as words, and more windows, so those are never shuffled. The indexes
+come to them instead, in parts of bounded size.
 """
 
 from __future__ import annotations
@@ -22,23 +27,11 @@ from pyspark.sql import functions as F
 
 from pitchlake.llm.frames import attach, digest, free_name, settle, settle_counting, text_of
 from pitchlake.llm.simhash import HammingIndex, with_fingerprint
-from pitchlake.operators.keyed import lookup
+from pitchlake.operators.keyed import latest, lookup
 from pitchlake.workspace import discard
 
-# For items of at least so many words: the window's size and its step through a document. Every
-# occurrence of an item holds a whole window, and two if it is long enough to match with an edit.
-_WINDOWS = {
-    1: (1, 1),
-    4: (3, 1),
-    6: (5, 1),
-    9: (7, 2),
-    14: (11, 3),
-    20: (15, 4),
-    31: (23, 4),
-    41: (31, 5),
-    59: (47, 6),
-    79: (63, 8),
-}
+# The window's size for items of at least so many words.
+_WINDOWS = {1: 1, 4: 3, 6: 5, 9: 7, 14: 11, 20: 15, 31: 23, 41: 31, 59: 47, 79: 63}
 _SHORT_WORD_BYTES = 3
 
 
@@ -46,9 +39,11 @@ _SHORT_WORD_BYTES = 3
 class Matching:
     """A passage matches an item if it holds shingles with ``threshold`` of the item's weight.
 
-    The Hamming index is broadcast in parts of ``broadcast_keys`` rows, of five numbers each, and
-    the documents are scanned once per part. By default a part holds some 30,000 items of 40 words.
-    Its size affects speed and memory only.
+    A passage is any run of words up to the item's length.
+
+    Shingles and the Hamming index are broadcast in parts of ``broadcast_keys`` rows, of five
+    numbers each, and their documents are scanned once per part. By default a part holds 30,000
+    items of 40 words or more. Its size and the ``index`` affect speed and memory only.
     """
 
     shingle_words: int = 5
@@ -89,7 +84,7 @@ def drop_leaks(
 def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching, text: str) -> DataFrame:
     """The ``leaks`` of each distinct text's ``key``, for those that have any."""
     texts = docs.select(digest(text_of(text)).alias("key"), text_of(text).alias("text"))
-    fitting = [F.when(F.col("length") >= least, shape[0]) for least, shape in _WINDOWS.items()]
+    fitting = [F.when(F.col("length") >= least, size) for least, size in _WINDOWS.items()]
     items = settle(
         benchmark.select("item_id", _words().alias("words"))
         .groupBy("words")
@@ -97,25 +92,22 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching, text: str)
         .where("size(words) > 0")
         .withColumns({"item": F.monotonically_increasing_id(), "length": F.size("words")})
         .withColumn("size", F.greatest(*fitting))
+        .withColumn("width", F.least("length", F.lit(matching.shingle_words)))
     )
-    sizes = items.agg(F.collect_set("size")).first()[0] or [1]
-    found = _candidates(texts, items, sizes, matching)
-    passages = reduce(DataFrame.union, found)
-    best = (
-        lookup(passages, _similar(passages, items, matching), ["passage"], "inner")
-        .groupBy("key", "item")
-        .agg(
-            F.max("similarity").alias("similarity"),
-            F.expr("max_by(first_word, struct(similarity, -first_word)) AS first_word"),
-        )
-    )
+    sizes, widths = items.agg(F.collect_set("size"), F.collect_set("width")).first()
+    weights, count = settle_counting(_weights(items))
+    pairs, suspects = _suspects(texts, weights, count, widths or [1], matching)
+    found = _candidates(suspects, items, sizes or [1], matching)
+    near = settle(_best(_similar(reduce(DataFrame.union, found), weights, matching)))
+    rest = settle(_passages(_undecided(pairs, near, suspects, items)))
+    best = _best(near.unionByName(_similar(rest, weights, matching)))
     leaks = settle(
         lookup(best, items.select("item", "ids"), ["item"])
         .select("key", "similarity", "first_word", F.inline("ids"))
         .groupBy("key")
         .agg(F.expr("sort_array(collect_list(struct(item_id, similarity, first_word))) AS leaks"))
     )
-    discard(items, *found)
+    discard(items, weights, pairs, suspects, *found, near, rest)
     return leaks
 
 
@@ -123,6 +115,68 @@ def _words() -> Column:
     return F.regexp_extract_all(F.lower(text_of("text")), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
 
 
+def _shingles(rows: DataFrame) -> DataFrame:
+    """Replace ``words`` by each ``shingle`` of ``width`` of them, with its ``place``."""
+    places = "if(size(words) < width, array(), sequence(0, size(words) - width))"
+    return (
+        rows.selectExpr("*", f"explode({places}) AS place")
+        .withColumn("shingle", F.expr("concat_ws(' ', slice(words, place + 1, width))"))
+        .drop("words", "width")
+    )
+
+
+def _weights(items: DataFrame) -> DataFrame:
+    """Each item's distinct shingles: their first ``offset``, their ``weight`` and its ``total``."""
+    own = (
+        _shingles(items.select("item", "words", "width"))
+        .groupBy("item", "shingle")
+        .agg(F.min("place").alias("offset"))
+    )
+    # Whole numbers, so that sums don't depend on the order of the rows.
+    rarity = own.groupBy("shingle").agg(F.expr("bigint(1e6 / (1 + ln(count(*)))) AS weight"))
+    weights = lookup(own, rarity, ["shingle"], "inner")
+    totals = weights.groupBy("item").agg(F.sum("weight").alias("total"))
+    number = F.monotonically_increasing_id()
+    return lookup(weights, totals, ["item"], "inner").withColumn("number", number)
+
+
+def _share() -> Column:
+    """The share of an item's weight in a group of its `_weights`. Repeated ones count once."""
+    held = "aggregate(collect_set(struct(offset, weight)), 0L, (held, one) -> held + one.weight)"
+    return F.expr(f"{held} / max(total)")
+
+
+def _suspects(
+    texts: DataFrame, weights: DataFrame, count: int, widths: list[int], matching: Matching
+) -> tuple[DataFrame, DataFrame]:
+    """The pairs of ``key`` and ``item`` that can match, and their texts' ``words``, both staged.
+
+    A pair has the whole text's similarity as its ``bound``, and the ``places`` of shared shingles.
+    The ``count`` shingles are looked up by hash; a collision can only raise a bound.
+    """
+    hashed = F.xxhash64("shingle").alias("hash")
+    width = F.explode(F.array(*map(F.lit, widths)))
+    shingles = _shingles(texts.select("key", _words().alias("words")).withColumn("width", width))
+    probes = shingles.select("key", "place", hashed)
+    parts, hits = max(1, -(-count // matching.broadcast_keys)), []
+    for part in range(parts):
+        dealt = weights.where(F.col("number") % parts == part)
+        filed = dealt.select(hashed, "item", "offset", "weight", "total")
+        hits.append(settle(probes.join(F.broadcast(filed), "hash").drop("hash")))
+    pairs, pair_count = settle_counting(
+        reduce(DataFrame.union, hits)
+        .groupBy("key", "item")
+        .agg(_share().alias("bound"), F.collect_set("place").alias("places"))
+        .where(F.col("bound") >= matching.threshold)
+    )
+    discard(*hits)
+    keys = pairs.select("key")
+    if pair_count <= matching.broadcast_keys:
+        keys = F.broadcast(keys)
+    suspects = texts.join(keys, "key", "left_semi").distinct()
+    return pairs, settle(suspects.select("key", _words().alias("words")))
+
+
 def _with_features(rows: DataFrame) -> DataFrame:
     """Add a hash for each of the ``words``, both ``alone`` and ``in_context``.
 
@@ -160,13 +214,12 @@ def _item_windows(items: DataFrame, sizes: list[int]) -> DataFrame:
 def _text_windows(texts: DataFrame, sizes: list[int]) -> DataFrame:
     """The windows of each of the sizes, with their ``fingerprint`` and their text's ``words``."""
     shapes = ", ".join(
-        f"({width} AS size, {step} AS step, {'in_context' if width > 1 else 'alone'} AS hashes)"
-        for width, step in _WINDOWS.values()
-        if width in sizes
+        f"({size} AS size, {'in_context' if size > 1 else 'alone'} AS hashes)"
+        for size in sorted(sizes)
     )
-    starts = "if(size(hashes) < size, array(), sequence(0, size(hashes) - size, step))"
+    starts = "if(size(hashes) < size, array(), sequence(0, size(hashes) - size))"
     windows = (
-        _with_features(texts.select("key", _words().alias("words")))
+        _with_features(texts)
         .selectExpr("key", "words", f"inline(array({shapes}))")
         .selectExpr("key", "words", "hashes", "size", f"explode({starts}) AS start")
     )
@@ -192,43 +245,60 @@ def _candidates(
         filed = index.with_slots(dealt, F.col("wanted"), size, varied=varied)
         met = probes.join(F.broadcast(filed.drop("size", "number")), "slot")
         near = met.where(index.within_radius(fingerprint, F.col("wanted")))
-        found.append(settle(_passages(near)))
+        found.append(settle(_passages(near.withColumn("first", F.expr("start - offset")))))
     discard(windows)
     return found
 
 
-def _passages(near: DataFrame) -> DataFrame:
-    """The ``words`` that an item would span at each near window, and where they first stand."""
+def _undecided(
+    pairs: DataFrame, near: DataFrame, suspects: DataFrame, items: DataFrame
+) -> DataFrame:
+    """Each place at which a better or earlier passage than the ``near`` one may begin: ``first``.
+
+    A passage loses nothing by moving up to its first shared shingle, so only those places count.
+    """
+    possible = "filter(places, place -> NOT (similarity <=> bound AND place >= anchor)) AS places"
+    left = lookup(pairs, near, ["key", "item"]).selectExpr("key", "item", possible)
+    sized = lookup(left.where("size(places) > 0"), items.select("item", "length"), ["item"])
+    return lookup(sized, suspects, ["key"], "inner").withColumn("first", F.explode("places"))
+
+
+def _passages(places: DataFrame) -> DataFrame:
+    """The ``words`` that an item would span from each ``first``, and their earliest ``start``."""
     return (
-        near.selectExpr("key", "words", "item", "length", "start - offset AS first")
-        .withColumn("first_word", F.greatest("first", F.lit(0)))
-        .withColumn("words", F.expr("slice(words, first_word + 1, first + length - first_word)"))
-        .groupBy("key", "item", "words")
-        .agg(F.min("first_word").alias("first_word"))
+        places.select("key", "words", "item", "length", "first")
+        .withColumn("start", F.greatest("first", F.lit(0)))
+        .withColumn("words", F.expr("slice(words, start + 1, first + length - start)"))
+        .groupBy("key", "item", "length", "words")
+        .agg(F.min("start").alias("start"))
         .withColumn("passage", digest(F.concat_ws(" ", "item", "words")))
     )
 
 
-def _similar(passages: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
-    """``(passage, similarity)`` from the threshold up. Each distinct passage is compared once."""
-    width = matching.shingle_words
-    shingles = F.expr(
-        f"explode(array_distinct(transform(sequence(1, greatest(size(words) - {width - 1}, 1)),"
-        f" place -> array_join(slice(words, place, {width}), ' ')))) AS shingle"
-    )
-    own = items.select("item", shingles)
-    # Whole numbers, so that sums don't depend on the order of the rows.
-    rarity = own.groupBy("shingle").agg(F.expr("bigint(1e6 / (1 + ln(count(*)))) AS weight"))
-    weights = lookup(own, rarity, ["shingle"], "inner")
-    totals = weights.groupBy("item").agg(F.sum("weight").alias("total"))
-    distinct = passages.select("passage", "item", "words").distinct()
-    held = (
-        lookup(distinct.select("passage", "item", shingles), weights, ["item", "shingle"], "inner")
-        .groupBy("passage", "item")
-        .agg(F.sum("weight").alias("held"))
-    )
-    return (
-        lookup(held, totals, ["item"], "inner")
-        .selectExpr("passage", "held / total AS similarity")
+def _similar(passages: DataFrame, weights: DataFrame, matching: Matching) -> DataFrame:
+    """The passages' ``similarity`` from the threshold up. Each distinct one is compared once.
+
+    The item's earliest shingle that a passage holds stands at ``anchor``; counting back from there,
+    the item begins at ``first_word``.
+    """
+    width = F.least("length", F.lit(matching.shingle_words)).alias("width")
+    distinct = passages.select("passage", "item", "words", width).distinct()
+    scores = (
+        lookup(_shingles(distinct), weights, ["item", "shingle"], "inner")
+        .groupBy("passage")
+        .agg(_share().alias("similarity"), F.min(F.struct("offset", "place")).alias("head"))
         .where(F.col("similarity") >= matching.threshold)
     )
+    return lookup(passages, scores, ["passage"], "inner").selectExpr(
+        "key",
+        "item",
+        "similarity",
+        "greatest(start + head.place - head.offset, 0) AS first_word",
+        "start + head.place AS anchor",
+    )
+
+
+def _best(matches: DataFrame) -> DataFrame:
+    """Per text and item, the most similar match and of those the first."""
+    ranked = matches.withColumn("rank", F.expr("struct(similarity, -first_word, -anchor)"))
+    return latest(ranked, ["key", "item"], ["rank"]).drop("rank")

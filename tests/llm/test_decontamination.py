@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -27,6 +28,42 @@ def signed(bits: int) -> int:
     return bits - (bits >> 63 << 64)
 
 
+def plain_leaks(text: str, items: dict[int, list[str]]) -> list[tuple]:
+    """Compare every passage with every item. No shingle may occur twice among the items."""
+    own, leaks = text.split(), []
+    for n, item in items.items():
+        offsets = {tuple(item[at : at + 5]): at for at in range(len(item) - 4)}
+        hits = [(offsets.get(tuple(own[at : at + 5])), at) for at in range(len(own) - 4)]
+        span, matches = len(item), []
+        for start in range(len(own)):
+            held = [hit for hit in hits[start : start + span - 4] if hit[0] is not None]
+            if (similarity := len(dict(held)) / len(offsets)) >= 0.8:
+                offset, place = min(held)
+                matches.append((n, similarity, max(place - offset, 0)))
+        leaks += sorted(matches, key=lambda match: (-match[1], match[2]))[:1]
+    return leaks
+
+
+def found_leaks(spark, texts: list[str], items: dict[int, list[str]], matching: Matching) -> dict:
+    benchmark = table(spark, [(n, " ".join(item)) for n, item in items.items()], ITEMS)
+    found = find_leaks(documents(spark, enumerate(texts)), benchmark, matching)
+    return {row.text: list(map(tuple, row.leaks)) for row in found.collect()}
+
+
+def with_replaced_words(items: dict[int, list[str]]) -> list[str]:
+    """Made-up texts with one or two copies of an item, each with 1 to 3 adjacent words replaced."""
+    rng, texts = random.Random(0), []
+    for (n, item), count in product(items.items(), (1, 2, 3)):
+        middle, anywhere = n // 2, rng.randrange(n - count + 1)
+        for places in ([0], [middle], [anywhere], [middle, middle], [middle, anywhere]):
+            own = []
+            for at in places:
+                own += words(rng.randrange(40), rng.random())
+                own += item[:at] + words(count, rng.random()) + item[at + count :]
+            texts.append(" ".join(own + words(rng.randrange(3), rng.random())))
+    return texts
+
+
 def test_the_query_finds_the_sample_leaks_without_python(spark):
     def shingles(text):
         own = re.findall(r"[^\W_]+", text.lower())
@@ -78,6 +115,17 @@ def test_odd_rows_edits_and_templates_with_the_index_in_parts(spark):
     )
 
 
+@pytest.mark.parametrize(
+    "matching", [Matching(), Matching(index=HammingIndex(radius=0), broadcast_keys=1000)]
+)
+def test_items_with_replaced_words_are_found_as_by_comparing_all_passages(spark, matching):
+    items = {n: words(n, n) for n in range(30, 61)}
+    texts = with_replaced_words(items)
+    expected = {text: plain_leaks(text, items) for text in texts}
+    assert 400 < sum(map(bool, expected.values())) < len(texts)
+    assert found_leaks(spark, texts, items, matching) == expected
+
+
 @pytest.mark.parametrize("widest", [1, 47])
 def test_fingerprints_are_bitwise_majorities(spark, widest):
     rng, rows, expected = random.Random(widest), [], []
