@@ -39,7 +39,8 @@ _SHORT_WORD_BYTES = 3
 class Matching:
     """A passage matches an item if it holds shingles with ``threshold`` of the item's weight.
 
-    A passage is any run of words up to the item's length.
+    A passage is any run of words up to the item's length plus, on each side, ``slack`` times that
+    length, rounded up. So words inserted into an item don't push its own words out.
 
     Shingles and the Hamming index are broadcast in parts of ``broadcast_keys`` rows, of five
     numbers each, and their documents are scanned once per part. By default a part holds 30,000
@@ -50,8 +51,11 @@ class Matching:
     threshold: float = 0.8
     index: HammingIndex = HammingIndex()
     broadcast_keys: int = 2_000_000
+    slack: float = 0.25
 
     def __post_init__(self) -> None:
+        if self.slack < 0:
+            raise ValueError("The slack cannot be negative.")
         if self.broadcast_keys < self.index.blocks:
             raise ValueError("A part of the index must hold at least one key per block.")
 
@@ -99,7 +103,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching, text: str)
     pairs, suspects = _suspects(texts, weights, count, widths or [1], matching)
     found = _candidates(suspects, items, sizes or [1], matching)
     near = settle(_best(_similar(reduce(DataFrame.union, found), weights, matching)))
-    rest = settle(_passages(_undecided(pairs, near, suspects, items)))
+    rest = settle(_passages(_undecided(pairs, near, suspects, items), matching))
     best = _best(near.unionByName(_similar(rest, weights, matching)))
     leaks = settle(
         lookup(best, items.select("item", "ids"), ["item"])
@@ -245,7 +249,8 @@ def _candidates(
         filed = index.with_slots(dealt, F.col("wanted"), size, varied=varied)
         met = probes.join(F.broadcast(filed.drop("size", "number")), "slot")
         near = met.where(index.within_radius(fingerprint, F.col("wanted")))
-        found.append(settle(_passages(near.withColumn("first", F.expr("start - offset")))))
+        placed = near.withColumn("first", F.expr("start - offset") - _slack(matching))
+        found.append(settle(_passages(placed, matching)))
     discard(windows)
     return found
 
@@ -263,12 +268,17 @@ def _undecided(
     return lookup(sized, suspects, ["key"], "inner").withColumn("first", F.explode("places"))
 
 
-def _passages(places: DataFrame) -> DataFrame:
-    """The ``words`` that an item would span from each ``first``, and their earliest ``start``."""
+def _slack(matching: Matching) -> Column:
+    return F.ceil(F.col("length") * matching.slack).cast("int")
+
+
+def _passages(places: DataFrame, matching: Matching) -> DataFrame:
+    """The ``words`` of the longest passage from each ``first``, and their earliest ``start``."""
+    start, end = F.col("start"), F.col("first") + F.col("length") + 2 * _slack(matching)
     return (
         places.select("key", "words", "item", "length", "first")
         .withColumn("start", F.greatest("first", F.lit(0)))
-        .withColumn("words", F.expr("slice(words, start + 1, first + length - start)"))
+        .withColumn("words", F.slice("words", start + 1, end - start))
         .groupBy("key", "item", "length", "words")
         .agg(F.min("start").alias("start"))
         .withColumn("passage", digest(F.concat_ws(" ", "item", "words")))

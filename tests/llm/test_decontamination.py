@@ -1,5 +1,6 @@
 """Leaks against plain searches, and fingerprints and their index against their definitions."""
 
+import math
 import random
 import re
 from itertools import product
@@ -34,7 +35,7 @@ def plain_leaks(text: str, items: dict[int, list[str]]) -> list[tuple]:
     for n, item in items.items():
         offsets = {tuple(item[at : at + 5]): at for at in range(len(item) - 4)}
         hits = [(offsets.get(tuple(own[at : at + 5])), at) for at in range(len(own) - 4)]
-        span, matches = len(item), []
+        span, matches = len(item) + 2 * math.ceil(len(item) / 4), []
         for start in range(len(own)):
             held = [hit for hit in hits[start : start + span - 4] if hit[0] is not None]
             if (similarity := len(dict(held)) / len(offsets)) >= 0.8:
@@ -64,6 +65,16 @@ def with_replaced_words(items: dict[int, list[str]]) -> list[str]:
     return texts
 
 
+def with_inserted_words(items: dict[int, list[str]]) -> list[str]:
+    """Made-up texts with an item that other words interrupt, from one to too many for a passage."""
+    rng, texts = random.Random(1), []
+    for n, item in items.items():
+        for count, at in product((1, 3, 5, n // 2, 3 * n), (n // 2, rng.randrange(1, n))):
+            before, after = (words(rng.randrange(20), rng.random()) for _ in range(2))
+            texts.append(" ".join(before + item[:at] + words(count, "new") + item[at:] + after))
+    return texts
+
+
 def test_the_query_finds_the_sample_leaks_without_python(spark):
     def shingles(text):
         own = re.findall(r"[^\W_]+", text.lower())
@@ -126,6 +137,17 @@ def test_items_with_replaced_words_are_found_as_by_comparing_all_passages(spark,
     assert found_leaks(spark, texts, items, matching) == expected
 
 
+def test_inserted_words_do_not_push_an_item_out_of_its_passage(spark):
+    items = {n: words(n, n) for n in range(30, 61)}
+    expected = {text: plain_leaks(text, items) for text in with_inserted_words(items)}
+    assert 250 < sum(map(bool, expected.values())) < len(expected)
+    item = items[41]
+    interrupted = words(7, "before") + item[:20] + words(5, "new") + item[20:]
+    expected[" ".join(interrupted)] = [(41, 33 / 37, 7)]
+    expected[" ".join(item[-8:] + item)] = [(41, 1.0, 8)]
+    assert found_leaks(spark, list(expected), items, Matching()) == expected
+
+
 @pytest.mark.parametrize("widest", [1, 47])
 def test_fingerprints_are_bitwise_majorities(spark, widest):
     rng, rows, expected = random.Random(widest), [], []
