@@ -8,8 +8,11 @@ already known to be connected, yet no bucket is expanded into pairs:
    compared with that one. This settles most of a large group in linear time.
 2. Families are cut into *blocks* of bounded size. Where a bucket still holds unconnected nodes,
    their blocks meet in a task, which compares the candidates and returns only links that join
-   something new. Only this remainder can cost more than linear time.
-3. The links are closed into components.
+   something new.
+3. Where a block would meet many others, as in a large group of loose copies, nodes meet by their
+   rare shingles instead (see `prefixes`), which loses no link. Only many unconnected nodes that
+   share even those can cost more than linear time.
+4. The links are closed into components.
 """
 
 from __future__ import annotations
@@ -32,16 +35,20 @@ from pitchlake.llm.frames import (
     free_name,
     map_batches,
     settle,
+    settle_counting,
     text_function,
     text_of,
 )
+from pitchlake.llm.prefixes import telling_traits
 from pitchlake.llm.sketches import Sets, Shingles, band_buckets, sketch
-from pitchlake.operators.keyed import lookup, salted_join
+from pitchlake.operators.keyed import flag_presence, lookup, only_in, salted_join
 from pitchlake.session import shuffle_partitions
 from pitchlake.workspace import discard
 
 # A short text counts as this many bytes, which bounds a block's rows as well.
 _LEAST_BYTES = 2048
+# Up to this many copies of a text cost less than counting its shingles across the cluster.
+_FEW_MEETINGS = 8
 
 
 @dataclass(frozen=True)
@@ -127,7 +134,7 @@ def _roots(docs: DataFrame, similarity: Similarity, doc_id: str, text: str) -> D
     members = _members(nodes, texts, similarity.block_bytes)
     spokes = _verify(_stars(members), similarity)
     blocks = _blocks(members, spokes)
-    bridges = _verify(_tiles(members, blocks), similarity)
+    bridges = _bridges(members, blocks, similarity)
     linked = least_reachable(spokes.union(bridges)).selectExpr("node.key", "root")
     roots = settle(
         nodes.join(linked, "key", "left").selectExpr(
@@ -174,8 +181,7 @@ def _members(nodes: DataFrame, texts: DataFrame, block_bytes: int) -> DataFrame:
         .groupBy("key", "family")
         .agg(F.min("node").alias("node"), *(F.first(c).alias(c) for c in ("leaders", "text")))
     )
-    weight = F.sum(F.greatest(F.octet_length("text"), F.lit(_LEAST_BYTES)))
-    sizes = gathered.groupBy("family").agg(F.ceil(weight / block_bytes).alias("pieces"))
+    sizes = gathered.groupBy("family").agg(F.ceil(F.sum(_weight()) / block_bytes).alias("pieces"))
     members = settle(
         lookup(gathered, sizes, ["family"]).withColumn("piece", F.pmod(F.xxhash64("key"), "pieces"))
     )
@@ -183,6 +189,10 @@ def _members(nodes: DataFrame, texts: DataFrame, block_bytes: int) -> DataFrame:
     return members
 
 
+def _weight() -> Column:
+    return F.greatest(F.octet_length("text"), F.lit(_LEAST_BYTES))
+
+
 def _stars(members: DataFrame) -> DataFrame:
     """Tiles in which a family's centre meets one piece of the family."""
     followers = members.where("key != family").withColumn("probes", F.lit(False))
@@ -210,8 +220,41 @@ def _blocks(members: DataFrame, spokes: DataFrame) -> DataFrame:
     )
 
 
-def _tiles(members: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Tiles for the blocks that share a bucket and aren't known to be connected.
+def _bridges(members: DataFrame, blocks: DataFrame, similarity: Similarity) -> DataFrame:
+    """The links between members that aren't known to be connected."""
+    meetings = settle(_meetings(blocks))
+    loads = meetings.groupBy("block").count()
+    busy, found = settle_counting(loads.where(F.col("count") > _FEW_MEETINGS))
+    placed = members.join(blocks.select("key", "settled"), "key")
+    visits, seats = _visits(blocks, meetings), None
+    if found:
+        crowded = only_in(meetings, busy, ["block"])
+        marked = flag_presence(meetings, crowded, ["low", "high"], "crowded")
+        saved = marked.where("crowded").groupBy("block").agg(F.count("*").alias("saved"))
+        crowd = lookup(blocks, saved, ["block"], "inner").select("key", "block", "saved")
+        seats = _trait_seats(placed.join(crowd, "key"), similarity)
+        left = only_in(blocks, seats.where("NOT cheap"), ["key"])
+        visits = (
+            _visits(blocks, marked.where("NOT crowded"))
+            .union(_trait_visits(seats.where("cheap")))
+            .union(_visits(left, _meetings(left)))
+        )
+    tiles = lookup(placed, visits, ["key"], "inner").selectExpr(
+        "concat(low, ' ', high) AS tile",
+        "block = low AS probes",
+        "block = high AS probed",
+        "coalesce(settled, key) AS label",
+        "node",
+        "leaders.bucket AS buckets",
+        "text",
+    )
+    bridges = _verify(tiles, similarity)
+    discard(meetings, busy, seats)
+    return bridges
+
+
+def _meetings(blocks: DataFrame) -> DataFrame:
+    """The blocks ``low`` and ``high`` that share a bucket unconnected, once for each ``block``.
 
     Of two unconnected nodes in a bucket, one at least is not settled with the bucket's leader. Only
     such strays look for partners, so a bucket full of settled copies asks for nothing.
@@ -220,23 +263,59 @@ def _tiles(members: DataFrame, blocks: DataFrame) -> DataFrame:
     strays = seats.where("NOT settled <=> leader").selectExpr(
         "bucket", "block AS stray", "settled AS stray_settled"
     )
-    meetings = (
+    return (
         salted_join(strays, seats, ["bucket"])
         .where("settled IS NULL OR NOT settled <=> stray_settled")
         .selectExpr("least(block, stray) AS low", "greatest(block, stray) AS high")
         .distinct()
         .withColumn("block", F.expr("explode(array_distinct(array(low, high)))"))
     )
-    placed = members.join(blocks.drop("leaders"), "key")
-    return lookup(placed, meetings, ["block"], "inner").selectExpr(
-        "concat(low, ' ', high) AS tile",
-        "block = low AS probes",
-        "block = high AS probed",
-        "coalesce(settled, key) AS label",
-        "node",
-        "leaders.bucket AS buckets",
-        "text",
+
+
+def _visits(blocks: DataFrame, meetings: DataFrame) -> DataFrame:
+    """Each node once for every meeting of its block."""
+    return lookup(blocks, meetings, ["block"], "inner").select("key", "block", "low", "high")
+
+
+def _trait_seats(crowd: DataFrame, similarity: Similarity) -> DataFrame:
+    """The traits at which nodes have to meet, with the ``pieces`` that each trait's nodes fill.
+
+    A node spreads the copies that it has ``saved`` over its traits. A trait is ``cheap`` if that
+    pays for its tiles, so all cheap traits together take no more copies than the blocks would.
+    """
+    elements = text_function(partial(_elements, similarity), "array<bigint>")("text")
+    described = crowd.withColumns({"weight": _weight(), "elements": elements})
+    sets = settle(described.select("key", "block", "settled", "saved", "weight", "elements"))
+    telling = telling_traits(sets, similarity.percent)
+    traits = (
+        telling.join(sets, "key")
+        .withColumn("share", F.col("saved") / F.count("*").over(Window.partitionBy("key")))
+        .groupBy("trait")
+        .agg(
+            F.count("*").alias("nodes"),
+            F.ceil(F.sum("weight") / similarity.block_bytes).alias("pieces"),
+            F.avg("share").alias("share"),
+        )
+        .where("nodes > 1")
+        .selectExpr("trait", "pieces", "pieces <= share AS cheap")
     )
+    seats = settle(lookup(telling, traits, ["trait"], "inner"))
+    discard(sets, telling)
+    return seats
+
+
+def _elements(similarity: Similarity, texts: pa.Array) -> pa.Array:
+    hashes, offsets = Shingles(texts, similarity.shingle_words).set_hashes()
+    return arrays.list_array(hashes.view(np.int64), offsets)
+
+
+def _trait_visits(seats: DataFrame) -> DataFrame:
+    """Like `_visits`, with a trait's pieces as blocks that all meet."""
+    return seats.selectExpr(
+        "key",
+        "concat(trait, '/', pmod(xxhash64(key), pieces)) AS block",
+        "explode(transform(sequence(0, pieces - 1), piece -> concat(trait, '/', piece))) AS other",
+    ).selectExpr("key", "block", "least(block, other) AS low", "greatest(block, other) AS high")
 
 
 def _verify(tiles: DataFrame, similarity: Similarity) -> DataFrame:

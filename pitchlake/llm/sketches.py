@@ -77,6 +77,12 @@ class Shingles:
             hashes = hashes * 0x9E3779B97F4A7C15 + by_place[place:][self._starts]
         return hashes
 
+    def set_hashes(self) -> tuple[np.ndarray, np.ndarray]:
+        """The `hashes` of each text's distinct shingles, end to end, and the texts' offsets."""
+        owned = arrays.owners(self.offsets) << 32 | _dense(self.identities())[0]
+        distinct, first = np.unique(owned, return_index=True)
+        return self.hashes()[first], np.searchsorted(distinct, np.arange(len(self.offsets)) << 32)
+
     def set_sizes(self) -> np.ndarray:
         """The number of distinct shingles of each text."""
         rows = map(np.sort, np.split(self.identities(), self.offsets[1:-1]))

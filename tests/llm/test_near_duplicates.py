@@ -6,9 +6,10 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from pitchlake.llm import arrays, queries
+from pitchlake.llm import arrays, near_duplicates, queries
 from pitchlake.llm.components import least_reachable
 from pitchlake.llm.near_duplicates import Similarity, group_near_duplicates
+from pitchlake.llm.prefixes import telling_traits
 from pitchlake.llm.sketches import sketch
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -73,6 +74,43 @@ def test_odd_rows_chains_and_a_loose_group_cut_into_small_blocks(spark):
     assert_same_rows(found, by_all_pairs(rows, 5))
 
 
+def test_a_large_loose_group_takes_few_copies_of_each_text(spark, monkeypatch):
+    rng, original, fillers = random.Random(4), words(150, "original"), words(3, "fillers")
+    versions = [original]
+    for number in range(600):
+        edited = rng.choice([original] * 9 + versions[-1:]).copy()
+        for word in words(rng.randint(1, 7), number):
+            edited[rng.randrange(150)] = rng.choice([word, word, rng.choice(fillers)])
+        versions.append(edited)
+    rows, copies, verify = list(enumerate(map(" ".join, versions))), [], near_duplicates._verify
+
+    def counting(tiles, similarity):
+        copies.append(tiles.count())
+        return verify(tiles, similarity)
+
+    monkeypatch.setattr(near_duplicates, "_verify", counting)
+    grouped = group_near_duplicates(documents(spark, rows), Similarity(block_bytes=20_000))
+
+    assert_same_rows([(r.doc_id, *r[-3:]) for r in grouped.collect()], by_all_pairs(rows, 5))
+    assert sum(copies) < 3 * len(rows)
+
+
+def test_similar_sets_of_any_sizes_meet_at_a_trait(spark):
+    rng = random.Random(5)
+    sets = [set(rng.sample(range(12), rng.randint(1, 11))) | {n // 2 + 12} for n in range(200)]
+    sets += [{200, 201, 202, 203}, {200, 201, 202, 203, 204}, {300}, {301}]
+    settled = [rng.choice([None, 1, 1, 2]) for _ in range(200)] + [None] * 4
+    rows = [(key, str(key // 7), settled[key], list(own)) for key, own in enumerate(sets)]
+    traits = [set() for _ in sets]
+    made = table(spark, rows, "number int, block string, settled int, elements array<bigint>")
+    for key, trait in telling_traits(made.withColumn("key", made.number), 80).collect():
+        traits[key].add(trait)
+    for (one, a), (other, b) in combinations(enumerate(sets), 2):
+        connected = settled[one] is not None and settled[one] == settled[other]
+        if 100 * len(a & b) >= 80 * len(a | b) and not connected:
+            assert traits[one] & traits[other]
+
+
 @pytest.mark.parametrize("size", [1, 5, 2000])
 def test_sketches_fill_every_bin_and_estimate_similarity(size):
     rng, estimates = np.random.default_rng(size), []
