@@ -64,7 +64,7 @@ def find_repeats(
     located = lookup(texts, suspects, ["key"], "inner").withColumns(
         {"origin": F.struct("key", F.lit(0).alias("first")), "copies": F.lit(1)}
     )
-    segments, staged = _uncrowded(_segments(located, window), window, crowd)
+    segments, staged = _uncrowded(_segments(located, F.col("runs"), window), window, crowd)
     dealt = segments.repartition(shuffle_partitions(docs.sparkSession), "anchor")
     unique = map_batches(
         dealt.sortWithinPartitions("anchor"),
@@ -119,10 +119,14 @@ def _runs(window: int, anchor_bytes: int) -> Column:
     return text_function(partial(_anchor_runs, window, anchor_bytes), _RUNS)("bytes")
 
 
-def _segments(rows: DataFrame, window: int) -> DataFrame:
-    """The distinct segments under the rows' ``runs``. Only a single copy needs its origin."""
+def _segments(rows: DataFrame, runs: Column, window: int) -> DataFrame:
+    """The distinct segments under the rows' ``runs``. Only a single copy needs its origin.
+
+    Runs that are yet to be computed must come as an expression. From a named column Spark infers
+    a filter, which it pushes below any join and there computes the runs of every row once more.
+    """
     return (
-        rows.select("bytes", "origin", "copies", F.inline("runs"))
+        rows.select("bytes", "origin", "copies", F.inline(runs))
         .groupBy("anchor", F.expr(f"substr(bytes, first + 1, windows + {window - 1}) AS bytes"))
         .agg(
             F.expr("min(struct(origin.key, origin.first + first AS first)) AS origin"),
@@ -147,7 +151,7 @@ def _uncrowded(segments: DataFrame, window: int, crowd: int) -> tuple[DataFrame,
             break
         parts.append(lookup(segments, crowded, ["anchor"], "left_anti"))
         recut = lookup(segments, crowded, ["anchor"], "left_semi")
-        segments = _segments(recut.withColumn("runs", _runs(window, anchor_bytes)), window)
+        segments = _segments(recut, _runs(window, anchor_bytes), window)
     return reduce(DataFrame.unionByName, parts, segments), staged
 
 

@@ -10,7 +10,7 @@ import pytest
 from pitchlake.llm import queries, suffixes
 from pitchlake.llm.repeats import find_repeats, remove_repeats
 from tests.llm.corpus import ODD_TEXTS, collect_passing_through, documents, prose, sample_rows
-from tests.support import assert_same_rows, sample_folder
+from tests.support import assert_same_rows, sample_folder, written_plans
 
 
 def covered_bytes(texts, window):
@@ -75,6 +75,15 @@ def test_odd_rows_and_crowded_anchors(spark):
     assert_spans_are_right(spark, [*enumerate(texts), twice, twice, (None, line)], crowd=2)
 
 
+def test_crowded_segments_are_recut_in_one_pass(spark):
+    line = prose(40, "line")
+    rows = [(n, f"{prose(30, n)}\n{line}\n{prose(30, -n)}") for n in range(1, 9)]
+    with written_plans() as plans:
+        assert_spans_are_right(spark, rows, crowd=2)
+    passes = [plan.count("ArrowEvalPython") for plan in plans]
+    assert [count for count in passes if count] == [1, 1, 1]
+
+
 @pytest.mark.parametrize("window", [1, 13])
 def test_short_windows_in_dense_text(spark, window):
     rng = random.Random(window)
