@@ -80,7 +80,8 @@ def _with_product(teams: DataFrame, pairings: DataFrame) -> DataFrame:
     """Add ``scaled``, the residual over the diagonal, and ``product``, the matrix times that."""
     teams = teams.withColumn("scaled", F.expr(f"residual / (games + {PRIOR_GAMES})"))
     opponents = teams.selectExpr("team_id AS opponent_id", "scaled")
-    pulls = lookup(pairings, opponents, ["opponent_id"], "inner")
+    # A broadcast would take a whole side through one process again in every iteration.
+    pulls = lookup(pairings, opponents.hint("merge"), ["opponent_id"], "inner")
     return add_up(
         ["team_id"],
         teams.withColumn("product", F.col("residual")),

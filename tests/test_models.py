@@ -13,7 +13,7 @@ from pitchlake.sources.inputs import read_table
 from pitchlake.sources.tables import small_table
 from pitchlake.specifications import specification
 from tests import handmade
-from tests.support import assert_same_rows, run_sql, sample_folder
+from tests.support import assert_same_rows, run_sql, sample_folder, written_plans
 
 pytestmark = pytest.mark.usefixtures("scalable_writes")
 
@@ -106,6 +106,14 @@ def test_ratings_of_a_hub_a_chain_and_a_separate_pair(spark, tmp_path):
     assert_same_rows(rated, solved_ratings(folder))
 
 
+def test_no_iteration_of_the_ratings_broadcasts_a_table(spark):
+    games = spark.sql("VALUES (1L, 2L, 4L), (2L, 1L, -4L) AS t(team_id, opponent_id, margin)")
+    with written_plans() as plans:
+        assert_same_rows(ratings.solve_ratings(games), [(1, 1, 4, 101.0), (2, 1, -4, 99.0)])
+    assert any("Join" in plan for plan in plans)
+    assert not any("Broadcast" in plan for plan in plans)
+
+
 def solved_centrality(passes):
     for team in {team for team, _, _ in passes}:
         own = [(passer, receiver) for side, passer, receiver in passes if side == team]
