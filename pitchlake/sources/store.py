@@ -5,22 +5,25 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
+from glob import glob
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pitchlake.operators.keyed import not_in, only_in
 from pitchlake.schemas import TABLE_SCHEMAS
 from pitchlake.session import bundled_listing, shuffle_partitions
 from pitchlake.sources.artifacts import ArtifactStore
-from pitchlake.sources.tables import empty_table, read_or_empty, table_path
+from pitchlake.sources.locations import Location
+from pitchlake.sources.partitions import EMPTY_PARTITION, adding_partitions, partition_value
+from pitchlake.sources.tables import empty_table, read_or_empty, small_table, table_path
 from pitchlake.workspace import exists, matching_paths, observe
 
 logger = logging.getLogger(__name__)
 
 _PARTITION_NAMING = "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils"
-_EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 MANAGED_TABLES = ("seasons", "season_matches", "monthly_matches")
 RUN_RECORDS = (
@@ -133,26 +136,22 @@ class Store:
         All other partitions stay, so writing no rows changes nothing. New files take the place of
         the old only when the whole write has succeeded.
         """
-        counted, observation = observe(rows, rows=F.count("*"))
-        (
-            counted.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(_run_column(name))
-            .parquet(self.path(name))
-        )
-        written = observation.get["rows"]
-        logger.info("table=%s rows_written=%d", name, written)
-        if name in self._views:
-            self.register_views(name)
-        return written
+        return self._report(name, self._replace(name, rows))
 
     def write_runs(self, name: str, rows: DataFrame) -> int:
-        """`write` for the rows of many runs: small runs get one file, large ones many tasks."""
-        spread = F.xxhash64(F.to_json(F.struct("*")))
-        clustered = rows.withColumn("_spread", spread).repartitionByRange(
-            shuffle_partitions(self.spark), _run_column(name), "_spread"
-        )
-        return self.write(name, clustered.drop("_spread"))
+        """`write` for the rows of many runs: small runs get one file, large ones many tasks.
+
+        On a local or mounted disk, runs without a partition take a faster way, see `partitions`.
+        """
+        column, table = _run_column(name), Location.of(self.spark, self.path(name))
+        if not table.address.startswith("file:"):
+            return self.write(name, _clustered(rows, column))
+        folders = glob(f"{column}=*", root_dir=table.connect()[1])
+        new, again = _split_off_stored(rows, column, folders) if folders else (rows, None)
+        with adding_partitions(_clustered(new, column), column, table) as written:
+            if again is not None:
+                written += self._replace(name, _clustered(again, column))
+        return self._report(name, written)
 
     def register_views(self, *names: str) -> None:
         """Offer tables as temporary views, by default the managed ones; writes refresh them."""
@@ -170,6 +169,22 @@ class Store:
         """The first row of a query, or None if it has no rows."""
         return self.sql(text, **parameters).first()
 
+    def _replace(self, name: str, rows: DataFrame) -> int:
+        counted, observation = observe(rows, rows=F.count("*"))
+        (
+            counted.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(_run_column(name))
+            .parquet(self.path(name))
+        )
+        return observation.get["rows"]
+
+    def _report(self, name: str, written: int) -> int:
+        logger.info("table=%s rows_written=%d", name, written)
+        if name in self._views:
+            self.register_views(name)
+        return written
+
     def _run_path(self, name: str, run_id: str) -> str:
         naming = getattr(self.spark._jvm, _PARTITION_NAMING)
         return f"{self.path(name)}/{naming.getPartitionPathString(_run_column(name), run_id)}"
@@ -212,13 +227,27 @@ def with_run_of_file(rows: DataFrame, name: str) -> DataFrame:
     # The id is escaped once as folder and once as URI; in neither does a plus stand for a space.
     for _ in range(2):
         run = F.url_decode(F.replace(run, F.lit("+"), F.lit("%2B")))
-    return rows.withColumn(_run_column(name), F.when(run == _EMPTY_PARTITION, "").otherwise(run))
+    return rows.withColumn(_run_column(name), F.when(run == EMPTY_PARTITION, "").otherwise(run))
+
+
+def _clustered(rows: DataFrame, column: str) -> DataFrame:
+    spread = rows.withColumn("_spread", F.xxhash64(F.to_json(F.struct("*"))))
+    tasks = shuffle_partitions(rows.sparkSession)
+    return spread.repartitionByRange(tasks, column, "_spread").drop("_spread")
+
+
+def _split_off_stored(rows: DataFrame, column: str, folders: list[str]) -> list[DataFrame]:
+    """The rows that belong in none of the partition ``folders``, and the others."""
+    values = [{"_value": unquote(folder.partition("=")[2])} for folder in folders]
+    stored = small_table(rows.sparkSession, values, "_value string")
+    named = rows.withColumn("_value", partition_value(column))
+    return [pick(named, stored, ["_value"]).drop("_value") for pick in (not_in, only_in)]
 
 
 def _runs_with_files(partitions: DataFrame) -> set[str]:
     """The run ids in a table's file names, which are escaped once as folder and once as URI."""
     names = {file.split("/")[-2].partition("=")[2] for file in partitions.inputFiles()}
-    return {"" if name == _EMPTY_PARTITION else unquote(unquote(name)) for name in names}
+    return {"" if name == EMPTY_PARTITION else unquote(unquote(name)) for name in names}
 
 
 def _run_column(name: str) -> str:

@@ -2,6 +2,7 @@
 
 import json
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -37,6 +38,38 @@ def test_a_write_replaces_only_its_own_runs(spark, tmp_path):
     assert all("run_id=007" in file for file in store.run_rows("seasons", "007").inputFiles())
 
 
+def test_new_runs_take_one_file_each_and_keep_all_types(spark, tmp_path):
+    rows = spark.range(300).selectExpr(
+        "id",
+        "if(id % 2 = 0, named_struct('name', 'Été', 'capacity', int(id)), NULL) AS venue",
+        "timestamp_ntz'1500-03-09 02:30:00.000001' AS written_at",
+        """if(id % 5 = 0, NULL, map('tv', parse_json('[1, "a"]'), 'no', NULL)) AS new_fields""",
+        "concat('0', id % 3) AS run_id",
+    )
+    many, plain = Store(spark, f"{tmp_path}/many"), Store(spark, f"{tmp_path}/plain")
+    plain.write("monthly_matches", rows)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+            assert many.write_runs("monthly_matches", rows) == 300
+    tables = (store.merged_table("monthly_matches") for store in (many, plain))
+    assert_same_rows(*(table.selectExpr("to_json(struct(*))") for table in tables))
+    written = [file.parent.name for file in (tmp_path / "many").rglob("*") if file.is_file()]
+    assert sorted(written) == ["run_id=00", "run_id=01", "run_id=02"]
+
+
+def test_new_and_stored_runs_are_written_together_or_not_at_all(spark, tmp_path):
+    store, odd = Store(spark, f"{tmp_path}/a 100% store"), "".join(map(chr, range(1, 128))) + "é"
+    before = seasons(spark, ("a", "1"), ("b", ""), ("c", odd))
+    store.write_runs("seasons", before)
+    assert store.run_rows("seasons", odd).count() == 1
+    again = seasons(spark, ("d", ""), ("e", odd), ("f", "2"))
+    with patch.object(store, "_replace", side_effect=OSError), pytest.raises(OSError):
+        store.write_runs("seasons", again)
+    assert_same_rows(store.table("seasons"), before)
+    assert store.write_runs("seasons", again) == 3
+    assert_same_rows(store.table("seasons"), again.union(seasons(spark, ("a", "1"))))
+
+
 def test_a_mistyped_history_is_not_taken_for_an_empty_one(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Store(spark, str(tmp_path), history=f"{tmp_path}/nowhere")
