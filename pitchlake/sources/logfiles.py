@@ -8,10 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.functions.json import is_json
-from pitchlake.operators.keyed import flag_presence
+from pitchlake.operators.keyed import flag_presence, not_in
 from pitchlake.schemas import TABLE_SCHEMAS
 from pitchlake.sources.tables import write_routed
 from pitchlake.traffic.entries import parse_entries
+from pitchlake.workspace import discard, stage
+
+# Neighbouring entries of a capture resemble each other, so they compress best if kept together.
+_ENTRIES_TOGETHER = 256
 
 
 class LoadedLog(NamedTuple):
@@ -33,6 +37,9 @@ def load_log_files(files: str, captures: DataFrame, location: str) -> LoadedLog:
 
     Verdicts, first rule wins: 'bad_line' (the line is no log row; it is kept as the message),
     'bad_json', 'no_params', 'no_method', 'unknown_capture'.
+
+    The files may be compressed. Unknown captures are found first, from the ids alone. While they
+    are few, messages are shuffled only once, however many captures there are.
     """
     lines = captures.sparkSession.read.json(
         files,
@@ -40,14 +47,21 @@ def load_log_files(files: str, captures: DataFrame, location: str) -> LoadedLog:
         columnNameOfCorruptRecord="bad_line",
     )
     columns = lines.columns[:-1]
-    entries = lines.groupBy(*lines.columns).agg(F.count("*").alias("copies"))
-    checked = flag_presence(parse_entries(entries), captures, ["capture_id"], "known")
+    unknown = stage(not_in(lines.select("capture_id").distinct(), captures, ["capture_id"]))
+    stretch = F.expr(f"coalesce(pos DIV {_ENTRIES_TOGETHER}, xxhash64(message, bad_line))")
+    entries = (
+        lines.withColumn("stretch", stretch)
+        .repartition("capture_id", "stretch")
+        .groupBy(*lines.columns, "stretch")
+        .agg(F.count("*").alias("copies"))
+    )
+    checked = flag_presence(parse_entries(entries), unknown, ["capture_id"], "unknown")
     malformed = F.when(is_json(F.col("message")), "no_params").otherwise("bad_json")
     verdict = (
         F.when(F.col("bad_line").isNotNull(), "bad_line")
         .when(~F.col("readable"), malformed)
         .when(F.col("method").isNull(), "no_method")
-        .when(~F.col("known"), "unknown_capture")
+        .when(F.col("unknown") | F.isnull("capture_id"), "unknown_capture")
         .otherwise("ok")
     )
     tables = write_routed(
@@ -56,4 +70,5 @@ def load_log_files(files: str, captures: DataFrame, location: str) -> LoadedLog:
         F.when(F.col("verdict") == "ok", "log").otherwise("quarantine"),
         {"log": [*columns, "copies"], "quarantine": [*columns, "copies", "verdict"]},
     )
+    discard(unknown)
     return LoadedLog(**tables)

@@ -19,7 +19,7 @@ from pitchlake.sources.store import Store
 from pitchlake.sources.tables import small_table, write_table
 from pitchlake.sources.upsert import UpsertTable
 from pitchlake.sources.warehouse import embedded_warehouse
-from tests.support import assert_same_rows, settings
+from tests.support import assert_same_rows, settings, written_plans
 
 
 def seasons(spark, *pairs):
@@ -191,6 +191,23 @@ def test_log_files_are_validated_and_quarantined(spark, tmp_path):
     assert sum(row.entries + row.repeats for row in loaded.summary().collect()) == len(lines) + 2
 
 
+def test_log_messages_are_shuffled_once_however_many_captures_there_are(spark, tmp_path):
+    # Made-up entries; the last two belong to no capture.
+    message = '{"message": {"method": "m", "params": {}}}'
+    entries = [{"capture_id": key, "pos": 0, "message": message} for key in (1, 1, -1, None)]
+    log = small_table(spark, entries, TABLE_SCHEMAS["network_log"])
+    log.write.json(f"{tmp_path}/files", compression="gzip")
+    captures = spark.range(100_000).toDF("capture_id")
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}), written_plans() as plans:
+        loaded = load_log_files(f"{tmp_path}/files", captures, f"{tmp_path}/out")
+
+    assert "BroadcastHashJoin" in plans[-1] and "SortMergeJoin" not in plans[-1]
+    assert_same_rows(loaded.log.select("capture_id", "message", "copies"), [(1, message, 2)])
+    rejected = [(-1, "unknown_capture"), (None, "unknown_capture")]
+    assert_same_rows(loaded.quarantine.select("capture_id", "verdict"), rejected)
+
+
 def test_warehouse_modes_and_transactions(spark):
     rows = spark.sql("VALUES (1L, 'd\\'Été 球'), (50L, NULL), (NULL, '') AS t(id, name)")
     with embedded_warehouse(spark) as warehouse:
