@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from pitchlake import workspace
 from pitchlake.llm.arrays import SLICE_BYTES, byte_view, slices
+from pitchlake.memory import release_idle_memory
 from pitchlake.operators.keyed import lookup
 from pitchlake.session import preferring
 
@@ -69,10 +70,12 @@ def attach(rows: DataFrame, key: Column, results: DataFrame, columns: Derived) -
 
 
 def settle(rows: DataFrame) -> DataFrame:
-    """Stage ``rows`` in the shared folder and free the shuffle files that made them."""
+    """Stage ``rows`` in the shared folder and free the shuffle files and memory that made them."""
     cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     with preferring(rows.sparkSession, cleanup, "true"):
-        return workspace.stage(rows)
+        staged = workspace.stage(rows)
+    release_idle_memory(rows.sparkSession)
+    return staged
 
 
 def settle_counting(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
