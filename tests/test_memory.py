@@ -31,7 +31,8 @@ def test_staging_on_a_cluster_frees_what_earlier_steps_left(cluster, trim):
     reference = jvm.java.lang.ref.WeakReference(leftover)
     # Having survived a full collection, the object is out of reach of the frequent small ones.
     jvm.System.gc()
-    cluster.sparkContext._gateway.detach(leftover)
+    # Py4J's own detach is queued, and could hold the object until after the staging.
+    leftover._gateway_client.garbage_collect_object(leftover._target_id, enqueue=False)
 
     staged = settle(cluster.range(3))
 
